@@ -1,0 +1,69 @@
+"""Who posts how much, about what and from where.
+
+One account may write a large share of the feed. Every figure is therefore first aggregated per
+author and text, tag or region, which spreads that account over many tasks.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedlens.functions.columns import most_frequent
+from feedlens.functions.geometry import Center, nearest_center
+from feedlens.operators.hashtags import tag_rows
+from feedlens.operators.lengths import length_means, length_totals, with_text
+from feedlens.sources.geo import has_position, with_coordinates
+
+
+def _with_author(posts: DataFrame) -> DataFrame:
+    return posts.where(F.col("user_id").isNotNull())
+
+
+def posting_profiles(posts: DataFrame) -> DataFrame:
+    """Each author's volume, variety, mean lengths and favorite tag."""
+    texts = with_text(_with_author(posts))
+    copies = F.col("count")
+    volume = (
+        texts.groupBy("user_id", "text")
+        .count()
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("n_distinct_texts"),
+            *(F.sum(value * copies).alias(name) for name, value in length_totals().items()),
+        )
+    )
+    favorites = (
+        tag_rows(texts, "user_id")
+        .groupBy("user_id", "tag")
+        .count()
+        .groupBy("user_id")
+        .agg(F.sum(copies).alias("n_tags"), most_frequent("tag", copies).alias("top_tag"))
+    )
+    return volume.join(favorites, "user_id", "left").select(
+        "user_id",
+        "n_posts",
+        "n_distinct_texts",
+        *length_means(),
+        F.coalesce("n_tags", F.lit(0)).alias("n_tags"),
+        "top_tag",
+    )
+
+
+def home_regions(posts: DataFrame, centers: Sequence[Center]) -> DataFrame:
+    """Each author's home: the region with most of their located posts, if they have any."""
+    region = F.when(has_position(), nearest_center(centers)["center_id"]).alias("center_id")
+    located = F.when(F.col("center_id").isNotNull(), F.col("count")).otherwise(0)
+    return (
+        with_coordinates(_with_author(posts))
+        .groupBy("user_id", region)
+        .count()
+        .groupBy("user_id")
+        .agg(
+            F.sum("count").alias("n_posts"),
+            F.sum(located).alias("n_located"),
+            F.count("center_id").alias("n_regions"),
+            most_frequent("center_id", "count").alias("home_center_id"),
+            F.max(located).alias("n_at_home"),
+        )
+    )

@@ -1,0 +1,121 @@
+"""How the feed delivers: redeliveries, punctuality and outages, and samples of what arrived."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from feedlens.functions.columns import seeded_fraction
+from feedlens.functions.numbers import whole_quotient
+from feedlens.functions.periods import EVERY_HALF_MINUTE, MINUTE_MS, Windows, period_start
+from feedlens.operators.lengths import with_text
+from feedlens.operators.ordering import first_per_group, number_rows
+
+# A post is on time if its writing and arrival times differ by no more than this.
+ON_TIME_MS = 2 * MINUTE_MS
+SAMPLE_SEED = 6
+
+
+def delay_micros() -> Column:
+    """How long after it was written a post arrived; negative if it claims a later time."""
+    return F.unix_micros("received_at") - F.unix_micros("ts")
+
+
+def lateness_reason(tolerance_ms: int = ON_TIME_MS) -> Column:
+    """Why a post is not on time: `no_ts`, `late` or `ahead`. Null if it is on time."""
+    return (
+        F.when(F.col("ts").isNull(), "no_ts")
+        .when(delay_micros() > tolerance_ms * 1000, "late")
+        .when(delay_micros() < -tolerance_ms * 1000, "ahead")
+    )
+
+
+def first_deliveries(posts: DataFrame, tie_breakers: Sequence[str]) -> DataFrame:
+    """The earliest delivery of each post. Ties go to the least `tie_breakers`, nulls last."""
+    order = [F.asc_nulls_last(name) for name in ("received_at", *tie_breakers)]
+    return first_per_group(posts, ["post_id"], order, 1, "_delivery").drop("_delivery")
+
+
+def _arrival_minutes(posts: DataFrame) -> DataFrame:
+    """Per minute: its row counts, its first and last arrival and the longest gap between them.
+
+    Arrivals are folded per millisecond first, so a minute has at most 60,000 rows to put in order.
+    """
+    counted = {
+        "n_rows": F.lit(True),
+        "n_no_text": F.col("text").isNull(),
+        "n_no_ts": F.col("ts").isNull(),
+        "n_late": delay_micros() > ON_TIME_MS * 1000,
+        "n_ahead": delay_micros() < 0,
+    }
+    arrival, first, last = F.unix_micros("received_at"), F.col("first_us"), F.col("last_us")
+    previous = F.lag(last).over(Window.partitionBy("minute_start_ms").orderBy("arrival_ms"))
+    return (
+        posts.groupBy(F.unix_millis("received_at").alias("arrival_ms"))
+        .agg(
+            F.min(arrival).alias("first_us"),
+            F.max(arrival).alias("last_us"),
+            *(F.count_if(condition).alias(name) for name, condition in counted.items()),
+        )
+        .withColumn("minute_start_ms", period_start("arrival_ms", MINUTE_MS))
+        .withColumn("gap_us", F.greatest(first - previous, F.when(last > first, 0)))
+        .groupBy("minute_start_ms")
+        .agg(
+            F.min(first).alias("first_us"),
+            F.max(last).alias("last_us"),
+            F.max("gap_us").alias("gap_us"),
+            *(F.sum(name).alias(name) for name in counted),
+        )
+    )
+
+
+def health_by_minute(posts: DataFrame) -> DataFrame:
+    """Per minute of arrival: rows, redeliveries, missing fields, unpunctual posts and longest gap.
+
+    An outage shows as the gap of the first arrival after it, however many minutes it lasted.
+    """
+    minutes = number_rows(_arrival_minutes(posts), ["minute_start_ms"], "position")
+    earlier = minutes.select(
+        (F.col("position") + 1).alias("position"), F.col("last_us").alias("previous_us")
+    )
+    new_posts = (
+        posts.groupBy("post_id")
+        .agg(F.min(F.unix_millis("received_at")).alias("first_ms"))
+        .groupBy(period_start("first_ms", MINUTE_MS).alias("minute_start_ms"))
+        .agg(F.count("*").alias("n_new"))
+    )
+    longest_gap = F.greatest("gap_us", F.col("first_us") - F.col("previous_us"))
+    return (
+        minutes.join(earlier, "position", "left")
+        .join(new_posts, "minute_start_ms", "left")
+        .select(
+            "minute_start_ms",
+            "n_rows",
+            (F.col("n_rows") - F.coalesce("n_new", F.lit(0))).alias("n_redelivered"),
+            "n_no_text",
+            "n_no_ts",
+            "n_late",
+            "n_ahead",
+            whole_quotient(longest_gap, F.lit(1000)).alias("longest_gap_ms"),
+        )
+    )
+
+
+def random_sample(
+    posts: DataFrame, slots: Windows = EVERY_HALF_MINUTE, size: int = 10, seed: int = SAMPLE_SEED
+) -> DataFrame:
+    """An even, repeatable sample of the distinct posts that arrived in each slot."""
+    candidates = (
+        with_text(posts)
+        .groupBy(slots.pane_end("received_at").alias("slot_end_ms"), "post_id")
+        .agg(F.min("text").alias("text"))
+    )
+    draw = [seeded_fraction(seed, "slot_end_ms", "post_id"), "post_id"]
+    sizes = candidates.groupBy("slot_end_ms").agg(F.count("*").alias("n_candidates"))
+    number = F.row_number().over(Window.partitionBy("slot_end_ms").orderBy("post_id"))
+    return (
+        first_per_group(candidates, ["slot_end_ms"], draw, size, "_draw")
+        .withColumn("sample_no", number)
+        .join(sizes, "slot_end_ms")
+        .select("slot_end_ms", "sample_no", "post_id", "text", "n_candidates")
+    )

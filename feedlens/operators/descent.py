@@ -1,0 +1,121 @@
+"""A linear SVM with one weight per word, trained by full-batch subgradient descent.
+
+Nothing is hashed, sampled or left to a solver's heuristics, so the weights are the same on any
+cluster. Iteration t adds (g - regularization * w) / sqrt(t) to the weights w, where g is the sum
+of y * x over the reviews with y * (w . x) < 1, divided by the number of all reviews.
+"""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedlens.frames import cached, fits_in, materialize, store
+from feedlens.functions.text import words
+from feedlens.operators.hinge import packed_examples
+from feedlens.operators.skew import MAX_BROADCAST_BYTES, salted_lookup
+from feedlens.operators.svm import REGULARIZATION
+from feedlens.storage import scratch_folder
+
+
+@dataclass(frozen=True)
+class Descent:
+    """The step and stopping rules."""
+
+    regularization: float = REGULARIZATION
+    tolerance: float = 0.001
+    max_iterations: int = 100_000
+
+    def change(self, iteration: int, weights, mean_pull):
+        """What an iteration adds to the weights, for numpy arrays and for columns."""
+        return (mean_pull - self.regularization * weights) / math.sqrt(iteration)
+
+    def is_done(self, iteration: int, change_length: float, weights_length: float) -> bool:
+        settled = iteration >= 2 and change_length < self.tolerance * max(1.0, weights_length)
+        return settled or iteration >= self.max_iterations
+
+
+def _descend_by_broadcast(
+    examples: DataFrame, vocabulary: DataFrame, rules: Descent
+) -> tuple[DataFrame, int]:
+    """Keep the weights in one array. An iteration is one scan of cached blocks."""
+    spark = examples.sparkSession
+    known_words = vocabulary.toArrow().sort_by("word")["word"]
+    shared_words = spark.sparkContext.broadcast(known_words.to_pylist())
+
+    def to_indices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index_of = {word: index for index, word in enumerate(shared_words.value)}
+        for batch in batches:
+            encoded = batch["words"].values.dictionary_encode()
+            distinct = [index_of[word] for word in encoded.dictionary.to_pylist()]
+            flat = pa.array(distinct, pa.int32()).take(encoded.indices)
+            indices = pa.ListArray.from_arrays(batch["words"].offsets, flat)
+            yield pa.record_batch([batch["label"], indices], ["label", "indices"])
+
+    weights, iteration, done = np.zeros(len(known_words)), 0, False
+    with packed_examples(examples.mapInArrow(to_indices, "label int, indices array<int>")) as data:
+        while not done:
+            iteration += 1
+            mean_pull = data.violations(weights).pull / max(data.n_examples, 1)
+            change = rules.change(iteration, weights, mean_pull)
+            weights = weights + change
+            done = rules.is_done(iteration, np.linalg.norm(change), np.linalg.norm(weights))
+    shared_words.destroy()
+    result = pa.table({"word": known_words, "weight": weights})
+    return spark.createDataFrame(result, "word string, weight double"), iteration
+
+
+def _descend_by_joins(
+    examples: DataFrame, vocabulary: DataFrame, rules: Descent
+) -> tuple[DataFrame, int]:
+    """Keep the weights in a table of any size. Writing it each iteration cuts the lineage."""
+    n_examples = examples.count()
+    entries = materialize(
+        examples.select("line_id", "label", F.explode("words").alias("word"))
+        .groupBy("line_id", "word")
+        .agg(F.sum(2 * F.col("label") - 1).alias("signed_count")),
+        "entries",
+    )
+    folder = scratch_folder(examples.sparkSession, "weights")
+    weights, iteration, done = vocabulary.withColumn("weight", F.lit(0.0)), 0, False
+    while not done:
+        iteration += 1
+        violating = (
+            salted_lookup(entries, weights, "word", spread_by="line_id")
+            .groupBy("line_id")
+            .agg(F.sum(F.col("signed_count") * F.col("weight")).alias("agreement"))
+            .where(F.col("agreement") < 1)
+        )
+        pulls = (
+            entries.join(violating, "line_id", "left_semi")
+            .groupBy("word")
+            .agg((F.sum("signed_count") / n_examples).alias("mean_pull"))
+        )
+        change = rules.change(iteration, F.col("weight"), F.coalesce("mean_pull", F.lit(0.0)))
+        updated = weights.join(pulls, "word", "left").select(
+            "word", change.alias("change"), (F.col("weight") + change).alias("weight")
+        )
+        updated = store(updated, f"{folder}/{iteration % 2}")
+        lengths = updated.select([F.sqrt(F.sum(F.col(c) ** 2)) for c in ("change", "weight")])
+        done = rules.is_done(iteration, *(length or 0.0 for length in lengths.first()))
+        weights = updated.drop("change")
+    return weights, iteration
+
+
+def descend(
+    reviews: DataFrame, rules: Descent | None = None, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Train on `sentence` and `label`: one row per `word` with its `weight` and `n_iterations`.
+
+    The weights are broadcast if the vocabulary is small enough, and joined otherwise.
+    """
+    examples = reviews.select("line_id", "label", words("sentence").alias("words"))
+    with cached(examples.select(F.explode("words").alias("word")).distinct()) as vocabulary:
+        is_small = fits_in(vocabulary, max_broadcast_bytes)
+        train = _descend_by_broadcast if is_small else _descend_by_joins
+        weights, n_iterations = train(examples, vocabulary, rules or Descent())
+    return weights.withColumn("n_iterations", F.lit(n_iterations))

@@ -1,0 +1,84 @@
+"""How well a classifier's `margin` separates the rows with `label` 1 from those with label 0."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from feedlens.operators.ordering import with_running_totals
+
+
+def prediction() -> Column:
+    """1 for a positive margin and 0 for any other."""
+    return (F.col("margin") > 0).cast("int").alias("prediction")
+
+
+def hard_auc(included: Column) -> Column:
+    """Aggregate: the area under ROC of the 0/1 `prediction` of the `included` rows.
+
+    With only two scores, this is the mean of the true-positive and true-negative rates. It is
+    null unless both labels occur.
+    """
+    correct = (F.col("prediction") == F.col("label")).cast("int")
+    rates = [F.avg(F.when(included & (F.col("label") == label), correct)) for label in (0, 1)]
+    return (rates[0] + rates[1]) / 2
+
+
+def _thresholds(scored: DataFrame) -> DataFrame:
+    """Per distinct margin: its `positives` and `negatives`, and those at or above it."""
+    counts = scored.groupBy("margin").agg(
+        F.count_if(F.col("label") == 1).alias("positives"),
+        F.count_if(F.col("label") == 0).alias("negatives"),
+    )
+    running = {"true_pos": "positives", "false_pos": "negatives"}
+    return with_running_totals(counts, [F.desc("margin")], running)
+
+
+def roc_curve(scored: DataFrame) -> DataFrame:
+    """The ROC and precision curve, with one point for every distinct margin."""
+    thresholds = _thresholds(scored)
+    n_positives, n_negatives = thresholds.select(F.sum("positives"), F.sum("negatives")).first()
+    return thresholds.select(
+        F.col("margin").alias("threshold"),
+        "true_pos",
+        "false_pos",
+        F.try_divide("true_pos", F.lit(n_positives or 0)).alias("tpr"),
+        F.try_divide("false_pos", F.lit(n_negatives or 0)).alias("fpr"),
+        (F.col("true_pos") / (F.col("true_pos") + F.col("false_pos"))).alias("ppv"),
+    )
+
+
+def roc_summary(scored: DataFrame) -> DataFrame:
+    """One row: `n_rows`, the confusion counts, and the exact areas under ROC.
+
+    `auc_hard` judges the 0/1 predictions. `auc_margin` is the chance that a positive row has a
+    higher margin than a negative one, ties counting half; it is read off running totals, without
+    binning margins or pairing rows.
+    """
+    positives, negatives, accepted = F.col("positives"), F.col("negatives"), F.col("margin") > 0
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0))
+
+    counts = _thresholds(scored).select(
+        total(F.when(accepted, positives)).alias("true_pos"),
+        total(F.when(accepted, negatives)).alias("false_pos"),
+        total(F.when(~accepted, negatives)).alias("true_neg"),
+        total(F.when(~accepted, positives)).alias("false_neg"),
+        F.sum(negatives * (F.col("true_pos") - positives / 2)).alias("ordered_pairs"),
+    )
+    n_positives = F.col("true_pos") + F.col("false_neg")
+    n_negatives = F.col("true_neg") + F.col("false_pos")
+    rates = F.try_divide("true_pos", n_positives) + F.try_divide("true_neg", n_negatives)
+    return counts.select(
+        (n_positives + n_negatives).alias("n_rows"),
+        "true_pos",
+        "false_pos",
+        "true_neg",
+        "false_neg",
+        (rates / 2).alias("auc_hard"),
+        F.try_divide("ordered_pairs", n_positives.cast("double") * n_negatives).alias("auc_margin"),
+    )
+
+
+def margin_auc(scored: DataFrame) -> float | None:
+    """The exact area under ROC of the margins, or None unless both labels occur."""
+    return roc_summary(scored).first()["auc_margin"]

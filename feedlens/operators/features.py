@@ -1,0 +1,58 @@
+"""Texts as vectors of raw word counts, hashed into a fixed number of buckets."""
+
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from feedlens.functions.text import words
+
+N_BUCKETS = 100_000
+
+
+def _hashed(rows: DataFrame, terms: Column, name: str, n_buckets: int) -> DataFrame:
+    hasher = HashingTF(inputCol="_terms", outputCol=name, numFeatures=n_buckets)
+    return hasher.transform(rows.withColumn("_terms", terms)).drop("_terms")
+
+
+def with_features(rows: DataFrame, text: str, n_buckets: int = N_BUCKETS) -> DataFrame:
+    """Add `features`, the sparse word counts of a text. Null text counts as having no words."""
+    return _hashed(rows, F.coalesce(words(text), F.array()), "features", n_buckets)
+
+
+def with_bucket(rows: DataFrame, n_buckets: int = N_BUCKETS) -> DataFrame:
+    """Add the `bucket` in which `with_features` counts the row's `word`."""
+    hashed = _hashed(rows, F.array("word"), "bucket", n_buckets)
+    return hashed.withColumn("bucket", F.unwrap_udt("bucket")["indices"][0])
+
+
+def vector_entries(vector: str) -> tuple[Column, Column]:
+    """The arrays of a sparse vector's indices and of their values."""
+    fields = F.unwrap_udt(vector)
+    return fields["indices"], fields["values"]
+
+
+def explain_features(examples: DataFrame, text: str, *keep: str) -> DataFrame:
+    """One row per example and distinct word, to show what became of it in `features`.
+
+    The rows hold the columns to `keep`, the `word`, its `n_occurrences`, its `bucket` and the
+    `bucket_count`, which is higher where words collide. Sorted words form runs whose lengths are
+    their counts, so nothing is shuffled.
+    """
+    ordered, run_ends, run_end = F.col("_ordered"), F.col("_run_ends"), F.col("_run_end")
+    ends_of_runs = F.array_compact(
+        F.transform(ordered, lambda word, i: F.when(~word.eqNullSafe(F.get(ordered, i + 1)), i))
+    )
+    previous_end = F.coalesce(F.get(run_ends, F.col("_run") - 1), F.lit(-1))
+    counted = (
+        examples.select(
+            *keep,
+            F.map_from_arrays(*vector_entries("features")).alias("_counts"),
+            F.sort_array(words(text)).alias("_ordered"),
+        )
+        .withColumn("_run_ends", ends_of_runs)
+        .select("*", F.posexplode_outer(run_ends).alias("_run", "_run_end"))
+        .where(run_end.isNotNull())
+        .withColumns({"word": ordered[run_end], "n_occurrences": run_end - previous_end})
+    )
+    bucket_count = F.col("_counts")[F.col("bucket")].cast("int").alias("bucket_count")
+    return with_bucket(counted).select(*keep, "word", "n_occurrences", "bucket", bucket_count)

@@ -1,0 +1,103 @@
+"""Hashtags over a whole archive: where they occur, how often, how spelled and with which others."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedlens.frames import fits_in, materialize
+from feedlens.functions.columns import most_frequent
+from feedlens.functions.text import HASHTAG_MARK, base_tag, is_hashtag, tag_of, tags
+from feedlens.operators.ordering import number_rows
+from feedlens.operators.skew import MAX_BROADCAST_BYTES, salted_lookup
+from feedlens.operators.vocabulary import word_rows
+
+# A longer tag list is paired in pieces of this many first tags, which go to different tasks.
+_TAGS_PER_PIECE = 64
+
+
+def tag_rows(posts: DataFrame, *keep: str, text: str = "text") -> DataFrame:
+    """One row per hashtag use: the columns to `keep`, and `tag`."""
+    return posts.select(*keep, F.explode(tags(text)).alias("tag"))
+
+
+def hashtag_index(posts: DataFrame, *keep: str) -> DataFrame:
+    """One row per hashtag use: the columns to `keep`, its `word_no`, the `hashtag` and its `tag`."""
+    candidates = posts.where(F.col("text").contains(HASHTAG_MARK))
+    return (
+        word_rows(candidates, *keep)
+        .where(is_hashtag("word"))
+        .select(*keep, "word_no", F.col("word").alias("hashtag"), tag_of("word").alias("tag"))
+    )
+
+
+def hashtag_totals(posts: DataFrame) -> DataFrame:
+    """All tags ranked by use, with their distinct posts and authors and first and last use."""
+    totals = (
+        tag_rows(posts, "post_id", "user_id", "ts")
+        .groupBy("tag")
+        .agg(
+            F.count("*").alias("n_occurrences"),
+            F.count_distinct("post_id").alias("n_posts"),
+            F.count_distinct("user_id").alias("n_users"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+    )
+    return number_rows(totals, [F.desc("n_occurrences"), "tag"], "tag_rank")
+
+
+def spelling_variants(posts: DataFrame) -> DataFrame:
+    """Tags merged across case and trailing punctuation, each with its commonest spelling."""
+    spellings = tag_rows(posts).groupBy("tag").count()
+    return spellings.groupBy(base_tag("tag").alias("base_tag")).agg(
+        F.sum("count").alias("n_occurrences"),
+        F.count("*").alias("n_spellings"),
+        most_frequent("tag", "count").alias("top_spelling"),
+        F.max("count").alias("top_spelling_count"),
+    )
+
+
+def _shared_rows(tag_sets: DataFrame) -> DataFrame:
+    """Count `n_both` for the tags that occur together in sorted sets, each held by `n_rows`."""
+    size, start = F.size("tags"), F.col("start")
+    short = tag_sets.where(size.between(2, _TAGS_PER_PIECE)).withColumn("start", F.lit(1))
+    long = (
+        tag_sets.where(size > _TAGS_PER_PIECE)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(_TAGS_PER_PIECE))))
+        .repartition(tag_sets.sparkSession.sparkContext.defaultParallelism, "start", "tags")
+    )
+    first_tags = F.posexplode(F.slice("tags", start, _TAGS_PER_PIECE)).alias("offset", "tag_a")
+    later_tags = F.explode(F.slice("tags", start + F.col("offset") + 1, size)).alias("tag_b")
+    return (
+        short.unionByName(long)
+        .select("*", first_tags)
+        .select("tag_a", later_tags, "n_rows")
+        .groupBy("tag_a", "tag_b")
+        .agg(F.sum("n_rows").alias("n_both"))
+    )
+
+
+def tags_used_together(
+    posts: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Tags that share a row, with the rows that hold both and each, and their Jaccard overlap.
+
+    Posts are never compared with each other. Equal tag sets are folded first, so a million copies
+    of a post cost as much as one.
+    """
+    tag_set = F.sort_array(F.array_distinct(tags("text"))).alias("tags")
+    tagged = posts.where(F.col("text").contains(HASHTAG_MARK))
+    tag_sets = materialize(tagged.groupBy(tag_set).agg(F.count("*").alias("n_rows")), "tag-sets")
+    rows_per_tag = (
+        tag_sets.select(F.explode("tags").alias("tag"), "n_rows").groupBy("tag").sum("n_rows")
+    )
+    can_broadcast = fits_in(rows_per_tag, max_broadcast_bytes)
+
+    result = _shared_rows(tag_sets)
+    for tag, count, other_tag in (("tag_a", "n_a", "tag_b"), ("tag_b", "n_b", "tag_a")):
+        side = rows_per_tag.toDF(tag, count)
+        if can_broadcast:
+            result = result.join(F.broadcast(side), tag)
+        else:
+            result = salted_lookup(result, side, tag, spread_by=other_tag)
+    overlap = F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))
+    return result.select("tag_a", "tag_b", "n_both", "n_a", "n_b", overlap.alias("overlap"))

@@ -1,0 +1,88 @@
+"""Distributed passes that find which examples a linear model gets wrong or barely right.
+
+The examples are packed once into cached blocks of numpy arrays. A pass broadcasts the weights,
+scans the blocks and returns one sum per feature. The sums are integers, so they do not depend on
+how the examples are partitioned.
+
+The functions that run in tasks are nested and use only numpy and pyarrow. They are shipped by
+value, so the executors need not have this package installed.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedlens.frames import cached
+
+_BLOCK_SCHEMA = "n_examples int, signs binary, lengths binary, indices binary"
+# The sums of up to this many tasks are fetched as they are; more are first combined by a shuffle.
+_MAX_UNCOMBINED_TASKS = 8
+
+
+@dataclass(frozen=True)
+class Violations:
+    """The examples with y * (w . x) < 1, where y is +1 or -1: their number and sum of y * x."""
+
+    count: int
+    pull: np.ndarray
+
+
+@dataclass(frozen=True)
+class PackedExamples:
+    blocks: DataFrame
+    n_examples: int
+    n_tasks: int
+
+    def violations(self, weights: np.ndarray) -> Violations:
+        shared = self.blocks.sparkSession.sparkContext.broadcast(weights)
+
+        def sum_violations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            current = shared.value
+            # The extra last place counts the violating examples.
+            totals = np.zeros(len(current) + 1, np.int64)
+            for batch in batches:
+                for block in batch.to_pylist():
+                    signs, lengths, indices = (
+                        np.frombuffer(block[name], "<i4").astype(np.int64)
+                        for name in ("signs", "lengths", "indices")
+                    )
+                    owners = np.repeat(np.arange(len(signs)), lengths)
+                    violating = signs * np.bincount(owners, current[indices], len(signs)) < 1
+                    np.add.at(totals, indices, (signs * violating)[owners])
+                    totals[-1] += violating.sum()
+            used = np.flatnonzero(totals)
+            yield pa.record_batch([used, totals[used]], ["index", "total"])
+
+        sums = self.blocks.mapInArrow(sum_violations, "index bigint, total bigint")
+        if self.n_tasks > _MAX_UNCOMBINED_TASKS:
+            sums = sums.groupBy("index").agg(F.sum("total").alias("total"))
+        fetched = sums.toArrow()
+        shared.destroy()
+        combined = np.zeros(len(weights) + 1, np.int64)
+        np.add.at(combined, fetched["index"].to_numpy(), fetched["total"].to_numpy())
+        return Violations(int(combined[-1]), combined[:-1])
+
+
+@contextmanager
+def packed_examples(examples: DataFrame) -> Iterator[PackedExamples]:
+    """Pack rows of a 0/1 `label` and feature `indices`, in which an index repeats to count more."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            arrays = {
+                "signs": 2 * batch["label"].to_numpy() - 1,
+                "lengths": batch["indices"].value_lengths().to_numpy(),
+                "indices": batch["indices"].flatten().to_numpy(),
+            }
+            packed = {name: [array.astype("<i4").tobytes()] for name, array in arrays.items()}
+            yield pa.record_batch({"n_examples": pa.array([len(batch)], pa.int32()), **packed})
+
+    with cached(examples.select("label", "indices").mapInArrow(pack, _BLOCK_SCHEMA)) as blocks:
+        sizes = blocks.select("n_examples", F.spark_partition_id().alias("task"))
+        n_examples, n_tasks = sizes.select(F.sum("n_examples"), F.count_distinct("task")).first()
+        yield PackedExamples(blocks, n_examples or 0, n_tasks)

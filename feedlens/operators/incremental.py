@@ -1,0 +1,53 @@
+"""Teaching a fitted text model new examples without reading the old ones again.
+
+An SVM's weights are a weighted sum of its examples. Holding the old examples' share of that sum
+fixed, the best share of the new ones is found by Frank-Wolfe steps on the dual problem
+(Lacoste-Julien et al., "Block-Coordinate Frank-Wolfe Optimization for Structural SVMs", 2013).
+There is no learning rate to tune, and a batch moves the model in proportion to its size.
+"""
+
+import math
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedlens.operators.features import vector_entries, with_features
+from feedlens.operators.hinge import packed_examples
+from feedlens.operators.svm import TextModel, fit_svm
+
+
+def update_model(
+    model: TextModel, labeled: DataFrame, text: str, tolerance: float = 0.01, max_passes: int = 20
+) -> TextModel:
+    """Continue training on rows of a 0/1 `label` and a text. An untrained model is fitted anew.
+
+    Passes end once the objective per new example is provably within `tolerance` of its best, and
+    the best weights seen are kept.
+    """
+    if model.n_examples == 0:
+        return fit_svm(labeled, text, model.regularization)
+    repeated = F.zip_with(
+        *vector_entries("features"), lambda index, count: F.array_repeat(index, count.cast("int"))
+    )
+    examples = with_features(labeled, text, len(model.weights))
+    with packed_examples(examples.withColumn("indices", F.flatten(repeated))) as batch:
+        n_examples, strength = model.n_examples + batch.n_examples, model.regularization
+        old_share = model.weights * (model.n_examples / n_examples)
+        new_share, new_mass = np.zeros_like(old_share), 0.0
+        best, least_objective = old_share, math.inf
+        for _ in range(max_passes):
+            weights = old_share + new_share
+            found = batch.violations(weights)
+            hinge = (found.count - found.pull @ weights) / n_examples
+            objective = hinge + strength / 2 * (new_share @ new_share)
+            if objective < least_objective:
+                best, least_objective = weights, objective
+            direction = found.pull / (strength * n_examples) - new_share
+            mass_change = found.count / n_examples - new_mass
+            gap = mass_change - strength * (direction @ weights)
+            if gap * n_examples <= tolerance * batch.n_examples:
+                break
+            step = gap / max(gap, strength * (direction @ direction))
+            new_share, new_mass = new_share + step * direction, new_mass + step * mass_change
+    return TextModel(best, strength, n_examples)

@@ -1,0 +1,243 @@
+"""Planar k-means as repeated DataFrame aggregation.
+
+`pyspark.ml` can neither continue from stored centers nor fit several models at once. Here one pass
+over the points advances every requested fit: five restarts, seven values of k or one fit per
+region read the data no more often than a single fit does. A pass shuffles and collects one row per
+center, so it does not matter how unevenly the points fall on the clusters.
+"""
+
+import math
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from feedlens.frames import cached
+from feedlens.functions.columns import constant, seeded_fraction
+from feedlens.functions.geometry import CENTERS_TYPE, Center, nearest_center, nearest_in
+from feedlens.operators.kmeans_starts import choose_start, histograms
+
+N_CLUSTERS = 4
+MAX_ITERATIONS = 100
+# A fit has converged when no center moves farther than this, in degrees.
+TOLERANCE = 1e-4
+SEED = 6
+
+
+@dataclass(frozen=True)
+class Fit:
+    """A request for k clusters of one group of points, from the best of some random starts."""
+
+    k: int = N_CLUSTERS
+    seed: int = SEED
+    group: int = 0
+    draws: int = 8
+
+    def __post_init__(self) -> None:
+        if self.k < 1 or self.draws < 1:
+            raise ValueError("a fit needs at least one cluster and one start")
+
+
+@dataclass(frozen=True)
+class Cluster:
+    """A center and the points nearest to it: their number, summed squared distance and mean."""
+
+    center: Center
+    n_points: int
+    cost: float
+    mean: Center
+
+    @property
+    def drift(self) -> float:
+        """How far the next iteration would move the center."""
+        return math.hypot(self.mean.x - self.center.x, self.mean.y - self.center.y)
+
+
+def total_cost(clusters: Iterable[Cluster]) -> float:
+    return sum((cluster.cost for cluster in clusters), 0.0)
+
+
+def _has_converged(clusters: Iterable[Cluster]) -> bool:
+    return all(cluster.drift <= TOLERANCE for cluster in clusters)
+
+
+def _numbered(positions: Iterable[tuple[float, float]]) -> list[Center]:
+    return [Center(number, x, y) for number, (x, y) in enumerate(sorted(set(positions)))]
+
+
+def _grouped(points: DataFrame, group: Column | None = None) -> DataFrame:
+    return points.select((F.lit(0) if group is None else group).cast("int").alias("group"), "x", "y")
+
+
+def _mean(axis: str) -> Column:
+    """The mean, kept within the values' range so that equal points give exactly their position."""
+    return F.least(F.greatest(F.avg(axis), F.min(axis)), F.max(axis))
+
+
+class _Passes:
+    """Measures many clusterings of up to `max_k` centers against the same points at once."""
+
+    def __init__(self, points: DataFrame, max_k: int) -> None:
+        self._points = points
+        self._max_k = max_k
+        self._nearest = nearest_in(F.col("centers"), max_k)
+        self._figures = [F.count("*"), F.sum("nearest.squared_distance"), _mean("x"), _mean("y")]
+
+    def _assigned(self, clusterings: Mapping[Fit, Sequence[Center]]) -> DataFrame:
+        """Every point once per clustering of its group, with the `fit_no` and `nearest` center."""
+        by_group: list[list[dict]] = [[] for _ in range(max(f.group for f in clusterings) + 1)]
+        for fit_no, (fit, centers) in enumerate(clusterings.items()):
+            # Repeating a center changes no result and gives all arrays the same length.
+            padded = [*centers, *centers[-1:] * (self._max_k - len(centers))]
+            if padded:
+                entries = [center._asdict() for center in padded]
+                by_group[fit.group].append({"fit_no": fit_no, "centers": entries})
+        fits = constant(by_group, f"array<array<struct<fit_no: int, centers: {CENTERS_TYPE}>>>")
+        per_fit = self._points.select("x", "y", F.inline(F.get(fits, "group")))
+        return per_fit.withColumn("nearest", self._nearest)
+
+    def measure(self, clusterings: Mapping[Fit, Sequence[Center]]) -> dict[Fit, list[Cluster]]:
+        """One `Cluster` per center. The mean of a center without points is the center itself."""
+        rows = self._assigned(clusterings).groupBy("fit_no", "nearest.center_id")
+        found = {row[:2]: row[2:] for row in rows.agg(*self._figures).collect()}
+
+        def cluster(fit_no: int, center: Center) -> Cluster:
+            n_points, cost, x, y = found.get((fit_no, center.center_id), (0, 0.0, *center[1:]))
+            return Cluster(center, n_points, cost, Center(center.center_id, x, y))
+
+        return {
+            fit: [cluster(fit_no, center) for center in centers]
+            for fit_no, (fit, centers) in enumerate(clusterings.items())
+        }
+
+    def farthest(
+        self, clusterings: Mapping[Fit, Sequence[Center]]
+    ) -> dict[Fit, tuple[float, float]]:
+        """The point of each clustering that is farthest from all of its centers."""
+        if not clusterings:
+            return {}
+        worst = F.max(F.struct("nearest.squared_distance", "x", "y"))
+        rows = self._assigned(clusterings).groupBy("fit_no").agg(worst).collect()
+        fits = list(clusterings)
+        return {fits[fit_no]: (point.x, point.y) for fit_no, point in rows}
+
+
+def _converge(points: DataFrame, starts: Mapping[Fit, list[Center]]) -> dict[Fit, list[Cluster]]:
+    """Run Lloyd's iteration on all fits together; each drops out of the passes once it is done.
+
+    A center that loses all its points is removed. While a fit has fewer than k clusters and some
+    point is not on a center, its farthest point becomes a new center.
+    """
+    passes = _Passes(points, max(fit.k for fit in starts))
+    results: dict[Fit, list[Cluster]] = {}
+    running = dict(starts)
+    for _ in range(MAX_ITERATIONS):
+        results.update(passes.measure(running))
+        occupied = {fit: [c for c in results[fit] if c.n_points] for fit in running}
+        short = [fit for fit, found in occupied.items() if len(found) < fit.k and total_cost(found)]
+        additions = passes.farthest({fit: running[fit] for fit in short})
+        for fit, clusters in occupied.items():
+            positions = [(cluster.mean.x, cluster.mean.y) for cluster in clusters]
+            if fit in additions:
+                running[fit] = _numbered([*positions, additions[fit]])
+            elif len(clusters) < len(running[fit]) or not _has_converged(clusters):
+                running[fit] = _numbered(positions)
+            else:
+                del running[fit]
+        if not running:
+            break
+    return results
+
+
+def fit_many(
+    points: DataFrame, fits: Sequence[Fit], group: Column | None = None
+) -> dict[Fit, list[Cluster]]:
+    """Fit all `fits` to the `x` and `y` of `points`. `group` numbers a point's group from 0.
+
+    Clusters are numbered from 0 by the x, then y of their centers. A fit has k of them unless its
+    group has fewer distinct points.
+    """
+    with cached(_grouped(points, group)) as grouped:
+        cells = histograms(grouped, max(fit.group for fit in fits) + 1)
+        starts = {
+            fit: _numbered(choose_start(cells[fit.group], fit.k, fit.seed, fit.draws))
+            for fit in fits
+        }
+        return _converge(grouped, starts)
+
+
+def fit_clusters(points: DataFrame, k: int = N_CLUSTERS, seed: int = SEED) -> list[Cluster]:
+    """Fit k clusters to all points."""
+    fit = Fit(k, seed)
+    return fit_many(points, [fit])[fit]
+
+
+def fit_restarts(
+    points: DataFrame, n_runs: int = 5, k: int = N_CLUSTERS, seed: int = SEED
+) -> list[list[Cluster]]:
+    """Fit k clusters `n_runs` times, each from a single random start of its own."""
+    fits = [Fit(k, seed + run, draws=1) for run in range(n_runs)]
+    results = fit_many(points, fits)
+    return [results[fit] for fit in fits]
+
+
+def fit_each_k(points: DataFrame, ks: Iterable[int], seed: int = SEED) -> dict[int, list[Cluster]]:
+    """Fit one clustering for each number of clusters in `ks`."""
+    results = fit_many(points, [Fit(k, seed) for k in ks])
+    return {fit.k: clusters for fit, clusters in results.items()}
+
+
+def fit_per_region(
+    points: DataFrame, regions: Sequence[Center], k: int = N_CLUSTERS, seed: int = SEED
+) -> dict[int, list[Cluster]]:
+    """Fit k clusters to the points of each region, keyed by the region's `center_id`."""
+    regions = sorted(regions)
+    as_groups = [region._replace(center_id=group) for group, region in enumerate(regions)]
+    fits = [Fit(k, seed, group) for group in range(len(regions))]
+    results = fit_many(points, fits, nearest_center(as_groups)["center_id"])
+    return {regions[fit.group].center_id: clusters for fit, clusters in results.items()}
+
+
+def fit_on_sample(
+    points: DataFrame,
+    k: int = N_CLUSTERS,
+    seed: int = SEED,
+    *,
+    fraction: float = 0.1,
+    min_points: int = 2_000,
+    max_regret: float = 0.02,
+) -> list[Cluster]:
+    """Fit on a random sample, drawn by `line_id`, and measure the centers on all points.
+
+    If the sample misled, because it missed a cluster or because recentering on all points would
+    save more than `max_regret` of the cost, the fit continues on all points.
+    """
+    fit = Fit(k, seed)
+    with cached(points.select("x", "y", seeded_fraction(seed, "line_id").alias("draw"))) as drawn:
+        share = max(fraction, min_points / max(drawn.count(), 1))
+        on_sample = fit_clusters(drawn.where(F.col("draw") < share), k, seed)
+        start = {fit: [cluster.center for cluster in on_sample]}
+        clusters = _Passes(_grouped(drawn), k).measure(start)[fit]
+        regret = sum(cluster.n_points * cluster.drift * cluster.drift for cluster in clusters)
+        if len(clusters) == k and regret <= max_regret * total_cost(clusters):
+            return clusters
+        return _converge(_grouped(drawn), start)[fit]
+
+
+def refine(points: DataFrame, centers: Sequence[Center]) -> list[list[Cluster]]:
+    """Move stored centers to their points until they settle, and return every iteration.
+
+    Ids are kept, and a center without points stays. The means of the last iteration are the
+    refined centers.
+    """
+    fit = Fit(len(centers))
+    iterations: list[list[Cluster]] = []
+    with cached(_grouped(points)) as grouped:
+        passes = _Passes(grouped, fit.k)
+        for _ in range(MAX_ITERATIONS):
+            iterations.append(passes.measure({fit: centers})[fit])
+            if _has_converged(iterations[-1]):
+                break
+            centers = [cluster.mean for cluster in iterations[-1]]
+    return iterations

@@ -1,0 +1,82 @@
+"""Starting centers for planar k-means, chosen on a coarse histogram of the points.
+
+The histogram has a fixed number of cells, whatever the number of points. Centers that have settled
+on it are close to settling on the points, which saves most of the passes over the full data.
+"""
+
+import math
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from feedlens.functions.columns import constant
+
+CELLS_PER_SIDE = 64
+# The grids of many groups are made coarser, so that together they stay within this size.
+MAX_CELLS = 2**16
+_MAX_SETTLING_STEPS = 100
+
+
+def histograms(points: DataFrame, n_groups: int) -> list[np.ndarray]:
+    """For each group, a row of (mean x, mean y, count) per occupied cell of its bounding box."""
+    side = max(1, min(CELLS_PER_SIDE, math.isqrt(MAX_CELLS // n_groups)))
+    corners = F.array(F.min("x"), F.max("x"), F.min("y"), F.max("y"))
+    boxes = dict(points.groupBy("group").agg(corners).collect())
+    box = constant([boxes.get(group) for group in range(n_groups)], "array<array<double>>")
+    box = box[F.col("group")]
+
+    def cell(axis: str, low: Column, high: Column) -> Column:
+        return F.least(F.width_bucket(axis, low, high, F.lit(side)), F.lit(side))
+
+    cells = (
+        points.groupBy("group", cell("x", box[0], box[1]), cell("y", box[2], box[3]))
+        .agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("n"))
+        .select("group", "x", "y", "n")
+        .collect()
+    )
+    table = np.nan_to_num(np.array(sorted(cells), dtype=float).reshape(-1, 4))
+    return [table[table[:, 0] == group, 1:] for group in range(n_groups)]
+
+
+def _squared_distances(positions: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    dx, dy = (positions[:, [axis]] - centers[:, axis] for axis in (0, 1))
+    return dx * dx + dy * dy
+
+
+def _draw(
+    positions: np.ndarray, counts: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
+    """Weighted k-means++ (Arthur and Vassilvitskii, 2007): up to k distinct cells, spread out."""
+    chosen: list[int] = []
+    odds = counts
+    while len(chosen) < k and odds.sum() > 0:
+        chosen.append(random.choice(len(odds), p=odds / odds.sum()))
+        odds = counts * _squared_distances(positions, positions[chosen]).min(axis=1)
+    return positions[chosen]
+
+
+def _settle(positions: np.ndarray, counts: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    for _ in range(_MAX_SETTLING_STEPS):
+        nearest = _squared_distances(positions, centers).argmin(axis=1)
+        sizes, *sums = (
+            np.bincount(nearest, counts * factor, len(centers)) for factor in (1, *positions.T)
+        )
+        means = np.divide(sums, sizes, out=centers.T.copy(), where=sizes > 0).T
+        if np.array_equal(means, centers):
+            break
+        centers = means
+    return centers
+
+
+def choose_start(cells: np.ndarray, k: int, seed: int, draws: int) -> list[tuple[float, float]]:
+    """The cheapest of `draws` random starts. It has fewer than k centers if cells are fewer."""
+    if len(cells) == 0:
+        return []
+    # Working at unit scale keeps the squares of absurd coordinates finite.
+    scale = np.abs(cells[:, :2]).max() or 1.0
+    positions, counts = cells[:, :2] / scale, cells[:, 2]
+    random = np.random.default_rng(seed)
+    starts = [_settle(positions, counts, _draw(positions, counts, k, random)) for _ in range(draws)]
+    best = min(starts, key=lambda start: counts @ _squared_distances(positions, start).min(axis=1))
+    return [(x, y) for x, y in (best * scale).tolist()]

@@ -1,0 +1,97 @@
+"""How long posts are: one by one, per window of time and over the whole archive."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from feedlens.functions.numbers import whole_quotient
+from feedlens.functions.periods import LAST_FIVE_MINUTES, Windows
+from feedlens.functions.text import char_count, tags, word_count
+from feedlens.operators.windows import window_sums
+
+UNDETERMINED_LANGUAGE = "und"
+
+
+def with_text(posts: DataFrame) -> DataFrame:
+    """The posts that have a text. An empty text is a text."""
+    return posts.where(F.col("text").isNotNull())
+
+
+def with_lengths(posts: DataFrame) -> DataFrame:
+    return posts.withColumns({"n_chars": char_count("text"), "n_words": word_count("text")})
+
+
+def text_stats(posts: DataFrame) -> DataFrame:
+    """Every post with its lengths and tags. Null text has null lengths and no tags."""
+    tag_list = F.coalesce(tags("text"), F.array()).alias("tags")
+    return with_lengths(posts).select("post_id", "text", "n_chars", "n_words", tag_list)
+
+
+def length_totals() -> dict[str, Column]:
+    """What each post adds to the sums that `length_means` divides."""
+    return {
+        "n_posts": F.lit(1),
+        "total_chars": char_count("text"),
+        "total_words": word_count("text"),
+    }
+
+
+def length_means() -> list[Column]:
+    """`avg_chars` and `avg_words` from the summed `length_totals`, without their fractions."""
+    return [
+        whole_quotient("total_chars", "n_posts").alias("avg_chars"),
+        whole_quotient("total_words", "n_posts").alias("avg_words"),
+    ]
+
+
+def window_averages(
+    texts: DataFrame, windows: Windows, time: str = "ts", keys: Sequence[str] = ()
+) -> DataFrame:
+    """Post count and mean lengths per window and keys, for posts that all have a text."""
+    sums = window_sums(texts, time, windows, keys, length_totals())
+    return sums.select("window_end_ms", *keys, "n_posts", *length_means())
+
+
+def language_summary(posts: DataFrame) -> DataFrame:
+    """Counts and lengths per language (scope `lang`) and over all of them (scope `all`)."""
+    totals = length_totals()
+    language = F.coalesce("lang", F.lit(UNDETERMINED_LANGUAGE)).alias("lang")
+    scope = F.when(F.grouping("lang") == 1, "all").otherwise("lang").alias("scope")
+    return (
+        with_text(posts)
+        .groupBy(language)
+        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+        .rollup("lang")
+        .agg(scope, *(F.sum(name).alias(name) for name in totals))
+        .select("scope", F.coalesce("lang", F.lit("")).alias("lang"), *totals, *length_means())
+    )
+
+
+def length_quantiles(
+    posts: DataFrame,
+    windows: Windows = LAST_FIVE_MINUTES,
+    percentiles: Sequence[int] = (50, 90, 99),
+) -> DataFrame:
+    """Median, tail and greatest length per window, in characters and in words.
+
+    Lengths are small integers, so a histogram per pane is as compact as a quantile sketch. It
+    also merges without error: the quantiles are exact.
+    """
+    measures = F.stack(
+        F.lit(2), F.lit("characters"), char_count("text"), F.lit("words"), word_count("text")
+    )
+    lengths = with_text(posts).select("ts", measures.alias("metric", "length"))
+    histogram = window_sums(lengths, "ts", windows, ["metric", "length"], {"n": F.lit(1)})
+    whole = Window.partitionBy("window_end_ms", "metric")
+    cumulative = histogram.withColumns(
+        {"n_posts": F.sum("n").over(whole), "n_up_to": F.sum("n").over(whole.orderBy("length"))}
+    )
+
+    def quantile(percent: int) -> Column:
+        reached = F.col("n_up_to") * 100 >= F.col("n_posts") * percent
+        return F.min(F.when(reached, F.col("length"))).alias(f"p{percent}")
+
+    return cumulative.groupBy("window_end_ms", "metric", "n_posts").agg(
+        F.max("length").alias("max_length"), *map(quantile, percentiles)
+    )

@@ -1,0 +1,92 @@
+"""Sentiment from a word list: a text's margin is the exact sum of its words' weights."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from feedlens.frames import fits_in, materialize
+from feedlens.functions.columns import constant
+from feedlens.functions.text import words
+from feedlens.operators.evaluation import prediction
+from feedlens.operators.skew import salted_lookup
+
+MARGIN_TYPE = "decimal(18,3)"
+TOTAL_MARGIN_TYPE = "decimal(28,3)"
+# A list up to this size, some 60,000 terms, travels to the tasks inside the plan.
+MAX_INLINE_BYTES = 2 * 2**20
+_TERMS_PER_SHELF = 4
+
+
+class Lexicon:
+    """A table of `term` and `weight`, applied to texts.
+
+    A short list is looked up in place, without a join or shuffle, so it also scores streams. A
+    longer one is joined to the texts' words, salted against frequent words, with the same result.
+    """
+
+    def __init__(self, weights: DataFrame, max_inline_bytes: int = MAX_INLINE_BYTES) -> None:
+        self.weights = weights.where(F.col("term") != "").select(
+            F.col("term").alias("word"), "weight"
+        )
+        self._thousandths = self.weights.select(
+            "word", (F.col("weight") * 1000).cast("bigint").alias("thousandths")
+        )
+        self.is_inline = fits_in(self.weights, max_inline_bytes)
+        if self.is_inline:
+            self._shelves, self._n_shelves = self._shelve()
+
+    def score(self, rows: DataFrame, text: str) -> DataFrame:
+        """Add `margin`, `prediction` and `is_matched`, which says whether any word is listed."""
+        summed = self._look_up(rows, text) if self.is_inline else self._join(rows, text)
+        total = F.col("_thousandths")
+        margin = (F.coalesce(total, F.lit(0)).cast("decimal(18,0)") / 1000).cast(MARGIN_TYPE)
+        return summed.withColumn("margin", margin).select(
+            *rows.columns, "margin", prediction(), total.isNotNull().alias("is_matched")
+        )
+
+    def _shelve(self) -> tuple[Column, int]:
+        """The list as many small maps, chosen by a word's hash: Spark searches a map linearly."""
+        entries = self._thousandths.withColumn("hash", F.hash("word")).collect()
+        shelves: list[dict[str, int]] = [{} for _ in range(len(entries) // _TERMS_PER_SHELF + 1)]
+        for word, thousandths, word_hash in entries:
+            shelves[word_hash % len(shelves)][word] = thousandths
+        return constant(shelves, "array<map<string, bigint>>"), len(shelves)
+
+    def _look_up(self, rows: DataFrame, text: str) -> DataFrame:
+        weights = F.transform(
+            words(text), lambda word: self._shelves[F.pmod(F.hash(word), self._n_shelves)][word]
+        )
+        # Like the aggregate `sum`, this skips nulls and is null if there is nothing else.
+        total = F.aggregate(
+            weights, F.lit(None).cast("bigint"), lambda a, b: F.coalesce(a + b, a, b)
+        )
+        return rows.withColumn("_thousandths", total)
+
+    def _join(self, rows: DataFrame, text: str) -> DataFrame:
+        numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "texts")
+        occurrences = numbered.select("_row", F.explode(words(text)).alias("word"))
+        totals = (
+            salted_lookup(occurrences, self._thousandths, "word", spread_by="_row")
+            .groupBy("_row")
+            .agg(F.sum("thousandths").alias("_thousandths"))
+        )
+        return numbered.join(totals, "_row", "left")
+
+
+def error_words(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Per word: its weight, the labels of the reviews that hold it, and the list's mistakes."""
+    label, predicted = F.col("label"), F.col("prediction")
+    counts = {
+        "n_reviews": F.count("*"),
+        "n_positive": F.count_if(label == 1),
+        "n_false_pos": F.count_if(predicted > label),
+        "n_false_neg": F.count_if(predicted < label),
+    }
+    return (
+        lexicon.score(reviews.select("sentence", "label"), "sentence")
+        .select(label, predicted, F.explode(F.array_distinct(words("sentence"))).alias("word"))
+        .where(F.col("word") != "")
+        .groupBy("word")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .join(lexicon.weights, "word", "left")
+        .select("word", "weight", *counts)
+    )

@@ -1,0 +1,57 @@
+"""The sentiment of posts by tag, region and time, according to a word list."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from feedlens.functions.geometry import Center
+from feedlens.functions.periods import HOUR_MS, LAST_FIVE_MINUTES, Windows, period_start
+from feedlens.functions.text import HASHTAG_MARK, tags
+from feedlens.operators.lengths import with_text
+from feedlens.operators.lexicon import TOTAL_MARGIN_TYPE, Lexicon
+from feedlens.operators.regions import assign
+from feedlens.operators.trends import TOP_TAGS, rank_tags
+from feedlens.operators.windows import window_sums
+from feedlens.sources.geo import located_posts
+
+
+def top_tag_mood(
+    posts: DataFrame, lexicon: Lexicon, windows: Windows = LAST_FIVE_MINUTES, limit: int = TOP_TAGS
+) -> DataFrame:
+    """The most used tags of every window, with the sentiment of the posts that hold them."""
+    tagged = posts.where(F.col("ts").isNotNull() & F.col("text").contains(HASHTAG_MARK))
+    # A post's tags are listed twice: with repeats to count uses, then without to count the post.
+    listed_twice = F.posexplode(F.concat("tags", F.array_distinct("tags"))).alias("place", "tag")
+    is_use = F.col("place") < F.size("tags")
+    entries = (
+        lexicon.score(tagged.select("ts", "text"), "text")
+        .withColumn("tags", tags("text"))
+        .select("*", listed_twice)
+    )
+    values = {
+        "n_occurrences": is_use.cast("int"),
+        "n_posts": (~is_use).cast("int"),
+        "n_positive": F.when(~is_use, F.col("prediction")),
+        "total_margin": F.when(~is_use, F.col("margin")),
+    }
+    sums = window_sums(entries, "ts", windows, ["tag"], values)
+    ranked = rank_tags(sums, limit=limit)
+    return ranked.withColumn("total_margin", F.col("total_margin").cast(TOTAL_MARGIN_TYPE))
+
+
+def hourly_region_mood(posts: DataFrame, centers: Sequence[Center], lexicon: Lexicon) -> DataFrame:
+    """The share of positive posts per UTC hour and region, next to that of the whole hour."""
+    usable = with_text(located_posts(posts)).where(F.col("ts").isNotNull())
+    scored = lexicon.score(assign(usable, centers).select("ts", "center_id", "text"), "text")
+    hour = Window.partitionBy("hour_start_ms")
+    shares = {
+        "positive_share": F.col("n_positive") / F.col("n_posts"),
+        "hour_positive_share": F.sum("n_positive").over(hour) / F.sum("n_posts").over(hour),
+    }
+    return (
+        scored.withColumn("hour_start_ms", period_start(F.unix_millis("ts"), HOUR_MS))
+        .groupBy("hour_start_ms", "center_id")
+        .agg(F.count("*").alias("n_posts"), F.sum("prediction").alias("n_positive"))
+        .withColumns(shares)
+    )

@@ -1,0 +1,84 @@
+"""Estimates of distinct authors and tags, from sketches that can be stored and merged.
+
+Theta sketches keep the smallest hashes of a set. Small sets are therefore counted exactly, and an
+estimate depends on the set alone, not on row order or repeats.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from feedlens.functions.columns import ColumnOrName
+from feedlens.functions.periods import DAY_MS, HOUR_MS, LAST_FIVE_MINUTES, Windows, period_start
+from feedlens.operators.hashtags import tag_rows
+from feedlens.operators.lengths import with_text
+
+# 2^13 hashes: at most 64 KiB per sketch, and a standard error of 1.1%.
+LOG2_SKETCH_SIZE = 13
+
+
+def _sketch(value: ColumnOrName) -> Column:
+    return F.theta_sketch_agg(value, LOG2_SKETCH_SIZE)
+
+
+def _merged_estimate(sketch: str) -> Column:
+    return F.theta_sketch_estimate(F.theta_union_agg(sketch, LOG2_SKETCH_SIZE))
+
+
+def window_distinct_counts(posts: DataFrame, windows: Windows = LAST_FIVE_MINUTES) -> DataFrame:
+    """The exact post count and the estimated distinct authors and tags of every window."""
+    timed = with_text(posts).where(F.col("ts").isNotNull())
+    timed = timed.withColumn("pane_end_ms", windows.pane_end("ts"))
+    authors = timed.groupBy("pane_end_ms").agg(
+        F.count("*").alias("n_posts"), _sketch("user_id").alias("users")
+    )
+    # Sketches skip empty strings, and the empty tag counts, so tags enter as hashes.
+    tags = (
+        tag_rows(timed, "pane_end_ms")
+        .groupBy("pane_end_ms")
+        .agg(_sketch(F.xxhash64("tag")).alias("tags"))
+    )
+    return (
+        authors.unionByName(tags, allowMissingColumns=True)
+        .withColumn("window_end_ms", F.explode(windows.ends_covering("pane_end_ms")))
+        .groupBy("window_end_ms")
+        .agg(
+            F.sum("n_posts").alias("n_posts"),
+            _merged_estimate("users").alias("est_users"),
+            _merged_estimate("tags").alias("est_tags"),
+        )
+    )
+
+
+def hourly_tag_sketches(posts: DataFrame) -> DataFrame:
+    """One summary per tag and UTC hour: `n_occurrences` and a sketch of its authors, `users`."""
+    hour = period_start(F.unix_millis("ts"), HOUR_MS).alias("hour_start_ms")
+    return (
+        tag_rows(posts.where(F.col("ts").isNotNull()), "ts", "user_id")
+        .groupBy("tag", hour)
+        .agg(F.count("*").alias("n_occurrences"), _sketch("user_id").alias("users"))
+    )
+
+
+def tag_reach(hourly: DataFrame) -> DataFrame:
+    """Each tag's occurrences and estimated authors per hour, per day and overall.
+
+    It reads nothing but the summaries of `hourly_tag_sketches`.
+    """
+    hours = hourly.select(
+        "tag",
+        F.lit("hour").alias("scope"),
+        F.col("hour_start_ms").alias("period_start_ms"),
+        "n_occurrences",
+        F.theta_sketch_estimate("users").alias("est_users"),
+    )
+    day_start, epoch = period_start("hour_start_ms", DAY_MS), F.lit(0).cast("bigint")
+    periods = F.stack(F.lit(2), F.lit("day"), day_start, F.lit("all"), epoch)
+    longer = (
+        hourly.select("*", periods.alias("scope", "period_start_ms"))
+        .groupBy("tag", "scope", "period_start_ms")
+        .agg(
+            F.sum("n_occurrences").alias("n_occurrences"),
+            _merged_estimate("users").alias("est_users"),
+        )
+    )
+    return hours.unionByName(longer)

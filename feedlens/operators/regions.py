@@ -1,0 +1,149 @@
+"""Points measured against stored centers. A center and the points nearest to it are a region.
+
+There are few regions and any of them may hold most of the points, so no operator here gathers a
+region in one task: points are assigned where they are read and only aggregates are shuffled.
+"""
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from feedlens.frames import small_frame
+from feedlens.functions.columns import constant
+from feedlens.functions.geometry import CENTER_SCHEMA, Center, nearest_center, squared_distance_to
+from feedlens.operators.hashtags import tag_rows
+from feedlens.operators.ordering import first_per_group
+from feedlens.operators.trends import TOP_TAGS, rank_tags
+
+_SHAPES_TYPE = "array<struct<center_id: bigint, n: bigint, x: double, y: double, spread: double>>"
+
+
+def centers_frame(spark: SparkSession, centers: Iterable[Center]) -> DataFrame:
+    """Centers in the form in which clusterings are stored."""
+    return small_frame(spark, centers, CENTER_SCHEMA).coalesce(1)
+
+
+def assign(points: DataFrame, centers: Sequence[Center]) -> DataFrame:
+    """Add each point's nearest `center_id`, and its `squared_distance` and `distance` to it."""
+    return (
+        points.withColumn("_nearest", nearest_center(centers))
+        .select(*points.columns, "_nearest.center_id", "_nearest.squared_distance")
+        .withColumn("distance", F.sqrt("squared_distance"))
+    )
+
+
+def _for_every_center(
+    figures: DataFrame, centers: Sequence[Center], zero_if_empty: list[str]
+) -> DataFrame:
+    """Join per-region figures to the centers' `x` and `y`, keeping the centers without points."""
+    every_center = centers_frame(figures.sparkSession, centers)
+    return every_center.join(figures, "center_id", "left").fillna(0, zero_if_empty)
+
+
+def cost_by_center(points: DataFrame, centers: Sequence[Center]) -> DataFrame:
+    """How well each center fits: its points, their cost and reach, and the drift of their mean."""
+    figures = (
+        assign(points, centers)
+        .groupBy("center_id")
+        .agg(
+            F.count("*").alias("n_points"),
+            F.sum("squared_distance").alias("cost"),
+            F.max("distance").alias("max_distance"),
+            F.avg("x").alias("mean_x"),
+            F.avg("y").alias("mean_y"),
+        )
+    )
+    return _for_every_center(figures, centers, ["n_points", "cost"]).select(
+        "center_id",
+        "n_points",
+        "cost",
+        "max_distance",
+        F.sqrt(squared_distance_to(F.col("mean_x"), F.col("mean_y"))).alias("drift"),
+        F.sum("cost").over(Window.partitionBy()).alias("total_cost"),
+    )
+
+
+def silhouettes(points: DataFrame, centers: Sequence[Center]) -> DataFrame:
+    """The mean silhouette of each non-empty region and of all points, on squared distances.
+
+    The mean squared distance from a point to a cluster is its squared distance to the cluster's
+    mean plus the cluster's variance. Two passes therefore suffice, and no points are paired.
+    """
+    assigned = assign(points, centers)
+    shapes = assigned.groupBy("center_id").agg(
+        F.count("*").alias("n"),
+        F.avg("x").alias("x"),
+        F.avg("y").alias("y"),
+        (F.var_pop("x") + F.var_pop("y")).alias("spread"),
+    )
+    to_clusters = F.transform(
+        constant([shape.asDict() for shape in shapes.collect()], _SHAPES_TYPE),
+        lambda shape: F.struct(
+            (shape["center_id"] != F.col("center_id")).alias("is_other"),
+            (squared_distance_to(shape["x"], shape["y"]) + shape["spread"]).alias("mean"),
+            shape["n"].alias("n"),
+        ),
+    )
+    # Sorted, the point's own cluster comes first and the closest other one second.
+    own, other = F.get("clusters", 0), F.get("clusters", 1)
+    a, b = F.try_divide(own["mean"] * own["n"], own["n"] - 1), other["mean"]
+    score = F.when(other.isNotNull(), F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0)))
+    regions = Window.partitionBy()
+    overall = F.sum("total").over(regions) / F.sum("n_points").over(regions)
+    return (
+        assigned.withColumn("clusters", F.sort_array(to_clusters))
+        .groupBy("center_id")
+        .agg(F.count("*").alias("n_points"), F.sum(score).alias("total"))
+        .select(
+            "center_id",
+            "n_points",
+            (F.col("total") / F.col("n_points")).alias("mean_silhouette"),
+            overall.alias("overall_silhouette"),
+        )
+    )
+
+
+def outliers(points: DataFrame, centers: Sequence[Center], limit: int = 100) -> DataFrame:
+    """The points farthest from each center, as `outlier_rank`. Ties go to the earlier line."""
+    order = [F.desc("distance"), "line_id"]
+    return first_per_group(assign(points, centers), ["center_id"], order, limit, "outlier_rank")
+
+
+def top_tags_by_region(
+    points: DataFrame, centers: Sequence[Center], limit: int = TOP_TAGS
+) -> DataFrame:
+    """The most used tags of each region's messages, with their use over all regions."""
+    counts = (
+        tag_rows(assign(points, centers), "center_id", text="message")
+        .groupBy("center_id", "tag")
+        .agg(F.count("*").alias("n_occurrences"))
+        .withColumn("n_everywhere", F.sum("n_occurrences").over(Window.partitionBy("tag")))
+    )
+    return rank_tags(counts, group=["center_id"], limit=limit)
+
+
+def spam_profiles(points: DataFrame, centers: Sequence[Center]) -> DataFrame:
+    """Each region's points, authors and flagged spam. A missing flag counts neither way."""
+    has_author = F.col("user_id").isNotNull()
+    counts = {
+        "n_points": F.sum("n_points"),
+        "n_users": F.count_if(has_author),
+        "n_flagged": F.sum("n_flagged"),
+        "n_spam": F.sum("n_spam"),
+        "n_spam_users": F.count_if(has_author & (F.col("n_spam") > 0)),
+    }
+    figures = (
+        assign(points, centers)
+        .groupBy("center_id", "user_id")
+        .agg(
+            F.count("*").alias("n_points"),
+            F.count("spam").alias("n_flagged"),
+            F.count_if(F.col("spam") == 1).alias("n_spam"),
+        )
+        .groupBy("center_id")
+        .agg(*(value.alias(name) for name, value in counts.items()))
+    )
+    return _for_every_center(figures, centers, list(counts)).select(
+        "center_id", *counts, F.try_divide("n_spam", "n_flagged").alias("spam_share")
+    )

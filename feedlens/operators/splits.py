@@ -1,0 +1,40 @@
+"""Random but repeatable splits of labeled lines, and the leakage between their sides."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from feedlens.functions.columns import seeded_fraction
+from feedlens.functions.text import word_bag_digest
+from feedlens.operators.skew import with_group_figures
+
+SPLIT_SEED = 6
+TEST_SHARE = 0.4
+
+
+def is_test(test_share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> Column:
+    """Whether a line is held out. It depends on the `line_id` alone, not on text or layout."""
+    return seeded_fraction(seed, "line_id") < test_share
+
+
+def fold_number(n_folds: int, seed: int = SPLIT_SEED) -> Column:
+    """A line's fold, from 0; all are equally likely."""
+    return F.floor(seeded_fraction(seed, "line_id") * n_folds).cast("int")
+
+
+def with_holdout_matches(reviews: DataFrame) -> DataFrame:
+    """Show which reviews a classifier cannot tell from a test review.
+
+    `reviews` has `is_test`. Reviews are alike if they have the same label and the same words
+    equally often. This adds `n_alike`, `first_alike_id`, `is_evaluated` (alike to a test review)
+    and `is_leaked` (evaluated, yet trained on). Stock sentences make huge groups, so the groups
+    are salted.
+    """
+    figures = {
+        "n_alike": (F.sum, F.lit(1)),
+        "first_alike_id": (F.min, "line_id"),
+        "is_evaluated": (F.max, "is_test"),
+    }
+    keyed = reviews.withColumn("_bag", word_bag_digest("sentence"))
+    matched = with_group_figures(keyed, ["label", "_bag"], "line_id", figures)
+    leaked = F.col("is_evaluated") & ~F.col("is_test")
+    return matched.select(*reviews.columns, *figures, leaked.alias("is_leaked"))

@@ -1,0 +1,186 @@
+"""A linear SVM on hashed word counts: fitting, storing, applying and tuning it.
+
+A model has one weight per bucket and no intercept. It minimizes the mean hinge loss plus
+`regularization / 2` times the squared length of the weights. Its size is fixed by the number of
+buckets, not by the data.
+"""
+
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
+from itertools import product
+from typing import Self
+
+import numpy as np
+from pyspark import inheritable_thread_target
+from pyspark.ml.classification import LinearSVC
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedlens.frames import cached, materialize, small_frame, store
+from feedlens.functions.text import words
+from feedlens.operators.evaluation import margin_auc, prediction
+from feedlens.operators.features import N_BUCKETS, vector_entries, with_bucket, with_features
+from feedlens.operators.splits import fold_number
+
+REGULARIZATION = 0.01
+MAX_ITERATIONS = 30
+# Stored with every model, so that weights are never applied to features made another way.
+FEATURE_RECIPE = "words cut at U+0020, case kept, raw counts, MurmurHash3 x86-32 with seed 42"
+
+_MODEL_SCHEMA = (
+    "feature_recipe string, n_buckets int, regularization double, n_examples bigint, "
+    "weights array<double>"
+)
+
+
+@dataclass(frozen=True, eq=False)
+class TextModel:
+    """The weights of all buckets, and what they were fitted with."""
+
+    weights: np.ndarray
+    regularization: float = REGULARIZATION
+    n_examples: int = 0
+
+    @classmethod
+    def untrained(cls, regularization: float = REGULARIZATION) -> Self:
+        return cls(np.zeros(N_BUCKETS), regularization)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        stored = spark.read.schema(_MODEL_SCHEMA).parquet(path).first()
+        if stored is None or stored.feature_recipe != FEATURE_RECIPE:
+            raise ValueError(f"{path} holds no model for these features: {FEATURE_RECIPE}")
+        return cls(np.array(stored.weights), stored.regularization, stored.n_examples)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        weights = self.weights.tolist()
+        row = (FEATURE_RECIPE, len(weights), self.regularization, self.n_examples, weights)
+        store(small_frame(spark, [row], _MODEL_SCHEMA), path)
+
+    def with_margin(self, examples: DataFrame, name: str = "margin") -> DataFrame:
+        """Add the dot product of the weights and `features`, without making the vectors dense."""
+        weighting = ElementwiseProduct(
+            scalingVec=Vectors.dense(self.weights), inputCol="features", outputCol=name
+        )
+        _, products = vector_entries(name)
+        margin = F.aggregate(products, F.lit(0.0), lambda total, value: total + value)
+        return weighting.transform(examples).withColumn(name, margin)
+
+    def score(self, rows: DataFrame, text: str) -> DataFrame:
+        """Add the `margin` and `prediction` of a text to a table or a stream."""
+        examples = with_features(rows, text, len(self.weights))
+        return self.with_margin(examples).select(*rows.columns, "margin", prediction())
+
+    def loss(self) -> Column:
+        """Aggregate: the training objective over rows that have a `label` and this `margin`."""
+        hinge = F.greatest(F.lit(0.0), 1 - (2 * F.col("label") - 1) * F.col("margin"))
+        return F.avg(hinge) + self.regularization / 2 * float(self.weights @ self.weights)
+
+
+def _fit_examples(examples: DataFrame, regularization: float, max_iterations: int) -> TextModel:
+    """Fit `label` to `features`.
+
+    LinearSVC rejects input with one label and ignores a word that every example has equally
+    often. Two examples without words, one per label, prevent both. Their loss is constant, so with
+    the regularization scaled to match, the best weights stay the same.
+    """
+    n_examples = examples.count()
+    if n_examples == 0:
+        return TextModel.untrained(regularization)
+    wordless = examples.sparkSession.range(2, numPartitions=1).select(
+        F.col("id").alias("label"), F.lit(" ").alias("text")
+    )
+    padded = examples.select("label", "features").unionByName(
+        with_features(wordless, "text").drop("text")
+    )
+    estimator = LinearSVC(
+        regParam=regularization * n_examples / (n_examples + 2),
+        fitIntercept=False,
+        standardization=False,
+        maxIter=max_iterations,
+    )
+    return TextModel(estimator.fit(padded).coefficients.toArray(), regularization, n_examples)
+
+
+def fit_svm(
+    labeled: DataFrame,
+    text: str,
+    regularization: float = REGULARIZATION,
+    max_iterations: int = MAX_ITERATIONS,
+) -> TextModel:
+    """Fit a model that predicts the 0/1 `label` from the column `text`."""
+    with cached(with_features(labeled, text).select("label", "features")) as examples:
+        return _fit_examples(examples, regularization, max_iterations)
+
+
+def word_weights(labeled: DataFrame, text: str, model: TextModel) -> DataFrame:
+    """Every distinct word with its occurrences, bucket and weight, and the model's `loss`."""
+    loss = model.score(labeled, text).select(model.loss()).first()[0]
+    vocabulary = (
+        labeled.select(F.explode(words(text)).alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("n_occurrences"))
+    )
+    # A word's weight is the margin of the text that consists of this word alone.
+    return model.score(with_bucket(vocabulary), "word").select(
+        "word",
+        "n_occurrences",
+        "bucket",
+        F.col("margin").alias("weight"),
+        F.lit(loss).cast("double").alias("loss"),
+    )
+
+
+def _held_out_margins(examples: DataFrame, strengths: Sequence[float], n_folds: int) -> DataFrame:
+    """Fit all models side by side; `margins` holds an example's margin under each strength."""
+
+    @inheritable_thread_target(examples.sparkSession)
+    def fit(setting: tuple[int, float]) -> TextModel:
+        fold, strength = setting
+        return _fit_examples(examples.where(F.col("fold") != fold), strength, MAX_ITERATIONS)
+
+    settings = list(product(range(n_folds), strengths))
+    with ThreadPoolExecutor() as pool:
+        models = dict(zip(settings, pool.map(fit, settings), strict=True))
+
+    def score(fold: int) -> DataFrame:
+        held_out = examples.where(F.col("fold") == fold)
+        names = [f"margin_{number}" for number in range(len(strengths))]
+        for strength, name in zip(strengths, names, strict=True):
+            held_out = models[fold, strength].with_margin(held_out, name)
+        return held_out.select("line_id", "label", "fold", F.array(*names).alias("margins"))
+
+    return materialize(reduce(DataFrame.unionByName, map(score, range(n_folds))), "margins")
+
+
+def cross_validate(
+    labeled: DataFrame, text: str, strengths: Sequence[float] = (0.001, 0.01, 0.1), n_folds: int = 3
+) -> DataFrame:
+    """Each line's `margin` under each regularization `strength`, from a model that never saw it.
+
+    Every row also has its strength's `auc`, and `is_best` marks the strength with the highest,
+    ties to the strongest.
+    """
+    folded = labeled.withColumn("fold", fold_number(n_folds))
+    examples = with_features(folded, text).select("line_id", "label", "fold", "features")
+    with cached(examples):
+        held_out = _held_out_margins(examples, strengths, n_folds)
+    margins = {strength: F.col("margins")[number] for number, strength in enumerate(strengths)}
+    aucs = {s: margin_auc(held_out.withColumn("margin", margin)) for s, margin in margins.items()}
+    best = max(strengths, key=lambda strength: (aucs[strength] or 0, strength))
+    outcomes = [
+        F.struct(
+            F.lit(strength).alias("strength"),
+            margin.alias("margin"),
+            F.lit(aucs[strength]).cast("double").alias("auc"),
+            F.lit(strength == best).alias("is_best"),
+        )
+        for strength, margin in margins.items()
+    ]
+    return held_out.select("*", F.inline(F.array(*outcomes))).select(
+        "strength", "line_id", "label", "fold", "margin", "auc", "is_best"
+    )

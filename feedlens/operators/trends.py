@@ -1,0 +1,140 @@
+"""Hashtags over time: counts and rankings per window, risers, spikes and streaks."""
+
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from feedlens.functions.periods import LAST_FIVE_MINUTES, Windows
+from feedlens.operators.hashtags import tag_rows
+from feedlens.operators.ordering import first_per_group
+from feedlens.operators.windows import pane_sums, window_sums
+
+TOP_TAGS = 10
+
+
+def pane_tag_counts(uses: DataFrame, windows: Windows, time: str) -> DataFrame:
+    """`n_occurrences` per pane and tag, from one row per hashtag use."""
+    return pane_sums(uses, time, windows, ["tag"], {"n_occurrences": F.lit(1)})
+
+
+def tag_counts(posts: DataFrame, windows: Windows, time: str = "ts") -> DataFrame:
+    """`n_occurrences` of every tag in every window in which it occurs."""
+    return window_sums(tag_rows(posts, time), time, windows, ["tag"], {"n_occurrences": F.lit(1)})
+
+
+def rank_tags(
+    counts: DataFrame,
+    by: str = "n_occurrences",
+    group: Sequence[str] = ("window_end_ms",),
+    limit: int = TOP_TAGS,
+) -> DataFrame:
+    """The tags with the highest `by` in each group, as `tag_rank`. Ties go in code-point order."""
+    ranked = first_per_group(counts, group, [F.desc(by), "tag"], limit, "tag_rank")
+    return ranked.select(*group, "tag_rank", *(c for c in counts.columns if c not in group))
+
+
+def with_ranking_lists(groups: DataFrame, ranked: DataFrame, group: list[str]) -> DataFrame:
+    """Add each group's few ranked rows as the arrays `top_tags` and `top_counts`, maybe empty."""
+    entries = F.sort_array(F.collect_list(F.struct("tag_rank", "tag", "n_occurrences")))
+    lists = {
+        "top_tags": F.coalesce("entries.tag", F.array()),
+        "top_counts": F.coalesce("entries.n_occurrences", F.array()),
+    }
+    folded = ranked.groupBy(*group).agg(entries.alias("entries"))
+    return groups.join(folded, group, "left").withColumns(lists).drop("entries")
+
+
+def top_tags(
+    posts: DataFrame, windows: Windows, time: str = "ts", limit: int = TOP_TAGS
+) -> DataFrame:
+    """The most used tags of every window."""
+    return rank_tags(tag_counts(posts, windows, time), limit=limit)
+
+
+def top_tags_by_authors(
+    posts: DataFrame, windows: Windows = LAST_FIVE_MINUTES, limit: int = TOP_TAGS
+) -> DataFrame:
+    """The tags with the most distinct authors in every window, counted exactly.
+
+    An author's use of a tag is credited only to the windows that their previous use does not
+    reach. That makes the distinct count a plain sum, so no author is copied to every window.
+    """
+    pane_end, first_end = F.col("pane_end_ms"), F.col("first_end_ms")
+    uses = (
+        tag_rows(posts.where(F.col("ts").isNotNull() & F.col("user_id").isNotNull()), "*")
+        .select("tag", "user_id", windows.pane_end("ts").alias("pane_end_ms"))
+        .distinct()
+    )
+    previous = F.lag(pane_end).over(Window.partitionBy("tag", "user_id").orderBy(pane_end))
+    credited = F.sequence(first_end, pane_end + windows.overlap_ms, F.lit(windows.slide_ms))
+    counts = (
+        uses.withColumn("first_end_ms", F.greatest(pane_end, previous + windows.length_ms))
+        .groupBy("tag", "first_end_ms", "pane_end_ms")
+        .count()
+        .repartition("tag")
+        .withColumn("window_end_ms", F.explode(credited))
+        .groupBy("window_end_ms", "tag")
+        .agg(F.sum("count").alias("n_users"))
+    )
+    return rank_tags(counts, by="n_users", limit=limit)
+
+
+def rising_tags(
+    posts: DataFrame, windows: Windows = LAST_FIVE_MINUTES, limit: int = TOP_TAGS
+) -> DataFrame:
+    """The tags that gained most in every window against the window that ended at its start."""
+    both_windows = replace(windows, length_ms=2 * windows.length_ms)
+    is_recent = F.col("window_end_ms") - F.col("pane_end_ms") < windows.length_ms
+    count = F.col("n_occurrences")
+    gains = (
+        pane_tag_counts(tag_rows(posts, "ts"), windows, "ts")
+        .repartition("tag")
+        .withColumn("window_end_ms", F.explode(both_windows.ends_covering("pane_end_ms")))
+        .groupBy("window_end_ms", "tag")
+        .agg(
+            F.sum(F.when(is_recent, count).otherwise(0)).alias("n_now"),
+            F.sum(F.when(is_recent, 0).otherwise(count)).alias("n_before"),
+        )
+        .withColumn("gain", F.col("n_now") - F.col("n_before"))
+    )
+    return rank_tags(gains.where(F.col("gain") > 0), by="gain", limit=limit)
+
+
+def spikes(
+    panes: DataFrame, baseline: Windows = LAST_FIVE_MINUTES, min_count: int = 5, factor: int = 3
+) -> DataFrame:
+    """The panes in which a tag reaches `min_count` and `factor` times its rate just before.
+
+    `panes` has one row per pane and tag. The earlier rate is that of the `baseline` window which
+    ends where the pane starts.
+    """
+    before = Window.partitionBy("tag").orderBy("pane_end_ms").rangeBetween(-baseline.length_ms, -1)
+    compared = panes.select(
+        F.col("pane_end_ms").alias("slot_end_ms"),
+        "tag",
+        F.col("n_occurrences").alias("n_now"),
+        F.coalesce(F.sum("n_occurrences").over(before), F.lit(0)).alias("n_before"),
+    )
+    n_now, n_panes = F.col("n_now"), baseline.length_ms // baseline.slide_ms
+    return compared.where((n_now >= min_count) & (n_now * n_panes >= F.col("n_before") * factor))
+
+
+def ranking_streaks(ranked: DataFrame, windows: Windows) -> DataFrame:
+    """The unbroken runs of windows in which each tag was ranked, and how high it got in them."""
+    in_time = Window.partitionBy("tag").orderBy("window_end_ms")
+    # Within a run, the window end and the row number advance together.
+    run = F.col("window_end_ms") - F.row_number().over(in_time).cast("bigint") * windows.slide_ms
+    return (
+        ranked.withColumn("run", run)
+        .groupBy("tag", "run")
+        .agg(
+            F.min("window_end_ms").alias("first_end_ms"),
+            F.max("window_end_ms").alias("last_end_ms"),
+            F.count("*").alias("n_windows"),
+            F.min("tag_rank").alias("best_rank"),
+            F.max("n_occurrences").alias("peak_occurrences"),
+        )
+        .drop("run")
+    )

@@ -1,0 +1,21 @@
+"""The words of posts."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedlens.functions.text import words
+
+
+def word_rows(posts: DataFrame, *keep: str) -> DataFrame:
+    """One row per word: the columns to `keep`, `word_no` from 1, and `word`."""
+    exploded = posts.select(*keep, F.posexplode(words("text")).alias("word_no", "word"))
+    return exploded.withColumn("word_no", F.col("word_no") + 1)
+
+
+def word_frequencies(posts: DataFrame) -> DataFrame:
+    """Every distinct word with its occurrences and the number of distinct posts that use it."""
+    return (
+        word_rows(posts, "post_id")
+        .groupBy("word")
+        .agg(F.count("*").alias("n_occurrences"), F.count_distinct("post_id").alias("n_posts"))
+    )
