@@ -1,17 +1,19 @@
 """Planar distances on raw degrees. Coordinates are neither range-checked nor wrapped."""
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import constant
 
 CENTER_SCHEMA = "center_id bigint, x double, y double"
-CENTERS_TYPE = f"array<struct<{CENTER_SCHEMA}>>"
-# Up to this many centers, the search is spelled out and compiled; beyond, it loops over an array.
-_MAX_UNROLLED_CENTERS = 16
+CENTERS_TYPE = "struct<ids: array<bigint>, xs: array<double>, ys: array<double>>"
+# Up to this many centers, the search is spelled out and compiled. For more, the generated method
+# would be too long for the JVM to compile, and a loop over the arrays is faster.
+_MAX_UNROLLED_CENTERS = 12
 
 
 class Center(NamedTuple):
@@ -20,35 +22,49 @@ class Center(NamedTuple):
     y: float
 
 
+def centers_value(centers: Sequence[Center]) -> dict[str, list]:
+    """Centers as a Python value of `CENTERS_TYPE`, in the order of their ids."""
+    ordered = sorted(centers)
+    return {name: [c[index] for c in ordered] for index, name in enumerate(("ids", "xs", "ys"))}
+
+
+def centers_literal(centers: Sequence[Center]) -> Column:
+    return constant(centers_value(centers), CENTERS_TYPE)
+
+
 def squared_distance_to(x: Column, y: Column) -> Column:
     """The squared distance from a row's `x` and `y` columns to the given position."""
     dx, dy = F.col("x") - x, F.col("y") - y
     return dx * dx + dy * dy
 
 
-def nearest_in(centers: Column, size: int) -> Column:
-    """The closest of an array of `size` centers to a row's `x` and `y`, ties to the lowest id.
+class NearestCenter:
+    """Adds to points their nearest `center_id`, ties to the lowest, and the `squared_distance`.
 
-    The result is a struct of `squared_distance` and `center_id`.
+    `centers` is a column of `CENTERS_TYPE` that holds `size` centers. No join or shuffle is needed,
+    so this suits streams too. The expressions are built once and can be applied to many frames.
     """
 
-    def candidate(center: Column) -> Column:
-        return F.struct(
-            squared_distance_to(center["x"], center["y"]).alias("squared_distance"),
-            center["center_id"].alias("center_id"),
+    def __init__(self, centers: Column, size: int) -> None:
+        xs, ys, least = centers["xs"], centers["ys"], F.col("squared_distance")
+        if 1 < size <= _MAX_UNROLLED_CENTERS:
+            distances = {
+                f"_to_{n}": squared_distance_to(F.get(xs, n), F.get(ys, n)) for n in range(size)
+            }
+            self._least = F.least(*distances)
+            matches = [(F.col(name) == least, n) for n, name in enumerate(distances)]
+            index = reduce(lambda cases, match: cases.when(*match), matches[1:], F.when(*matches[0]))
+        else:
+            distances = {"_to_all": F.zip_with(xs, ys, squared_distance_to)}
+            self._least = F.array_min("_to_all")
+            index = F.array_position("_to_all", least).cast("int") - 1
+        self._distances = distances
+        self._center_id = F.get(centers["ids"], index)
+
+    def __call__(self, points: DataFrame) -> DataFrame:
+        return (
+            points.withColumns(self._distances)
+            .withColumn("squared_distance", self._least)
+            .withColumn("center_id", self._center_id)
+            .drop(*self._distances)
         )
-
-    if size == 1:
-        return candidate(centers[0])
-    if 1 < size <= _MAX_UNROLLED_CENTERS:
-        return F.least(*(candidate(centers[index]) for index in range(size)))
-    return F.array_min(F.transform(centers, candidate))
-
-
-def centers_literal(centers: Sequence[Center]) -> Column:
-    return constant([center._asdict() for center in centers], CENTERS_TYPE)
-
-
-def nearest_center(centers: Sequence[Center]) -> Column:
-    """`nearest_in` for centers held in Python: no join and no shuffle, so it suits streams too."""
-    return nearest_in(centers_literal(centers), len(centers))

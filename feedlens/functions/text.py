@@ -62,6 +62,7 @@ def base_tag(tag: ColumnOrName) -> Column:
     return F.lower(F.rtrim(tag, F.lit(TRAILING_PUNCTUATION)))
 
 
-def word_bag_digest(text: ColumnOrName) -> Column:
-    """A 32-byte key shared by texts that hold the same words equally often, in any order."""
-    return F.unhex(F.sha2(F.concat_ws(" ", F.lit(""), F.sort_array(words(text))), 256))
+def word_bag_digest(text: ColumnOrName, prefix: ColumnOrName) -> Column:
+    """A 32-byte key for the `prefix` and for which words a text holds how often, in any order."""
+    parts = F.concat_ws(" ", as_column(prefix).cast("string"), F.sort_array(words(text)))
+    return F.unhex(F.sha2(parts, 256))

@@ -64,12 +64,12 @@ def cluster_locations(
     listing = write_cluster_listing(points, centers, f"{output_dir}/listing")
     write_cluster_summary(spark, clusters, f"{output_dir}/summary")
 
-    center = centers_literal(centers)[F.col("center_id")]
+    fitted = centers_literal(centers)
     return listing.select(
         *points.columns,
         F.col("center_id").cast("int").alias("cluster_id"),
-        center["x"].alias("center_x"),
-        center["y"].alias("center_y"),
+        fitted["xs"][F.col("center_id")].alias("center_x"),
+        fitted["ys"][F.col("center_id")].alias("center_y"),
         "list_position",
         F.lit(total_cost(clusters)).alias("total_cost"),
     )

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import most_frequent
-from feedlens.functions.geometry import Center, nearest_center
+from feedlens.functions.geometry import Center
 from feedlens.operators.hashtags import tag_rows
 from feedlens.operators.lengths import length_means, length_totals, with_text
+from feedlens.operators.regions import assign
 from feedlens.sources.geo import has_position, with_coordinates
 
 
@@ -52,10 +53,10 @@ def posting_profiles(posts: DataFrame) -> DataFrame:
 
 def home_regions(posts: DataFrame, centers: Sequence[Center]) -> DataFrame:
     """Each author's home: the region with most of their located posts, if they have any."""
-    region = F.when(has_position(), nearest_center(centers)["center_id"]).alias("center_id")
+    region = F.when(has_position(), F.col("center_id")).alias("center_id")
     located = F.when(F.col("center_id").isNotNull(), F.col("count")).otherwise(0)
     return (
-        with_coordinates(_with_author(posts))
+        assign(with_coordinates(_with_author(posts)), centers)
         .groupBy("user_id", region)
         .count()
         .groupBy("user_id")

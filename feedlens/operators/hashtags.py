@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.frames import fits_in, materialize
+from feedlens.frames import materialize
 from feedlens.functions.columns import most_frequent
 from feedlens.functions.text import HASHTAG_MARK, base_tag, is_hashtag, tag_of, tags
 from feedlens.operators.ordering import number_rows
-from feedlens.operators.skew import MAX_BROADCAST_BYTES, salted_lookup
+from feedlens.operators.skew import lookup
 from feedlens.operators.vocabulary import word_rows
 
 # A longer tag list is paired in pieces of this many first tags, which go to different tasks.
@@ -76,9 +76,7 @@ def _shared_rows(tag_sets: DataFrame) -> DataFrame:
     )
 
 
-def tags_used_together(
-    posts: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
+def tags_used_together(posts: DataFrame) -> DataFrame:
     """Tags that share a row, with the rows that hold both and each, and their Jaccard overlap.
 
     Posts are never compared with each other. Equal tag sets are folded first, so a million copies
@@ -87,17 +85,10 @@ def tags_used_together(
     tag_set = F.sort_array(F.array_distinct(tags("text"))).alias("tags")
     tagged = posts.where(F.col("text").contains(HASHTAG_MARK))
     tag_sets = materialize(tagged.groupBy(tag_set).agg(F.count("*").alias("n_rows")), "tag-sets")
-    rows_per_tag = (
-        tag_sets.select(F.explode("tags").alias("tag"), "n_rows").groupBy("tag").sum("n_rows")
-    )
-    can_broadcast = fits_in(rows_per_tag, max_broadcast_bytes)
-
+    members = tag_sets.select(F.explode("tags").alias("tag"), "n_rows")
+    rows_per_tag = materialize(members.groupBy("tag").agg(F.sum("n_rows").alias("n")), "tag-rows")
     result = _shared_rows(tag_sets)
-    for tag, count, other_tag in (("tag_a", "n_a", "tag_b"), ("tag_b", "n_b", "tag_a")):
-        side = rows_per_tag.toDF(tag, count)
-        if can_broadcast:
-            result = result.join(F.broadcast(side), tag)
-        else:
-            result = salted_lookup(result, side, tag, spread_by=other_tag)
+    result = lookup(result, rows_per_tag.toDF("tag_a", "n_a"), "tag_a", spread_by="tag_b")
+    result = lookup(result, rows_per_tag.toDF("tag_b", "n_b"), "tag_b", spread_by="tag_a")
     overlap = F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))
     return result.select("tag_a", "tag_b", "n_both", "n_a", "n_b", overlap.alias("overlap"))

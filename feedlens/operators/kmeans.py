@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from feedlens.frames import cached
 from feedlens.functions.columns import constant, seeded_fraction
-from feedlens.functions.geometry import CENTERS_TYPE, Center, nearest_center, nearest_in
+from feedlens.functions.geometry import CENTERS_TYPE, Center, NearestCenter, centers_value
 from feedlens.operators.kmeans_starts import choose_start, histograms
+from feedlens.operators.regions import assign
 
 N_CLUSTERS = 4
 MAX_ITERATIONS = 100
@@ -67,7 +68,8 @@ def _numbered(positions: Iterable[tuple[float, float]]) -> list[Center]:
 
 
 def _grouped(points: DataFrame, group: Column | None = None) -> DataFrame:
-    return points.select((F.lit(0) if group is None else group).cast("int").alias("group"), "x", "y")
+    number = F.lit(0) if group is None else group.cast("int")
+    return points.select(number.alias("group"), "x", "y")
 
 
 def _mean(axis: str) -> Column:
@@ -81,25 +83,23 @@ class _Passes:
     def __init__(self, points: DataFrame, max_k: int) -> None:
         self._points = points
         self._max_k = max_k
-        self._nearest = nearest_in(F.col("centers"), max_k)
-        self._figures = [F.count("*"), F.sum("nearest.squared_distance"), _mean("x"), _mean("y")]
+        self._with_nearest = NearestCenter(F.col("centers"), max_k)
+        self._figures = [F.count("*"), F.sum("squared_distance"), _mean("x"), _mean("y")]
 
     def _assigned(self, clusterings: Mapping[Fit, Sequence[Center]]) -> DataFrame:
-        """Every point once per clustering of its group, with the `fit_no` and `nearest` center."""
+        """Every point once per clustering of its group, with the `fit_no` and nearest center."""
         by_group: list[list[dict]] = [[] for _ in range(max(f.group for f in clusterings) + 1)]
         for fit_no, (fit, centers) in enumerate(clusterings.items()):
             # Repeating a center changes no result and gives all arrays the same length.
             padded = [*centers, *centers[-1:] * (self._max_k - len(centers))]
             if padded:
-                entries = [center._asdict() for center in padded]
-                by_group[fit.group].append({"fit_no": fit_no, "centers": entries})
+                by_group[fit.group].append({"fit_no": fit_no, "centers": centers_value(padded)})
         fits = constant(by_group, f"array<array<struct<fit_no: int, centers: {CENTERS_TYPE}>>>")
-        per_fit = self._points.select("x", "y", F.inline(F.get(fits, "group")))
-        return per_fit.withColumn("nearest", self._nearest)
+        return self._with_nearest(self._points.select("x", "y", F.inline(F.get(fits, "group"))))
 
     def measure(self, clusterings: Mapping[Fit, Sequence[Center]]) -> dict[Fit, list[Cluster]]:
         """One `Cluster` per center. The mean of a center without points is the center itself."""
-        rows = self._assigned(clusterings).groupBy("fit_no", "nearest.center_id")
+        rows = self._assigned(clusterings).groupBy("fit_no", "center_id")
         found = {row[:2]: row[2:] for row in rows.agg(*self._figures).collect()}
 
         def cluster(fit_no: int, center: Center) -> Cluster:
@@ -117,7 +117,7 @@ class _Passes:
         """The point of each clustering that is farthest from all of its centers."""
         if not clusterings:
             return {}
-        worst = F.max(F.struct("nearest.squared_distance", "x", "y"))
+        worst = F.max(F.struct("squared_distance", "x", "y"))
         rows = self._assigned(clusterings).groupBy("fit_no").agg(worst).collect()
         fits = list(clusterings)
         return {fits[fit_no]: (point.x, point.y) for fit_no, point in rows}
@@ -195,7 +195,7 @@ def fit_per_region(
     regions = sorted(regions)
     as_groups = [region._replace(center_id=group) for group, region in enumerate(regions)]
     fits = [Fit(k, seed, group) for group in range(len(regions))]
-    results = fit_many(points, fits, nearest_center(as_groups)["center_id"])
+    results = fit_many(assign(points, as_groups), fits, F.col("center_id"))
     return {regions[fit.group].center_id: clusters for fit, clusters in results.items()}
 
 

@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import constant
 
-CELLS_PER_SIDE = 64
-# The grids of many groups are made coarser, so that together they stay within this size.
+# The cells of all groups together: a 256 x 256 grid for one group, and 2 MiB at the most.
 MAX_CELLS = 2**16
 _MAX_SETTLING_STEPS = 100
 
 
 def histograms(points: DataFrame, n_groups: int) -> list[np.ndarray]:
     """For each group, a row of (mean x, mean y, count) per occupied cell of its bounding box."""
-    side = max(1, min(CELLS_PER_SIDE, math.isqrt(MAX_CELLS // n_groups)))
+    side = max(1, math.isqrt(MAX_CELLS // n_groups))
     corners = F.array(F.min("x"), F.max("x"), F.min("y"), F.max("y"))
     boxes = dict(points.groupBy("group").agg(corners).collect())
     box = constant([boxes.get(group) for group in range(n_groups)], "array<array<double>>")
@@ -33,9 +32,10 @@ def histograms(points: DataFrame, n_groups: int) -> list[np.ndarray]:
         points.groupBy("group", cell("x", box[0], box[1]), cell("y", box[2], box[3]))
         .agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("n"))
         .select("group", "x", "y", "n")
-        .collect()
+        .toArrow()
+        .sort_by([("x", "ascending"), ("y", "ascending")])
     )
-    table = np.nan_to_num(np.array(sorted(cells), dtype=float).reshape(-1, 4))
+    table = np.nan_to_num(np.column_stack([column.to_numpy() for column in cells.columns]))
     return [table[table[:, 0] == group, 1:] for group in range(n_groups)]
 
 

@@ -7,7 +7,7 @@ from feedlens.frames import fits_in, materialize
 from feedlens.functions.columns import constant
 from feedlens.functions.text import words
 from feedlens.operators.evaluation import prediction
-from feedlens.operators.skew import salted_lookup
+from feedlens.operators.skew import lookup
 
 MARGIN_TYPE = "decimal(18,3)"
 TOTAL_MARGIN_TYPE = "decimal(28,3)"
@@ -20,7 +20,7 @@ class Lexicon:
     """A table of `term` and `weight`, applied to texts.
 
     A short list is looked up in place, without a join or shuffle, so it also scores streams. A
-    longer one is joined to the texts' words, salted against frequent words, with the same result.
+    longer one is joined to the texts' words, with the same result.
     """
 
     def __init__(self, weights: DataFrame, max_inline_bytes: int = MAX_INLINE_BYTES) -> None:
@@ -65,7 +65,7 @@ class Lexicon:
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "texts")
         occurrences = numbered.select("_row", F.explode(words(text)).alias("word"))
         totals = (
-            salted_lookup(occurrences, self._thousandths, "word", spread_by="_row")
+            lookup(occurrences, self._thousandths, "word", spread_by="_row")
             .groupBy("_row")
             .agg(F.sum("thousandths").alias("_thousandths"))
         )

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from feedlens.frames import small_frame
 from feedlens.functions.columns import constant
-from feedlens.functions.geometry import CENTER_SCHEMA, Center, nearest_center, squared_distance_to
+from feedlens.functions.geometry import (
+    CENTER_SCHEMA,
+    Center,
+    NearestCenter,
+    centers_literal,
+    squared_distance_to,
+)
 from feedlens.operators.hashtags import tag_rows
 from feedlens.operators.ordering import first_per_group
 from feedlens.operators.trends import TOP_TAGS, rank_tags
@@ -26,11 +32,8 @@ def centers_frame(spark: SparkSession, centers: Iterable[Center]) -> DataFrame:
 
 def assign(points: DataFrame, centers: Sequence[Center]) -> DataFrame:
     """Add each point's nearest `center_id`, and its `squared_distance` and `distance` to it."""
-    return (
-        points.withColumn("_nearest", nearest_center(centers))
-        .select(*points.columns, "_nearest.center_id", "_nearest.squared_distance")
-        .withColumn("distance", F.sqrt("squared_distance"))
-    )
+    with_nearest = NearestCenter(centers_literal(centers), len(centers))
+    return with_nearest(points).withColumn("distance", F.sqrt("squared_distance"))
 
 
 def _for_every_center(

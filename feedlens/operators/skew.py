@@ -1,52 +1,33 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.frames import fits_in
 from feedlens.functions.columns import ColumnOrName
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
-def _salted(rows: DataFrame, spread_by: ColumnOrName) -> DataFrame:
-    """Add `_salt`, with enough values to spread one key over every core of the cluster."""
-    n_salts = 8 * rows.sparkSession.sparkContext.defaultParallelism
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)).cast("int"))
-
-
 def salted_lookup(
     rows: DataFrame, table: DataFrame, key: str, spread_by: ColumnOrName
 ) -> DataFrame:
-    """Inner-join `rows` to a `table` of any size that has one row per key.
+    """Left-join to `rows` a `table` of any size that has one row per key.
 
-    The rows of a key are spread by the hash of `spread_by`. A table row is copied only to the
-    salts that its key really has, so rare keys cost nothing extra.
+    The rows of a key are spread over all cores by the hash of `spread_by`. A table row is copied
+    only to the salts that its key really has, so rare keys cost nothing extra.
     """
-    salted = _salted(rows, spread_by)
+    n_salts = 8 * rows.sparkSession.sparkContext.defaultParallelism
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)).cast("int"))
     copies = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(copies, [key, "_salt"]).drop("_salt")
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
-def with_group_figures(
-    rows: DataFrame,
-    group: Sequence[str],
-    spread_by: ColumnOrName,
-    figures: Mapping[str, tuple[Callable[[ColumnOrName], Column], ColumnOrName]],
-) -> DataFrame:
-    """Put aggregates of each group on its rows, as a window would, without gathering the group.
+def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: ColumnOrName) -> DataFrame:
+    """`salted_lookup`, or a broadcast join if `table` proves small.
 
-    `figures` maps new column names to `(function, input)`. The function is applied to parts of
-    the group and then to their results, so it must be one like sum, min or max. Group keys must
-    not be null.
+    The table is measured first, so it should be cheap to read twice.
     """
-    salted = _salted(rows, spread_by)
-    parts = salted.groupBy(*group, "_salt").agg(
-        *(function(value).alias(name) for name, (function, value) in figures.items())
-    )
-    whole_group = Window.partitionBy(*group)
-    totals = parts.withColumns(
-        {name: function(name).over(whole_group) for name, (function, _) in figures.items()}
-    )
-    return salted.join(totals, [*group, "_salt"]).drop("_salt")
+    if fits_in(table, MAX_BROADCAST_BYTES):
+        return rows.join(F.broadcast(table), key, "left")
+    return salted_lookup(rows, table, key, spread_by)

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.frames import materialize
 from feedlens.functions.columns import seeded_fraction
 from feedlens.functions.text import word_bag_digest
-from feedlens.operators.skew import with_group_figures
+from feedlens.operators.skew import lookup
 
 SPLIT_SEED = 6
 TEST_SHARE = 0.4
@@ -26,15 +27,25 @@ def with_holdout_matches(reviews: DataFrame) -> DataFrame:
 
     `reviews` has `is_test`. Reviews are alike if they have the same label and the same words
     equally often. This adds `n_alike`, `first_alike_id`, `is_evaluated` (alike to a test review)
-    and `is_leaked` (evaluated, yet trained on). Stock sentences make huge groups, so the groups
-    are salted.
+    and `is_leaked` (evaluated, yet trained on).
+
+    Stock sentences make huge groups, so groups are aggregated and looked up instead of gathered
+    under a window. Most reviews are alone in theirs and need no entry.
     """
-    figures = {
-        "n_alike": (F.sum, F.lit(1)),
-        "first_alike_id": (F.min, "line_id"),
-        "is_evaluated": (F.max, "is_test"),
-    }
-    keyed = reviews.withColumn("_bag", word_bag_digest("sentence"))
-    matched = with_group_figures(keyed, ["label", "_bag"], "line_id", figures)
-    leaked = F.col("is_evaluated") & ~F.col("is_test")
-    return matched.select(*reviews.columns, *figures, leaked.alias("is_leaked"))
+    keyed = reviews.withColumn("_bag", word_bag_digest("sentence", prefix="label"))
+    groups = keyed.groupBy("_bag").agg(
+        F.count("*").alias("n_alike"),
+        F.min("line_id").alias("first_alike_id"),
+        F.max("is_test").alias("is_evaluated"),
+    )
+    repeated = materialize(groups.where(F.col("n_alike") > 1), "alike")
+    return (
+        lookup(keyed, repeated, "_bag", spread_by="line_id")
+        .select(
+            *reviews.columns,
+            F.coalesce("n_alike", F.lit(1)).alias("n_alike"),
+            F.coalesce("first_alike_id", "line_id").alias("first_alike_id"),
+            F.coalesce("is_evaluated", "is_test").alias("is_evaluated"),
+        )
+        .withColumn("is_leaked", F.col("is_evaluated") & ~F.col("is_test"))
+    )

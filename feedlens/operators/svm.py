@@ -16,6 +16,7 @@ import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +28,13 @@ from feedlens.operators.features import N_BUCKETS, vector_entries, with_bucket,
 from feedlens.operators.splits import fold_number
 
 REGULARIZATION = 0.01
-MAX_ITERATIONS = 30
+MAX_ITERATIONS = 12
 # Stored with every model, so that weights are never applied to features made another way.
 FEATURE_RECIPE = "words cut at U+0020, case kept, raw counts, MurmurHash3 x86-32 with seed 42"
 
+_BALLAST_VALUE = 1e12
+# The ballast leaves less than this on buckets that no example uses; they must weigh exactly 0.
+_BALLAST_NOISE = 1e-10
 _MODEL_SCHEMA = (
     "feature_recipe string, n_buckets int, regularization double, n_examples bigint, "
     "weights array<double>"
@@ -81,29 +85,40 @@ class TextModel:
         return F.avg(hinge) + self.regularization / 2 * float(self.weights @ self.weights)
 
 
-def _fit_examples(examples: DataFrame, regularization: float, max_iterations: int) -> TextModel:
-    """Fit `label` to `features`.
+def _ballast(spark: SparkSession, n_examples: int, variance: float) -> DataFrame:
+    """Two examples, one per label, that add `variance` to every bucket and nothing to the loss.
 
-    LinearSVC rejects input with one label and ignores a word that every example has equally
-    often. Two examples without words, one per label, prevent both. Their loss is constant, so with
-    the regularization scaled to match, the best weights stay the same.
+    LinearSVC searches in units of each feature's standard deviation, even with `standardization`
+    off. Rare words have almost none, so their penalty becomes a narrow ravine that takes the solver
+    four times as many passes. A huge value with a vanishing weight levels those units. It also lets
+    LinearSVC accept input that has only one label, or a word that is in every example.
     """
+    # Depending on `id` keeps Catalyst from folding the long array into the plan.
+    values = F.array_repeat(F.col("id") + _BALLAST_VALUE, N_BUCKETS)
+    return spark.range(2, numPartitions=1).select(
+        F.col("id").alias("label"),
+        array_to_vector(values).alias("features"),
+        F.lit(variance * n_examples / 2 / _BALLAST_VALUE**2).alias("weight"),
+    )
+
+
+def _fit_examples(examples: DataFrame, regularization: float, max_iterations: int) -> TextModel:
+    """Fit `label` to `features`."""
     n_examples = examples.count()
     if n_examples == 0:
         return TextModel.untrained(regularization)
-    wordless = examples.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").alias("label"), F.lit(" ").alias("text")
-    )
-    padded = examples.select("label", "features").unionByName(
-        with_features(wordless, "text").drop("text")
-    )
+    weighted = examples.select("label", "features", F.lit(1.0).alias("weight"))
+    ballast = _ballast(examples.sparkSession, n_examples, variance=10 * regularization)
     estimator = LinearSVC(
-        regParam=regularization * n_examples / (n_examples + 2),
+        regParam=regularization,
         fitIntercept=False,
         standardization=False,
         maxIter=max_iterations,
+        weightCol="weight",
     )
-    return TextModel(estimator.fit(padded).coefficients.toArray(), regularization, n_examples)
+    weights = estimator.fit(weighted.unionByName(ballast)).coefficients.toArray()
+    weights = np.where(np.abs(weights) < _BALLAST_NOISE, 0.0, weights)
+    return TextModel(weights, regularization, n_examples)
 
 
 def fit_svm(

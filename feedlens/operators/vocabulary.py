@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.frames import materialize
 from feedlens.functions.text import words
+from feedlens.operators.skew import lookup
 
 
 def word_rows(posts: DataFrame, *keep: str) -> DataFrame:
@@ -13,9 +15,27 @@ def word_rows(posts: DataFrame, *keep: str) -> DataFrame:
 
 
 def word_frequencies(posts: DataFrame) -> DataFrame:
-    """Every distinct word with its occurrences and the number of distinct posts that use it."""
+    """Every distinct word with its occurrences and the number of distinct posts that use it.
+
+    A plain distinct count would shuffle every word of every post. But a post that was delivered
+    once can count its distinct words where it is read, so only the words of redelivered posts keep
+    their id for the shuffle.
+    """
+    shared_id = F.col("shared_id")
+    deliveries = posts.groupBy("post_id").count()
+    redelivered = materialize(deliveries.where(F.col("count") > 1), "redelivered")
+    is_first_in_row = ~F.col("word").eqNullSafe(F.get("ordered", F.col("place") - 1))
     return (
-        word_rows(posts, "post_id")
+        lookup(posts, redelivered, "post_id", spread_by=F.struct("received_at", "text"))
+        .withColumn("shared_id", F.when(F.col("count") > 1, F.col("post_id")))
+        .select(shared_id, F.sort_array(words("text")).alias("ordered"))
+        .select("*", F.posexplode_outer("ordered").alias("place", "word"))
+        .where(F.col("word").isNotNull())
+        .groupBy("word", shared_id)
+        .agg(F.count("*").alias("n_occurrences"), F.count_if(is_first_in_row).alias("n_rows"))
         .groupBy("word")
-        .agg(F.count("*").alias("n_occurrences"), F.count_distinct("post_id").alias("n_posts"))
+        .agg(
+            F.sum("n_occurrences").alias("n_occurrences"),
+            F.sum(F.when(shared_id.isNull(), F.col("n_rows")).otherwise(1)).alias("n_posts"),
+        )
     )

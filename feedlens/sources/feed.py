@@ -72,4 +72,5 @@ def decode_feed(lines: DataFrame, kinds: Sequence[str] = ()) -> DataFrame:
             F.when(kind == "limit", message["limit"]["missed"]).alias("n_missed"),
         )
     )
-    return keep_well_formed(decoded, kind.isin(*kinds)) if kinds else decoded
+    fields = decoded.columns[len(lines.columns) :]
+    return keep_well_formed(decoded, kind.isin(*kinds), fields) if kinds else decoded

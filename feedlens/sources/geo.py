@@ -53,7 +53,8 @@ def parse_geo_lines(lines: DataFrame) -> DataFrame:
 
 def geo_points(lines: DataFrame, *, strict: bool = False) -> DataFrame:
     """The valid lines, with typed fields in place of `line`. If `strict`, others fail the job."""
-    return keep_well_formed(_with_fields(lines), has_position(), strict=strict).drop("line")
+    points = keep_well_formed(_with_fields(lines), has_position(), ["x", "y"], strict=strict)
+    return points.select(*lines.drop("line").columns, *GEO_FIELDS)
 
 
 def with_coordinates(posts: DataFrame) -> DataFrame:

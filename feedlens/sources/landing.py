@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from feedlens.sources.tables import POST_SCHEMA
 
-LANDING_FORMATS = ("parquet", "json")
+LANDING_FORMATS = ("parquet", "json", "text")
 
 
 def read_landed(
@@ -18,10 +18,14 @@ def read_landed(
 ) -> DataFrame:
     """Stream the files that appear anywhere under `folder`, oldest first.
 
+    Parquet and JSON files have the columns of `schema`. Text files give one column, `line`.
+
     The live jobs take any streaming DataFrame with the right columns, so a message queue can stand
     in for this source.
     """
-    reader = spark.readStream.schema(schema).format(file_format).option("recursiveFileLookup", True)
+    reader = spark.readStream.format(file_format).option("recursiveFileLookup", True)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.load(folder)
+    if file_format == "text":
+        return reader.load(folder).withColumnRenamed("value", "line")
+    return reader.schema(schema).load(folder)

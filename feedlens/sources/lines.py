@@ -1,5 +1,7 @@
 """Text files as tables of lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,12 +47,14 @@ def read_lines(spark: SparkSession, path: str, line_format: str | None = None) -
     return scan_numbered_text(spark, path)
 
 
-def keep_well_formed(parsed: DataFrame, well_formed: Column, *, strict: bool = False) -> DataFrame:
+def keep_well_formed(
+    parsed: DataFrame, well_formed: Column, fields: Sequence[str], *, strict: bool = False
+) -> DataFrame:
     """Skip the parsed lines that are not `well_formed`, or fail on the first one if `strict`.
 
-    Catalyst would push a plain filter below the parsing and so parse every line twice. A generator
-    that yields one row or none stays where it is put.
+    Catalyst pushes every filter on a parsed field below the parsing, and parses the line again for
+    it. Passing the costly `fields` through a generator of one row or none prevents that.
     """
     rejection = F.raise_error(F.concat(F.lit("malformed line: "), "line")) if strict else None
-    verdict = F.when(well_formed, F.array(F.lit(True))).otherwise(rejection)
-    return parsed.withColumn("_kept", F.explode(verdict)).drop("_kept")
+    kept = F.when(well_formed, F.array(F.struct(*fields))).otherwise(rejection)
+    return parsed.select(*(name for name in parsed.columns if name not in fields), F.inline(kept))

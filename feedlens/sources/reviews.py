@@ -16,16 +16,17 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
     The status is `ok`, `no_delimiter` or `bad_label`, and only `ok` lines have the other two. The
     sentence is not trimmed, and fields after the label are ignored.
     """
-    fields, number = F.col("_fields"), F.col("_number")
-    labeled = number.isin(0.0, -0.0, 1.0)
-    status = F.when(labeled, "ok").when(F.size(fields) < 2, "no_delimiter").otherwise("bad_label")
+    has_delimiter, number = F.col("line").contains(DELIMITER), F.col("_number")
+    second_field = F.substring_index(F.substring_index("line", DELIMITER, 2), DELIMITER, -1)
+    labeled = (number == 0) | (number == 1)
+    status = F.when(labeled, "ok").when(has_delimiter, "bad_label").otherwise("no_delimiter")
     return (
-        lines.withColumn("_fields", F.split("line", DELIMITER, 3))
-        .withColumn("_number", parse_double(F.get(fields, 1)))
+        lines.withColumn("_field", F.when(has_delimiter, second_field))
+        .withColumn("_number", parse_double(F.col("_field")))
         .select(
             *lines.columns,
             status.alias("status"),
-            F.when(labeled, fields[0]).alias("sentence"),
+            F.when(labeled, F.substring_index("line", DELIMITER, 1)).alias("sentence"),
             F.when(labeled, (number == 1).cast("int")).alias("label"),
         )
     )
@@ -33,5 +34,6 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
 
 def labeled_reviews(lines: DataFrame, *, strict: bool = False) -> DataFrame:
     """The `ok` lines, as `sentence` and `label`. If `strict`, any other line fails the job."""
-    parsed = parse_review_lines(lines)
-    return keep_well_formed(parsed, F.col("status") == "ok", strict=strict).drop("line", "status")
+    parsed, is_ok = parse_review_lines(lines), F.col("status") == "ok"
+    reviews = keep_well_formed(parsed, is_ok, ["sentence", "label"], strict=strict)
+    return reviews.drop("line", "status")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.frames import cached, small_frame
-from feedlens.functions.geometry import CENTER_SCHEMA, Center, centers_literal, nearest_in
+from feedlens.functions.geometry import CENTER_SCHEMA, Center, NearestCenter, centers_literal
 from feedlens.functions.periods import EVERY_FIVE_MINUTES, MINUTE_MS, Windows
 from feedlens.sources.geo import has_position, with_coordinates
 from feedlens.streaming.carry import Batch, CarriedRows
@@ -44,13 +44,15 @@ def _apply_slots(
     The points are cached in slot order, so each slot's aggregation skips the blocks of the others.
     """
     history = []
-    nearest = nearest_in(F.col("centers"), len(centers))["center_id"]
+    with_nearest = NearestCenter(F.col("centers"), len(centers))
     sums = [F.count("*"), F.sum("x"), F.sum("y")]
     with cached(points.sortWithinPartitions("slot_end_ms")) as ordered:
         for (slot_end_ms,) in sorted(ordered.select("slot_end_ms").distinct().collect()):
+            # Behind a generator the centers stay out of the generated code, which is then reused.
             current = F.explode(F.array(centers_literal([Center(*c[:3]) for c in centers])))
             slot = ordered.where(F.col("slot_end_ms") == slot_end_ms).withColumn("centers", current)
-            found = {row[0]: row[1:] for row in slot.groupBy(nearest).agg(*sums).collect()}
+            rows = with_nearest(slot).groupBy("center_id").agg(*sums).collect()
+            found = {row.center_id: row[1:] for row in rows}
             added = [found.get(center.center_id, (0, 0.0, 0.0)) for center in centers]
             centers = [center.absorb(*new) for center, new in zip(centers, added, strict=True)]
             history += [

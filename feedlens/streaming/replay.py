@@ -14,6 +14,7 @@ from feedlens.streaming.job import LiveJob
 MIN_SLICES = 3
 # Sizes the micro-batches of a large archive, and with them the memory that a replay needs.
 ROWS_PER_CORE_AND_SLICE = 1_000_000
+_MIN_ROWS_PER_FILE = 10_000
 
 JobDefinition = Callable[[DataFrame, LiveJob], None]
 
@@ -21,7 +22,7 @@ JobDefinition = Callable[[DataFrame, LiveJob], None]
 class ArchiveFeed:
     """A table cut into consecutive slices of its `order` column, which land one by one as files.
 
-    Cutting needs no shuffle, and a slice is as many files as tasks had rows for it.
+    Cutting needs no shuffle, and a large slice gets enough files to keep every core busy.
     """
 
     def __init__(self, table: DataFrame, order: str = "received_at", n_slices: int = 0) -> None:
@@ -34,10 +35,14 @@ class ArchiveFeed:
         is_time = isinstance(table.schema[order].dataType, TimestampType)
         position = (F.unix_micros(order) if is_time else F.col(order)).cast("double")
         n_rows, low, high = table.select(F.count("*"), F.min(position), F.max(position)).first()
-        rows_per_slice = ROWS_PER_CORE_AND_SLICE * self._spark.sparkContext.defaultParallelism
-        count = F.lit(n_slices or max(MIN_SLICES, math.ceil(n_rows / rows_per_slice)))
-        number = F.least(F.width_bucket(position, F.lit(low), F.lit(high), count), count)
-        table.withColumn("slice", number).write.partitionBy("slice").parquet(self._waiting_dir)
+        n_cores = self._spark.sparkContext.defaultParallelism
+        n_slices = n_slices or max(MIN_SLICES, math.ceil(n_rows / n_cores / ROWS_PER_CORE_AND_SLICE))
+        bucket = F.width_bucket(position, F.lit(low), F.lit(high), F.lit(n_slices))
+        writer = table.withColumn("slice", F.least(bucket, F.lit(n_slices))).write
+        rows_per_file = max(_MIN_ROWS_PER_FILE, math.ceil(n_rows / n_slices / n_cores))
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(
+            self._waiting_dir, partitionBy="slice"
+        )
 
         self._waiting = storage.list_numbers(self._spark, self._waiting_dir, "slice")
         self.stream = read_landed(self._spark, f"{self._folder}/landed", table.schema)

@@ -2,19 +2,75 @@
 
 import math
 import os
-from collections.abc import Iterable
-from datetime import datetime
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.sources.tables import SCHEMAS
+from feedlens.frames import small_frame
+from feedlens.sources.tables import LINE_SCHEMA, POST_SCHEMA, SCHEMAS
+
+START = datetime(2024, 5, 17, 22, tzinfo=UTC)
+START_MS = int(START.timestamp()) * 1000
 
 
 def sample_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def at(seconds: float) -> datetime:
+    """The instant that many seconds after `START`."""
+    return START + timedelta(seconds=seconds)
+
+
+def post(
+    post_id: int,
+    text: str | None,
+    arrival: float = 0,
+    *,
+    delay: float | None = 0,
+    user: int | None = 1,
+    lang: str | None = "en",
+    geo: tuple[float | None, float | None] | None = None,
+) -> tuple:
+    """A row of `posts` that arrived at `at(arrival)` and was written `delay` seconds before."""
+    written = None if delay is None else at(arrival - delay)
+    return post_id, written, at(arrival), user, lang, text, geo
+
+
+def posts_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    return small_frame(spark, rows, POST_SCHEMA)
+
+
+def lines_frame(spark: SparkSession, lines: Iterable[str]) -> DataFrame:
+    return small_frame(spark, enumerate(lines, start=1), LINE_SCHEMA)
+
+
+def write_tables(folder: Path, rows: Mapping[str, Sequence[tuple]], base: str | None = None) -> str:
+    """Write a data folder that holds the given rows, after those of the folder `base` if any."""
+    for name in SCHEMAS:
+        schema = pq.read_schema(f"{sample_dir('sf0.001')}/{name}.parquet")
+        records = [dict(zip(schema.names, row, strict=True)) for row in rows.get(name, ())]
+        parts = [pq.read_table(f"{base}/{name}.parquet")] if base else []
+        table = pa.concat_tables([*parts, pa.Table.from_pylist(records, schema)])
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
+def read_report(folder: Path) -> list[str]:
+    """The lines of a folder of text files, in name order."""
+    text = b"".join(part.read_bytes() for part in sorted(folder.glob("part-*"))).decode()
+    return text.split("\n")[:-1]
+
+
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
