@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedlens.frames import cached, fits_in, materialize, store
 from feedlens.functions.text import words
-from feedlens.operators.hinge import packed_examples
+from feedlens.operators.hinge import Probe, packed_examples
 from feedlens.operators.skew import MAX_BROADCAST_BYTES, salted_lookup
 from feedlens.operators.svm import REGULARIZATION
 from feedlens.storage import scratch_folder
@@ -57,11 +57,13 @@ def _descend_by_broadcast(
             yield pa.record_batch([batch["label"], indices], ["label", "indices"])
 
     weights, iteration, done = np.zeros(len(known_words)), 0, False
-    with packed_examples(examples.mapInArrow(to_indices, "label int, indices array<int>")) as data:
+    indexed = examples.mapInArrow(to_indices, "label int, indices array<int>")
+    with packed_examples(indexed, len(known_words)) as packed:
+        n_examples, _ = packed.census()
         while not done:
             iteration += 1
-            mean_pull = data.violations(weights).pull / max(data.n_examples, 1)
-            change = rules.change(iteration, weights, mean_pull)
+            [sums] = packed.measure([Probe(weights)])
+            change = rules.change(iteration, weights, sums.pull / max(n_examples, 1))
             weights = weights + change
             done = rules.is_done(iteration, np.linalg.norm(change), np.linalg.norm(weights))
     shared_words.destroy()

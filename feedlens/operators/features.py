@@ -1,58 +1,64 @@
-"""Texts as vectors of raw word counts, hashed into a fixed number of buckets."""
+"""Texts as raw word counts, hashed into a fixed number of buckets."""
 
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.columns import ColumnOrName
 from feedlens.functions.text import words
 
 N_BUCKETS = 100_000
+# Stored with every model, so that weights are never applied to features made another way.
+FEATURE_RECIPE = "words cut at U+0020, case kept, raw counts, bucket pmod(hash(word), n_buckets)"
 
 
-def _hashed(rows: DataFrame, terms: Column, name: str, n_buckets: int) -> DataFrame:
-    hasher = HashingTF(inputCol="_terms", outputCol=name, numFeatures=n_buckets)
-    return hasher.transform(rows.withColumn("_terms", terms)).drop("_terms")
+def bucket_of(word: ColumnOrName, n_buckets: int = N_BUCKETS) -> Column:
+    """The bucket of a word. It depends on the word alone."""
+    return F.pmod(F.hash(word), F.lit(n_buckets))
 
 
-def with_features(rows: DataFrame, text: str, n_buckets: int = N_BUCKETS) -> DataFrame:
-    """Add `features`, the sparse word counts of a text. Null text counts as having no words."""
-    return _hashed(rows, F.coalesce(words(text), F.array()), "features", n_buckets)
+def word_buckets(text: ColumnOrName, n_buckets: int = N_BUCKETS) -> Column:
+    """The bucket of each of a text's words, repeats included."""
+    return F.transform(words(text), lambda word: bucket_of(word, n_buckets))
 
 
-def with_bucket(rows: DataFrame, n_buckets: int = N_BUCKETS) -> DataFrame:
-    """Add the `bucket` in which `with_features` counts the row's `word`."""
-    hashed = _hashed(rows, F.array("word"), "bucket", n_buckets)
-    return hashed.withColumn("bucket", F.unwrap_udt("bucket")["indices"][0])
+def _with_tally(rows: DataFrame, name: str, values: Column) -> DataFrame:
+    """Add an array of each distinct `value` and its `count`, in ascending order.
+
+    Sorted values form runs whose lengths are their counts, so no row is exploded or shuffled.
+    """
+    ordered, ends = F.col("_ordered"), F.col("_run_ends")
+    run_ends = F.transform(ordered, lambda v, i: F.when(~v.eqNullSafe(F.get(ordered, i + 1)), i))
+
+    def run(end: Column, number: Column) -> Column:
+        length = end - F.coalesce(F.get(ends, number - 1), F.lit(-1))
+        return F.struct(ordered[end].alias("value"), length.alias("count"))
+
+    return (
+        rows.withColumn("_ordered", F.sort_array(values))
+        .withColumn("_run_ends", F.array_compact(run_ends))
+        .select(*rows.columns, F.transform(ends, run).alias(name))
+    )
 
 
-def vector_entries(vector: str) -> tuple[Column, Column]:
-    """The arrays of a sparse vector's indices and of their values."""
-    fields = F.unwrap_udt(vector)
-    return fields["indices"], fields["values"]
+def with_features(rows: DataFrame, text: str) -> DataFrame:
+    """Add a text's sparse vector: its occupied `buckets` in ascending order, and their `counts`."""
+    vector = {"buckets": F.col("_tally.value"), "counts": F.col("_tally.count")}
+    return _with_tally(rows, "_tally", word_buckets(text)).withColumns(vector).drop("_tally")
 
 
 def explain_features(examples: DataFrame, text: str, *keep: str) -> DataFrame:
-    """One row per example and distinct word, to show what became of it in `features`.
+    """One row per example and distinct word, to show what became of it in the vector.
 
     The rows hold the columns to `keep`, the `word`, its `n_occurrences`, its `bucket` and the
-    `bucket_count`, which is higher where words collide. Sorted words form runs whose lengths are
-    their counts, so nothing is shuffled.
+    `bucket_count`, which is higher where words collide.
     """
-    ordered, run_ends, run_end = F.col("_ordered"), F.col("_run_ends"), F.col("_run_end")
-    ends_of_runs = F.array_compact(
-        F.transform(ordered, lambda word, i: F.when(~word.eqNullSafe(F.get(ordered, i + 1)), i))
-    )
-    previous_end = F.coalesce(F.get(run_ends, F.col("_run") - 1), F.lit(-1))
-    counted = (
-        examples.select(
-            *keep,
-            F.map_from_arrays(*vector_entries("features")).alias("_counts"),
-            F.sort_array(words(text)).alias("_ordered"),
-        )
-        .withColumn("_run_ends", ends_of_runs)
-        .select("*", F.posexplode_outer(run_ends).alias("_run", "_run_end"))
-        .where(run_end.isNotNull())
-        .withColumns({"word": ordered[run_end], "n_occurrences": run_end - previous_end})
+    place = F.array_position("buckets", F.col("bucket")).cast("int") - 1
+    # The outer generator keeps Catalyst from computing the tally again for a filter on its size.
+    return (
+        _with_tally(examples, "_tally", words(text))
+        .select(*keep, "buckets", "counts", F.inline_outer("_tally").alias("word", "n_occurrences"))
+        .where(F.col("word").isNotNull())
+        .withColumn("bucket", bucket_of("word"))
+        .withColumn("bucket_count", F.get("counts", place))
+        .drop("buckets", "counts")
     )
-    bucket_count = F.col("_counts")[F.col("bucket")].cast("int").alias("bucket_count")
-    return with_bucket(counted).select(*keep, "word", "n_occurrences", "bucket", bucket_count)

@@ -1,16 +1,17 @@
-"""Distributed passes that find which examples a linear model gets wrong or barely right.
+"""Distributed passes that sum the hinge loss of linear models, and its gradient.
 
-The examples are packed once into cached blocks of numpy arrays. A pass broadcasts the weights,
-scans the blocks and returns one sum per feature. The sums are integers, so they do not depend on
-how the examples are partitioned.
+The examples are packed once into cached blocks of numpy arrays. A pass broadcasts the weights of
+any number of models, scans the blocks once and returns one sum per model and feature. Every term is
+rounded to a binary fraction before it is added, so the sums are exact and do not depend on how the
+examples are partitioned.
 
 The functions that run in tasks are nested and use only numpy and pyarrow. They are shipped by
 value, so the executors need not have this package installed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,70 +20,142 @@ from pyspark.sql import functions as F
 
 from feedlens.frames import cached
 
-_BLOCK_SCHEMA = "n_examples int, signs binary, lengths binary, indices binary"
-# The sums of up to this many tasks are fetched as they are; more are first combined by a shuffle.
-_MAX_UNCOMBINED_TASKS = 8
+NO_FOLD = -1
 
+_BLOCK_SCHEMA = "signs binary, folds binary, lengths binary, indices binary"
+_SHARD_SCHEMA = "start bigint, totals binary"
+_SHARD_LENGTH = 2**14
+# Up to this many sums from all tasks are fetched as they are; more are first added by a shuffle.
+_MAX_FETCHED_SUMS = 2**21
+_GRAIN = 2.0**-24
 
-@dataclass(frozen=True)
-class Violations:
-    """The examples with y * (w . x) < 1, where y is +1 or -1: their number and sum of y * x."""
+Batches = Iterator[pa.RecordBatch]
 
-    count: int
-    pull: np.ndarray
 
+class Probe(NamedTuple):
+    """A model to be measured on all examples but those of one fold.
 
-@dataclass(frozen=True)
-class PackedExamples:
-    blocks: DataFrame
-    n_examples: int
-    n_tasks: int
+    With slack = 1 - y * (w . x), where y is +1 or -1, an example's activity is 1 if its slack is
+    positive and 0 if not. With `smoothing`, it rises evenly over a band of that width instead.
+    """
+
+    weights: np.ndarray
+    smoothing: float = 0.0
+    skipped_fold: int = NO_FOLD
+
+
+class HingeSums(NamedTuple):
+    """Sums over the examples of a probe. `pull` is the sum of activity * y * x."""
+
+    n_examples: float
+    activity: float
+    loss: float
+    smoothed_loss: float
+    pull: np.ndarray
 
-    def violations(self, weights: np.ndarray) -> Violations:
-        shared = self.blocks.sparkSession.sparkContext.broadcast(weights)
 
-        def sum_violations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            current = shared.value
-            # The extra last place counts the violating examples.
-            totals = np.zeros(len(current) + 1, np.int64)
+class PackedExamples:
+    """Labeled sparse examples, ready for repeated passes."""
+
+    def __init__(self, blocks: DataFrame, n_features: int) -> None:
+        self.n_features = n_features
+        self._context = blocks.sparkSession.sparkContext
+        # A task returns a full set of sums however few blocks it read, so there is one per core.
+        self._blocks = blocks.coalesce(self._context.defaultParallelism)
+        self._n_tasks = self._context.defaultParallelism
+
+    def census(self) -> tuple[int, np.ndarray]:
+        """The number of examples, and how often each feature occurs in them."""
+
+        def add_block(totals: np.ndarray, block: dict[str, np.ndarray], _: None) -> None:
+            totals[0] = 1
+            totals[1] += len(block["signs"])
+            np.add.at(totals[2:], block["indices"], 1.0)
+
+        totals = self._sum_over_blocks(add_block, None, 2 + self.n_features)
+        self._n_tasks = int(totals[0])
+        return int(totals[1]), totals[2:]
+
+    def measure(self, probes: Sequence[Probe]) -> list[HingeSums]:
+        """The sums for every probe, from one pass."""
+        n_probes, n_scalars = len(probes), len(HingeSums._fields) - 1
+
+        def add_block(totals: np.ndarray, block: dict[str, np.ndarray], models: list) -> None:
+            signs, lengths, indices = block["signs"], block["lengths"], block["indices"]
+            starts = (np.cumsum(lengths) - lengths)[lengths > 0]
+            margins = np.zeros(len(signs))
+            for sums, (weights, smoothing, fold) in zip(np.split(totals, n_probes), models):
+                margins[lengths > 0] = np.add.reduceat(weights.take(indices), starts)
+                slack, counted = 1 - signs * margins, block["folds"] != fold
+                active = np.clip(slack / smoothing + 0.5, 0, 1) if smoothing else 1.0 * (slack > 0)
+                smoothed = active * (slack + smoothing / 2 * (1 - active))
+                terms = np.array([counted, active, np.maximum(slack, 0), smoothed]) * counted
+                terms = np.rint(terms / _GRAIN) * _GRAIN
+                sums[:n_scalars] += terms.sum(axis=1)
+                np.add.at(sums[n_scalars:], indices, np.repeat(terms[1] * signs, lengths))
+
+        size = n_probes * (n_scalars + self.n_features)
+        totals = self._sum_over_blocks(add_block, [tuple(probe) for probe in probes], size)
+        return [HingeSums(*s[:n_scalars], s[n_scalars:]) for s in np.split(totals, n_probes)]
+
+    def _sum_over_blocks(self, add_block: Callable, argument: object, size: int) -> np.ndarray:
+        """Let every task add its blocks into `size` totals, and return the totals of all tasks."""
+        shared = self._context.broadcast(argument)
+
+        def as_rows(shards: dict[int, np.ndarray]) -> Batches:
+            for start, totals in shards.items():
+                if totals.any():
+                    yield pa.record_batch({"start": [start], "totals": [totals.tobytes()]})
+
+        def scan(batches: Batches) -> Batches:
+            totals = np.zeros(size)
             for batch in batches:
-                for block in batch.to_pylist():
-                    signs, lengths, indices = (
-                        np.frombuffer(block[name], "<i4").astype(np.int64)
-                        for name in ("signs", "lengths", "indices")
-                    )
-                    owners = np.repeat(np.arange(len(signs)), lengths)
-                    violating = signs * np.bincount(owners, current[indices], len(signs)) < 1
-                    np.add.at(totals, indices, (signs * violating)[owners])
-                    totals[-1] += violating.sum()
-            used = np.flatnonzero(totals)
-            yield pa.record_batch([used, totals[used]], ["index", "total"])
-
-        sums = self.blocks.mapInArrow(sum_violations, "index bigint, total bigint")
-        if self.n_tasks > _MAX_UNCOMBINED_TASKS:
-            sums = sums.groupBy("index").agg(F.sum("total").alias("total"))
-        fetched = sums.toArrow()
-        shared.destroy()
-        combined = np.zeros(len(weights) + 1, np.int64)
-        np.add.at(combined, fetched["index"].to_numpy(), fetched["total"].to_numpy())
-        return Violations(int(combined[-1]), combined[:-1])
+                for row in range(len(batch)):
+                    buffers = {name: batch[name][row].as_buffer() for name in batch.schema.names}
+                    block = {n: np.frombuffer(b, "<i4").astype(np.intp) for n, b in buffers.items()}
+                    add_block(totals, block, shared.value)
+            starts = range(0, size, _SHARD_LENGTH)
+            return as_rows({start: totals[start : start + _SHARD_LENGTH] for start in starts})
+
+        def combine(batches: Batches) -> dict[int, np.ndarray]:
+            shards: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for start, totals in zip(batch["start"].to_pylist(), batch["totals"]):
+                    shards[start] = shards.get(start, 0) + np.frombuffer(totals.as_buffer())
+            return shards
+
+        sums = self._blocks.mapInArrow(scan, _SHARD_SCHEMA)
+        if self._n_tasks * size > _MAX_FETCHED_SUMS:
+            by_shard = sums.repartition("start")
+            sums = by_shard.mapInArrow(lambda batches: as_rows(combine(batches)), _SHARD_SCHEMA)
+        try:
+            shards = combine(iter(sums.toArrow().to_batches()))
+        finally:
+            shared.destroy()
+        result = np.zeros(size)
+        for start, totals in shards.items():
+            result[start : start + len(totals)] = totals
+        return result
 
 
 @contextmanager
-def packed_examples(examples: DataFrame) -> Iterator[PackedExamples]:
-    """Pack rows of a 0/1 `label` and feature `indices`, in which an index repeats to count more."""
+def packed_examples(examples: DataFrame, n_features: int) -> Iterator[PackedExamples]:
+    """Pack and cache rows of a 0/1 `label`, feature `indices` and, optionally, a `fold` from 0.
+
+    An index is repeated as often as its feature counts.
+    """
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Batches) -> Batches:
         for batch in batches:
             arrays = {
                 "signs": 2 * batch["label"].to_numpy() - 1,
+                "folds": batch["fold"].to_numpy(),
                 "lengths": batch["indices"].value_lengths().to_numpy(),
                 "indices": batch["indices"].flatten().to_numpy(),
             }
-            packed = {name: [array.astype("<i4").tobytes()] for name, array in arrays.items()}
-            yield pa.record_batch({"n_examples": pa.array([len(batch)], pa.int32()), **packed})
+            yield pa.record_batch({name: [a.astype("<i4").tobytes()] for name, a in arrays.items()})
 
-    with cached(examples.select("label", "indices").mapInArrow(pack, _BLOCK_SCHEMA)) as blocks:
-        sizes = blocks.select("n_examples", F.spark_partition_id().alias("task"))
-        n_examples, n_tasks = sizes.select(F.sum("n_examples"), F.count_distinct("task")).first()
-        yield PackedExamples(blocks, n_examples or 0, n_tasks)
+    fold = F.col("fold") if "fold" in examples.columns else F.lit(0)
+    rows = examples.select("label", fold.alias("fold"), "indices")
+    with cached(rows.mapInArrow(pack, _BLOCK_SCHEMA)) as blocks:
+        yield PackedExamples(blocks, n_features)

@@ -1,0 +1,134 @@
+"""Finding the weights of a linear SVM in as few passes over the examples as possible.
+
+`pyspark.ml`'s LinearSVC runs a method for smooth losses on the kinked hinge loss. On word counts
+it needs about a hundred passes, can stall well short of the optimum, and can neither resume from a
+stored model nor share passes between models.
+
+Here the kink is rounded off, and sharpened only as far as needed (Nesterov, "Smooth minimization of
+non-smooth functions", 2005). L-BFGS, scaled by how often each word occurs, then takes about ten
+passes. Every pass also gives a lower bound on the best possible loss, so the search stops when the
+result is provably close to it. Only vectors of the model's size are handled here.
+"""
+
+import logging
+from collections import deque
+from collections.abc import Generator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+from feedlens.operators.hinge import NO_FOLD, HingeSums, PackedExamples, Probe
+
+logger = logging.getLogger(__name__)
+
+# The search ends when the loss is provably within this distance of the least possible.
+TOLERANCE = 0.003
+MAX_PASSES = 300
+
+_FIRST_SMOOTHING = 0.5
+_SHARPENING = 0.3
+# Roughly the second derivative of the mean loss along a word that every example has once.
+_CURVATURE = 0.3
+_REMEMBERED_STEPS = 10
+
+
+@dataclass(frozen=True, eq=False)
+class Problem:
+    """Minimize mean hinge loss + strength / 2 * |w - anchor|^2, leaving out one fold if given."""
+
+    strength: float
+    anchor: np.ndarray | float = 0.0
+    skipped_fold: int = NO_FOLD
+
+    def __post_init__(self) -> None:
+        if self.strength <= 0:
+            raise ValueError("the regularization strength must be positive")
+
+
+class _Point:
+    """What one pass says about a choice of weights."""
+
+    def __init__(self, problem: Problem, weights: np.ndarray, sums: HingeSums) -> None:
+        n_examples, shift = max(sums.n_examples, 1), weights - problem.anchor
+        pull, penalty = sums.pull / n_examples, problem.strength / 2 * _dot(shift, shift)
+        self.weights = weights
+        self.loss = sums.loss / n_examples + penalty
+        self.smoothed_loss = sums.smoothed_loss / n_examples + penalty
+        self.gradient = problem.strength * shift - pull
+        # The activities are a solution of the dual problem, whose value no weights can undercut.
+        dual_penalty = _dot(pull, problem.anchor + pull / (2 * problem.strength))
+        self.lower_bound = sums.activity / n_examples - dual_penalty
+        # The gap to that bound has two parts: one that more steps remove, and one due to smoothing.
+        removable = _dot(self.gradient, self.gradient) / (2 * problem.strength)
+        self.is_too_smooth = 2 * removable < self.loss - self.lower_bound
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """A dot product that, unlike BLAS, does not depend on the number of threads."""
+    return float(np.einsum("i,i", left, right))
+
+
+def _newton_step(gradient: np.ndarray, steps: Sequence[tuple], scales: np.ndarray) -> np.ndarray:
+    """The L-BFGS step, from recent pairs of a move and the change of gradient that it caused."""
+    step, shares = -gradient, []
+    for move, change in reversed(steps):
+        shares.append(_dot(move, step) / _dot(move, change))
+        step -= shares[-1] * change
+    step *= scales * (_dot(*steps[-1]) / _dot(scales, steps[-1][1] ** 2) if steps else _CURVATURE)
+    for (move, change), share in zip(steps, reversed(shares), strict=True):
+        step += (share - _dot(change, step) / _dot(move, change)) * move
+    return step
+
+
+def _search(problem: Problem, frequencies: np.ndarray) -> Generator[Probe, _Point, None]:
+    """Propose weights without end, each time being told how the last ones did."""
+    scales = 1 / (problem.strength + _CURVATURE * frequencies)
+    steps: deque[tuple] = deque(maxlen=_REMEMBERED_STEPS)
+    smoothing, fold = _FIRST_SMOOTHING, problem.skipped_fold
+    here = yield Probe(np.zeros_like(scales) + problem.anchor, smoothing, fold)
+    while True:
+        if here.is_too_smooth:
+            smoothing *= _SHARPENING
+            here = yield Probe(here.weights, smoothing, fold)
+            continue
+        move = _newton_step(here.gradient, steps, scales)
+        while True:
+            there = yield Probe(here.weights + move, smoothing, fold)
+            promised, gained = -_dot(here.gradient, move), here.smoothed_loss - there.smoothed_loss
+            if gained >= 1e-4 * promised:
+                break
+            # The move overshot: go to the lowest point of the parabola that fits what was seen.
+            move = move * max(0.1, promised / (2 * (promised - gained)))
+        change = there.gradient - here.gradient
+        if _dot(move, change) > 0:
+            steps.append((move, change))
+        here = there
+
+
+def minimize(
+    examples: PackedExamples, problems: Sequence[Problem], frequencies: np.ndarray
+) -> list[np.ndarray]:
+    """The best weights for each problem. All problems share every pass until they are solved.
+
+    `frequencies` holds each feature's mean count per example.
+    """
+    searches = {problem: _search(problem, frequencies) for problem in problems}
+    probes = {problem: next(search) for problem, search in searches.items()}
+    best: dict[Problem, _Point] = {}
+    bounds = dict.fromkeys(problems, 0.0)
+    for _ in range(MAX_PASSES):
+        measured = examples.measure(list(probes.values()))
+        for problem, sums in zip(list(probes), measured, strict=True):
+            point = _Point(problem, probes[problem].weights, sums)
+            best[problem] = min(best.get(problem, point), point, key=lambda seen: seen.loss)
+            bounds[problem] = max(bounds[problem], point.lower_bound)
+            if best[problem].loss - bounds[problem] <= TOLERANCE:
+                del probes[problem]
+            else:
+                probes[problem] = searches[problem].send(point)
+        if not probes:
+            break
+    for problem in probes:
+        gap = best[problem].loss - bounds[problem]
+        logger.warning("after %d passes, the loss may be %.3g above the least", MAX_PASSES, gap)
+    return [best[problem].weights for problem in problems]

@@ -2,39 +2,32 @@
 
 A model has one weight per bucket and no intercept. It minimizes the mean hinge loss plus
 `regularization / 2` times the squared length of the weights. Its size is fixed by the number of
-buckets, not by the data.
+buckets, 800 KB by default, whatever the size of the data.
 """
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property
 from itertools import product
 from typing import Self
 
 import numpy as np
-from pyspark import inheritable_thread_target
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.frames import cached, materialize, small_frame, store
+from feedlens.frames import materialize, small_frame, store
+from feedlens.functions.columns import ColumnOrName, constant
 from feedlens.functions.text import words
 from feedlens.operators.evaluation import margin_auc, prediction
-from feedlens.operators.features import N_BUCKETS, vector_entries, with_bucket, with_features
+from feedlens.operators.features import FEATURE_RECIPE, N_BUCKETS, bucket_of, word_buckets
+from feedlens.operators.hinge import packed_examples
+from feedlens.operators.solver import Problem, minimize
 from feedlens.operators.splits import fold_number
 
 REGULARIZATION = 0.01
-MAX_ITERATIONS = 12
-# Stored with every model, so that weights are never applied to features made another way.
-FEATURE_RECIPE = "words cut at U+0020, case kept, raw counts, MurmurHash3 x86-32 with seed 42"
 
-_BALLAST_VALUE = 1e12
-# The ballast leaves less than this on buckets that no example uses; they must weigh exactly 0.
-_BALLAST_NOISE = 1e-10
+# Margins are summed in whole billionths, so that the order of the words cannot change them.
+_BILLION = 10**9
 _MODEL_SCHEMA = (
     "feature_recipe string, n_buckets int, regularization double, n_examples bigint, "
     "weights array<double>"
@@ -50,8 +43,8 @@ class TextModel:
     n_examples: int = 0
 
     @classmethod
-    def untrained(cls, regularization: float = REGULARIZATION) -> Self:
-        return cls(np.zeros(N_BUCKETS), regularization)
+    def untrained(cls, regularization: float = REGULARIZATION, n_buckets: int = N_BUCKETS) -> Self:
+        return cls(np.zeros(n_buckets), regularization)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -65,19 +58,22 @@ class TextModel:
         row = (FEATURE_RECIPE, len(weights), self.regularization, self.n_examples, weights)
         store(small_frame(spark, [row], _MODEL_SCHEMA), path)
 
-    def with_margin(self, examples: DataFrame, name: str = "margin") -> DataFrame:
-        """Add the dot product of the weights and `features`, without making the vectors dense."""
-        weighting = ElementwiseProduct(
-            scalingVec=Vectors.dense(self.weights), inputCol="features", outputCol=name
+    @cached_property
+    def _billionths(self) -> Column:
+        return constant(np.rint(self.weights * _BILLION).astype(int).tolist(), "array<bigint>")
+
+    def margin(self, text: ColumnOrName) -> Column:
+        """The sum of the weights of a text's words; null for null text."""
+        total = F.aggregate(
+            words(text),
+            F.lit(0).cast("bigint"),
+            lambda so_far, word: so_far + self._billionths[bucket_of(word, len(self.weights))],
         )
-        _, products = vector_entries(name)
-        margin = F.aggregate(products, F.lit(0.0), lambda total, value: total + value)
-        return weighting.transform(examples).withColumn(name, margin)
+        return total / _BILLION
 
     def score(self, rows: DataFrame, text: str) -> DataFrame:
-        """Add the `margin` and `prediction` of a text to a table or a stream."""
-        examples = with_features(rows, text, len(self.weights))
-        return self.with_margin(examples).select(*rows.columns, "margin", prediction())
+        """Add the `margin` and `prediction` of a text to a table or a stream, without a shuffle."""
+        return rows.withColumn("margin", self.margin(text)).withColumn("prediction", prediction())
 
     def loss(self) -> Column:
         """Aggregate: the training objective over rows that have a `label` and this `margin`."""
@@ -85,91 +81,65 @@ class TextModel:
         return F.avg(hinge) + self.regularization / 2 * float(self.weights @ self.weights)
 
 
-def _ballast(spark: SparkSession, n_examples: int, variance: float) -> DataFrame:
-    """Two examples, one per label, that add `variance` to every bucket and nothing to the loss.
-
-    LinearSVC searches in units of each feature's standard deviation, even with `standardization`
-    off. Rare words have almost none, so their penalty becomes a narrow ravine that takes the solver
-    four times as many passes. A huge value with a vanishing weight levels those units. It also lets
-    LinearSVC accept input that has only one label, or a word that is in every example.
-    """
-    # Depending on `id` keeps Catalyst from folding the long array into the plan.
-    values = F.array_repeat(F.col("id") + _BALLAST_VALUE, N_BUCKETS)
-    return spark.range(2, numPartitions=1).select(
-        F.col("id").alias("label"),
-        array_to_vector(values).alias("features"),
-        F.lit(variance * n_examples / 2 / _BALLAST_VALUE**2).alias("weight"),
-    )
-
+def _examples(labeled: DataFrame, text: str, n_buckets: int) -> DataFrame:
+    usable = labeled.where(F.col(text).isNotNull() & F.col("label").isNotNull())
+    return usable.withColumn("indices", word_buckets(text, n_buckets))
 
-def _fit_examples(examples: DataFrame, regularization: float, max_iterations: int) -> TextModel:
-    """Fit `label` to `features`."""
-    n_examples = examples.count()
-    if n_examples == 0:
-        return TextModel.untrained(regularization)
-    weighted = examples.select("label", "features", F.lit(1.0).alias("weight"))
-    ballast = _ballast(examples.sparkSession, n_examples, variance=10 * regularization)
-    estimator = LinearSVC(
-        regParam=regularization,
-        fitIntercept=False,
-        standardization=False,
-        maxIter=max_iterations,
-        weightCol="weight",
-    )
-    weights = estimator.fit(weighted.unionByName(ballast)).coefficients.toArray()
-    weights = np.where(np.abs(weights) < _BALLAST_NOISE, 0.0, weights)
-    return TextModel(weights, regularization, n_examples)
 
+def update_model(model: TextModel, labeled: DataFrame, text: str) -> TextModel:
+    """Teach a model more rows of a 0/1 `label` and a text, without reading the old ones again.
 
-def fit_svm(
-    labeled: DataFrame,
-    text: str,
-    regularization: float = REGULARIZATION,
-    max_iterations: int = MAX_ITERATIONS,
-) -> TextModel:
+    An SVM's weights are a weighted sum of its examples. The old examples' share of that sum is held
+    fixed and the best share for the new ones is found. There is no learning rate to tune, and a
+    batch moves the model in proportion to its size.
+    """
+    n_buckets = len(model.weights)
+    with packed_examples(_examples(labeled, text, n_buckets), n_buckets) as examples:
+        n_new, occurrences = examples.census()
+        if n_new == 0:
+            return model
+        n_all = model.n_examples + n_new
+        old_share = model.weights * (model.n_examples / n_all)
+        problem = Problem(model.regularization * n_all / n_new, anchor=old_share)
+        [weights] = minimize(examples, [problem], occurrences / n_new)
+    return TextModel(weights, model.regularization, n_all)
+
+
+def fit_svm(labeled: DataFrame, text: str, regularization: float = REGULARIZATION) -> TextModel:
     """Fit a model that predicts the 0/1 `label` from the column `text`."""
-    with cached(with_features(labeled, text).select("label", "features")) as examples:
-        return _fit_examples(examples, regularization, max_iterations)
+    return update_model(TextModel.untrained(regularization), labeled, text)
 
 
 def word_weights(labeled: DataFrame, text: str, model: TextModel) -> DataFrame:
     """Every distinct word with its occurrences, bucket and weight, and the model's `loss`."""
     loss = model.score(labeled, text).select(model.loss()).first()[0]
-    vocabulary = (
+    return (
         labeled.select(F.explode(words(text)).alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("n_occurrences"))
-    )
-    # A word's weight is the margin of the text that consists of this word alone.
-    return model.score(with_bucket(vocabulary), "word").select(
-        "word",
-        "n_occurrences",
-        "bucket",
-        F.col("margin").alias("weight"),
-        F.lit(loss).cast("double").alias("loss"),
+        .withColumn("bucket", bucket_of("word", len(model.weights)))
+        .withColumn("weight", model.margin("word"))
+        .withColumn("loss", F.lit(loss).cast("double"))
     )
 
 
-def _held_out_margins(examples: DataFrame, strengths: Sequence[float], n_folds: int) -> DataFrame:
-    """Fit all models side by side; `margins` holds an example's margin under each strength."""
-
-    @inheritable_thread_target(examples.sparkSession)
-    def fit(setting: tuple[int, float]) -> TextModel:
-        fold, strength = setting
-        return _fit_examples(examples.where(F.col("fold") != fold), strength, MAX_ITERATIONS)
-
+def _held_out_margins(
+    labeled: DataFrame, text: str, strengths: Sequence[float], n_folds: int
+) -> DataFrame:
+    """Each line's `fold`, and its `margins` under the models of each strength that skipped it."""
+    folded = labeled.withColumn("fold", fold_number(n_folds))
     settings = list(product(range(n_folds), strengths))
-    with ThreadPoolExecutor() as pool:
-        models = dict(zip(settings, pool.map(fit, settings), strict=True))
-
-    def score(fold: int) -> DataFrame:
-        held_out = examples.where(F.col("fold") == fold)
-        names = [f"margin_{number}" for number in range(len(strengths))]
-        for strength, name in zip(strengths, names, strict=True):
-            held_out = models[fold, strength].with_margin(held_out, name)
-        return held_out.select("line_id", "label", "fold", F.array(*names).alias("margins"))
-
-    return materialize(reduce(DataFrame.unionByName, map(score, range(n_folds))), "margins")
+    with packed_examples(_examples(folded, text, N_BUCKETS), N_BUCKETS) as examples:
+        n_examples, occurrences = examples.census()
+        problems = [Problem(strength, skipped_fold=fold) for fold, strength in settings]
+        fitted = minimize(examples, problems, occurrences / max(n_examples, 1))
+    models = dict(zip(settings, map(TextModel, fitted), strict=True))
+    by_fold = [
+        F.when(F.col("fold") == fold, F.array(*(models[fold, s].margin(text) for s in strengths)))
+        for fold in range(n_folds)
+    ]
+    margins = F.coalesce(*by_fold).alias("margins")
+    return materialize(folded.select("line_id", "label", "fold", margins), "margins")
 
 
 def cross_validate(
@@ -178,12 +148,9 @@ def cross_validate(
     """Each line's `margin` under each regularization `strength`, from a model that never saw it.
 
     Every row also has its strength's `auc`, and `is_best` marks the strength with the highest,
-    ties to the strongest.
+    ties to the strongest. All models are trained in the same passes over the data.
     """
-    folded = labeled.withColumn("fold", fold_number(n_folds))
-    examples = with_features(folded, text).select("line_id", "label", "fold", "features")
-    with cached(examples):
-        held_out = _held_out_margins(examples, strengths, n_folds)
+    held_out = _held_out_margins(labeled, text, strengths, n_folds)
     margins = {strength: F.col("margins")[number] for number, strength in enumerate(strengths)}
     aucs = {s: margin_auc(held_out.withColumn("margin", margin)) for s, margin in margins.items()}
     best = max(strengths, key=lambda strength: (aucs[strength] or 0, strength))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedlens.frames import small_frame
 from feedlens.jobs.sentiment import first_reviews
 from feedlens.operators.evaluation import roc_summary
-from feedlens.operators.features import vector_entries, with_features
+from feedlens.operators.features import with_features
 from feedlens.operators.splits import is_test, with_holdout_matches
 from feedlens.operators.svm import TextModel, fit_svm
 from feedlens.plans import sql
@@ -27,9 +27,7 @@ LABELED_TEXT_SQL = f"WITH {sql.REVIEW_LINES} SELECT * FROM reviews"
 
 def labeled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review with its sparse feature vector, as arrays of `buckets` and `counts`."""
-    buckets, counts = vector_entries("features")
-    examples = with_features(read_reviews(spark, data_dir), "sentence")
-    return examples.withColumns({"buckets": buckets, "counts": counts}).drop("features")
+    return with_features(read_reviews(spark, data_dir), "sentence")
 
 
 def hashing_tf(spark: SparkSession, data_dir: str) -> DataFrame:

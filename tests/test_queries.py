@@ -15,7 +15,7 @@ STATEMENTS = {
     if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
 # These report on an empty input too, in one row.
-SUMMARIES = {"kmeans_cost", "roc_auc"}
+SUMMARIES = {"kmeans_cost", "kmeans_refine_centers", "roc_auc"}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

@@ -4,10 +4,9 @@ import numpy as np
 import pytest
 
 from feedlens.frames import small_frame
-from feedlens.operators import svm
+from feedlens.operators import hinge, svm
 from feedlens.operators.descent import Descent, descend
-from feedlens.operators.incremental import update_model
-from feedlens.operators.svm import TextModel, fit_svm
+from feedlens.operators.svm import TextModel, fit_svm, update_model
 from feedlens.plans import classifiers, sentiment_steps
 from feedlens.plans.inputs import read_points, read_reviews
 from feedlens.sources.tables import read_table
@@ -47,7 +46,7 @@ def test_word_weights_reach_the_reported_loss_close_to_the_least(spark, data_dir
     hinge = brute_force.svm_loss({row.word: row.weight for row in rows}, examples, strength=0)
     penalty = 0.005 * sum(w * w for w in {row.bucket: row.weight for row in rows}.values())
     assert rows[0].loss == pytest.approx(hinge + penalty)
-    assert rows[0].loss <= least_loss(examples) + 0.04
+    assert rows[0].loss <= least_loss(examples) + 0.01
 
 
 @pytest.mark.parametrize(
@@ -58,7 +57,7 @@ def test_word_weights_reach_the_reported_loss_close_to_the_least(spark, data_dir
 def test_degenerate_training_sets_are_fitted(spark, examples):
     reviews = reviews_frame(spark, examples)
     least = least_loss(examples) if examples[0][0].strip() else 1.0
-    assert loss_of(fit_svm(reviews, "sentence"), reviews) <= least + 0.04
+    assert loss_of(fit_svm(reviews, "sentence"), reviews) <= least + 0.01
 
 
 def test_a_stored_model_scores_the_same_and_unknown_words_score_zero(spark, tmp_path, monkeypatch):
@@ -67,12 +66,20 @@ def test_a_stored_model_scores_the_same_and_unknown_words_score_zero(spark, tmp_
     texts = reviews_frame(spark, [("good film", 1), ("film good ", 1), ("unheard", 0), (None, 0)])
     scores = rows_of(TextModel.load(spark, str(tmp_path)).score(texts, "sentence"))
     assert scores == rows_of(model.score(texts, "sentence"))
-    assert [row[3:] for row in scores] == [(scores[0][3], 1)] * 2 + [(0.0, 0)] * 2
+    assert [row[3:] for row in scores] == [(scores[0][3], 1)] * 2 + [(0.0, 0), (None, None)]
     monkeypatch.setattr(svm, "FEATURE_RECIPE", "another recipe")
     with pytest.raises(ValueError, match="no model for these features"):
         TextModel.load(spark, str(tmp_path))
 
 
+def test_a_fit_is_identical_for_any_layout_and_way_of_adding_up(spark, monkeypatch):
+    reviews = read_reviews(spark, sample_dir("sf0.01"))
+    in_one_task = fit_svm(reviews, "sentence")
+    monkeypatch.setattr(hinge, "_MAX_FETCHED_SUMS", 0)
+    spread = fit_svm(reviews.repartition(20, "line_id"), "sentence")
+    assert np.array_equal(in_one_task.weights, spread.weights)
+
+
 def test_cross_validation_matches_the_exact_models(spark):
     data_dir = sample_dir("sf0.01")
     reviews = {row[0]: row[1:] for row in rows_of(read_reviews(spark, data_dir))}
