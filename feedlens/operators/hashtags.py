@@ -9,6 +9,7 @@ from feedlens.functions.text import HASHTAG_MARK, base_tag, is_hashtag, tag_of,
 from feedlens.operators.ordering import number_rows
 from feedlens.operators.skew import lookup
 from feedlens.operators.vocabulary import word_rows
+from feedlens.session import task_count
 
 # A longer tag list is paired in pieces of this many first tags, which go to different tasks.
 _TAGS_PER_PIECE = 64
@@ -63,7 +64,7 @@ def _shared_rows(tag_sets: DataFrame) -> DataFrame:
     long = (
         tag_sets.where(size > _TAGS_PER_PIECE)
         .withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(_TAGS_PER_PIECE))))
-        .repartition(tag_sets.sparkSession.sparkContext.defaultParallelism, "start", "tags")
+        .repartition(task_count(tag_sets.sparkSession), "start", "tags")
     )
     first_tags = F.posexplode(F.slice("tags", start, _TAGS_PER_PIECE)).alias("offset", "tag_a")
     later_tags = F.explode(F.slice("tags", start + F.col("offset") + 1, size)).alias("tag_b")

@@ -77,8 +77,11 @@ def _mean(axis: str) -> Column:
     return F.least(F.greatest(F.avg(axis), F.min(axis)), F.max(axis))
 
 
-class _Passes:
-    """Measures many clusterings of up to `max_k` centers against the same points at once."""
+class Passes:
+    """Measures many clusterings of up to `max_k` centers at once, each on its group of points.
+
+    `points` has the columns `group`, numbered from 0, `x` and `y`.
+    """
 
     def __init__(self, points: DataFrame, max_k: int) -> None:
         self._points = points
@@ -129,7 +132,7 @@ def _converge(points: DataFrame, starts: Mapping[Fit, list[Center]]) -> dict[Fit
     A center that loses all its points is removed. While a fit has fewer than k clusters and some
     point is not on a center, its farthest point becomes a new center.
     """
-    passes = _Passes(points, max(fit.k for fit in starts))
+    passes = Passes(points, max(fit.k for fit in starts))
     results: dict[Fit, list[Cluster]] = {}
     running = dict(starts)
     for _ in range(MAX_ITERATIONS):
@@ -218,7 +221,7 @@ def fit_on_sample(
         share = max(fraction, min_points / max(drawn.count(), 1))
         on_sample = fit_clusters(drawn.where(F.col("draw") < share), k, seed)
         start = {fit: [cluster.center for cluster in on_sample]}
-        clusters = _Passes(_grouped(drawn), k).measure(start)[fit]
+        clusters = Passes(_grouped(drawn), k).measure(start)[fit]
         regret = sum(cluster.n_points * cluster.drift * cluster.drift for cluster in clusters)
         if len(clusters) == k and regret <= max_regret * total_cost(clusters):
             return clusters
@@ -234,7 +237,7 @@ def refine(points: DataFrame, centers: Sequence[Center]) -> list[list[Cluster]]:
     fit = Fit(len(centers))
     iterations: list[list[Cluster]] = []
     with cached(_grouped(points)) as grouped:
-        passes = _Passes(grouped, fit.k)
+        passes = Passes(grouped, fit.k)
         for _ in range(MAX_ITERATIONS):
             iterations.append(passes.measure({fit: centers})[fit])
             if _has_converged(iterations[-1]):

@@ -1,0 +1,76 @@
+"""K-means that sees every point once: centers move after each slot of time and never look back."""
+
+from collections.abc import Sequence
+from typing import NamedTuple, Self
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedlens.frames import cached
+from feedlens.functions.columns import constant
+from feedlens.functions.geometry import Center
+from feedlens.operators.kmeans import Cluster, Fit, Passes
+
+_SLOTS_PER_PASS = 64
+
+
+class MovingCenter(NamedTuple):
+    """A center at the mean of the `n_total` points it was ever given, `n_new` in the last slot."""
+
+    center_id: int
+    x: float
+    y: float
+    n_total: int = 0
+    n_new: int = 0
+
+    @property
+    def center(self) -> Center:
+        return Center(self.center_id, self.x, self.y)
+
+    def absorb(self, new: Cluster) -> Self:
+        n_total = self.n_total + new.n_points
+        share = new.n_points / max(n_total, 1)
+        x, y = (1 - share) * self.x + share * new.mean.x, (1 - share) * self.y + share * new.mean.y
+        return self._replace(x=x, y=y, n_total=n_total, n_new=new.n_points)
+
+
+Centers = list[MovingCenter]
+
+
+def _follow(passes: Passes, n_slots: int, start: Centers) -> list[Centers]:
+    """The centers after each of the slots 0 to `n_slots` - 1.
+
+    A slot's points must be assigned to the centers that the slots before it leave behind. Instead
+    of waiting for those, a pass assigns all slots at once, each to a guess of its centers, and so
+    yields better guesses. A slot is settled once its guess proves exact. Every pass settles at
+    least one, and as centers move little, a few passes usually settle all.
+    """
+    path, n_settled = [start] * (n_slots + 1), 0
+    while n_settled < n_slots:
+        guesses = {Fit(len(start), group=slot): path[slot] for slot in range(n_settled, n_slots)}
+        found = passes.measure({fit: [c.center for c in guess] for fit, guess in guesses.items()})
+        for fit, guess in guesses.items():
+            before = path[fit.group]
+            path[fit.group + 1] = [c.absorb(new) for c, new in zip(before, found[fit], strict=True)]
+            if fit.group == n_settled and guess == before:
+                n_settled += 1
+    return path[1:]
+
+
+def follow_slots(points: DataFrame, centers: Sequence[MovingCenter]) -> dict[int, Centers]:
+    """The centers after each `slot_end_ms` that the points have, in order of time.
+
+    A slot's points go to their nearest center, and each center then moves to the mean of all points
+    it was ever given.
+    """
+    current, after = sorted(centers), {}
+    with cached(points):
+        slots = sorted(end for (end,) in points.select("slot_end_ms").distinct().collect())
+        for first in range(0, len(slots), _SLOTS_PER_PASS):
+            ends = slots[first : first + _SLOTS_PER_PASS]
+            group = F.array_position(constant(ends, "array<bigint>"), F.col("slot_end_ms")) - 1
+            part = points.where(F.col("slot_end_ms").between(ends[0], ends[-1]))
+            passes = Passes(part.withColumn("group", group.cast("int")), len(current))
+            after.update(zip(ends, _follow(passes, len(ends), current), strict=True))
+            current = after[ends[-1]]
+    return after

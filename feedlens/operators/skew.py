@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedlens.frames import fits_in
 from feedlens.functions.columns import ColumnOrName
+from feedlens.session import task_count
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
@@ -17,7 +18,7 @@ def salted_lookup(
     The rows of a key are spread over all cores by the hash of `spread_by`. A table row is copied
     only to the salts that its key really has, so rare keys cost nothing extra.
     """
-    n_salts = 8 * rows.sparkSession.sparkContext.defaultParallelism
+    n_salts = 8 * task_count(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)).cast("int"))
     copies = salted.select(key, "_salt").distinct().join(table, key)
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")

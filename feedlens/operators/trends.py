@@ -10,6 +10,7 @@ from feedlens.functions.periods import LAST_FIVE_MINUTES, Windows
 from feedlens.operators.hashtags import tag_rows
 from feedlens.operators.ordering import first_per_group
 from feedlens.operators.windows import pane_sums, window_sums
+from feedlens.session import task_count
 
 TOP_TAGS = 10
 
@@ -73,7 +74,7 @@ def top_tags_by_authors(
         uses.withColumn("first_end_ms", F.greatest(pane_end, previous + windows.length_ms))
         .groupBy("tag", "first_end_ms", "pane_end_ms")
         .count()
-        .repartition("tag")
+        .repartition(task_count(posts.sparkSession), "tag")
         .withColumn("window_end_ms", F.explode(credited))
         .groupBy("window_end_ms", "tag")
         .agg(F.sum("count").alias("n_users"))
@@ -90,7 +91,7 @@ def rising_tags(
     count = F.col("n_occurrences")
     gains = (
         pane_tag_counts(tag_rows(posts, "ts"), windows, "ts")
-        .repartition("tag")
+        .repartition(task_count(posts.sparkSession), "tag")
         .withColumn("window_end_ms", F.explode(both_windows.ends_covering("pane_end_ms")))
         .groupBy("window_end_ms", "tag")
         .agg(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.periods import Windows
+from feedlens.session import task_count
 
 
 def _sums(values: Mapping[str, Column]) -> list[Column]:
@@ -34,7 +35,7 @@ def panes_to_windows(panes: DataFrame, windows: Windows, keys: Sequence[str]) ->
         return panes.withColumnRenamed("pane_end_ms", "window_end_ms")
     names = [name for name in panes.columns if name not in ("pane_end_ms", *keys)]
     if keys:
-        panes = panes.repartition(*keys)
+        panes = panes.repartition(task_count(panes.sparkSession), *keys)
     copies = panes.withColumn("window_end_ms", F.explode(windows.ends_covering("pane_end_ms")))
     return copies.groupBy("window_end_ms", *keys).agg(*_sums_again(names))
 

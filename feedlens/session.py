@@ -16,6 +16,15 @@ def build_session(app_name: str = "feedlens", master: str | None = None) -> Spar
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy: its cores, or the configured shuffle partitions if more.
+
+    For shuffles whose rows multiply afterwards, which Spark would size by their small input.
+    """
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None) or 0
+    return max(spark.sparkContext.defaultParallelism, int(configured))
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings inside the block and put the session's own back afterwards."""

@@ -1,67 +1,25 @@
 """Region centers that follow the live feed."""
 
 from collections.abc import Sequence
-from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.frames import cached, small_frame
-from feedlens.functions.geometry import CENTER_SCHEMA, Center, NearestCenter, centers_literal
+from feedlens.frames import small_frame
+from feedlens.functions.geometry import CENTER_SCHEMA, Center
 from feedlens.functions.periods import EVERY_FIVE_MINUTES, MINUTE_MS, Windows
-from feedlens.sources.geo import has_position, with_coordinates
+from feedlens.operators.sequential_kmeans import MovingCenter, follow_slots
+from feedlens.sources.geo import located_posts
 from feedlens.streaming.carry import Batch, CarriedRows
 from feedlens.streaming.job import LiveJob
 
-_CURRENT = f"{CENTER_SCHEMA}, n_total bigint"
+_CURRENT = f"{CENTER_SCHEMA}, n_total bigint, n_new bigint"
 _HISTORY = (
     "slot_end_ms bigint, center_id bigint, n_new bigint, n_total bigint, "
     "center_x double, center_y double"
 )
 
 
-class _MovingCenter(NamedTuple):
-    """A center that lies at the mean of the `n_total` points ever assigned to it."""
-
-    center_id: int
-    x: float
-    y: float
-    n_total: int = 0
-
-    def absorb(self, n_new: int, sum_x: float, sum_y: float) -> Self:
-        if n_new == 0:
-            return self
-        n_total = self.n_total + n_new
-        x, y = (self.x * self.n_total + sum_x) / n_total, (self.y * self.n_total + sum_y) / n_total
-        return self._replace(x=x, y=y, n_total=n_total)
-
-
-def _apply_slots(
-    points: DataFrame, centers: list[_MovingCenter]
-) -> tuple[list[_MovingCenter], list[tuple]]:
-    """Move the centers slot by slot; return where they end, and a history row per slot and center.
-
-    The points are cached in slot order, so each slot's aggregation skips the blocks of the others.
-    """
-    history = []
-    with_nearest = NearestCenter(F.col("centers"), len(centers))
-    sums = [F.count("*"), F.sum("x"), F.sum("y")]
-    with cached(points.sortWithinPartitions("slot_end_ms")) as ordered:
-        for (slot_end_ms,) in sorted(ordered.select("slot_end_ms").distinct().collect()):
-            # Behind a generator the centers stay out of the generated code, which is then reused.
-            current = F.explode(F.array(centers_literal([Center(*c[:3]) for c in centers])))
-            slot = ordered.where(F.col("slot_end_ms") == slot_end_ms).withColumn("centers", current)
-            rows = with_nearest(slot).groupBy("center_id").agg(*sums).collect()
-            found = {row.center_id: row[1:] for row in rows}
-            added = [found.get(center.center_id, (0, 0.0, 0.0)) for center in centers]
-            centers = [center.absorb(*new) for center, new in zip(centers, added, strict=True)]
-            history += [
-                (slot_end_ms, center.center_id, n_new, center.n_total, center.x, center.y)
-                for center, (n_new, _, _) in zip(centers, added, strict=True)
-            ]
-    return centers, history
-
-
 def keep_centers_current(
     posts: DataFrame, job: LiveJob, centers: Sequence[Center], slots: Windows = EVERY_FIVE_MINUTES
 ) -> None:
@@ -79,13 +37,18 @@ def keep_centers_current(
         if current.latest_version() >= batch.id:
             return
         slot_end = slots.pane_end("received_at").alias("slot_end_ms")
-        points = waiting.added_to(batch, batch.rows.where(has_position()).select(slot_end, "x", "y"))
+        points = waiting.added_to(batch, batch.rows.select(slot_end, "x", "y"))
         waiting.keep(batch, points.where(F.col("slot_end_ms") > batch.complete_ms))
-        before = sorted(_MovingCenter(*row) for row in current.read().collect() or centers)
-        after, moves = _apply_slots(points.where(batch.closes("slot_end_ms")), before)
-        if moves:
+        before = [MovingCenter(*row) for row in current.read().collect() or centers]
+        after = follow_slots(points.where(batch.closes("slot_end_ms")), before)
+        if after:
+            moves = [
+                (slot_end_ms, center.center_id, center.n_new, center.n_total, center.x, center.y)
+                for slot_end_ms, moved in after.items()
+                for center in moved
+            ]
             history.append(small_frame(job.spark, moves, _HISTORY).coalesce(1), batch.id)
-            current.merge(small_frame(job.spark, after, _CURRENT).coalesce(1), batch.id)
+            current.merge(small_frame(job.spark, after[max(after)], _CURRENT).coalesce(1), batch.id)
 
-    arrivals = with_coordinates(posts).select("received_at", "x", "y")
+    arrivals = located_posts(posts).select("received_at", "x", "y")
     job.on_batch("centers", arrivals, handle, every_ms=MINUTE_MS)

@@ -25,8 +25,10 @@ def publish_first_deliveries(posts: DataFrame, job: LiveJob) -> None:
         is_settled = F.unix_millis("received_at") < batch.complete_ms
         waiting.keep(batch, arrived.where(~is_settled))
         low, high = arrived.select(F.min("post_id"), F.max("post_id")).first()
-        passed_on = table.read(before_batch=batch.id).where(F.col("post_id").between(low, high))
+        history = table.read(before_batch=batch.id).where(F.col("post_id").between(low, high))
+        # Spark broadcasts the ids of a small batch, and then does not shuffle the history.
+        passed_on = history.select("post_id").join(arrived, "post_id", "left_semi")
         firsts = first_deliveries(arrived.where(is_settled), ["ts", "user_id", "text"])
-        table.append(firsts.join(passed_on.select("post_id"), "post_id", "left_anti"), batch.id)
+        table.append(firsts.join(passed_on, "post_id", "left_anti"), batch.id)
 
     job.on_batch("first_deliveries", deliveries, handle, every_ms=30 * SECOND_MS)
