@@ -6,23 +6,24 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from feedlens.frames import store
 from feedlens.functions.periods import SECOND_MS
 from feedlens.jobs import backfill, geo_clusters, line_files, spam
 from feedlens.jobs.sentiment import classify_reviews
 from feedlens.operators import kmeans, splits
-from feedlens.operators.lexicon import Lexicon
 from feedlens.operators.svm import TextModel
 from feedlens.plans.catalog import all_queries
+from feedlens.plans.inputs import read_lexicon
 from feedlens.session import build_session
+from feedlens.sinks.reports import read_summary
 from feedlens.sinks.versions import ModelVersions
 from feedlens.sources.geo import geo_points
 from feedlens.sources.landing import LANDING_FORMATS, read_landed
 from feedlens.sources.lines import LINE_FORMATS, read_lines
 from feedlens.sources.reviews import labeled_reviews
-from feedlens.sources.tables import SCHEMAS, load_centers
+from feedlens.sources.tables import SCHEMAS, read_centers
 from feedlens.streaming import (
     analytics,
     averages,
@@ -41,10 +42,6 @@ from feedlens.streaming.replay import replay
 Arguments = argparse.Namespace
 
 
-def _load_lexicon(spark: SparkSession, path: str) -> Lexicon:
-    return Lexicon(spark.read.schema(SCHEMAS["term_weights"]).parquet(path))
-
-
 @dataclass(frozen=True)
 class _LiveCommand:
     """A live job: how it is declared, the table whose rows it reads, and how to load its model."""
@@ -69,9 +66,9 @@ _LIVE_COMMANDS = {
     "first-deliveries": _LiveCommand(deliveries.publish_first_deliveries),
     "ingest": _LiveCommand(ingest.ingest_feed, "feed_lines"),
     "current-posts": _LiveCommand(ingest.keep_current_posts, "feed_lines"),
-    "region-averages": _LiveCommand(averages.publish_region_averages, load_model=load_centers),
-    "moving-centers": _LiveCommand(centers.keep_centers_current, load_model=load_centers),
-    "mood": _LiveCommand(sentiment.publish_mood, load_model=_load_lexicon),
+    "region-averages": _LiveCommand(averages.publish_region_averages, load_model=read_centers),
+    "moving-centers": _LiveCommand(centers.keep_centers_current, load_model=read_centers),
+    "mood": _LiveCommand(sentiment.publish_mood, load_model=read_lexicon),
     "score-posts": _LiveCommand(sentiment.publish_scored_posts, load_model=TextModel.load),
     "regional-mood": _LiveCommand(regional_mood.publish_regional_mood, load_model=ModelVersions),
     "train": _LiveCommand(sentiment.keep_training, "review_lines", TextModel.load, True),
@@ -86,14 +83,6 @@ def _listing(title: str, functions: dict[str, Callable]) -> str:
     return "\n".join([title, *(f"  {name}\n      {_summary(f)}" for name, f in functions.items())])
 
 
-def _lines(spark: SparkSession, args: Arguments, path: str) -> DataFrame:
-    return read_lines(spark, path, args.format)
-
-
-def _print_summary(spark: SparkSession, output_dir: str) -> None:
-    print(spark.read.text(f"{output_dir}/summary", wholetext=True).first().value, end="")
-
-
 def _live(spark: SparkSession, args: Arguments) -> None:
     """Run a live job on a folder in which files keep landing."""
     command = _LIVE_COMMANDS[args.job]
@@ -114,23 +103,23 @@ def _live(spark: SparkSession, args: Arguments) -> None:
 
 def _cluster(spark: SparkSession, args: Arguments) -> None:
     """Cluster located-post lines and list their messages by cluster."""
-    lines = _lines(spark, args, args.input)
+    lines = read_lines(spark, args.input, args.format)
     geo_clusters.cluster_locations(lines, args.output, args.k, args.seed, strict=args.strict)
-    _print_summary(spark, args.output)
+    print(read_summary(spark, args.output))
 
 
 def _classify(spark: SparkSession, args: Arguments) -> None:
-    """Train and judge the sentiment classifier on labeled review lines."""
-    lines = _lines(spark, args, args.input)
+    """Train and evaluate the sentiment classifier on labeled review lines."""
+    lines = read_lines(spark, args.input, args.format)
     classify_reviews(lines, args.output, args.test_share, args.seed, strict=args.strict)
-    _print_summary(spark, args.output)
+    print(read_summary(spark, args.output))
 
 
 def _spam(spark: SparkSession, args: Arguments) -> None:
     """Learn spam from flagged located-post lines and fill in the missing flags."""
-    points = geo_points(_lines(spark, args, args.input), strict=args.strict)
+    points = geo_points(read_lines(spark, args.input, args.format), strict=args.strict)
     spam.fill_spam_flags(points, args.output, args.test_share, args.seed)
-    _print_summary(spark, args.output)
+    print(read_summary(spark, args.output))
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
@@ -140,8 +129,8 @@ def _load(spark: SparkSession, args: Arguments) -> None:
 
 def _refit(spark: SparkSession, args: Arguments) -> None:
     """Store the next version of the models that the regional-mood job uses."""
-    points = geo_points(_lines(spark, args, args.geo))
-    reviews = labeled_reviews(_lines(spark, args, args.reviews))
+    points = geo_points(read_lines(spark, args.geo, args.format))
+    reviews = labeled_reviews(read_lines(spark, args.reviews, args.format))
     version = regional_mood.refit_models(ModelVersions(spark, args.output), points, reviews)
     print(f"Stored version {version}")
 
@@ -155,7 +144,7 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a folder of tables."""
     result = all_queries()[args.name](spark, args.data)
-    (store(result, f"{args.output}/{args.name}") if args.output else result).show()
+    (store(result, args.output, args.name) if args.output else result).show()
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -186,7 +175,7 @@ def build_parser() -> argparse.ArgumentParser:
         help="catch-up stops after what has landed; finish also closes the last windows, for good; "
         "replay takes a Parquet archive as the input",
     )
-    live.add_argument("--model", metavar="PATH", help="the job's centers, word list or model")
+    live.add_argument("--model", metavar="PATH", help="folder of the centers, word list or model")
     live.add_argument("--format", choices=LANDING_FORMATS, default="parquet")
     live.add_argument("--max-files", type=int, help="most files in one micro-batch")
     live.add_argument("--disorder-ms", type=int, default=SECOND_MS, help="arrival order slack")
@@ -218,6 +207,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
             parser.error(f"{args.job} takes no --model")
         if not args.model and command.load_model and not command.model_is_optional:
             parser.error(f"{args.job} needs --model")
+        if args.format == "text" and command.reads != "review_lines":
+            parser.error(f"{args.job} needs arrival times, which text files do not have")
     return args
 
 

@@ -26,15 +26,19 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def store(frame: DataFrame, path: str) -> DataFrame:
-    """Write `frame` as the Parquet table `path`, replacing its rows, and return that table."""
+def store(frame: DataFrame, folder: str, table: str) -> DataFrame:
+    """Make `frame` the rows of the Parquet table `<folder>/<table>`, and return that table.
+
+    Nothing else in `folder` is touched.
+    """
+    path = f"{folder}/{table}"
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute `frame` once into shared scratch space, where it survives the loss of executors."""
-    return store(frame, f"{scratch_folder(frame.sparkSession, label)}/rows")
+    return store(frame, scratch_folder(frame.sparkSession, label), "rows")
 
 
 def fits_in(frame: DataFrame, max_bytes: int) -> bool:

@@ -1,7 +1,6 @@
 """Planar distances on raw degrees. Coordinates are neither range-checked nor wrapped."""
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -52,8 +51,7 @@ class NearestCenter:
                 f"_to_{n}": squared_distance_to(F.get(xs, n), F.get(ys, n)) for n in range(size)
             }
             self._least = F.least(*distances)
-            matches = [(F.col(name) == least, n) for n, name in enumerate(distances)]
-            index = reduce(lambda cases, match: cases.when(*match), matches[1:], F.when(*matches[0]))
+            index = F.coalesce(*(F.when(F.col(d) == least, n) for n, d in enumerate(distances)))
         else:
             distances = {"_to_all": F.zip_with(xs, ys, squared_distance_to)}
             self._least = F.array_min("_to_all")

@@ -10,7 +10,7 @@ from feedlens.functions.geometry import Center, centers_literal
 from feedlens.operators import kmeans
 from feedlens.operators.kmeans import Cluster, total_cost
 from feedlens.operators.ordering import number_rows
-from feedlens.operators.regions import assign, centers_frame
+from feedlens.operators.regions import assign, store_centers
 from feedlens.sinks import reports
 from feedlens.sources.geo import geo_points, parse_geo_lines
 
@@ -21,19 +21,20 @@ def list_by_cluster(points: DataFrame, centers: Sequence[Center]) -> DataFrame:
     return number_rows(assigned, ["center_id", "line_id"], "list_position")
 
 
-def write_cluster_listing(points: DataFrame, centers: Sequence[Center], path: str) -> DataFrame:
-    """Write a line per message, sorted by cluster, and return the rows with their `report_line`."""
+def write_cluster_listing(
+    points: DataFrame, centers: Sequence[Center], output_dir: str
+) -> DataFrame:
+    """Write the report `listing`, a line per message sorted by cluster, and return its rows."""
     line = reports.fill_in(reports.CLUSTER_LINE, "last_field", "center_id")
     listing = list_by_cluster(points, centers).withColumn("report_line", line)
-    reports.write_report(listing, path, ["list_position"])
+    reports.write_report(listing, output_dir, "listing", ["list_position"])
     return listing
 
 
-def write_cluster_summary(spark: SparkSession, clusters: Sequence[Cluster], path: str) -> None:
-    """Write the centers and the total cost as text."""
+def _write_summary(spark: SparkSession, clusters: Sequence[Cluster], output_dir: str) -> None:
     centers = [reports.CENTER_LINE % (cluster.center.x, cluster.center.y) for cluster in clusters]
     cost = reports.COST_LINE % total_cost(clusters)
-    reports.write_summary(spark, path, [reports.CENTERS_HEADING, *centers, cost])
+    reports.write_summary(spark, output_dir, [reports.CENTERS_HEADING, *centers, cost])
 
 
 def cluster_locations(
@@ -49,20 +50,20 @@ def cluster_locations(
     Replaces these folders of `output_dir`:
 
     - `quarantine`: the lines without usable coordinates; if `strict`, they also fail the job;
-    - `centers`: the fitted centers, as a stored clustering;
+    - `geo_centers.parquet`: the fitted centers, as a stored clustering;
     - `listing`: text, every message with its cluster, sorted by cluster and then input order;
     - `summary`: text, the centers and the total cost.
     """
     spark = lines.sparkSession
     rejected = parse_geo_lines(lines).where(~F.col("is_valid")).select(lines.columns)
-    store(rejected, f"{output_dir}/quarantine")
+    store(rejected, output_dir, "quarantine")
 
     points = geo_points(lines, strict=strict).select("line_id", "x", "y", "last_field")
     clusters = kmeans.fit_clusters(points, k, seed)
     centers = [cluster.center for cluster in clusters]
-    store(centers_frame(spark, centers), f"{output_dir}/centers")
-    listing = write_cluster_listing(points, centers, f"{output_dir}/listing")
-    write_cluster_summary(spark, clusters, f"{output_dir}/summary")
+    store_centers(spark, centers, output_dir)
+    listing = write_cluster_listing(points, centers, output_dir)
+    _write_summary(spark, clusters, output_dir)
 
     fitted = centers_literal(centers)
     return listing.select(
@@ -75,12 +76,12 @@ def cluster_locations(
     )
 
 
-def store_best_of_restarts(points: DataFrame, centers_path: str, n_runs: int = 5) -> DataFrame:
+def store_best_of_restarts(points: DataFrame, output_dir: str, n_runs: int = 5) -> DataFrame:
     """Fit from several random starts, store the cheapest run's centers, and return all runs."""
     spark = points.sparkSession
     runs = kmeans.fit_restarts(points, n_runs)
     best = min(runs, key=total_cost)
-    store(centers_frame(spark, [cluster.center for cluster in best]), centers_path)
+    store_centers(spark, [cluster.center for cluster in best], output_dir)
     rows = [
         (run_no, *cluster.center, cluster.n_points, total_cost(run), run is best)
         for run_no, run in enumerate(runs, start=1)
@@ -94,12 +95,12 @@ def store_best_of_restarts(points: DataFrame, centers_path: str, n_runs: int = 5
 
 
 def store_refined_centers(
-    points: DataFrame, centers: Sequence[Center], centers_path: str
+    points: DataFrame, centers: Sequence[Center], output_dir: str
 ) -> DataFrame:
     """Refit stored centers, keeping their ids; store the result, and return every iteration."""
     spark = points.sparkSession
     iterations = kmeans.refine(points, centers)
-    store(centers_frame(spark, [cluster.mean for cluster in iterations[-1]]), centers_path)
+    store_centers(spark, [cluster.mean for cluster in iterations[-1]], output_dir)
     rows = [
         (number, cluster.center.center_id, cluster.n_points, cluster.cost, *cluster.mean[1:])
         for number, clusters in enumerate(iterations, start=1)

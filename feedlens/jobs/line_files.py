@@ -14,11 +14,11 @@ def _load(
 ) -> DataFrame:
     """Write one source's table and quarantine, and return the status of each of its lines."""
     status = F.when(is_ok, "ok").when(F.col("line") == "", "empty").otherwise("bad")
-    judged = parsed.withColumn("status", status)
-    store(judged.where(is_ok).select("file_name", *fields), f"{output_dir}/{source}")
-    rejected = judged.where(~is_ok).select("file_name", "status", "line")
-    store(rejected, f"{output_dir}/quarantine/source={source}")
-    return judged.select(F.lit(source).alias("source"), "status", "line")
+    marked = parsed.withColumn("status", status)
+    store(marked.where(is_ok).select("file_name", *fields), output_dir, source)
+    rejected = marked.where(~is_ok).select("file_name", "status", "line")
+    store(rejected, output_dir, f"quarantine/source={source}")
+    return marked.select(F.lit(source).alias("source"), "status", "line")
 
 
 def load_line_files(
@@ -42,4 +42,4 @@ def load_line_files(
         F.count_distinct("line").alias("n_distinct_lines"),
         F.sum(F.octet_length("line")).alias("n_bytes"),
     )
-    return store(ledger, f"{output_dir}/ledger")
+    return store(ledger, output_dir, "ledger")

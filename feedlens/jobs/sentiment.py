@@ -1,4 +1,4 @@
-"""Training and judging the review sentiment classifier."""
+"""Training and evaluating the review sentiment classifier."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from feedlens.frames import store
 from feedlens.operators.evaluation import hard_auc
 from feedlens.operators.features import with_features
 from feedlens.operators.splits import SPLIT_SEED, TEST_SHARE, is_test, with_holdout_matches
-from feedlens.operators.svm import REGULARIZATION, TextModel, fit_svm
+from feedlens.operators.svm import TextModel, fit_svm
 from feedlens.sinks import reports
 from feedlens.sources.reviews import labeled_reviews, parse_review_lines
 
@@ -20,25 +20,25 @@ def first_reviews(reviews: DataFrame, limit: int = REPORTED_REVIEWS) -> DataFram
     return reviews.orderBy("line_id").limit(limit).withColumn("list_position", position)
 
 
-def write_prediction_report(listed: DataFrame, path: str) -> DataFrame:
-    """Write each listed review with its predicted and actual label; return it with the line."""
+def write_prediction_report(listed: DataFrame, output_dir: str) -> DataFrame:
+    """Write `report`, each listed review with predicted and actual label, and return its rows."""
     labels = (F.col(name).cast("double") for name in ("prediction", "label"))
     line = reports.fill_in(reports.PREDICTION_LINE, "sentence", *labels)
     report = listed.withColumn("report_line", line)
-    reports.write_report(report, path, ["list_position"])
+    reports.write_report(report, output_dir, "report", ["list_position"])
     return report
 
 
-def store_examples(reviews: DataFrame, path: str) -> DataFrame:
-    """Store every review with its label and hashed word counts, ready for training."""
+def store_examples(reviews: DataFrame, output_dir: str) -> DataFrame:
+    """Write the table `examples`: every review with its label and hashed word counts."""
     examples = with_features(reviews.select("line_id", "sentence", "label"), "sentence")
-    return store(examples, path)
+    return store(examples, output_dir, "examples")
 
 
-def store_model(reviews: DataFrame, path: str, regularization: float = REGULARIZATION) -> TextModel:
+def store_model(reviews: DataFrame, output_dir: str) -> TextModel:
     """Fit a model to all reviews, store it, and return it as it loads from there."""
-    fit_svm(reviews, "sentence", regularization).save(reviews.sparkSession, path)
-    return TextModel.load(reviews.sparkSession, path)
+    fit_svm(reviews, "sentence").save(reviews.sparkSession, output_dir)
+    return TextModel.load(reviews.sparkSession, output_dir)
 
 
 def classify_reviews(
@@ -49,7 +49,7 @@ def classify_reviews(
     *,
     strict: bool = False,
 ) -> DataFrame:
-    """Train on part of the labeled lines, judge on the rest, and return every review scored.
+    """Train on part of the labeled lines, evaluate on the rest, and return every review scored.
 
     `auc` is taken over the evaluated reviews: the test reviews and all that equal one in label and
     words. Some of those were trained on, so `auc_holdout`, over the test reviews alone, is the
@@ -65,19 +65,19 @@ def classify_reviews(
     """
     spark = lines.sparkSession
     rejected = parse_review_lines(lines).where(F.col("status") != "ok")
-    store(rejected.select(*lines.columns, "status"), f"{output_dir}/quarantine")
+    store(rejected.select(*lines.columns, "status"), output_dir, "quarantine")
 
     reviews = labeled_reviews(lines, strict=strict).select(
         "line_id", "sentence", "label", is_test(test_share, seed).alias("is_test")
     )
-    model = store_model(reviews.where(~F.col("is_test")), f"{output_dir}/model")
+    model = store_model(reviews.where(~F.col("is_test")), output_dir)
     matched = with_holdout_matches(reviews).select(*reviews.columns, "is_evaluated")
-    scored = store(model.score(matched, "sentence"), f"{output_dir}/predictions")
-    write_prediction_report(first_reviews(scored.where("is_evaluated")), f"{output_dir}/report")
+    scored = store(model.score(matched, "sentence"), output_dir, "predictions")
+    write_prediction_report(first_reviews(scored.where("is_evaluated")), output_dir)
 
     auc, holdout = scored.agg(hard_auc(F.col("is_evaluated")), hard_auc(F.col("is_test"))).first()
     summary = [reports.AUC_LINE % auc, reports.HOLDOUT_AUC_LINE % holdout]
-    reports.write_summary(spark, f"{output_dir}/summary", summary)
+    reports.write_summary(spark, output_dir, summary)
     return scored.withColumns(
         {"auc": F.lit(auc).cast("double"), "auc_holdout": F.lit(holdout).cast("double")}
     )

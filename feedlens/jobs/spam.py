@@ -30,13 +30,13 @@ def fill_spam_flags(
     side = F.when(F.col("spam").isNotNull(), is_test(test_share, seed)).alias("is_test")
     messages = points.where(F.col("message").isNotNull()).select("line_id", "message", "spam", side)
     model = fit_spam_model(messages.where(~F.col("is_test")))
-    model.save(points.sparkSession, f"{output_dir}/model")
+    model.save(points.sparkSession, output_dir)
 
     scored = model.score(messages, "message")
     filled = scored.withColumn("filled_spam", F.coalesce("spam", "prediction"))
-    filled = store(filled, f"{output_dir}/messages")
+    filled = store(filled, output_dir, "messages")
     auc = margin_auc(filled.where("is_test").withColumnRenamed("spam", "label"))
-    reports.write_summary(points.sparkSession, f"{output_dir}/summary", [reports.AUC_LINE % auc])
+    reports.write_summary(points.sparkSession, output_dir, [reports.AUC_LINE % auc])
     return filled.withColumn("auc", F.lit(auc).cast("double"))
 
 

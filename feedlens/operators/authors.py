@@ -9,11 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.frames import materialize
 from feedlens.functions.columns import most_frequent
 from feedlens.functions.geometry import Center
 from feedlens.operators.hashtags import tag_rows
 from feedlens.operators.lengths import length_means, length_totals, with_text
 from feedlens.operators.regions import assign
+from feedlens.operators.skew import lookup
 from feedlens.sources.geo import has_position, with_coordinates
 
 
@@ -21,6 +23,12 @@ def _with_author(posts: DataFrame) -> DataFrame:
     return posts.where(F.col("user_id").isNotNull())
 
 
+def _with_own_region(posts: DataFrame, centers: Sequence[Center]) -> DataFrame:
+    """Add the `center_id` nearest to a post's position, or null if it has none."""
+    region = F.when(has_position(), F.col("center_id")).alias("center_id")
+    return assign(with_coordinates(posts), centers).select(*posts.columns, region)
+
+
 def posting_profiles(posts: DataFrame) -> DataFrame:
     """Each author's volume, variety, mean lengths and favorite tag."""
     texts = with_text(_with_author(posts))
@@ -53,11 +61,10 @@ def posting_profiles(posts: DataFrame) -> DataFrame:
 
 def home_regions(posts: DataFrame, centers: Sequence[Center]) -> DataFrame:
     """Each author's home: the region with most of their located posts, if they have any."""
-    region = F.when(has_position(), F.col("center_id")).alias("center_id")
     located = F.when(F.col("center_id").isNotNull(), F.col("count")).otherwise(0)
     return (
-        assign(with_coordinates(_with_author(posts)), centers)
-        .groupBy("user_id", region)
+        _with_own_region(_with_author(posts), centers)
+        .groupBy("user_id", "center_id")
         .count()
         .groupBy("user_id")
         .agg(
@@ -68,3 +75,18 @@ def home_regions(posts: DataFrame, centers: Sequence[Center]) -> DataFrame:
             F.max(located).alias("n_at_home"),
         )
     )
+
+
+def place_posts(posts: DataFrame, centers: Sequence[Center]) -> DataFrame:
+    """Add each post's `center_id`: that of its position, or else that of its author's home.
+
+    `placed_by` says which it was, `position` or `home`. Both are null if neither is known.
+    """
+    homes = home_regions(posts, centers).where(F.col("n_located") > 0)
+    homes = materialize(homes.select("user_id", "home_center_id"), "homes")
+    own, home = F.col("center_id"), F.col("home_center_id")
+    return lookup(_with_own_region(posts, centers), homes, "user_id").select(
+        *posts.columns,
+        F.coalesce(own, home).alias("center_id"),
+        F.when(own.isNotNull(), "position").when(home.isNotNull(), "home").alias("placed_by"),
+    )

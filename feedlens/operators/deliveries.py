@@ -101,21 +101,53 @@ def health_by_minute(posts: DataFrame) -> DataFrame:
     )
 
 
+def tolerance_profile(
+    posts: DataFrame, tolerances_s: Sequence[int] = (1, 5, 30, 120, 600, 3_600, 21_600)
+) -> DataFrame:
+    """For each tolerance, how many rows with a writing time would be late, ahead or on time."""
+    outcomes = [
+        F.struct(
+            F.lit(seconds).alias("tolerance_s"),
+            F.count_if(delay_micros() > seconds * 10**6).alias("n_late"),
+            F.count_if(delay_micros() < -seconds * 10**6).alias("n_ahead"),
+        )
+        for seconds in tolerances_s
+    ]
+    return (
+        posts.agg(F.count("ts").alias("n_timed"), F.array(*outcomes).alias("outcomes"))
+        .select("n_timed", F.inline("outcomes"))
+        .withColumn("n_on_time", F.col("n_timed") - F.col("n_late") - F.col("n_ahead"))
+        .withColumn("on_time_share", F.try_divide("n_on_time", "n_timed"))
+        .drop("n_timed")
+    )
+
+
 def random_sample(
     posts: DataFrame, slots: Windows = EVERY_HALF_MINUTE, size: int = 10, seed: int = SAMPLE_SEED
 ) -> DataFrame:
-    """An even, repeatable sample of the distinct posts that arrived in each slot."""
-    candidates = (
+    """An even, repeatable sample of the distinct posts that arrived in each slot.
+
+    The chosen posts are those with the lowest draw. They also lead in every task that reads one of
+    their deliveries, so only each task's leaders carry their text into the shuffle.
+    """
+    slot = ["slot_end_ms"]
+    deliveries = (
         with_text(posts)
-        .groupBy(slots.pane_end("received_at").alias("slot_end_ms"), "post_id")
+        .select(slots.pane_end("received_at").alias(*slot), "post_id", "text")
+        .withColumn("draw", seeded_fraction(seed, *slot, "post_id"))
+    )
+    in_task = Window.partitionBy(*slot, "task").orderBy("draw", "post_id")
+    leaders = (
+        deliveries.withColumn("task", F.spark_partition_id())
+        .withColumn("place", F.dense_rank().over(in_task))
+        .where(F.col("place") <= size)
+        .groupBy(*slot, "draw", "post_id")
         .agg(F.min("text").alias("text"))
     )
-    draw = [seeded_fraction(seed, "slot_end_ms", "post_id"), "post_id"]
-    sizes = candidates.groupBy("slot_end_ms").agg(F.count("*").alias("n_candidates"))
-    number = F.row_number().over(Window.partitionBy("slot_end_ms").orderBy("post_id"))
+    sizes = deliveries.groupBy(slot).agg(F.count_distinct("post_id").alias("n_candidates"))
     return (
-        first_per_group(candidates, ["slot_end_ms"], draw, size, "_draw")
-        .withColumn("sample_no", number)
-        .join(sizes, "slot_end_ms")
-        .select("slot_end_ms", "sample_no", "post_id", "text", "n_candidates")
+        first_per_group(leaders, slot, ["draw", "post_id"], size, "place")
+        .withColumn("sample_no", F.row_number().over(Window.partitionBy(slot).orderBy("post_id")))
+        .join(sizes, slot)
+        .select(*slot, "sample_no", "post_id", "text", "n_candidates")
     )

@@ -6,21 +6,26 @@ of y * x over the reviews with y * (w . x) < 1, divided by the number of all rev
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.frames import cached, fits_in, materialize, store
+from feedlens.frames import cached, fits_in, store
 from feedlens.functions.text import words
 from feedlens.operators.hinge import Probe, packed_examples
-from feedlens.operators.skew import MAX_BROADCAST_BYTES, salted_lookup
+from feedlens.operators.skew import MAX_BROADCAST_BYTES, salted
 from feedlens.operators.svm import REGULARIZATION
+from feedlens.session import task_count
 from feedlens.storage import scratch_folder
 
+Values = TypeVar("Values", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class Descent:
@@ -30,8 +35,8 @@ class Descent:
     tolerance: float = 0.001
     max_iterations: int = 100_000
 
-    def change(self, iteration: int, weights, mean_pull):
-        """What an iteration adds to the weights, for numpy arrays and for columns."""
+    def change(self, iteration: int, weights: Values, mean_pull: Values) -> Values:
+        """What an iteration adds to the weights."""
         return (mean_pull - self.regularization * weights) / math.sqrt(iteration)
 
     def is_done(self, iteration: int, change_length: float, weights_length: float) -> bool:
@@ -71,40 +76,57 @@ def _descend_by_broadcast(
     return spark.createDataFrame(result, "word string, weight double"), iteration
 
 
+@contextmanager
+def _joined_pulls(examples: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function from a table of weights to each word's `pull`: its sum of y * x.
+
+    The counts are cached twice, by salted word and by review. Neither join moves them, so an
+    iteration shuffles only partial sums.
+    """
+    n_tasks = task_count(examples.sparkSession)
+    counts = (
+        examples.repartition(n_tasks, "line_id")
+        .select("line_id", "label", F.explode("words").alias("word"))
+        .groupBy("line_id", "word")
+        .agg(F.sum(2 * F.col("label") - 1).alias("signed_count"))
+    )
+    with (
+        cached(counts) as by_review,
+        cached(salted(by_review, "line_id").repartition(n_tasks, "word", "salt")) as by_word,
+        cached(by_word.select("word", "salt").distinct()) as salts,
+    ):
+
+        def pulls(weights: DataFrame) -> DataFrame:
+            violating = (
+                by_word.join(salts.join(weights, "word"), ["word", "salt"])
+                .groupBy("line_id")
+                .agg(F.sum(F.col("signed_count") * F.col("weight")).alias("agreement"))
+                .where(F.col("agreement") < 1)
+            )
+            counted = by_review.join(violating, "line_id", "left_semi")
+            return counted.groupBy("word").agg(F.sum("signed_count").alias("pull"))
+
+        yield pulls
+
+
 def _descend_by_joins(
     examples: DataFrame, vocabulary: DataFrame, rules: Descent
 ) -> tuple[DataFrame, int]:
     """Keep the weights in a table of any size. Writing it each iteration cuts the lineage."""
-    n_examples = examples.count()
-    entries = materialize(
-        examples.select("line_id", "label", F.explode("words").alias("word"))
-        .groupBy("line_id", "word")
-        .agg(F.sum(2 * F.col("label") - 1).alias("signed_count")),
-        "entries",
-    )
     folder = scratch_folder(examples.sparkSession, "weights")
+    mean_pull = F.coalesce("pull", F.lit(0)) / examples.count()
+    lengths = [F.sqrt(F.sum(F.col(name) ** 2)) for name in ("change", "weight")]
     weights, iteration, done = vocabulary.withColumn("weight", F.lit(0.0)), 0, False
-    while not done:
-        iteration += 1
-        violating = (
-            salted_lookup(entries, weights, "word", spread_by="line_id")
-            .groupBy("line_id")
-            .agg(F.sum(F.col("signed_count") * F.col("weight")).alias("agreement"))
-            .where(F.col("agreement") < 1)
-        )
-        pulls = (
-            entries.join(violating, "line_id", "left_semi")
-            .groupBy("word")
-            .agg((F.sum("signed_count") / n_examples).alias("mean_pull"))
-        )
-        change = rules.change(iteration, F.col("weight"), F.coalesce("mean_pull", F.lit(0.0)))
-        updated = weights.join(pulls, "word", "left").select(
-            "word", change.alias("change"), (F.col("weight") + change).alias("weight")
-        )
-        updated = store(updated, f"{folder}/{iteration % 2}")
-        lengths = updated.select([F.sqrt(F.sum(F.col(c) ** 2)) for c in ("change", "weight")])
-        done = rules.is_done(iteration, *(length or 0.0 for length in lengths.first()))
-        weights = updated.drop("change")
+    with _joined_pulls(examples) as pulls:
+        while not done:
+            iteration += 1
+            change = rules.change(iteration, F.col("weight"), mean_pull)
+            updated = weights.join(pulls(weights), "word", "left").select(
+                "word", change.alias("change"), (F.col("weight") + change).alias("weight")
+            )
+            updated = store(updated, folder, f"slot-{iteration % 2}")
+            done = rules.is_done(iteration, *updated.select(lengths).first())
+            weights = updated.drop("change")
     return weights, iteration
 
 

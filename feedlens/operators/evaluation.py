@@ -49,7 +49,7 @@ def roc_curve(scored: DataFrame) -> DataFrame:
 def roc_summary(scored: DataFrame) -> DataFrame:
     """One row: `n_rows`, the confusion counts, and the exact areas under ROC.
 
-    `auc_hard` judges the 0/1 predictions. `auc_margin` is the chance that a positive row has a
+    `auc_hard` rates the 0/1 predictions. `auc_margin` is the chance that a positive row has a
     higher margin than a negative one, ties counting half; it is read off running totals, without
     binning margins or pairing rows.
     """

@@ -21,7 +21,7 @@ def tag_rows(posts: DataFrame, *keep: str, text: str = "text") -> DataFrame:
 
 
 def hashtag_index(posts: DataFrame, *keep: str) -> DataFrame:
-    """One row per hashtag use: the columns to `keep`, its `word_no`, the `hashtag` and its `tag`."""
+    """One row per hashtag use: the columns to `keep`, `word_no`, the `hashtag` and its `tag`."""
     candidates = posts.where(F.col("text").contains(HASHTAG_MARK))
     return (
         word_rows(candidates, *keep)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.frames import cached
+from feedlens.session import task_count
 
 NO_FOLD = -1
 
@@ -60,9 +61,9 @@ class PackedExamples:
     def __init__(self, blocks: DataFrame, n_features: int) -> None:
         self.n_features = n_features
         self._context = blocks.sparkSession.sparkContext
-        # A task returns a full set of sums however few blocks it read, so there is one per core.
-        self._blocks = blocks.coalesce(self._context.defaultParallelism)
-        self._n_tasks = self._context.defaultParallelism
+        # A task returns a full set of sums however few blocks it read, so tasks are kept few.
+        self._n_tasks = task_count(blocks.sparkSession)
+        self._blocks = blocks.coalesce(self._n_tasks)
 
     def census(self) -> tuple[int, np.ndarray]:
         """The number of examples, and how often each feature occurs in them."""

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.frames import fits_in, materialize
+from feedlens.frames import fits_in
 from feedlens.functions.columns import constant
 from feedlens.functions.text import words
 from feedlens.operators.evaluation import prediction
-from feedlens.operators.skew import lookup
+from feedlens.operators.skew import lookup, with_row_ids
 
 MARGIN_TYPE = "decimal(18,3)"
 TOTAL_MARGIN_TYPE = "decimal(28,3)"
@@ -62,14 +62,14 @@ class Lexicon:
         return rows.withColumn("_thousandths", total)
 
     def _join(self, rows: DataFrame, text: str) -> DataFrame:
-        numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "texts")
-        occurrences = numbered.select("_row", F.explode(words(text)).alias("word"))
+        numbered = with_row_ids(rows)
+        occurrences = numbered.select("row_id", F.explode(words(text)).alias("word"))
         totals = (
-            lookup(occurrences, self._thousandths, "word", spread_by="_row")
-            .groupBy("_row")
+            lookup(occurrences, self._thousandths, "word", spread_by="row_id")
+            .groupBy("row_id")
             .agg(F.sum("thousandths").alias("_thousandths"))
         )
-        return numbered.join(totals, "_row", "left")
+        return numbered.join(totals, "row_id", "left")
 
 
 def error_words(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.frames import small_frame
+from feedlens.frames import small_frame, store
 from feedlens.functions.columns import constant
 from feedlens.functions.geometry import (
     CENTER_SCHEMA,
@@ -30,6 +30,11 @@ def centers_frame(spark: SparkSession, centers: Iterable[Center]) -> DataFrame:
     return small_frame(spark, centers, CENTER_SCHEMA).coalesce(1)
 
 
+def store_centers(spark: SparkSession, centers: Iterable[Center], folder: str) -> None:
+    """Store a clustering where `read_centers` finds it."""
+    store(centers_frame(spark, centers), folder, "geo_centers.parquet")
+
+
 def assign(points: DataFrame, centers: Sequence[Center]) -> DataFrame:
     """Add each point's nearest `center_id`, and its `squared_distance` and `distance` to it."""
     with_nearest = NearestCenter(centers_literal(centers), len(centers))

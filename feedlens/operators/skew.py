@@ -3,32 +3,34 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.frames import fits_in
+from feedlens.frames import fits_in, materialize
 from feedlens.functions.columns import ColumnOrName
 from feedlens.session import task_count
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
-def salted_lookup(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: ColumnOrName
-) -> DataFrame:
-    """Left-join to `rows` a `table` of any size that has one row per key.
-
-    The rows of a key are spread over all cores by the hash of `spread_by`. A table row is copied
-    only to the salts that its key really has, so rare keys cost nothing extra.
-    """
+def salted(rows: DataFrame, spread_by: ColumnOrName) -> DataFrame:
+    """Add a `salt` that spreads the rows of any one key over all cores."""
     n_salts = 8 * task_count(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)).cast("int"))
-    copies = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)).cast("int"))
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: ColumnOrName) -> DataFrame:
-    """`salted_lookup`, or a broadcast join if `table` proves small.
+def with_row_ids(rows: DataFrame) -> DataFrame:
+    """Add a `row_id` that tells even exact copies apart. It is stored, so it never changes."""
+    return materialize(rows.withColumn("row_id", F.monotonically_increasing_id()), "row-ids")
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str | None = None) -> DataFrame:
+    """Left-join to `rows` a `table` of any size that has one row per key.
 
-    The table is measured first, so it should be cheap to read twice.
+    The table is measured, so it should be cheap to read twice. If it proves small, it is broadcast.
+    Otherwise the rows are salted by the column `spread_by`, or by a new row id, and each table row
+    is copied only to the salts that its key really has.
     """
     if fits_in(table, MAX_BROADCAST_BYTES):
         return rows.join(F.broadcast(table), key, "left")
-    return salted_lookup(rows, table, key, spread_by)
+    spread = salted(rows, spread_by) if spread_by else salted(with_row_ids(rows), "row_id")
+    spread = spread.select(*rows.columns, "salt")
+    copies = spread.select(key, "salt").distinct().join(table, key)
+    return spread.join(copies, [key, "salt"], "left").drop("salt")

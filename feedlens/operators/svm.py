@@ -47,16 +47,18 @@ class TextModel:
         return cls(np.zeros(n_buckets), regularization)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        stored = spark.read.schema(_MODEL_SCHEMA).parquet(path).first()
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Load the model that `save` or a job wrote into `folder`."""
+        stored = spark.read.schema(_MODEL_SCHEMA).parquet(f"{folder}/model").first()
         if stored is None or stored.feature_recipe != FEATURE_RECIPE:
-            raise ValueError(f"{path} holds no model for these features: {FEATURE_RECIPE}")
+            raise ValueError(f"{folder} holds no model for these features: {FEATURE_RECIPE}")
         return cls(np.array(stored.weights), stored.regularization, stored.n_examples)
 
-    def save(self, spark: SparkSession, path: str) -> None:
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the weights and their feature settings as the table `<folder>/model`."""
         weights = self.weights.tolist()
         row = (FEATURE_RECIPE, len(weights), self.regularization, self.n_examples, weights)
-        store(small_frame(spark, [row], _MODEL_SCHEMA), path)
+        store(small_frame(spark, [row], _MODEL_SCHEMA), folder, "model")
 
     @cached_property
     def _billionths(self) -> Column:

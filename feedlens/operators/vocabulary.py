@@ -26,7 +26,7 @@ def word_frequencies(posts: DataFrame) -> DataFrame:
     redelivered = materialize(deliveries.where(F.col("count") > 1), "redelivered")
     is_first_in_row = ~F.col("word").eqNullSafe(F.get("ordered", F.col("place") - 1))
     return (
-        lookup(posts, redelivered, "post_id", spread_by=F.struct("received_at", "text"))
+        lookup(posts.select("post_id", "text"), redelivered, "post_id")
         .withColumn("shared_id", F.when(F.col("count") > 1, F.col("post_id")))
         .select(shared_id, F.sort_array(words("text")).alias("ordered"))
         .select("*", F.posexplode_outer("ordered").alias("place", "word"))

@@ -135,6 +135,22 @@ FEED_HEALTH_MINUTES_SQL = f"""
     GROUP BY minute_start_ms"""
 
 
+def feed_tolerance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many posts each lateness tolerance would set aside, for choosing the live job's."""
+    return deliveries.tolerance_profile(read_table(spark, data_dir, "posts"))
+
+
+FEED_TOLERANCE_PROFILE_SQL = """
+    SELECT tolerance_s, count(*) FILTER (delay > tolerance_s) AS n_late,
+        count(*) FILTER (delay < -tolerance_s) AS n_ahead,
+        count(*) FILTER (abs(delay) <= tolerance_s) AS n_on_time,
+        avg((abs(delay) <= tolerance_s)::INT) AS on_time_share
+    FROM (SELECT delay, unnest([1, 5, 30, 120, 600, 3600, 21600]) AS tolerance_s
+          FROM (SELECT (epoch_us(received_at) - epoch_us(ts)) / 1e6 AS delay FROM posts
+                UNION ALL SELECT NULL))
+    GROUP BY tolerance_s"""
+
+
 def approx_hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tag's estimated authors per hour, per day and overall, from stored hourly sketches."""
     hourly = reach.hourly_tag_sketches(read_table(spark, data_dir, "posts"))

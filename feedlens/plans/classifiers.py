@@ -19,7 +19,7 @@ def review_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def svm_fit_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store a sentiment model on all reviews, and show each word's weight."""
     reviews = read_reviews(spark, data_dir)
-    model = sentiment.store_model(reviews, f"{scratch_folder(spark, 'sentiment')}/model")
+    model = sentiment.store_model(reviews, scratch_folder(spark, "sentiment"))
     return svm.word_weights(reviews, "sentence", model)
 
 

@@ -75,9 +75,9 @@ def sort_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing for the stored centers, as it reads back from its text files."""
     points = read_points(spark, data_dir).select("line_id", "x", "y", "last_field")
-    path = f"{scratch_folder(spark, 'cluster-report')}/listing"
-    geo_clusters.write_cluster_listing(points, read_centers(spark, data_dir), path)
-    return scan_numbered_text(spark, path)
+    output_dir = scratch_folder(spark, "cluster-report")
+    geo_clusters.write_cluster_listing(points, read_centers(spark, data_dir), output_dir)
+    return scan_numbered_text(spark, f"{output_dir}/listing")
 
 
 REPORT_SINK_SQL = f"""WITH {sql.GEO_LINES}

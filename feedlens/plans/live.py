@@ -4,11 +4,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.operators.splits import is_test
 from feedlens.operators.svm import fit_svm
 from feedlens.plans import sql
 from feedlens.plans.inputs import read_lexicon, read_points, read_reviews
 from feedlens.sinks.versions import ModelVersions
+from feedlens.sources.geo import located_posts
 from feedlens.sources.tables import read_centers, read_table
 from feedlens.streaming import (
     analytics,
@@ -275,19 +275,21 @@ def svm_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_mood_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fitted region's live mood and top tags, with a switch of models while the job runs.
 
-    The first models see the training share of the points and reviews. Once the feed is under way,
-    they are refitted on all of them.
+    The first models come from the located-post and review lines. Once the feed is under way, they
+    are refitted, and the regions then also learn from the posts that have arrived.
     """
     posts = _arrivals(spark, data_dir, "text", "geo")
     points, reviews = read_points(spark, data_dir), read_reviews(spark, data_dir)
     job, feed = scratch_job(posts), ArchiveFeed(posts)
     versions = ModelVersions(spark, f"{job.output_dir}/models")
-    regional_mood.refit_models(versions, points.where(~is_test()), reviews.where(~is_test()))
+    regional_mood.refit_models(versions, points, reviews)
     regional_mood.publish_regional_mood(feed.stream, job, versions)
-    with job.running(paced=False) as [query]:
+    with job.running(paced=False) as queries:
+        query = queries["regional_mood"]
         feed.land_next()
         query.processAllAvailable()
-        regional_mood.refit_models(versions, points, reviews)
+        arrived = located_posts(feed.landed()).select("x", "y")
+        regional_mood.refit_models(versions, points.select("x", "y").union(arrived), reviews)
         while feed.n_waiting:
             feed.land_next()
             query.processAllAvailable()

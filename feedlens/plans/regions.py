@@ -37,8 +37,8 @@ KMEANS_ASSIGN_NEAREST_SQL = f"""WITH {_ASSIGNED}
 def geo_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the text listing of all messages by region, and return its lines."""
     points = read_points(spark, data_dir).select("line_id", "x", "y", "last_field")
-    path = f"{scratch_folder(spark, 'cluster-report')}/listing"
-    listing = write_cluster_listing(points, read_centers(spark, data_dir), path)
+    output_dir = scratch_folder(spark, "cluster-report")
+    listing = write_cluster_listing(points, read_centers(spark, data_dir), output_dir)
     return listing.select("line_id", "center_id", "list_position", "report_line")
 
 
@@ -119,6 +119,20 @@ USER_HOME_REGIONS_SQL = f"""WITH {sql.POSTS},
     LEFT JOIN visits USING (user_id) GROUP BY user_id, n_posts"""
 
 
+def post_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post's region: by its own coordinates if it has any, or else by its author's home."""
+    posts, centers = read_table(spark, data_dir, "posts"), read_centers(spark, data_dir)
+    return authors.place_posts(posts.select("post_id", "user_id", "geo"), centers).drop("geo")
+
+
+POST_REGIONS_SQL = f"""WITH {sql.POSTS}
+    SELECT post_id, user_id, center_id, 'position' AS placed_by FROM {sql.assigned("located")}
+    UNION ALL
+    SELECT post_id, user_id, home_center_id, if(n_located > 0, 'home', NULL)
+    FROM posts LEFT JOIN ({USER_HOME_REGIONS_SQL}) USING (user_id)
+    WHERE (isfinite(geo.x) AND isfinite(geo.y)) IS NOT TRUE"""
+
+
 def region_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mood of the regions hour by hour, by the stored word list."""
     posts, lexicon = read_table(spark, data_dir, "posts"), read_lexicon(spark, data_dir)

@@ -1,4 +1,4 @@
-"""Queries that prepare the labeled reviews and judge the stored word list on them."""
+"""Queries that prepare the labeled reviews and evaluate the stored word list on them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,8 +25,8 @@ REVIEW_PARSE_LINES_SQL = f"""WITH {sql.REVIEW_LINES}
 
 def review_hashed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the reviews as hashed word counts, and show the bucket of each of their words."""
-    path = f"{scratch_folder(spark, 'review-features')}/examples"
-    examples = sentiment.store_examples(read_reviews(spark, data_dir), path)
+    output_dir = scratch_folder(spark, "review-features")
+    examples = sentiment.store_examples(read_reviews(spark, data_dir), output_dir)
     return features.explain_features(examples, "sentence", "line_id", "label").select(
         "line_id", "word", "label", "n_occurrences", "bucket", "bucket_count"
     )
@@ -60,8 +60,7 @@ def review_prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the first hundred reviews with the word list's prediction and their label."""
     first = sentiment.first_reviews(read_reviews(spark, data_dir))
     scored = read_lexicon(spark, data_dir).score(first, "sentence")
-    path = f"{scratch_folder(spark, 'prediction-report')}/report"
-    report = sentiment.write_prediction_report(scored, path)
+    report = sentiment.write_prediction_report(scored, scratch_folder(spark, "prediction-report"))
     return report.select("list_position", "line_id", "report_line")
 
 

@@ -54,7 +54,7 @@ SLIDING_LENGTH_AVERAGES_SQL = f"""WITH {sql.POSTS}
 
 def post_window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the live five-minute averages from the archive, and show what each window needed."""
-    table_path = f"{scratch_folder(spark, 'backfill')}/averages"
+    table_path = scratch_folder(spark, "averages")
     return backfill_averages(read_table(spark, data_dir, "posts"), table_path)
 
 

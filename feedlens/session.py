@@ -17,7 +17,7 @@ def build_session(app_name: str = "feedlens", master: str | None = None) -> Spar
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy: its cores, or the configured shuffle partitions if more.
+    """How many tasks keep the cluster busy: its cores, or its shuffle partitions if set higher.
 
     For shuffles whose rows multiply afterwards, which Spark would size by their small input.
     """

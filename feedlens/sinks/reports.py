@@ -29,17 +29,20 @@ def fill_in(template: str, *values: ColumnOrName) -> Column:
     return F.concat(*parts)
 
 
-def write_report(
-    rows: DataFrame, path: str, order: Sequence[ColumnOrName], line: ColumnOrName = "report_line"
-) -> None:
-    """Write one line per row as text files that, read in name order, follow `order`.
+def write_report(rows: DataFrame, folder: str, report: str, order: Sequence[ColumnOrName]) -> None:
+    """Write each row's `report_line` to text files in `<folder>/<report>`, replacing that report.
 
-    The sort is distributed and every task writes its own file. An earlier report is replaced.
+    Read in name order, the files follow `order`. The sort is distributed, and every task writes its
+    own file.
     """
-    rows.orderBy(*order).select(line).write.mode("overwrite").text(path)
+    rows.orderBy(*order).select("report_line").write.mode("overwrite").text(f"{folder}/{report}")
 
 
-def write_summary(spark: SparkSession, path: str, lines: Sequence[str]) -> None:
-    """Write a few lines, such as a job's headline figures, as one text file."""
+def write_summary(spark: SparkSession, folder: str, lines: Sequence[str]) -> None:
+    """Write a job's few headline figures as one text file in `<folder>/summary`."""
     frame = small_frame(spark, [("\n".join(lines),)], "line string")
-    frame.write.mode("overwrite").text(path)
+    frame.write.mode("overwrite").text(f"{folder}/summary")
+
+
+def read_summary(spark: SparkSession, folder: str) -> str:
+    return spark.read.text(f"{folder}/summary", wholetext=True).first().value.rstrip("\n")

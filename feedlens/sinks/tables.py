@@ -75,12 +75,14 @@ class KeyedTable:
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert or replace the rows of `changes`, or delete those whose `is_deleted` is true.
 
-        A key may appear once. Streams pass their batch id as the `version`; a version that the
-        table already has is not applied again.
+        A key may appear once. Streams pass their batch id as the `version`; the latest version
+        may come again and is then not applied twice.
         """
         latest = self.latest_version()
         version = latest + 1 if version is None else version
-        if version <= latest:
+        if version < latest:
+            raise ValueError(f"{self._path} is at version {latest} and cannot take {version}")
+        if version == latest:
             # A stateful stream commits its state only when the batch is read to the end.
             changes.write.format("noop").mode("append").save()
             return

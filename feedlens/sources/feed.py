@@ -22,18 +22,14 @@ def _string(member: Column) -> Column:
     return F.when(F.schema_of_variant(member) == "STRING", member.try_cast("string"))
 
 
-def _with_message(lines: DataFrame) -> DataFrame:
-    """Add `_message`: the line's members if it is exactly one JSON object, otherwise null.
+def _message(line: Column) -> Column:
+    """The members of a line that is exactly one JSON object, otherwise null.
 
-    `from_json` overlooks whatever follows the first value. So the line is parsed inside an
-    envelope whose closing seal is only reached if the line is neither cut short nor overlong.
+    `from_json` overlooks whatever follows the first value, and skips over some syntax errors in
+    nested objects. Counting the line as an element of an array is a quick check without either gap.
     """
-    seal = F.xxhash64("line")
-    text = F.concat(F.lit('{"body":'), "line", F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    envelope = F.from_json(text, f"body struct<{MESSAGE_SCHEMA}>, seal bigint", _STANDARD_JSON)
-    return lines.withColumn("_envelope", envelope).withColumn(
-        "_message", F.when(F.col("_envelope.seal") == seal, F.col("_envelope.body"))
-    )
+    is_one_value = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
+    return F.when(is_one_value, F.from_json(line, MESSAGE_SCHEMA, _STANDARD_JSON))
 
 
 def decode_feed(lines: DataFrame, kinds: Sequence[str] = ()) -> DataFrame:
@@ -54,7 +50,7 @@ def decode_feed(lines: DataFrame, kinds: Sequence[str] = ()) -> DataFrame:
     }
     post_id = F.when(kind == "post", message["id"]).when(kind == "delete", message["delete"]["id"])
     decoded = (
-        _with_message(lines)
+        lines.withColumn("_message", _message(F.col("line")))
         .withColumn("_text", _string(message["text"]))
         .withColumn(
             "kind",

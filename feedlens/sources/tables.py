@@ -29,14 +29,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def load_centers(spark: SparkSession, path: str) -> list[Center]:
-    """Load a stored clustering in the order of its ids."""
-    rows = spark.read.schema(CENTER_SCHEMA).parquet(path).take(MAX_CENTERS + 1)
+def read_centers(spark: SparkSession, data_dir: str) -> list[Center]:
+    """Load the stored clustering of a data folder or of a job's output, in the order of its ids."""
+    rows = read_table(spark, data_dir, "geo_centers").take(MAX_CENTERS + 1)
     if len(rows) > MAX_CENTERS:
-        raise ValueError(f"{path} holds more than {MAX_CENTERS} centers")
+        raise ValueError(f"the clustering in {data_dir} has more than {MAX_CENTERS} centers")
     return sorted(Center(*row) for row in rows)
-
-
-def read_centers(spark: SparkSession, data_dir: str) -> list[Center]:
-    """Load the regions of a data folder."""
-    return load_centers(spark, f"{data_dir}/geo_centers.parquet")

@@ -42,8 +42,9 @@ def list_numbers(spark: SparkSession, folder: str, column: str) -> list[int]:
     file_system, target = _locate(spark, folder)
     if not file_system.exists(target):
         return []
-    entries = (status.getPath().getName().partition("=") for status in file_system.listStatus(target))
-    return sorted(int(value) for name, _, value in entries if name == column)
+    names = [status.getPath().getName() for status in file_system.listStatus(target)]
+    prefix = f"{column}="
+    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -1,6 +1,7 @@
 """A live job: the streaming queries over one feed, their output tables and their checkpoints."""
 
 import logging
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,11 +20,14 @@ from feedlens.streaming.carry import Batch, CarriedClock
 
 logger = logging.getLogger(__name__)
 
-# The year 9000. Once a stream has seen this arrival time, every real window is over.
-END_OF_INPUT_MS = 221_845_392_000_000
+# Beyond the year 9999. Once a stream has seen this arrival time, every real window is over.
+END_OF_INPUT_MS = 300_000_000_000_000
 
 BatchHandler = Callable[[Batch], None]
 
+# A query copies the session's settings as it starts, so only one may start at a time.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class _Output:
@@ -125,8 +129,9 @@ class LiveJob:
         def process(arrivals: DataFrame, batch_id: int) -> None:
             previous_ms = clock.before(batch_id)
             complete = F.greatest(F.max(arrival) - self._disorder_ms, F.lit(previous_ms))
+            late = F.count_if(arrival < previous_ms)
             with cached(arrivals):
-                complete_ms, n_late = arrivals.agg(complete, F.count_if(arrival < previous_ms)).first()
+                complete_ms, n_late = arrivals.agg(complete, late).first()
                 _report_late_rows(name, n_late)
                 real_rows = arrivals.where(arrival != END_OF_INPUT_MS)
                 batch = Batch(batch_id, real_rows, previous_ms, complete_ms)
@@ -152,17 +157,23 @@ class LiveJob:
     # Running
 
     @contextmanager
-    def running(self, *, paced: bool = True) -> Iterator[list[StreamingQuery]]:
-        """Run inside the block: each output at its own cadence or, unless `paced`, at full speed."""
+    def running(self, *, paced: bool = True) -> Iterator[dict[str, StreamingQuery]]:
+        """Run inside the block, each output at its cadence or, unless `paced`, at full speed."""
         self._require_open()
-        with self._started(lambda ms: {"processingTime": f"{ms * paced} milliseconds"}) as queries:
-            yield list(queries.values())
+
+        def trigger(every_ms: int) -> dict:
+            return {"processingTime": f"{every_ms if paced else 0} milliseconds"}
+
+        with self._started(trigger, defer_closing=False) as queries:
+            yield queries
 
     def run_forever(self) -> None:
         """Run until an output fails or is stopped."""
         with self.running() as queries:
-            while not any(query.awaitTermination(1) for query in queries):
-                pass
+            checked = dict.fromkeys(queries, -1)
+            while not any(query.awaitTermination(5) for query in queries.values()):
+                for name, query in queries.items():
+                    checked[name] = _report_dropped_rows(name, query, checked[name])
 
     def catch_up(self, *, defer_closing: bool = False) -> None:
         """Process everything that has landed, then stop.
@@ -201,23 +212,21 @@ class LiveJob:
             raise RuntimeError(f"the job in {self.state_dir} is finished and takes no more input")
 
     def _drain(self, defer_closing: bool) -> None:
-        with (
-            scoped_settings(self.spark, tuning.batches_without_data(not defer_closing)),
-            self._started(lambda _: {"availableNow": True}) as queries,
-        ):
+        with self._started(lambda _: {"availableNow": True}, defer_closing) as queries:
             for name, query in queries.items():
                 query.awaitTermination()
-                operators = [op for batch in query.recentProgress for op in batch.stateOperators]
-                _report_late_rows(name, sum(op.numRowsDroppedByWatermark for op in operators))
+                _report_dropped_rows(name, query)
 
     @contextmanager
-    def _started(self, trigger: Callable[[int], dict]) -> Iterator[dict[str, StreamingQuery]]:
+    def _started(
+        self, trigger: Callable[[int], dict], defer_closing: bool
+    ) -> Iterator[dict[str, StreamingQuery]]:
         shared = tuning.checkpoint_files(self.spark, self.state_dir)
+        shared |= tuning.batches_without_data(not defer_closing)
         queries: dict[str, StreamingQuery] = {}
         try:
             for name, output in self._outputs.items():
-                # A query copies the session's settings when it starts.
-                with scoped_settings(self.spark, {**shared, **output.settings}):
+                with _starting, scoped_settings(self.spark, {**shared, **output.settings}):
                     queries[name] = output.writer.trigger(**trigger(output.every_ms)).start()
             yield queries
         finally:
@@ -228,3 +237,11 @@ class LiveJob:
 def _report_late_rows(output: str, count: int) -> None:
     if count:
         logger.warning("%s: at least %d rows came too far out of arrival order", output, count)
+
+
+def _report_dropped_rows(output: str, query: StreamingQuery, after_batch: int = -1) -> int:
+    """Report what the watermark dropped in the batches after the given one; return the last."""
+    batches = [batch for batch in query.recentProgress if batch.batchId > after_batch]
+    operators = [operator for batch in batches for operator in batch.stateOperators]
+    _report_late_rows(output, sum(operator.numRowsDroppedByWatermark for operator in operators))
+    return max((batch.batchId for batch in batches if batch.numInputRows), default=after_batch)

@@ -5,19 +5,19 @@ from functools import lru_cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.frames import cached, store
+from feedlens.frames import cached
 from feedlens.functions.geometry import Center
 from feedlens.functions.periods import LAST_FIVE_MINUTES, Windows
 from feedlens.operators import kmeans
 from feedlens.operators.hashtags import tag_rows
 from feedlens.operators.lengths import with_text
-from feedlens.operators.regions import assign, centers_frame
+from feedlens.operators.regions import assign, store_centers
 from feedlens.operators.svm import TextModel, fit_svm
 from feedlens.operators.trends import rank_tags, with_ranking_lists
 from feedlens.operators.windows import panes_to_windows
 from feedlens.sinks.versions import ModelVersions
 from feedlens.sources.geo import located_posts
-from feedlens.sources.tables import load_centers
+from feedlens.sources.tables import read_centers
 from feedlens.streaming.carry import Batch, OpenPanes
 from feedlens.streaming.job import LiveJob
 from feedlens.streaming.trends import one_occurrence
@@ -36,15 +36,15 @@ def refit_models(versions: ModelVersions, points: DataFrame, reviews: DataFrame)
     run in another application than the live job.
     """
     spark, last = versions.spark, versions.latest()
-    earlier = load_centers(spark, f"{versions.folder(last)}/centers") if last else []
+    earlier = read_centers(spark, versions.folder(last)) if last else []
     if earlier:
         centers = [cluster.mean for cluster in kmeans.refine(points, earlier)[-1]]
     else:
         centers = [cluster.center for cluster in kmeans.fit_clusters(points)]
     version = (last or 0) + 1
     with versions.writing(version) as folder:
-        store(centers_frame(spark, centers), f"{folder}/centers")
-        fit_svm(reviews, "sentence").save(spark, f"{folder}/sentiment")
+        store_centers(spark, centers, folder)
+        fit_svm(reviews, "sentence").save(spark, folder)
     return version
 
 
@@ -82,8 +82,7 @@ def publish_regional_mood(
         if version is None:
             raise RuntimeError("no models are stored yet; run refit_models first")
         folder = versions.folder(version)
-        centers = load_centers(job.spark, f"{folder}/centers")
-        return centers, TextModel.load(job.spark, f"{folder}/sentiment")
+        return read_centers(job.spark, folder), TextModel.load(job.spark, folder)
 
     def handle(batch: Batch) -> None:
         version = versions.latest()

@@ -28,28 +28,25 @@ class ArchiveFeed:
     def __init__(self, table: DataFrame, order: str = "received_at", n_slices: int = 0) -> None:
         self._spark = table.sparkSession
         self._folder = f"{storage.scratch_folder(self._spark, 'replay')}/feed"
+        self._waiting_dir, self._landed_dir = f"{self._folder}/waiting", f"{self._folder}/landed"
         self._owned = storage.OwnedFolders(self._spark)
         self._owned.create(self._folder)
-        storage.make_folder(self._spark, f"{self._folder}/landed")
+        storage.make_folder(self._spark, self._landed_dir)
 
         is_time = isinstance(table.schema[order].dataType, TimestampType)
         position = (F.unix_micros(order) if is_time else F.col(order)).cast("double")
         n_rows, low, high = table.select(F.count("*"), F.min(position), F.max(position)).first()
-        n_cores = self._spark.sparkContext.defaultParallelism
-        n_slices = n_slices or max(MIN_SLICES, math.ceil(n_rows / n_cores / ROWS_PER_CORE_AND_SLICE))
+        rows_per_core = n_rows / self._spark.sparkContext.defaultParallelism
+        n_slices = n_slices or max(MIN_SLICES, math.ceil(rows_per_core / ROWS_PER_CORE_AND_SLICE))
         bucket = F.width_bucket(position, F.lit(low), F.lit(high), F.lit(n_slices))
         writer = table.withColumn("slice", F.least(bucket, F.lit(n_slices))).write
-        rows_per_file = max(_MIN_ROWS_PER_FILE, math.ceil(n_rows / n_slices / n_cores))
+        rows_per_file = max(_MIN_ROWS_PER_FILE, math.ceil(rows_per_core / n_slices))
         writer.option("maxRecordsPerFile", rows_per_file).parquet(
             self._waiting_dir, partitionBy="slice"
         )
 
         self._waiting = storage.list_numbers(self._spark, self._waiting_dir, "slice")
-        self.stream = read_landed(self._spark, f"{self._folder}/landed", table.schema)
-
-    @property
-    def _waiting_dir(self) -> str:
-        return f"{self._folder}/waiting"
+        self.stream = read_landed(self._spark, self._landed_dir, table.schema)
 
     @property
     def n_waiting(self) -> int:
@@ -59,9 +56,14 @@ class ArchiveFeed:
         """Make the next slice, if there is one, visible to the stream."""
         if self._waiting:
             number = self._waiting.pop(0)
-            target = f"{self._folder}/landed/{number}"
+            target = f"{self._landed_dir}/{number}"
             storage.move(self._spark, f"{self._waiting_dir}/slice={number}", target)
 
+    def landed(self) -> DataFrame:
+        """The rows that have landed so far, as a table."""
+        reader = self._spark.read.schema(self.stream.schema)
+        return reader.parquet(self._landed_dir, recursiveFileLookup=True)
+
     def close(self) -> None:
         """Free the space of the sliced copy."""
         self._owned.discard(self._folder)

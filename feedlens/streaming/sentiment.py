@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens import storage
 from feedlens.frames import cached, small_frame
 from feedlens.functions.periods import LAST_FIVE_MINUTES, MINUTE_MS, Windows
 from feedlens.operators.lengths import with_text
@@ -70,16 +69,16 @@ def publish_scored_posts(posts: DataFrame, job: LiveJob, model: TextModel) -> No
     The first run stores `model` with the job's state, and every run scores with that stored copy.
     A restart therefore never mixes two models in one table.
     """
-    path = f"{job.state_dir}/scoring_model"
-    if not storage.is_complete(job.spark, path):
-        model.save(job.spark, path)
-        storage.mark_complete(job.spark, path)
+    pinned = ModelVersions(job.spark, f"{job.state_dir}/scoring_model")
+    if pinned.latest() is None:
+        with pinned.writing(1) as folder:
+            model.save(job.spark, folder)
     texts = with_text(posts).select("post_id", "received_at", "text")
-    job.append("scored_posts", TextModel.load(job.spark, path).score(texts, "text"))
+    job.append("scored_posts", TextModel.load(job.spark, pinned.folder(1)).score(texts, "text"))
 
 
 def trained_models(job: LiveJob) -> ModelVersions:
-    """The models that `keep_training` has stored. Each version's model is in its `sentiment`."""
+    """The models that `keep_training` has stored."""
     return ModelVersions(job.spark, f"{job.output_dir}/models")
 
 
@@ -102,15 +101,14 @@ def keep_training(lines: DataFrame, job: LiveJob, model: TextModel | None = None
     first = model or TextModel.untrained()
 
     def learn(reviews: DataFrame, batch_id: int) -> None:
-        stored = f"{versions.folder(batch_id)}/sentiment"
-        old = TextModel.load(job.spark, stored) if batch_id else first
+        old = TextModel.load(job.spark, versions.folder(batch_id)) if batch_id else first
         with cached(reviews):
             new = update_model(old, reviews, "sentence")
             (n_reviews, *before), (_, *after) = _fit_on(reviews, old), _fit_on(reviews, new)
         entry = (batch_id + 1, n_reviews, new.n_examples, *before, *after)
         log.append(small_frame(job.spark, [entry], _TRAINING_LOG), batch_id)
         with versions.writing(batch_id + 1) as folder:
-            new.save(job.spark, f"{folder}/sentiment")
+            new.save(job.spark, folder)
 
     reviews = labeled_reviews(lines).select("sentence", "label")
     job.add("training", reviews.writeStream.foreachBatch(learn), MINUTE_MS)

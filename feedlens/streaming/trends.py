@@ -51,16 +51,16 @@ def publish_on_time_top_tags(
 ) -> None:
     """Tables `on_time_top_tags`, final rankings by writing time, and `not_on_time`, the rest.
 
-    A post is judged against its own arrival, and windows close once arrivals are `tolerance_ms`
+    A post is compared with its own arrival, and windows close once arrivals are `tolerance_ms`
     past their end. A post dated in the future therefore cannot close a window early, as it would
     under a watermark on the writing time.
     """
-    judged = posts.withColumn("reason", lateness_reason(tolerance_ms))
-    job.append("not_on_time", judged.where(F.col("reason").isNotNull()), windows.slide_ms)
+    marked = posts.withColumn("reason", lateness_reason(tolerance_ms))
+    job.append("not_on_time", marked.where(F.col("reason").isNotNull()), windows.slide_ms)
     rank = tag_ranker(job, "on_time_top_tags", windows, time="ts")
     job.on_batch(
         "on_time_top_tags",
-        judged.where(F.col("reason").isNull()).select("received_at", "ts", "text"),
+        marked.where(F.col("reason").isNull()).select("received_at", "ts", "text"),
         lambda batch: rank(batch.lagging(tolerance_ms)),
         every_ms=windows.slide_ms,
     )

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 import numpy as np
 
+Examples = Sequence[tuple[str, int]]
+
 
 def words(text: str) -> list[str]:
     pieces = text.split(" ")
@@ -32,12 +34,12 @@ def margin(weights: dict[str, float], text: str) -> float:
     return sum(weights.get(word, 0.0) for word in words(text))
 
 
-def svm_loss(weights: dict[str, float], examples: Sequence[tuple[str, int]], strength=0.01) -> float:
+def svm_loss(weights: dict[str, float], examples: Examples, strength: float = 0.01) -> float:
     hinges = [max(0, 1 - (2 * label - 1) * margin(weights, text)) for text, label in examples]
     return float(np.mean(hinges)) + strength / 2 * sum(w * w for w in weights.values())
 
 
-def best_svm(examples: Sequence[tuple[str, int]], strength: float = 0.01) -> dict[str, float]:
+def best_svm(examples: Examples, strength: float = 0.01) -> dict[str, float]:
     """The word weights with the least loss, by coordinate ascent on the dual problem."""
     index_of: dict[str, int] = {}
     rows = []
@@ -49,13 +51,14 @@ def best_svm(examples: Sequence[tuple[str, int]], strength: float = 0.01) -> dic
     ceiling = 1 / (strength * len(examples))
     for row in np.random.default_rng(0).integers(len(rows), size=40_000):
         indices, values = rows[row]
-        dual = min(ceiling, max(0, duals[row] + (1 - weights[indices] @ values) / (values @ values)))
+        step = (1 - weights[indices] @ values) / (values @ values)
+        dual = min(ceiling, max(0, duals[row] + step))
         weights[indices] += (dual - duals[row]) * values
         duals[row] = dual
     return dict(zip(index_of, weights.tolist(), strict=True))
 
 
-def descent(examples: Sequence[tuple[str, int]], limit: int) -> tuple[dict[str, float], int]:
+def descent(examples: Examples, limit: int) -> tuple[dict[str, float], int]:
     weights = {word: 0.0 for text, _ in examples for word in words(text)}
     for step in range(1, limit + 1):
         pull: Counter = Counter()

@@ -41,7 +41,8 @@ def test_colliding_words_share_their_count(spark):
         by_bucket[bucket].append(word)
     bucket, (first, second) = next(item for item in by_bucket.items() if len(item[1]) == 2)
     example = with_features(small_frame(spark, [(f"{first} {second} {first}",)], "t string"), "t")
-    assert_same_rows(explain_features(example, "t"), [(first, 2, bucket, 3), (second, 1, bucket, 3)])
+    expected = [(first, 2, bucket, 3), (second, 1, bucket, 3)]
+    assert_same_rows(explain_features(example, "t"), expected)
 
 
 def test_split_is_even_in_every_part_and_independent_of_layout(spark):

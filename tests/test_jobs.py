@@ -9,7 +9,7 @@ from feedlens.jobs.sentiment import classify_reviews
 from feedlens.jobs.spam import fill_spam_flags
 from feedlens.plans.inputs import read_points
 from feedlens.sources.geo import geo_points
-from feedlens.sources.tables import load_centers, read_table
+from feedlens.sources.tables import read_centers, read_table
 from tests import brute_force
 from tests.support import (
     assert_same_rows,
@@ -24,6 +24,7 @@ TWO_TOWNS = ["10,0,1,1,east", "x,y", "0,0,1,1,0,west, really", "12,0,1,1,1,far",
 
 
 def test_clustering_job_writes_its_outputs_and_a_rerun_replaces_them(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not the job's")
     geo_clusters.cluster_locations(lines_frame(spark, TWO_TOWNS * 3), str(tmp_path))
     result = geo_clusters.cluster_locations(lines_frame(spark, TWO_TOWNS), str(tmp_path), k=2)
     assert_same_rows(
@@ -43,20 +44,21 @@ def test_clustering_job_writes_its_outputs_and_a_rerun_replaces_them(spark, tmp_
     ]
     summary = ["Cluster centers:", " [0.0,1.0]", " [11.0,0.0]", "Cost: 4.0"]
     assert read_report(tmp_path / "summary") == summary
-    assert load_centers(spark, str(tmp_path / "centers")) == [(0, 0.0, 1.0), (1, 11.0, 0.0)]
+    assert read_centers(spark, str(tmp_path)) == [(0, 0.0, 1.0), (1, 11.0, 0.0)]
     assert rows_of(spark.read.parquet(str(tmp_path / "quarantine"))) == [(2, "x,y")]
+    assert (tmp_path / "notes.txt").exists()
 
 
 def test_best_and_refined_centers_are_stored(spark, data_dir, tmp_path):
     runs = geo_clusters.store_best_of_restarts(read_points(spark, data_dir), str(tmp_path / "best"))
     best = runs.where("is_best").select("cluster_id", "center_x", "center_y")
-    assert_same_rows(best, load_centers(spark, str(tmp_path / "best")))
+    assert_same_rows(best, read_centers(spark, str(tmp_path / "best")))
 
     start = [Center(7, 9.0, 9.0), Center(3, -1.0, 0.0), Center(5, 500.0, 0.0)]
     points = geo_points(lines_frame(spark, TWO_TOWNS))
     geo_clusters.store_refined_centers(points, start, str(tmp_path / "refined"))
     refined = [(3, 0.0, 1.0), (5, 500.0, 0.0), (7, 11.0, 0.0)]
-    assert load_centers(spark, str(tmp_path / "refined")) == refined
+    assert read_centers(spark, str(tmp_path / "refined")) == refined
 
 
 def test_sentiment_job_is_as_good_as_the_exact_model_and_reports_it(spark, tmp_path):

@@ -6,7 +6,7 @@ import pytest
 from feedlens.frames import small_frame
 from feedlens.functions.geometry import Center
 from feedlens.operators import kmeans, regions
-from feedlens.operators.topics import topic_clusters
+from feedlens.operators.topics import topic_clusters, typical_words
 from feedlens.plans import cluster_steps, clustering
 from feedlens.plans.inputs import read_points
 from feedlens.sources.geo import located_posts
@@ -201,3 +201,17 @@ def test_topic_clusters_hold_on_unhashed_vectors(spark, data_dir):
 def test_topics_ignore_word_order_and_spacing(spark):
     posts = posts_frame(spark, [post(1, "a b"), post(2, " b  a"), post(3, "c"), post(4, "  ")])
     assert_same_rows(topic_clusters(posts), [("a b", 1, 0), (" b  a", 1, 0), ("c", 1, 1)])
+
+
+def test_topics_are_described_by_the_words_that_set_them_apart(spark):
+    rows = [("the cat cat", 0), ("the  cat", 0), ("the dog", 0), ("the rain", 1)]
+    described = typical_words(small_frame(spark, rows, "text string, cluster_id int"), limit=2)
+    assert_same_rows(
+        described,
+        [
+            (0, 1, "cat", 2, 2 / 3, 0.5),
+            (0, 2, "dog", 1, 1 / 3, 0.25),
+            (1, 1, "rain", 1, 1.0, 0.25),
+            (1, 2, "the", 1, 1.0, 1.0),
+        ],
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlens.operators import skew
 from feedlens.operators.lexicon import Lexicon
 from feedlens.operators.ordering import number_rows, with_running_totals
-from feedlens.plans import archive, reviews
+from feedlens.plans import archive, regions, reviews
 from feedlens.plans.inputs import read_reviews
 from feedlens.session import scoped_settings
 from feedlens.sources.tables import read_table
@@ -40,26 +40,29 @@ def test_totals_run_across_ranges(spark):
     assert_same_rows(totals, zip(falling, accumulate(falling), strict=True))
 
 
-def test_a_hot_key_is_spread_over_the_tasks(spark):
+@pytest.mark.parametrize("spread_by", ["id", None])
+def test_a_hot_key_is_spread_over_the_tasks(spark, spread_by):
     rows = spark.range(9_000).withColumn("key", F.when(F.col("id") < 8_000, 0).otherwise(1))
     table = spark.range(1).select(F.lit(0).alias("key"), F.lit("hot").alias("value"))
-    joined = skew.lookup(rows, table, "key", spread_by="id")
+    joined = skew.lookup(rows if spread_by else rows.drop("id"), table, "key", spread_by)
     placed = joined.groupBy(F.spark_partition_id(), "value").count().collect()
     assert sum(row["count"] for row in placed if row.value == "hot") == 8_000
     assert sum(row["count"] for row in placed if row.value is None) == 1_000
     assert max(row["count"] for row in placed) < 4_000
 
 
-def test_word_frequencies_without_a_broadcast(spark, data_dir):
-    result = archive.word_frequencies(spark, data_dir)
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        pytest.param(archive.word_frequencies, archive.WORD_FREQUENCIES_SQL, id="words"),
+        pytest.param(archive.hashtag_pairs, archive.HASHTAG_PAIRS_SQL, id="pairs"),
+        pytest.param(regions.post_regions, regions.POST_REGIONS_SQL, id="regions"),
+    ],
+)
+def test_lookups_without_a_broadcast(spark, data_dir, query, statement):
+    result = query(spark, data_dir)
     assert "Broadcast" not in physical_plan(result)
-    assert_matches_sql(result, archive.WORD_FREQUENCIES_SQL, data_dir)
-
-
-def test_tag_pairs_without_a_broadcast(spark, data_dir):
-    result = archive.hashtag_pairs(spark, data_dir)
-    assert "Broadcast" not in physical_plan(result)
-    assert_matches_sql(result, archive.HASHTAG_PAIRS_SQL, data_dir)
+    assert_matches_sql(result, statement, data_dir)
 
 
 def test_holdout_matches_without_a_broadcast(spark, data_dir, monkeypatch):

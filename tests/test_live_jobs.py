@@ -50,7 +50,6 @@ from tests.support import (
     post,
     posts_frame,
     rows_of,
-    run_sql,
     sample_dir,
 )
 
@@ -89,7 +88,7 @@ class Deployment:
             last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
     def carried(self, name: str, batch_id: int):
-        return self.spark.read.parquet(str(self.folder / f"state/carried/{name}/slot-{batch_id % 2}"))
+        return self.spark.read.parquet(f"{self.folder}/state/carried/{name}/slot-{batch_id % 2}")
 
 
 def tables_of(job):
@@ -124,8 +123,8 @@ FEED_BATCHES = [
     ],
 )
 def test_a_batch_that_runs_again_after_a_crash_changes_nothing(spark, tmp_path, define):
-    reads_feed = define in (ingest.ingest_feed, ingest.keep_current_posts)
-    schema, batches = (FEED_LINE_SCHEMA, FEED_BATCHES) if reads_feed else (POST_SCHEMA, POST_BATCHES)
+    is_raw = define in (ingest.ingest_feed, ingest.keep_current_posts)
+    schema, batches = (FEED_LINE_SCHEMA, FEED_BATCHES) if is_raw else (POST_SCHEMA, POST_BATCHES)
     in_one_go = Deployment(spark, tmp_path / "smooth", define, schema)
     expected = tables_of(in_one_go.run(*batches[0], *batches[1], finish=True))
 
@@ -186,9 +185,10 @@ def test_a_spell_survives_exactly_five_quiet_minutes_across_batches(spark, tmp_p
 
 def test_on_time_rankings_ignore_the_future_and_forget_what_they_published(spark, tmp_path):
     deployment = Deployment(spark, tmp_path, trends.publish_on_time_top_tags)
-    job = deployment.run(post(1, "#a", 10), post(2, "#future", 20, delay=-9_000), post(3, "#a", 125))
+    from_the_future = post(2, "#future", 20, delay=-9_000)
+    job = deployment.run(post(1, "#a", 10), from_the_future, post(3, "#a", 125))
     assert job.read("on_time_top_tags").isEmpty()
-    job = deployment.run(post(4, "#a", 125, delay=120), post(5, "#a", 126, delay=121))
+    deployment.run(post(4, "#a", 125, delay=120), post(5, "#a", 126, delay=121))
     job = deployment.run(post(6, "#b", 1_000), post(7, "#a", 1_001, delay=None))
     first_window = job.read("on_time_top_tags").where(F.col("window_end_ms") == START_MS + 30_000)
     assert rows_of(first_window.select("tag", "n_occurrences")) == [("a", 2)]
@@ -307,7 +307,7 @@ def test_training_resumes_and_learns_each_file_once(spark, tmp_path):
     log = job.read("training_log").drop("loss_before", "loss_after")
     assert_same_rows(log, [(1, 2, 2, 0.5, 1.0), (2, 2, 4, 0.5, 1.0)])
     versions = sentiment.trained_models(job)
-    model = TextModel.load(spark, f"{versions.folder(versions.latest())}/sentiment")
+    model = TextModel.load(spark, versions.folder(versions.latest()))
     scored = model.score(lines_frame(spark, ["good", "bad", "superb", "awful"]), "line")
     assert [np.sign(row.margin) for row in scored.collect()] == [1, -1, 1, -1]
 
@@ -330,7 +330,8 @@ def test_regional_mood_switches_models_without_a_stop(spark, tmp_path):
     define = partial(regional_mood.publish_regional_mood, versions=versions)
     deployment = Deployment(spark, tmp_path, define)
     job = deployment.job()
-    with job.running(paced=False) as [query]:
+    with job.running(paced=False) as queries:
+        query = queries["regional_mood"]
         deployment.land(post(1, "wicked #a", 0, geo=(0.0, 1.0)))
         query.processAllAvailable()
         # The northern town is now the western one, yet keeps its id.

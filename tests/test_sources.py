@@ -1,3 +1,6 @@
+import json
+import random
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -51,7 +54,7 @@ def test_feed_members_must_have_their_type(spark):
         '{"id":9007199254740993,"text":"\\u00e9","lang":1}': ("post", 2**53 + 1, "é", None),
         '{"id":1,"text":2}': ("bad", None, None, None),
         '{"id":1,"text":"cut"': ("bad", None, None, None),
-        '{"id":1,"text":"a"},"seal":0}': ("bad", None, None, None),
+        '{"id":1,"text":"a"}]': ("bad", None, None, None),
         '{"delete":{"id":4}}': ("delete", 4, None, None),
         '{"limit":{"missed":12}}': ("limit", None, None, 12),
         " ": ("blank", None, None, None),
@@ -60,6 +63,48 @@ def test_feed_members_must_have_their_type(spark):
     assert rows_of(decoded.select("kind", "post_id", "text", "n_missed")) == [*expected.values()]
 
 
+def kind_by_the_json_standard(line):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    def is_id(value):
+        return type(value) is int and -(2**63) <= value < 2**63
+
+    try:
+        message = json.loads(line, parse_constant=refuse)
+    except ValueError:
+        return "bad" if line.strip(" ") else "blank"
+    if not isinstance(message, dict):
+        return "bad"
+    if is_id(message.get("id")) and isinstance(message.get("text"), str):
+        return "post"
+    if isinstance(message.get("delete"), dict) and is_id(message["delete"].get("id")):
+        return "delete"
+    return "limit" if isinstance(message.get("limit"), dict) else "bad"
+
+
+def test_damaged_feed_lines_are_sorted_by_the_json_standard(spark):
+    # Made-up messages, corrupted at random.
+    messages = [
+        '{"id":1,"timestamp_ms":2,"user":{"id":3},"lang":"en","text":"a","geo":{"x":1.5,"y":2}}',
+        '{"geo":{"x":1},"user":{"id":3,"tags":[1]},"quoted":{"id":4,"text":"q"},"text":"a","id":1}',
+        '{"delete":{"id":1,"user_id":2}}',
+        '{"limit":{"missed":7}}',
+    ]
+    debris = [*'{}[]",:\\\t\' 0-.ex', "", "NaN", "null", '"a"', "{}", "[]", '"id":', '"text":']
+    chance = random.Random(0)
+    lines = {message[:cut] for message in messages for cut in range(len(message))}
+    for _ in range(20_000):
+        line = chance.choice(messages)
+        for _ in range(chance.randint(1, 2)):
+            start = chance.randrange(len(line) + 1)
+            end = start + chance.choice([0, 1, 3, 8])
+            line = line[:start] + chance.choice(debris) + line[end:]
+        lines.add(line)
+    decoded = rows_of(decode_feed(lines_frame(spark, lines)).select("line", "kind"))
+    assert [row for row in decoded if row[1] != kind_by_the_json_standard(row[0])] == []
+
+
 def test_text_lines_are_numbered_in_file_order_however_they_are_split(spark, tmp_path):
     first = [f"line {number}  \u0085 é" for number in range(300)] + ["", "no ending"]
     second = [f"later {number}" for number in range(900)]
@@ -72,9 +117,9 @@ def test_text_lines_are_numbered_in_file_order_however_they_are_split(spark, tmp
 
 
 def test_an_oversized_clustering_is_refused(spark, tmp_path, monkeypatch):
-    path = str(tmp_path / "centers")
+    path = str(tmp_path / "geo_centers.parquet")
     small_frame(spark, [(2, 0.0, 0.0), (1, 1.0, 1.0)], tables.CENTER_SCHEMA).write.parquet(path)
-    assert [center.center_id for center in tables.load_centers(spark, path)] == [1, 2]
+    assert [center.center_id for center in tables.read_centers(spark, str(tmp_path))] == [1, 2]
     monkeypatch.setattr(tables, "MAX_CENTERS", 1)
     with pytest.raises(ValueError, match="more than 1 centers"):
-        tables.load_centers(spark, path)
+        tables.read_centers(spark, str(tmp_path))

@@ -49,9 +49,9 @@ def test_settings_are_restored_even_after_an_error(spark):
 def test_a_report_of_several_files_reads_in_order(spark, tmp_path):
     rows = spark.range(500).repartition(6).withColumn("report_line", fill_in("no. %s!", "id"))
     with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_report(rows, str(tmp_path), ["id"])
-    assert len(list(tmp_path.glob("part-*"))) > 1
-    assert read_report(tmp_path) == [f"no. {number}!" for number in range(500)]
+        write_report(rows, str(tmp_path), "numbers", ["id"])
+    assert len(list(tmp_path.glob("numbers/part-*"))) > 1
+    assert read_report(tmp_path / "numbers") == [f"no. {number}!" for number in range(500)]
 
 
 @pytest.mark.parametrize("partition_by", [(), ("key",)])
@@ -71,6 +71,8 @@ def test_merges_insert_update_and_delete_once(spark, tmp_path):
     table.merge(changes(spark, ("a", 2), ("b", None), ("d", 2), ("never there", None)), 1)
     table.merge(changes(spark, ("a", 99)), 1)
     assert_same_rows(table.read(), [("a", 2), ("c", 1), ("d", 2)])
+    with pytest.raises(ValueError, match="is at version 1"):
+        table.merge(changes(spark, ("a", 99)), 0)
 
 
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):

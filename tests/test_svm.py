@@ -80,6 +80,20 @@ def test_a_fit_is_identical_for_any_layout_and_way_of_adding_up(spark, monkeypat
     assert np.array_equal(in_one_task.weights, spread.weights)
 
 
+def test_a_fit_survives_losing_its_cached_blocks_before_every_pass(spark, monkeypatch):
+    reviews = read_reviews(spark, sample_dir("sf0.01"))
+    undisturbed = fit_svm(reviews, "sentence")
+    context, measure = spark.sparkContext._jsc, hinge.PackedExamples.measure
+
+    def lose_blocks_then_measure(examples, probes):
+        for rdd_id in context.getPersistentRDDs():
+            context.sc().env().blockManager().master().removeRdd(rdd_id, True)
+        return measure(examples, probes)
+
+    monkeypatch.setattr(hinge.PackedExamples, "measure", lose_blocks_then_measure)
+    assert np.array_equal(fit_svm(reviews, "sentence").weights, undisturbed.weights)
+
+
 def test_cross_validation_matches_the_exact_models(spark):
     data_dir = sample_dir("sf0.01")
     reviews = {row[0]: row[1:] for row in rows_of(read_reviews(spark, data_dir))}
