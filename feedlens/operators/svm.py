@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.concurrency import side_by_side
 from feedlens.frames import materialize, small_frame, store
 from feedlens.functions.columns import ColumnOrName, constant
 from feedlens.functions.text import words
@@ -154,7 +155,9 @@ def cross_validate(
     """
     held_out = _held_out_margins(labeled, text, strengths, n_folds)
     margins = {strength: F.col("margins")[number] for number, strength in enumerate(strengths)}
-    aucs = {s: margin_auc(held_out.withColumn("margin", margin)) for s, margin in margins.items()}
+    with side_by_side(labeled.sparkSession) as start:
+        areas = {s: start(margin_auc, held_out.withColumn("margin", margins[s])) for s in strengths}
+    aucs = {strength: area.result() for strength, area in areas.items()}
     best = max(strengths, key=lambda strength: (aucs[strength] or 0, strength))
     outcomes = [
         F.struct(

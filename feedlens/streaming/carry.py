@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens import storage
+from feedlens.concurrency import Starter
 from feedlens.functions.columns import ColumnOrName, as_column
 from feedlens.functions.periods import Windows
 
@@ -30,13 +31,15 @@ def _slot(folder: str, batch_id: int) -> str:
 class Batch:
     """A micro-batch, and how far the feed is complete before and after it.
 
-    Every row that arrives before `complete_ms` is in this batch or an earlier one.
+    Every row that arrives before `complete_ms` is in this batch or an earlier one. Actions
+    started with `alongside` run next to the caller, and are complete when the batch is.
     """
 
     id: int
     rows: DataFrame
     previous_ms: int
     complete_ms: int
+    alongside: Starter
 
     def closes(self, end_ms: ColumnOrName) -> Column:
         """Whether this is the batch that completes a window with the given end."""
@@ -80,7 +83,7 @@ class CarriedRows:
         return rows.unionByName(reader.parquet(_slot(self._folder, batch.id - 1)))
 
     def keep(self, batch: Batch, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(_slot(self._folder, batch.id))
+        batch.alongside(rows.write.mode("overwrite").parquet, _slot(self._folder, batch.id))
 
 
 class OpenPanes:

@@ -26,19 +26,19 @@ def keep_centers_current(
     """Tables `centers`, where the centers are now, and `center_history`, a row per slot and center.
 
     When a slot is over, its points go to their nearest center, and each center moves to the mean
-    of all points it was ever given. The `centers` table is written last and is what a restart
-    resumes from, so no slot is applied twice.
+    of all points it was ever given. The `centers` table records which batch it is from, and a
+    restart resumes from it, so no slot is applied twice.
     """
     current = job.keyed_table("centers", _CURRENT, ["center_id"])
     history = job.append_table("center_history", _HISTORY)
     waiting = CarriedRows(job.carry_dir("centers"))
 
     def handle(batch: Batch) -> None:
-        if current.latest_version() >= batch.id:
-            return
         slot_end = slots.pane_end("received_at").alias("slot_end_ms")
         points = waiting.added_to(batch, batch.rows.select(slot_end, "x", "y"))
         waiting.keep(batch, points.where(F.col("slot_end_ms") > batch.complete_ms))
+        if current.latest_version() == batch.id:
+            return
         before = [MovingCenter(*row) for row in current.read().collect() or centers]
         after = follow_slots(points.where(batch.closes("slot_end_ms")), before)
         if after:

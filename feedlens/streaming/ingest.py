@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.concurrency import side_by_side
 from feedlens.frames import cached
 from feedlens.functions.periods import utc_date, utc_hour
 from feedlens.sinks.tables import DELETED
@@ -33,9 +34,11 @@ def ingest_feed(lines: DataFrame, job: LiveJob) -> None:
     ]
 
     def route(messages: DataFrame, batch_id: int) -> None:
-        with cached(messages):
+        with cached(messages), side_by_side(messages.sparkSession) as start:
+            # Filling the cache first keeps the three writes from each decoding the batch.
+            messages.count()
             for belongs, table in routes:
-                table.append(messages.where(belongs), batch_id)
+                start(table.append, messages.where(belongs), batch_id)
 
     arrival = {"arrival_date": utc_date("received_at"), "arrival_hour": utc_hour("received_at")}
     job.add("ingest", decode_feed(lines).withColumns(arrival).writeStream.foreachBatch(route))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedlens import storage
+from feedlens.concurrency import side_by_side
 from feedlens.frames import cached
 from feedlens.functions.periods import SECOND_MS
 from feedlens.session import scoped_settings
@@ -130,13 +131,13 @@ class LiveJob:
             previous_ms = clock.before(batch_id)
             complete = F.greatest(F.max(arrival) - self._disorder_ms, F.lit(previous_ms))
             late = F.count_if(arrival < previous_ms)
-            with cached(arrivals):
+            with cached(arrivals), side_by_side(arrivals.sparkSession) as start:
                 complete_ms, n_late = arrivals.agg(complete, late).first()
                 _report_late_rows(name, n_late)
                 real_rows = arrivals.where(arrival != END_OF_INPUT_MS)
-                batch = Batch(batch_id, real_rows, previous_ms, complete_ms)
+                batch = Batch(batch_id, real_rows, previous_ms, complete_ms, start)
                 for handle in handlers:
-                    handle(batch)
+                    start(handle, batch)
             clock.keep(batch)
 
         self.add(name, self._with_end_signal(rows).writeStream.foreachBatch(process), every_ms)

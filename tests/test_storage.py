@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens import storage
+from feedlens.concurrency import side_by_side
 from feedlens.frames import materialize, small_frame
 from feedlens.session import scoped_settings
 from feedlens.sinks.reports import fill_in, write_report
@@ -46,6 +47,11 @@ def test_settings_are_restored_even_after_an_error(spark):
     assert [spark.conf.get(key, None) for key in settings] == ["8", None]
 
 
+def test_a_failure_in_a_nested_concurrent_action_is_raised(spark):
+    with pytest.raises(ZeroDivisionError), side_by_side(spark) as start:
+        start(start, divmod, 1, 0)
+
+
 def test_a_report_of_several_files_reads_in_order(spark, tmp_path):
     rows = spark.range(500).repartition(6).withColumn("report_line", fill_in("no. %s!", "id"))
     with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
