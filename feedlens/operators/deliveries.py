@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.frames import materialize
 from feedlens.functions.columns import seeded_fraction
 from feedlens.functions.numbers import whole_quotient
 from feedlens.functions.periods import EVERY_HALF_MINUTE, MINUTE_MS, Windows, period_start
 from feedlens.operators.lengths import with_text
 from feedlens.operators.ordering import first_per_group, number_rows
+from feedlens.operators.skew import can_broadcast
 
 # A post is on time if its writing and arrival times differ by no more than this.
 ON_TIME_MS = 2 * MINUTE_MS
@@ -127,27 +129,26 @@ def random_sample(
 ) -> DataFrame:
     """An even, repeatable sample of the distinct posts that arrived in each slot.
 
-    The chosen posts are those with the lowest draw. They also lead in every task that reads one of
-    their deliveries, so only each task's leaders carry their text into the shuffle.
+    The chosen posts are those with the lowest draws. Each slot's cutoff is found from the ids
+    alone. If the cutoffs can be broadcast, only the chosen posts' texts are then shuffled.
     """
-    slot = ["slot_end_ms"]
-    deliveries = (
-        with_text(posts)
-        .select(slots.pane_end("received_at").alias(*slot), "post_id", "text")
-        .withColumn("draw", seeded_fraction(seed, *slot, "post_id"))
+    slot, by_draw = ["slot_end_ms"], ["draw", "post_id"]
+    draw = seeded_fraction(seed, *slot, "post_id")
+    deliveries = with_text(posts).withColumn(*slot, slots.pane_end("received_at"))
+    ids = deliveries.select(*slot, "post_id").distinct().withColumn("draw", draw)
+    cutoffs = materialize(
+        first_per_group(ids, slot, by_draw, size, "place")
+        .groupBy(slot)
+        .agg(F.max("draw").alias("cutoff"))
+        .join(ids.groupBy(slot).agg(F.count("*").alias("n_candidates")), slot),
+        "cutoffs",
     )
-    in_task = Window.partitionBy(*slot, "task").orderBy("draw", "post_id")
-    leaders = (
-        deliveries.withColumn("task", F.spark_partition_id())
-        .withColumn("place", F.dense_rank().over(in_task))
-        .where(F.col("place") <= size)
-        .groupBy(*slot, "draw", "post_id")
-        .agg(F.min("text").alias("text"))
-    )
-    sizes = deliveries.groupBy(slot).agg(F.count_distinct("post_id").alias("n_candidates"))
+    if can_broadcast(cutoffs):
+        deliveries = deliveries.join(F.broadcast(cutoffs), slot).where(draw <= F.col("cutoff"))
+    texts = deliveries.groupBy(*slot, "post_id").agg(F.min("text").alias("text"))
     return (
-        first_per_group(leaders, slot, ["draw", "post_id"], size, "place")
+        first_per_group(texts.withColumn("draw", draw), slot, by_draw, size, "place")
         .withColumn("sample_no", F.row_number().over(Window.partitionBy(slot).orderBy("post_id")))
-        .join(sizes, slot)
+        .join(cutoffs, slot)
         .select(*slot, "sample_no", "post_id", "text", "n_candidates")
     )

@@ -21,29 +21,24 @@ def word_buckets(text: ColumnOrName, n_buckets: int = N_BUCKETS) -> Column:
     return F.transform(words(text), lambda word: bucket_of(word, n_buckets))
 
 
-def _with_tally(rows: DataFrame, name: str, values: Column) -> DataFrame:
-    """Add an array of each distinct `value` and its `count`, in ascending order.
+def _with_tally(rows: DataFrame, values: Column, distinct: str, counts: str) -> DataFrame:
+    """Add an array of the `distinct` values in ascending order, and an array of their `counts`.
 
     Sorted values form runs whose lengths are their counts, so no row is exploded or shuffled.
     """
     ordered, ends = F.col("_ordered"), F.col("_run_ends")
     run_ends = F.transform(ordered, lambda v, i: F.when(~v.eqNullSafe(F.get(ordered, i + 1)), i))
-
-    def run(end: Column, number: Column) -> Column:
-        length = end - F.coalesce(F.get(ends, number - 1), F.lit(-1))
-        return F.struct(ordered[end].alias("value"), length.alias("count"))
-
+    lengths = F.transform(ends, lambda end, i: end - F.coalesce(F.get(ends, i - 1), F.lit(-1)))
     return (
         rows.withColumn("_ordered", F.sort_array(values))
         .withColumn("_run_ends", F.array_compact(run_ends))
-        .select(*rows.columns, F.transform(ends, run).alias(name))
+        .select(*rows.columns, F.array_distinct(ordered).alias(distinct), lengths.alias(counts))
     )
 
 
 def with_features(rows: DataFrame, text: str) -> DataFrame:
     """Add a text's sparse vector: its occupied `buckets` in ascending order, and their `counts`."""
-    vector = {"buckets": F.col("_tally.value"), "counts": F.col("_tally.count")}
-    return _with_tally(rows, "_tally", word_buckets(text)).withColumns(vector).drop("_tally")
+    return _with_tally(rows, word_buckets(text), "buckets", "counts")
 
 
 def explain_features(examples: DataFrame, text: str, *keep: str) -> DataFrame:
@@ -52,13 +47,18 @@ def explain_features(examples: DataFrame, text: str, *keep: str) -> DataFrame:
     The rows hold the columns to `keep`, the `word`, its `n_occurrences`, its `bucket` and the
     `bucket_count`, which is higher where words collide.
     """
-    place = F.array_position("buckets", F.col("bucket")).cast("int") - 1
+    in_vector = F.array_position("buckets", F.col("bucket")).cast("int") - 1
     # The outer generator keeps Catalyst from computing the tally again for a filter on its size.
     return (
-        _with_tally(examples, "_tally", words(text))
-        .select(*keep, "buckets", "counts", F.inline_outer("_tally").alias("word", "n_occurrences"))
+        _with_tally(examples, words(text), "_words", "_repeats")
+        .select("*", F.posexplode_outer("_words").alias("_place", "word"))
         .where(F.col("word").isNotNull())
         .withColumn("bucket", bucket_of("word"))
-        .withColumn("bucket_count", F.get("counts", place))
-        .drop("buckets", "counts")
+        .select(
+            *keep,
+            "word",
+            F.get("_repeats", "_place").alias("n_occurrences"),
+            "bucket",
+            F.get("counts", in_vector).alias("bucket_count"),
+        )
     )

@@ -10,6 +10,11 @@ from feedlens.session import task_count
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
+def can_broadcast(table: DataFrame) -> bool:
+    """Measure whether a table is small enough to be sent to every executor."""
+    return fits_in(table, MAX_BROADCAST_BYTES)
+
+
 def salted(rows: DataFrame, spread_by: ColumnOrName) -> DataFrame:
     """Add a `salt` that spreads the rows of any one key over all cores."""
     n_salts = 8 * task_count(rows.sparkSession)
@@ -28,7 +33,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str | None =
     Otherwise the rows are salted by the column `spread_by`, or by a new row id, and each table row
     is copied only to the salts that its key really has.
     """
-    if fits_in(table, MAX_BROADCAST_BYTES):
+    if can_broadcast(table):
         return rows.join(F.broadcast(table), key, "left")
     spread = salted(rows, spread_by) if spread_by else salted(with_row_ids(rows), "row_id")
     spread = spread.select(*rows.columns, "salt")

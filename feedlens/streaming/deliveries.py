@@ -27,7 +27,8 @@ def publish_first_deliveries(posts: DataFrame, job: LiveJob) -> None:
         low, high = arrived.select(F.min("post_id"), F.max("post_id")).first()
         history = table.read(before_batch=batch.id).where(F.col("post_id").between(low, high))
         # Spark broadcasts the ids of a small batch, and then does not shuffle the history.
-        passed_on = history.select("post_id").join(arrived, "post_id", "left_semi")
+        ids = arrived.select("post_id").distinct()
+        passed_on = history.select("post_id").join(ids, "post_id", "left_semi")
         firsts = first_deliveries(arrived.where(is_settled), ["ts", "user_id", "text"])
         table.append(firsts.join(passed_on, "post_id", "left_anti"), batch.id)
 

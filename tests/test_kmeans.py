@@ -104,6 +104,7 @@ def test_a_sample_that_misses_clusters_is_corrected(spark):
         ([(0.1, 0.7)] * 30 + [(0.3, 0.7)], [30, 1]),
         # The outlier squeezes all other points into one cell of the starting histogram.
         ([(0, 0)] * 50 + [(1, 0), (2, 0), (1e12, 1e12)], [50, 1, 1, 1]),
+        ([(-1e300, 0), (0, 0), (1, 0), (1e308, 1e308), (1e308, 1e308)], [1, 1, 1, 2]),
     ],
 )
 def test_clusters_are_fewer_only_with_fewer_distinct_points(spark, positions, sizes):

@@ -65,10 +65,11 @@ def test_lookups_without_a_broadcast(spark, data_dir, query, statement):
     assert_matches_sql(result, statement, data_dir)
 
 
-def test_holdout_matches_without_a_broadcast(spark, data_dir, monkeypatch):
-    salted = rows_of(reviews.review_holdout_matches(spark, data_dir))
+@pytest.mark.parametrize("query", [reviews.review_holdout_matches, archive.post_random_sample])
+def test_random_choices_are_the_same_without_a_broadcast(spark, data_dir, monkeypatch, query):
+    shuffled = rows_of(query(spark, data_dir))
     monkeypatch.undo()
-    assert_same_rows(reviews.review_holdout_matches(spark, data_dir), salted)
+    assert_same_rows(query(spark, data_dir), shuffled)
 
 
 def test_a_long_word_list_is_joined_to_the_same_margins(spark, data_dir):

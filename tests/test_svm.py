@@ -140,7 +140,8 @@ def test_learning_in_batches_comes_close_to_learning_at_once(spark):
     assert np.array_equal(update_model(model, reviews.limit(0), "sentence").weights, model.weights)
 
 
-def test_the_sentiment_steps_agree_with_the_whole_job(spark, data_dir):
+def test_the_sentiment_steps_agree_with_the_whole_job(spark):
+    data_dir = sample_dir("sf0.01")
     job = classifiers.review_sentiment_job(spark, data_dir).where("is_test").orderBy("line_id")
     expected = rows_of(job.select("line_id", "sentence", "label", "margin", "prediction"))
     assert_same_rows(sentiment_steps.svm_predict(spark, data_dir), expected)
