@@ -28,6 +28,12 @@ def most_frequent(value: ColumnOrName, count: ColumnOrName) -> Column:
     return F.min(F.when(value.isNotNull(), entry))["value"]
 
 
+def least_row(*names: str) -> Column:
+    """Aggregate: a struct with the named columns of the row that they put first, nulls last."""
+    keys = [key for name in names for key in (F.isnull(name).alias(f"_no_{name}"), name)]
+    return F.min(F.struct(*keys)).dropFields(*(f"_no_{name}" for name in names))
+
+
 def seeded_fraction(seed: int, *keys: ColumnOrName) -> Column:
     """A number spread evenly over [0, 1) that depends on the seed and the keys alone.
 

@@ -54,7 +54,9 @@ def tag_of(hashtag: ColumnOrName) -> Column:
 
 def tags(text: ColumnOrName) -> Column:
     """The tags of all hashtag words in text order, with repeats and the empty tag of a bare `#`."""
-    return F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(f" {HASHTAG_MARK}([^ ]*)"), 1)
+    text = as_column(text)
+    found = F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(f" {HASHTAG_MARK}([^ ]*)"), 1)
+    return F.when(~text.contains(HASHTAG_MARK), F.array()).otherwise(found)
 
 
 def base_tag(tag: ColumnOrName) -> Column:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.concurrency import side_by_side
 from feedlens.frames import small_frame, store
 from feedlens.functions.geometry import Center, centers_literal
 from feedlens.operators import kmeans
@@ -56,13 +57,13 @@ def cluster_locations(
     """
     spark = lines.sparkSession
     rejected = parse_geo_lines(lines).where(~F.col("is_valid")).select(lines.columns)
-    store(rejected, output_dir, "quarantine")
-
     points = geo_points(lines, strict=strict).select("line_id", "x", "y", "last_field")
-    clusters = kmeans.fit_clusters(points, k, seed)
-    centers = [cluster.center for cluster in clusters]
-    store_centers(spark, centers, output_dir)
-    listing = write_cluster_listing(points, centers, output_dir)
+    with side_by_side(spark) as start:
+        start(store, rejected, output_dir, "quarantine")
+        clusters = kmeans.fit_clusters(points, k, seed)
+        centers = [cluster.center for cluster in clusters]
+        start(store_centers, spark, centers, output_dir)
+        listing = write_cluster_listing(points, centers, output_dir)
     _write_summary(spark, clusters, output_dir)
 
     fitted = centers_literal(centers)

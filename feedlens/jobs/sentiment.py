@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.concurrency import side_by_side
 from feedlens.frames import store
 from feedlens.operators.evaluation import hard_auc
 from feedlens.operators.features import with_features
@@ -65,17 +66,20 @@ def classify_reviews(
     """
     spark = lines.sparkSession
     rejected = parse_review_lines(lines).where(F.col("status") != "ok")
-    store(rejected.select(*lines.columns, "status"), output_dir, "quarantine")
-
     reviews = labeled_reviews(lines, strict=strict).select(
         "line_id", "sentence", "label", is_test(test_share, seed).alias("is_test")
     )
-    model = store_model(reviews.where(~F.col("is_test")), output_dir)
-    matched = with_holdout_matches(reviews).select(*reviews.columns, "is_evaluated")
-    scored = store(model.score(matched, "sentence"), output_dir, "predictions")
-    write_prediction_report(first_reviews(scored.where("is_evaluated")), output_dir)
+    with side_by_side(spark) as start:
+        start(store, rejected.select(*lines.columns, "status"), output_dir, "quarantine")
+        matching = start(with_holdout_matches, reviews)
+        model = fit_svm(reviews.where(~F.col("is_test")), "sentence")
+        start(model.save, spark, output_dir)
+        matched = matching.result().select(*reviews.columns, "is_evaluated")
+        scored = store(model.score(matched, "sentence"), output_dir, "predictions")
+        start(write_prediction_report, first_reviews(scored.where("is_evaluated")), output_dir)
+        areas = scored.agg(hard_auc(F.col("is_evaluated")), hard_auc(F.col("is_test")))
+        auc, holdout = areas.first()
 
-    auc, holdout = scored.agg(hard_auc(F.col("is_evaluated")), hard_auc(F.col("is_test"))).first()
     summary = [reports.AUC_LINE % auc, reports.HOLDOUT_AUC_LINE % holdout]
     reports.write_summary(spark, output_dir, summary)
     return scored.withColumns(

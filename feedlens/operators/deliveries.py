@@ -103,6 +103,23 @@ def health_by_minute(posts: DataFrame) -> DataFrame:
     )
 
 
+def coverage_by_minute(messages: DataFrame) -> DataFrame:
+    """Per minute of arrival: the decoded feed's lines by kind, and the posts that it held back.
+
+    `n_missed` adds up what the rate notices report. `coverage` is the share of posts that came
+    through, by which a count from that minute falls short.
+    """
+    kinds = {"n_posts": "post", "n_deletions": "delete", "n_limits": "limit", "n_bad": "bad"}
+    minute = period_start(F.unix_millis("received_at"), MINUTE_MS).alias("minute_start_ms")
+    counts = messages.groupBy(minute).agg(
+        F.count("*").alias("n_lines"),
+        *(F.count_if(F.col("kind") == kind).alias(name) for name, kind in kinds.items()),
+        F.try_sum(F.greatest("n_missed", F.lit(0))).alias("n_missed"),
+    )
+    n_written = F.col("n_posts") + F.col("n_missed").cast("double")
+    return counts.withColumn("coverage", F.try_divide("n_posts", n_written))
+
+
 def tolerance_profile(
     posts: DataFrame, tolerances_s: Sequence[int] = (1, 5, 30, 120, 600, 3_600, 21_600)
 ) -> DataFrame:

@@ -64,11 +64,10 @@ def _descend_by_broadcast(
     weights, iteration, done = np.zeros(len(known_words)), 0, False
     indexed = examples.mapInArrow(to_indices, "label int, indices array<int>")
     with packed_examples(indexed, len(known_words)) as packed:
-        n_examples, _ = packed.census()
         while not done:
             iteration += 1
             [sums] = packed.measure([Probe(weights)])
-            change = rules.change(iteration, weights, sums.pull / max(n_examples, 1))
+            change = rules.change(iteration, weights, sums.pull / max(packed.n_examples, 1))
             weights = weights + change
             done = rules.is_done(iteration, np.linalg.norm(change), np.linalg.norm(weights))
     shared_words.destroy()

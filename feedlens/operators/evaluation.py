@@ -32,20 +32,53 @@ def _thresholds(scored: DataFrame) -> DataFrame:
     return with_running_totals(counts, [F.desc("margin")], running)
 
 
+def _label_counts(thresholds: DataFrame) -> tuple[Column, Column]:
+    """How many rows have label 1 and label 0."""
+    n_positives, n_negatives = thresholds.select(F.sum("positives"), F.sum("negatives")).first()
+    return F.lit(n_positives or 0).cast("bigint"), F.lit(n_negatives or 0).cast("bigint")
+
+
 def roc_curve(scored: DataFrame) -> DataFrame:
     """The ROC and precision curve, with one point for every distinct margin."""
     thresholds = _thresholds(scored)
-    n_positives, n_negatives = thresholds.select(F.sum("positives"), F.sum("negatives")).first()
+    n_positives, n_negatives = _label_counts(thresholds)
     return thresholds.select(
         F.col("margin").alias("threshold"),
         "true_pos",
         "false_pos",
-        F.try_divide("true_pos", F.lit(n_positives or 0)).alias("tpr"),
-        F.try_divide("false_pos", F.lit(n_negatives or 0)).alias("fpr"),
+        F.try_divide("true_pos", n_positives).alias("tpr"),
+        F.try_divide("false_pos", n_negatives).alias("fpr"),
         (F.col("true_pos") / (F.col("true_pos") + F.col("false_pos"))).alias("ppv"),
     )
 
 
+def best_thresholds(scored: DataFrame) -> DataFrame:
+    """For each `criterion`, the least margin to call positive that gives it the highest `score`.
+
+    The criteria are `accuracy`, `balanced_accuracy` and `f1`. Ties go to the highest threshold. A
+    criterion that the labels leave undefined has no row.
+    """
+    thresholds = _thresholds(scored)
+    n_positives, n_negatives = _label_counts(thresholds)
+    true_pos, false_pos = F.col("true_pos"), F.col("false_pos")
+    true_neg = n_negatives - false_pos
+    rates = F.try_divide(true_pos, n_positives) + F.try_divide(true_neg, n_negatives)
+    scores = {
+        "accuracy": (true_pos + true_neg) / (n_positives + n_negatives),
+        "balanced_accuracy": rates / 2,
+        "f1": 2 * true_pos / (true_pos + false_pos + n_positives),
+    }
+    best = F.max(F.struct("score", F.col("margin").alias("threshold"), true_pos, false_pos))
+    return (
+        thresholds.withColumns(scores)
+        .unpivot(["margin", true_pos, false_pos], list(scores), "criterion", "score")
+        .where(F.col("score").isNotNull())
+        .groupBy("criterion")
+        .agg(best.alias("best"))
+        .select("criterion", "best.*")
+    )
+
+
 def roc_summary(scored: DataFrame) -> DataFrame:
     """One row: `n_rows`, the confusion counts, and the exact areas under ROC.
 

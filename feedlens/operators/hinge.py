@@ -9,7 +9,7 @@ The functions that run in tasks are nested and use only numpy and pyarrow. They
 value, so the executors need not have this package installed.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -17,24 +17,26 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedlens.frames import cached
 from feedlens.session import task_count
 
-NO_FOLD = -1
-
 _BLOCK_SCHEMA = "signs binary, folds binary, lengths binary, indices binary"
-_SHARD_SCHEMA = "start bigint, totals binary"
+_SHARD_SCHEMA = StructType().add("start", "long").add("totals", "binary")
 _SHARD_LENGTH = 2**14
 # Up to this many sums from all tasks are fetched as they are; more are first added by a shuffle.
-_MAX_FETCHED_SUMS = 2**21
+_MAX_FETCHED_SUMS = 2**22
+# A task returns a full set of sums however little it read, so it should read this many words.
+_MIN_WORDS_PER_TASK = 2**21
 _GRAIN = 2.0**-24
 
 Batches = Iterator[pa.RecordBatch]
+Block = dict[str, np.ndarray]
 
 
 class Probe(NamedTuple):
-    """A model to be measured on all examples but those of one fold.
+    """A model to be measured on all examples but those of some folds.
 
     With slack = 1 - y * (w . x), where y is +1 or -1, an example's activity is 1 if its slack is
     positive and 0 if not. With `smoothing`, it rises evenly over a band of that width instead.
@@ -42,7 +44,7 @@ class Probe(NamedTuple):
 
     weights: np.ndarray
     smoothing: float = 0.0
-    skipped_fold: int = NO_FOLD
+    skipped_folds: tuple[int, ...] = ()
 
 
 class HingeSums(NamedTuple):
@@ -55,39 +57,75 @@ class HingeSums(NamedTuple):
     pull: np.ndarray
 
 
-class PackedExamples:
-    """Labeled sparse examples, ready for repeated passes."""
+def _sum_over_blocks(
+    blocks: DataFrame, n_tasks: int, add_block: Callable, argument: object, size: int
+) -> np.ndarray:
+    """Let up to `n_tasks` tasks each add their blocks into `size` totals, and add those up."""
+    shared = blocks.sparkSession.sparkContext.broadcast(argument)
 
-    def __init__(self, blocks: DataFrame, n_features: int) -> None:
-        self.n_features = n_features
-        self._context = blocks.sparkSession.sparkContext
-        # A task returns a full set of sums however few blocks it read, so tasks are kept few.
-        self._n_tasks = task_count(blocks.sparkSession)
-        self._blocks = blocks.coalesce(self._n_tasks)
+    def as_rows(shards: Iterable[tuple[int, np.ndarray]]) -> Batches:
+        for start, totals in shards:
+            if totals.any():
+                yield pa.record_batch({"start": [start], "totals": [totals.tobytes()]})
+
+    def scan(batches: Batches) -> Batches:
+        totals = np.zeros(size)
+        for batch in batches:
+            for row in range(len(batch)):
+                buffers = {name: batch[name][row].as_buffer() for name in batch.schema.names}
+                block = {n: np.frombuffer(b, "<i4").astype(np.intp) for n, b in buffers.items()}
+                add_block(totals, block, shared.value)
+        starts = range(0, size, _SHARD_LENGTH)
+        return as_rows((start, totals[start : start + _SHARD_LENGTH]) for start in starts)
+
+    def combine(batches: Batches) -> Batches:
+        shards: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for start, totals in zip(batch["start"].to_pylist(), batch["totals"], strict=True):
+                shards[start] = shards.get(start, 0) + np.frombuffer(totals.as_buffer())
+        return as_rows(shards.items())
+
+    sums = blocks.coalesce(n_tasks).mapInArrow(scan, _SHARD_SCHEMA)
+    if n_tasks > 1 and n_tasks * size > _MAX_FETCHED_SUMS:
+        sums = sums.repartition("start").mapInArrow(combine, _SHARD_SCHEMA)
+    result = np.zeros(size)
+    try:
+        for start, totals in sums.collect():
+            result[start : start + _SHARD_LENGTH] += np.frombuffer(totals)
+    finally:
+        shared.destroy()
+    return result
 
-    def census(self) -> tuple[int, np.ndarray]:
-        """The number of examples, and how often each feature occurs in them."""
 
-        def add_block(totals: np.ndarray, block: dict[str, np.ndarray], _: None) -> None:
-            totals[0] = 1
-            totals[1] += len(block["signs"])
-            np.add.at(totals[2:], block["indices"], 1.0)
+class PackedExamples:
+    """Labeled sparse examples, ready for repeated passes.
+
+    There are `n_examples` of them, and `frequencies` holds each feature's mean count per example.
+    """
+
+    def __init__(self, blocks: DataFrame, n_features: int) -> None:
+        def count_block(totals: np.ndarray, block: Block, _: None) -> None:
+            totals[0] += len(block["signs"])
+            np.add.at(totals[1:], block["indices"], 1.0)
 
-        totals = self._sum_over_blocks(add_block, None, 2 + self.n_features)
-        self._n_tasks = int(totals[0])
-        return int(totals[1]), totals[2:]
+        max_tasks = task_count(blocks.sparkSession)
+        counts = _sum_over_blocks(blocks, max_tasks, count_block, None, 1 + n_features)
+        self.n_examples = int(counts[0])
+        self.frequencies = counts[1:] / max(self.n_examples, 1)
+        self._blocks = blocks
+        self._n_tasks = min(max_tasks, 1 + int(counts[1:].sum()) // _MIN_WORDS_PER_TASK)
 
     def measure(self, probes: Sequence[Probe]) -> list[HingeSums]:
         """The sums for every probe, from one pass."""
-        n_probes, n_scalars = len(probes), len(HingeSums._fields) - 1
+        n_scalars = len(HingeSums._fields) - 1
 
-        def add_block(totals: np.ndarray, block: dict[str, np.ndarray], models: list) -> None:
+        def add_block(totals: np.ndarray, block: Block, models: list[tuple]) -> None:
             signs, lengths, indices = block["signs"], block["lengths"], block["indices"]
             starts = (np.cumsum(lengths) - lengths)[lengths > 0]
-            margins = np.zeros(len(signs))
-            for sums, (weights, smoothing, fold) in zip(np.split(totals, n_probes), models):
+            margins, by_model = np.zeros(len(signs)), np.split(totals, len(models))
+            for sums, (weights, smoothing, skipped) in zip(by_model, models, strict=True):
                 margins[lengths > 0] = np.add.reduceat(weights.take(indices), starts)
-                slack, counted = 1 - signs * margins, block["folds"] != fold
+                slack, counted = 1 - signs * margins, ~np.isin(block["folds"], skipped)
                 active = np.clip(slack / smoothing + 0.5, 0, 1) if smoothing else 1.0 * (slack > 0)
                 smoothed = active * (slack + smoothing / 2 * (1 - active))
                 terms = np.array([counted, active, np.maximum(slack, 0), smoothed]) * counted
@@ -95,48 +133,10 @@ class PackedExamples:
                 sums[:n_scalars] += terms.sum(axis=1)
                 np.add.at(sums[n_scalars:], indices, np.repeat(terms[1] * signs, lengths))
 
-        size = n_probes * (n_scalars + self.n_features)
-        totals = self._sum_over_blocks(add_block, [tuple(probe) for probe in probes], size)
-        return [HingeSums(*s[:n_scalars], s[n_scalars:]) for s in np.split(totals, n_probes)]
-
-    def _sum_over_blocks(self, add_block: Callable, argument: object, size: int) -> np.ndarray:
-        """Let every task add its blocks into `size` totals, and return the totals of all tasks."""
-        shared = self._context.broadcast(argument)
-
-        def as_rows(shards: dict[int, np.ndarray]) -> Batches:
-            for start, totals in shards.items():
-                if totals.any():
-                    yield pa.record_batch({"start": [start], "totals": [totals.tobytes()]})
-
-        def scan(batches: Batches) -> Batches:
-            totals = np.zeros(size)
-            for batch in batches:
-                for row in range(len(batch)):
-                    buffers = {name: batch[name][row].as_buffer() for name in batch.schema.names}
-                    block = {n: np.frombuffer(b, "<i4").astype(np.intp) for n, b in buffers.items()}
-                    add_block(totals, block, shared.value)
-            starts = range(0, size, _SHARD_LENGTH)
-            return as_rows({start: totals[start : start + _SHARD_LENGTH] for start in starts})
-
-        def combine(batches: Batches) -> dict[int, np.ndarray]:
-            shards: dict[int, np.ndarray] = {}
-            for batch in batches:
-                for start, totals in zip(batch["start"].to_pylist(), batch["totals"]):
-                    shards[start] = shards.get(start, 0) + np.frombuffer(totals.as_buffer())
-            return shards
-
-        sums = self._blocks.mapInArrow(scan, _SHARD_SCHEMA)
-        if self._n_tasks * size > _MAX_FETCHED_SUMS:
-            by_shard = sums.repartition("start")
-            sums = by_shard.mapInArrow(lambda batches: as_rows(combine(batches)), _SHARD_SCHEMA)
-        try:
-            shards = combine(iter(sums.toArrow().to_batches()))
-        finally:
-            shared.destroy()
-        result = np.zeros(size)
-        for start, totals in shards.items():
-            result[start : start + len(totals)] = totals
-        return result
+        models = [tuple(probe) for probe in probes]
+        size = len(probes) * (n_scalars + len(self.frequencies))
+        totals = _sum_over_blocks(self._blocks, self._n_tasks, add_block, models, size)
+        return [HingeSums(*s[:n_scalars], s[n_scalars:]) for s in np.split(totals, len(probes))]
 
 
 @contextmanager

@@ -176,6 +176,11 @@ def fit_clusters(points: DataFrame, k: int = N_CLUSTERS, seed: int = SEED) -> li
     return fit_many(points, [fit])[fit]
 
 
+def fit_centers(points: DataFrame, k: int = N_CLUSTERS, seed: int = SEED) -> list[Center]:
+    """The centers that `fit_clusters` finds."""
+    return [cluster.center for cluster in fit_clusters(points, k, seed)]
+
+
 def fit_restarts(
     points: DataFrame, n_runs: int = 5, k: int = N_CLUSTERS, seed: int = SEED
 ) -> list[list[Cluster]]:
@@ -244,3 +249,8 @@ def refine(points: DataFrame, centers: Sequence[Center]) -> list[list[Cluster]]:
                 break
             centers = [cluster.mean for cluster in iterations[-1]]
     return iterations
+
+
+def refined_centers(points: DataFrame, centers: Sequence[Center]) -> list[Center]:
+    """Where `refine` leaves the centers."""
+    return [cluster.mean for cluster in refine(points, centers)[-1]]

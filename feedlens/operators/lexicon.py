@@ -90,3 +90,28 @@ def error_words(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
         .join(lexicon.weights, "word", "left")
         .select("word", "weight", *counts)
     )
+
+
+def audit_terms(lexicon: Lexicon, fitted: DataFrame, min_weight: float = 0.1) -> DataFrame:
+    """Check a word list against the `weight` that a model gives each `word` of some reviews.
+
+    Every listed term gets a `verdict`. It is `unused` if no review holds it, and `unclear` if its
+    fitted weight is within `min_weight` of 0. Otherwise the signs make it `confirmed` or
+    `contradicted`. Unlisted words with a clear weight are added as `missing`.
+    """
+    listed, learned = F.col("listed_weight"), F.col("fitted_weight")
+    is_clear = F.abs(learned) >= min_weight
+    verdict = (
+        F.when(listed.isNull(), "missing")
+        .when(learned.isNull(), "unused")
+        .when(~is_clear, "unclear")
+        .when(listed * learned > 0, "confirmed")
+        .otherwise("contradicted")
+    )
+    n_occurrences = F.coalesce("n_occurrences", F.lit(0)).alias("n_occurrences")
+    return (
+        lexicon.weights.withColumnRenamed("weight", "listed_weight")
+        .join(fitted.withColumnRenamed("weight", "fitted_weight"), "word", "full")
+        .where(listed.isNotNull() | is_clear)
+        .select("word", n_occurrences, listed, learned, verdict.alias("verdict"))
+    )

@@ -1,0 +1,59 @@
+"""What travels between regions: authors, tags, and points when the centers are refitted."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from feedlens.functions.geometry import Center
+from feedlens.functions.periods import MINUTE_MS, period_start
+from feedlens.operators.hashtags import tag_rows
+from feedlens.operators.regions import assign
+from feedlens.sources.geo import located_posts
+
+
+def _timed_and_placed(posts: DataFrame, centers: Sequence[Center]) -> DataFrame:
+    timed = posts.where(F.col("ts").isNotNull()).withColumn("written_ms", F.unix_millis("ts"))
+    return assign(located_posts(timed), centers)
+
+
+def author_moves(posts: DataFrame, centers: Sequence[Center]) -> DataFrame:
+    """How often, and by how many authors, a post from one region was followed by one from another.
+
+    An author's region in a minute is that of their last located post in it, ties to the highest
+    id. However much an account posts, it therefore has at most one row per minute to put in order.
+    """
+    last_region = F.max(F.struct("ts", "center_id"))["center_id"]
+    previous = F.lag("to_center_id").over(Window.partitionBy("user_id").orderBy("minute"))
+    return (
+        _timed_and_placed(posts.where(F.col("user_id").isNotNull()), centers)
+        .groupBy("user_id", period_start("written_ms", MINUTE_MS).alias("minute"))
+        .agg(last_region.alias("to_center_id"))
+        .withColumn("from_center_id", previous)
+        .where(F.col("from_center_id") != F.col("to_center_id"))
+        .groupBy("from_center_id", "to_center_id")
+        .agg(F.count("*").alias("n_moves"), F.count_distinct("user_id").alias("n_users"))
+    )
+
+
+def tag_spread(posts: DataFrame, centers: Sequence[Center]) -> DataFrame:
+    """When each tag first showed up in each region, and its `delay_ms` after the first region."""
+    first_anywhere = F.min("first_ms").over(Window.partitionBy("tag"))
+    return (
+        tag_rows(_timed_and_placed(posts, centers), "center_id", "written_ms")
+        .groupBy("tag", "center_id")
+        .agg(F.count("*").alias("n_occurrences"), F.min("written_ms").alias("first_ms"))
+        .withColumn("delay_ms", F.col("first_ms") - first_anywhere)
+    )
+
+
+def reassignments(points: DataFrame, old: Sequence[Center], new: Sequence[Center]) -> DataFrame:
+    """How many points, and what `share` of each old region, fall to each of the new centers."""
+    before = assign(points, old).select("x", "y", F.col("center_id").alias("old_center_id"))
+    old_size = F.sum("n_points").over(Window.partitionBy("old_center_id"))
+    return (
+        assign(before, new)
+        .groupBy("old_center_id", F.col("center_id").alias("new_center_id"))
+        .agg(F.count("*").alias("n_points"))
+        .withColumn("share", F.col("n_points") / old_size)
+    )

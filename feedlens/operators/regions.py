@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.frames import small_frame, store
+from feedlens.frames import materialize, small_frame, store
 from feedlens.functions.columns import constant
 from feedlens.functions.geometry import (
     CENTER_SCHEMA,
@@ -20,6 +20,7 @@ from feedlens.functions.geometry import (
 )
 from feedlens.operators.hashtags import tag_rows
 from feedlens.operators.ordering import first_per_group
+from feedlens.operators.skew import lookup
 from feedlens.operators.trends import TOP_TAGS, rank_tags
 
 _SHAPES_TYPE = "array<struct<center_id: bigint, n: bigint, x: double, y: double, spread: double>>"
@@ -118,6 +119,20 @@ def outliers(points: DataFrame, centers: Sequence[Center], limit: int = 100) ->
     return first_per_group(assign(points, centers), ["center_id"], order, limit, "outlier_rank")
 
 
+def swapped_points(points: DataFrame, min_ratio: int = 20) -> DataFrame:
+    """The points that would lie among at least `min_ratio` times as many others if x and y swapped.
+
+    Points are counted in cells of one degree: `n_here` in their own and `n_swapped` in its mirror
+    image. Cells are compared before they are looked up, so only the suspect ones meet the points.
+    """
+    celled = points.withColumn("cell", F.array(F.floor("x"), F.floor("y")))
+    counts = celled.groupBy("cell").agg(F.count("*").alias("n_here"))
+    mirrored = counts.select(F.reverse("cell").alias("cell"), F.col("n_here").alias("n_swapped"))
+    suspect = counts.join(mirrored, "cell").where(F.col("n_swapped") >= min_ratio * F.col("n_here"))
+    found = lookup(celled, materialize(suspect, "cells"), "cell", spread_by="line_id")
+    return found.where(F.col("n_here").isNotNull()).select(*points.columns, "n_here", "n_swapped")
+
+
 def top_tags_by_region(
     points: DataFrame, centers: Sequence[Center], limit: int = TOP_TAGS
 ) -> DataFrame:

@@ -1,0 +1,84 @@
+"""Choosing how to train the SVM: how strongly to regularize it, and how many labels it needs."""
+
+from collections.abc import Sequence
+from itertools import product
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedlens.concurrency import side_by_side
+from feedlens.frames import materialize, small_frame
+from feedlens.operators.evaluation import margin_auc
+from feedlens.operators.solver import Problem
+from feedlens.operators.splits import SPLIT_SEED, fold_number, is_test
+from feedlens.operators.svm import REGULARIZATION, fit_together
+
+
+def _areas(scored: DataFrame, n_models: int) -> list[float | None]:
+    """The area under ROC of each element of the array `margins`."""
+    with side_by_side(scored.sparkSession) as start:
+        areas = [
+            start(margin_auc, scored.withColumn("margin", F.col("margins")[number]))
+            for number in range(n_models)
+        ]
+    return [area.result() for area in areas]
+
+
+def _held_out_margins(
+    labeled: DataFrame, text: str, strengths: Sequence[float], n_folds: int
+) -> DataFrame:
+    """Each line's `fold`, and its `margins` under the models of each strength that skipped it."""
+    folded = labeled.withColumn("fold", fold_number(n_folds))
+    settings = list(product(range(n_folds), strengths))
+    problems = [Problem(strength, skipped_folds=(fold,)) for fold, strength in settings]
+    models = dict(zip(settings, fit_together(folded, text, problems), strict=True))
+    by_fold = [
+        F.when(F.col("fold") == fold, F.array(*(models[fold, s].margin(text) for s in strengths)))
+        for fold in range(n_folds)
+    ]
+    margins = F.coalesce(*by_fold).alias("margins")
+    return materialize(folded.select("line_id", "label", "fold", margins), "margins")
+
+
+def cross_validate(
+    labeled: DataFrame, text: str, strengths: Sequence[float] = (0.001, 0.01, 0.1), n_folds: int = 3
+) -> DataFrame:
+    """Each line's `margin` under each regularization `strength`, from a model that never saw it.
+
+    Every row also has its strength's `auc`, and `is_best` marks the strength with the highest,
+    ties to the strongest. All models are trained in the same passes over the data.
+    """
+    held_out = _held_out_margins(labeled, text, strengths, n_folds)
+    aucs = dict(zip(strengths, _areas(held_out, len(strengths)), strict=True))
+    best = max(strengths, key=lambda strength: (aucs[strength] or 0, strength))
+    outcomes = [
+        F.struct(
+            F.lit(strength).alias("strength"),
+            F.col("margins")[number].alias("margin"),
+            F.lit(aucs[strength]).cast("double").alias("auc"),
+            F.lit(strength == best).alias("is_best"),
+        )
+        for number, strength in enumerate(strengths)
+    ]
+    return held_out.select("*", F.inline(F.array(*outcomes))).select(
+        "strength", "line_id", "label", "fold", "margin", "auc", "is_best"
+    )
+
+
+def learning_curve(labeled: DataFrame, text: str, n_doublings: int = 4) -> DataFrame:
+    """How the holdout's `auc` grows each time the `train_share` of the training side doubles.
+
+    Every training set holds the one before it, and the last is the whole side. A curve that still
+    rises at its end says that more labels would pay.
+    """
+    n_folds = 2**n_doublings
+    sizes = [2**doubling for doubling in range(n_doublings + 1)]
+    # The folds get a seed of their own, or the training side would lack the first of them.
+    training = labeled.where(~is_test()).withColumn("fold", fold_number(n_folds, SPLIT_SEED + 1))
+    problems = [Problem(REGULARIZATION, skipped_folds=tuple(range(n, n_folds))) for n in sizes]
+    margins = F.array(*(model.margin(text) for model in fit_together(training, text, problems)))
+    held_out = labeled.where(is_test()).select("label", margins.alias("margins"))
+    aucs = _areas(materialize(held_out, "margins"), len(sizes))
+    counts = training.select(*(F.count_if(F.col("fold") < n) for n in sizes)).first()
+    rows = zip((n / n_folds for n in sizes), counts, aucs, strict=True)
+    return small_frame(labeled.sparkSession, rows, "train_share double, n_train bigint, auc double")

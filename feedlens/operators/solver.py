@@ -1,8 +1,8 @@
 """Finding the weights of a linear SVM in as few passes over the examples as possible.
 
-`pyspark.ml`'s LinearSVC runs a method for smooth losses on the kinked hinge loss. On word counts
-it needs about a hundred passes, can stall well short of the optimum, and can neither resume from a
-stored model nor share passes between models.
+`pyspark.ml`'s LinearSVC minimizes the same loss, with a method meant for smooth ones. On word
+counts it takes a hundred iterations of one or more passes each, and may still be short of the
+optimum. Nor can it resume from a stored model or share passes between models.
 
 Here the kink is rounded off, and sharpened only as far as needed (Nesterov, "Smooth minimization of
 non-smooth functions", 2005). L-BFGS, scaled by how often each word occurs, then takes about ten
@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from feedlens.operators.hinge import NO_FOLD, HingeSums, PackedExamples, Probe
+from feedlens.operators.hinge import HingeSums, PackedExamples, Probe
 
 logger = logging.getLogger(__name__)
 
@@ -34,11 +34,11 @@ _REMEMBERED_STEPS = 10
 
 @dataclass(frozen=True, eq=False)
 class Problem:
-    """Minimize mean hinge loss + strength / 2 * |w - anchor|^2, leaving out one fold if given."""
+    """Minimize mean hinge loss + strength / 2 * |w - anchor|^2, leaving out the given folds."""
 
     strength: float
     anchor: np.ndarray | float = 0.0
-    skipped_fold: int = NO_FOLD
+    skipped_folds: tuple[int, ...] = ()
 
     def __post_init__(self) -> None:
         if self.strength <= 0:
@@ -84,16 +84,16 @@ def _search(problem: Problem, frequencies: np.ndarray) -> Generator[Probe, _Poin
     """Propose weights without end, each time being told how the last ones did."""
     scales = 1 / (problem.strength + _CURVATURE * frequencies)
     steps: deque[tuple] = deque(maxlen=_REMEMBERED_STEPS)
-    smoothing, fold = _FIRST_SMOOTHING, problem.skipped_fold
-    here = yield Probe(np.zeros_like(scales) + problem.anchor, smoothing, fold)
+    smoothing, folds = _FIRST_SMOOTHING, problem.skipped_folds
+    here = yield Probe(np.zeros_like(scales) + problem.anchor, smoothing, folds)
     while True:
         if here.is_too_smooth:
             smoothing *= _SHARPENING
-            here = yield Probe(here.weights, smoothing, fold)
+            here = yield Probe(here.weights, smoothing, folds)
             continue
         move = _newton_step(here.gradient, steps, scales)
         while True:
-            there = yield Probe(here.weights + move, smoothing, fold)
+            there = yield Probe(here.weights + move, smoothing, folds)
             promised, gained = -_dot(here.gradient, move), here.smoothed_loss - there.smoothed_loss
             if gained >= 1e-4 * promised:
                 break
@@ -105,14 +105,9 @@ def _search(problem: Problem, frequencies: np.ndarray) -> Generator[Probe, _Poin
         here = there
 
 
-def minimize(
-    examples: PackedExamples, problems: Sequence[Problem], frequencies: np.ndarray
-) -> list[np.ndarray]:
-    """The best weights for each problem. All problems share every pass until they are solved.
-
-    `frequencies` holds each feature's mean count per example.
-    """
-    searches = {problem: _search(problem, frequencies) for problem in problems}
+def minimize(examples: PackedExamples, problems: Sequence[Problem]) -> list[np.ndarray]:
+    """The best weights for each problem. All problems share every pass until they are solved."""
+    searches = {problem: _search(problem, examples.frequencies) for problem in problems}
     probes = {problem: next(search) for problem, search in searches.items()}
     best: dict[Problem, _Point] = {}
     bounds = dict.fromkeys(problems, 0.0)

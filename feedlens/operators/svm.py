@@ -1,29 +1,28 @@
-"""A linear SVM on hashed word counts: fitting, storing, applying and tuning it.
+"""A linear SVM on hashed word counts: fitting, storing and applying it.
 
 A model has one weight per bucket and no intercept. It minimizes the mean hinge loss plus
 `regularization / 2` times the squared length of the weights. Its size is fixed by the number of
 buckets, 800 KB by default, whatever the size of the data.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import product
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.concurrency import side_by_side
-from feedlens.frames import materialize, small_frame, store
-from feedlens.functions.columns import ColumnOrName, constant
+from feedlens.frames import small_frame, store
+from feedlens.functions.columns import ColumnOrName
 from feedlens.functions.text import words
-from feedlens.operators.evaluation import margin_auc, prediction
+from feedlens.operators.evaluation import prediction
 from feedlens.operators.features import FEATURE_RECIPE, N_BUCKETS, bucket_of, word_buckets
-from feedlens.operators.hinge import packed_examples
+from feedlens.operators.hinge import PackedExamples, packed_examples
 from feedlens.operators.solver import Problem, minimize
-from feedlens.operators.splits import fold_number
 
 REGULARIZATION = 0.01
 
@@ -62,17 +61,26 @@ class TextModel:
         store(small_frame(spark, [row], _MODEL_SCHEMA), folder, "model")
 
     @cached_property
-    def _billionths(self) -> Column:
-        return constant(np.rint(self.weights * _BILLION).astype(int).tolist(), "array<bigint>")
+    def _sum_weights(self) -> Callable[[Column], Column]:
+        """A function from an array of buckets to the sum of their weights, in billionths.
+
+        The weights are broadcast. As a literal they would be slower to look up, and would add a
+        megabyte to every plan description that Spark keeps, which a stream makes once per batch.
+        """
+        billionths = np.rint(self.weights * _BILLION).astype(np.int64)
+        shared = SparkSession.active().sparkContext.broadcast(billionths)
+
+        @F.arrow_udf("bigint")
+        def sum_weights(buckets: pa.Array) -> pa.Array:
+            running = np.append(0, np.cumsum(shared.value.take(buckets.values.to_numpy())))
+            is_null = buckets.is_null().to_numpy(zero_copy_only=False)
+            return pa.array(np.diff(running[buckets.offsets.to_numpy()]), mask=is_null)
+
+        return sum_weights
 
     def margin(self, text: ColumnOrName) -> Column:
         """The sum of the weights of a text's words; null for null text."""
-        total = F.aggregate(
-            words(text),
-            F.lit(0).cast("bigint"),
-            lambda so_far, word: so_far + self._billionths[bucket_of(word, len(self.weights))],
-        )
-        return total / _BILLION
+        return self._sum_weights(word_buckets(text, len(self.weights))) / _BILLION
 
     def score(self, rows: DataFrame, text: str) -> DataFrame:
         """Add the `margin` and `prediction` of a text to a table or a stream, without a shuffle."""
@@ -84,9 +92,9 @@ class TextModel:
         return F.avg(hinge) + self.regularization / 2 * float(self.weights @ self.weights)
 
 
-def _examples(labeled: DataFrame, text: str, n_buckets: int) -> DataFrame:
-    usable = labeled.where(F.col(text).isNotNull() & F.col("label").isNotNull())
-    return usable.withColumn("indices", word_buckets(text, n_buckets))
+def _packed(rows: DataFrame, text: str, n_buckets: int) -> AbstractContextManager[PackedExamples]:
+    usable = rows.where(F.col(text).isNotNull() & F.col("label").isNotNull())
+    return packed_examples(usable.withColumn("indices", word_buckets(text, n_buckets)), n_buckets)
 
 
 def update_model(model: TextModel, labeled: DataFrame, text: str) -> TextModel:
@@ -96,15 +104,14 @@ def update_model(model: TextModel, labeled: DataFrame, text: str) -> TextModel:
     fixed and the best share for the new ones is found. There is no learning rate to tune, and a
     batch moves the model in proportion to its size.
     """
-    n_buckets = len(model.weights)
-    with packed_examples(_examples(labeled, text, n_buckets), n_buckets) as examples:
-        n_new, occurrences = examples.census()
+    with _packed(labeled, text, len(model.weights)) as examples:
+        n_new = examples.n_examples
         if n_new == 0:
             return model
         n_all = model.n_examples + n_new
         old_share = model.weights * (model.n_examples / n_all)
         problem = Problem(model.regularization * n_all / n_new, anchor=old_share)
-        [weights] = minimize(examples, [problem], occurrences / n_new)
+        [weights] = minimize(examples, [problem])
     return TextModel(weights, model.regularization, n_all)
 
 
@@ -113,6 +120,13 @@ def fit_svm(labeled: DataFrame, text: str, regularization: float = REGULARIZATIO
     return update_model(TextModel.untrained(regularization), labeled, text)
 
 
+def fit_together(labeled: DataFrame, text: str, problems: Sequence[Problem]) -> list[TextModel]:
+    """Fit a model for each problem to rows that also have a `fold`, all in the same passes."""
+    with _packed(labeled, text, N_BUCKETS) as examples:
+        fitted = minimize(examples, problems)
+    return [TextModel(w, problem.strength) for w, problem in zip(fitted, problems, strict=True)]
+
+
 def word_weights(labeled: DataFrame, text: str, model: TextModel) -> DataFrame:
     """Every distinct word with its occurrences, bucket and weight, and the model's `loss`."""
     loss = model.score(labeled, text).select(model.loss()).first()[0]
@@ -124,50 +138,3 @@ def word_weights(labeled: DataFrame, text: str, model: TextModel) -> DataFrame:
         .withColumn("weight", model.margin("word"))
         .withColumn("loss", F.lit(loss).cast("double"))
     )
-
-
-def _held_out_margins(
-    labeled: DataFrame, text: str, strengths: Sequence[float], n_folds: int
-) -> DataFrame:
-    """Each line's `fold`, and its `margins` under the models of each strength that skipped it."""
-    folded = labeled.withColumn("fold", fold_number(n_folds))
-    settings = list(product(range(n_folds), strengths))
-    with packed_examples(_examples(folded, text, N_BUCKETS), N_BUCKETS) as examples:
-        n_examples, occurrences = examples.census()
-        problems = [Problem(strength, skipped_fold=fold) for fold, strength in settings]
-        fitted = minimize(examples, problems, occurrences / max(n_examples, 1))
-    models = dict(zip(settings, map(TextModel, fitted), strict=True))
-    by_fold = [
-        F.when(F.col("fold") == fold, F.array(*(models[fold, s].margin(text) for s in strengths)))
-        for fold in range(n_folds)
-    ]
-    margins = F.coalesce(*by_fold).alias("margins")
-    return materialize(folded.select("line_id", "label", "fold", margins), "margins")
-
-
-def cross_validate(
-    labeled: DataFrame, text: str, strengths: Sequence[float] = (0.001, 0.01, 0.1), n_folds: int = 3
-) -> DataFrame:
-    """Each line's `margin` under each regularization `strength`, from a model that never saw it.
-
-    Every row also has its strength's `auc`, and `is_best` marks the strength with the highest,
-    ties to the strongest. All models are trained in the same passes over the data.
-    """
-    held_out = _held_out_margins(labeled, text, strengths, n_folds)
-    margins = {strength: F.col("margins")[number] for number, strength in enumerate(strengths)}
-    with side_by_side(labeled.sparkSession) as start:
-        areas = {s: start(margin_auc, held_out.withColumn("margin", margins[s])) for s in strengths}
-    aucs = {strength: area.result() for strength, area in areas.items()}
-    best = max(strengths, key=lambda strength: (aucs[strength] or 0, strength))
-    outcomes = [
-        F.struct(
-            F.lit(strength).alias("strength"),
-            margin.alias("margin"),
-            F.lit(aucs[strength]).cast("double").alias("auc"),
-            F.lit(strength == best).alias("is_best"),
-        )
-        for strength, margin in margins.items()
-    ]
-    return held_out.select("*", F.inline(F.array(*outcomes))).select(
-        "strength", "line_id", "label", "fold", "margin", "auc", "is_best"
-    )

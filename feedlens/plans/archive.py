@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlens.frames import materialize
 from feedlens.operators import authors, deliveries, hashtags, lengths, reach, vocabulary
 from feedlens.plans import sql
+from feedlens.sources.feed import decode_feed
 from feedlens.sources.tables import read_table
 
 
@@ -135,6 +136,21 @@ FEED_HEALTH_MINUTES_SQL = f"""
     GROUP BY minute_start_ms"""
 
 
+def feed_coverage_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of the posts the raw feed let through in each minute, by its rate notices."""
+    return deliveries.coverage_by_minute(decode_feed(read_table(spark, data_dir, "feed_lines")))
+
+
+FEED_COVERAGE_MINUTES_SQL = f"""WITH {sql.FEED_LINES}
+    SELECT {sql.period_start("received_at", 60)} AS minute_start_ms, count(*) AS n_lines,
+        count(*) FILTER (kind = 'post') AS n_posts,
+        count(*) FILTER (kind = 'delete') AS n_deletions,
+        count(*) FILTER (kind = 'limit') AS n_limits, count(*) FILTER (kind = 'bad') AS n_bad,
+        coalesce(sum(missed) FILTER (kind = 'limit' AND missed > 0), 0)::BIGINT AS n_missed,
+        n_posts / nullif(n_posts + n_missed, 0) AS coverage
+    FROM members GROUP BY minute_start_ms"""
+
+
 def feed_tolerance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many posts each lateness tolerance would set aside, for choosing the live job's."""
     return deliveries.tolerance_profile(read_table(spark, data_dir, "posts"))

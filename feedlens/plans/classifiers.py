@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.jobs import sentiment, spam
-from feedlens.operators import descent, svm
-from feedlens.plans.inputs import read_points, read_reviews
+from feedlens.operators import descent, selection, svm
+from feedlens.operators.lexicon import audit_terms
+from feedlens.plans.inputs import read_lexicon, read_points, read_reviews
 from feedlens.sources.tables import read_table
 from feedlens.storage import scratch_folder
 
@@ -31,10 +32,22 @@ def svm_descent_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def svm_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three regularization strengths compared by three-fold cross-validation."""
-    margins = svm.cross_validate(read_reviews(spark, data_dir), "sentence")
+    margins = selection.cross_validate(read_reviews(spark, data_dir), "sentence")
     return margins.withColumn("strength", F.col("strength").cast("decimal(4,3)"))
 
 
+def svm_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdout's area under ROC as the training set doubles: would more labels pay?"""
+    return selection.learning_curve(read_reviews(spark, data_dir), "sentence")
+
+
+def term_weight_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word list checked against a fitted model, for wrong signs and unused or missing terms."""
+    reviews = read_reviews(spark, data_dir)
+    fitted = svm.word_weights(reviews, "sentence", svm.fit_svm(reviews, "sentence"))
+    return audit_terms(read_lexicon(spark, data_dir), fitted)
+
+
 def spam_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn spam from the flagged located posts, measure it, and fill in the missing flags."""
     points = read_points(spark, data_dir)

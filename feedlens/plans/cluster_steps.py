@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.frames import small_frame
-from feedlens.functions.geometry import Center
 from feedlens.jobs import geo_clusters
 from feedlens.operators import kmeans, regions
 from feedlens.plans import sql
@@ -13,10 +12,6 @@ from feedlens.sources.tables import read_centers
 from feedlens.storage import scratch_folder
 
 
-def _fitted_centers(points: DataFrame) -> list[Center]:
-    return [cluster.center for cluster in kmeans.fit_clusters(points)]
-
-
 def geo_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position of every well-formed line."""
     return read_points(spark, data_dir).select("line_id", "x", "y")
@@ -43,7 +38,7 @@ def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted centers, in the form of a stored clustering."""
-    return regions.centers_frame(spark, _fitted_centers(read_points(spark, data_dir)))
+    return regions.centers_frame(spark, kmeans.fit_centers(read_points(spark, data_dir)))
 
 
 def kmeans_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,20 +51,21 @@ def kmeans_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every position with its nearest fitted center."""
     points = read_points(spark, data_dir)
-    assigned = regions.assign(points, _fitted_centers(points))
+    assigned = regions.assign(points, kmeans.fit_centers(points))
     return assigned.select("line_id", "x", "y", "center_id", "distance")
 
 
 def attach_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with the fitted cluster of its position."""
     points = read_points(spark, data_dir)
-    return regions.assign(points, _fitted_centers(points)).select("line_id", "message", "center_id")
+    assigned = regions.assign(points, kmeans.fit_centers(points))
+    return assigned.select("line_id", "message", "center_id")
 
 
 def sort_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with its place in the listing: by fitted cluster, then input order."""
     points = read_points(spark, data_dir).select("line_id", "x", "y", "message")
-    return geo_clusters.list_by_cluster(points, _fitted_centers(points)).drop("x", "y")
+    return geo_clusters.list_by_cluster(points, kmeans.fit_centers(points)).drop("x", "y")
 
 
 def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.jobs.geo_clusters import write_cluster_listing
-from feedlens.operators import authors, mood, regions
+from feedlens.operators import authors, mood, movement, regions
 from feedlens.plans import sql
 from feedlens.plans.inputs import read_lexicon, read_points
 from feedlens.sources.geo import parse_geo_lines
@@ -79,6 +79,19 @@ GEO_CLUSTER_OUTLIERS_SQL = f"""WITH {_ASSIGNED}
     QUALIFY outlier_rank <= 100"""
 
 
+def geo_swapped_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points whose coordinates look swapped, since their mirror image is far more crowded."""
+    return regions.swapped_points(read_points(spark, data_dir).select("line_id", "x", "y"))
+
+
+GEO_SWAPPED_POINTS_SQL = f"""WITH {sql.GEO_LINES},
+    cells AS (SELECT floor(x) AS i, floor(y) AS j, count(*) AS n FROM points GROUP BY ALL)
+    SELECT line_id, x, y, own.n AS n_here, mirror.n AS n_swapped
+    FROM points JOIN cells own ON own.i = floor(x) AND own.j = floor(y)
+    JOIN cells mirror ON mirror.i = floor(y) AND mirror.j = floor(x)
+    WHERE mirror.n >= 20 * own.n"""
+
+
 def region_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most used tags of each region, with their use everywhere."""
     return regions.top_tags_by_region(read_points(spark, data_dir), read_centers(spark, data_dir))
@@ -133,6 +146,36 @@ POST_REGIONS_SQL = f"""WITH {sql.POSTS}
     WHERE (isfinite(geo.x) AND isfinite(geo.y)) IS NOT TRUE"""
 
 
+def user_region_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many authors move from one region to another: a busy border cuts through one place."""
+    posts = read_table(spark, data_dir, "posts")
+    return movement.author_moves(posts, read_centers(spark, data_dir))
+
+
+USER_REGION_MOVES_SQL = f"""WITH {sql.POSTS},
+    stays AS (
+        SELECT user_id, {sql.period_start("ts", 60)} AS minute_ms,
+            last(center_id ORDER BY ts, center_id) AS to_center_id
+        FROM {sql.assigned("located")} WHERE ts IS NOT NULL AND user_id IS NOT NULL GROUP BY ALL)
+    SELECT from_center_id, to_center_id, count(*) AS n_moves, count(DISTINCT user_id) AS n_users
+    FROM (SELECT *, lag(to_center_id) OVER in_time AS from_center_id
+          FROM stays WINDOW in_time AS (PARTITION BY user_id ORDER BY minute_ms))
+    WHERE from_center_id <> to_center_id GROUP BY ALL"""
+
+
+def hashtag_region_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which region each tag started, and how long it took to reach the others."""
+    return movement.tag_spread(read_table(spark, data_dir, "posts"), read_centers(spark, data_dir))
+
+
+HASHTAG_REGION_SPREAD_SQL = f"""WITH {sql.POSTS}
+    SELECT *, first_ms - min(first_ms) OVER (PARTITION BY tag) AS delay_ms
+    FROM (SELECT tag, center_id, count(*) AS n_occurrences,
+            floor(epoch_us(min(ts)) / 1000)::BIGINT AS first_ms
+          FROM (SELECT ts, center_id, unnest(tags) AS tag FROM {sql.assigned("located")})
+          WHERE ts IS NOT NULL GROUP BY ALL)"""
+
+
 def region_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mood of the regions hour by hour, by the stored word list."""
     posts, lexicon = read_table(spark, data_dir, "posts"), read_lexicon(spark, data_dir)

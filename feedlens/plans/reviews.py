@@ -107,6 +107,25 @@ REVIEW_ROC_CURVE_SQL = f"""WITH {_SCORED}
     FROM scored WINDOW falling AS (ORDER BY margin DESC)"""
 
 
+def review_best_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word list's best decision thresholds for accuracy, balanced accuracy and F1."""
+    return evaluation.best_thresholds(svm_score_reviews(spark, data_dir))
+
+
+REVIEW_BEST_THRESHOLDS_SQL = f"""
+    WITH curve AS (
+        SELECT *, max(true_pos) OVER () AS pos, max(false_pos) OVER () AS neg
+        FROM ({REVIEW_ROC_CURVE_SQL}))
+    SELECT criterion, score, threshold, true_pos, false_pos
+    FROM (SELECT *, unnest(['accuracy', 'balanced_accuracy', 'f1']) AS criterion,
+            unnest([(true_pos + neg - false_pos) / (pos + neg),
+                    (tpr + (neg - false_pos) / nullif(neg, 0)) / 2,
+                    2 * true_pos / (true_pos + false_pos + pos)]) AS score
+          FROM curve)
+    WHERE score IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY criterion ORDER BY score DESC, threshold DESC) = 1"""
+
+
 def review_error_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every word, how its reviews are labeled and how often the word list gets them wrong."""
     return error_words(read_reviews(spark, data_dir), read_lexicon(spark, data_dir))

@@ -129,7 +129,8 @@ REVIEW_LINES = f"""
 
 FEED_LINES = f"""
     members AS (
-        SELECT line_id, {_member("id", *_JSON_INTEGER)} AS id,
+        SELECT line_id, received_at, {_member("id", *_JSON_INTEGER)} AS id,
+            {_member("limit.missed", *_JSON_INTEGER)} AS missed,
             {_member("delete.id", *_JSON_INTEGER)} AS deleted_id,
             {_member("timestamp_ms", *_JSON_INTEGER)} AS created_ms,
             {_member("user.id", *_JSON_INTEGER)} AS user_id,

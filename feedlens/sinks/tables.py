@@ -36,15 +36,10 @@ class AppendTable:
         writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self._partition_by, "batch_id").parquet(self._path)
 
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """All rows, or those appended before the given batch."""
+    def read(self) -> DataFrame:
         if not storage.exists(self._spark, self._path):
             return self._spark.createDataFrame([], self._schema).limit(0)
-        stored = StructType(list(self._schema)).add("batch_id", "long")
-        rows = self._spark.read.schema(stored).parquet(self._path)
-        if before_batch is not None:
-            rows = rows.where(F.col("batch_id") < before_batch)
-        return rows.select(self._schema.names)
+        return self._spark.read.schema(self._schema).parquet(self._path).select(self._schema.names)
 
 
 class KeyedTable:

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.operators.ordering import number_rows
+from feedlens.frames import materialize
+from feedlens.operators.ordering import with_running_totals
+from feedlens.operators.skew import lookup
 from feedlens.sources.tables import LINE_SCHEMA
 
 LINE_FORMATS = ("text", "parquet")
@@ -22,16 +24,21 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
 def scan_numbered_text(spark: SparkSession, path: str) -> DataFrame:
     """One row of `line_id` and `line` per line, numbered from 1 through the files in name order.
 
-    The numbers do not depend on how Spark splits the files, so they can seed a random split.
+    A number is the line's place in its file split plus the lines of all splits before, so only the
+    splits are sorted. It does not depend on where Spark cuts the files and can seed a random split.
     """
     lines = spark.read.text(path).select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("read_order"),
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
     )
-    order = ["file_path", "file_block_start", "read_order"]
-    return number_rows(lines, order, "line_id").select("line_id", "line")
+    lines = materialize(lines, "lines")
+    splits = lines.groupBy("split").agg(F.count("*").alias("n_lines"), F.max("place").alias("last"))
+    shifts = with_running_totals(splits, ["split"], {"n_so_far": "n_lines"}).select(
+        "split", (F.col("n_so_far") - F.col("last")).alias("shift")
+    )
+    line_id = (F.col("place") + F.col("shift")).alias("line_id")
+    return lookup(lines, shifts, "split", spread_by="place").select(line_id, "line")
 
 
 def read_lines(spark: SparkSession, path: str, line_format: str | None = None) -> DataFrame:

@@ -2,12 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 _COMPLETION_MARKER = "_SUCCESS"
 
+# The scratch folders of the innermost `brief_scratch` block.
+_brief_folders: ContextVar[list[str]] = ContextVar("brief_folders")
+
 
 def _locate(spark: SparkSession, path: str):
     """Return the Hadoop file system that serves `path`, and the path in Hadoop's form."""
@@ -103,9 +109,28 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     file_system, target = _locate(spark, folder)
     file_system.mkdirs(target)
     file_system.deleteOnExit(target)
+    _brief_folders.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def brief_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders that this thread made inside it.
+
+    For work that a long-lived application repeats, such as a micro-batch.
+    """
+    folders: list[str] = []
+    token = _brief_folders.set(folders)
+    try:
+        yield
+    finally:
+        _brief_folders.reset(token)
+        for folder in folders:
+            file_system, target = _locate(spark, folder)
+            file_system.delete(target, True)
+            file_system.cancelDeleteOnExit(target)
+
+
 class OwnedFolders:
     """Remembers the folders that this run created, so that it never removes any other."""
 

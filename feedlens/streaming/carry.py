@@ -32,7 +32,8 @@ class Batch:
     """A micro-batch, and how far the feed is complete before and after it.
 
     Every row that arrives before `complete_ms` is in this batch or an earlier one. Actions
-    started with `alongside` run next to the caller, and are complete when the batch is.
+    started with `alongside` run next to the caller, and are complete when the batch is. Frames
+    given to `cache` stay cached until then.
     """
 
     id: int
@@ -40,6 +41,7 @@ class Batch:
     previous_ms: int
     complete_ms: int
     alongside: Starter
+    cache: Callable[[DataFrame], DataFrame]
 
     def closes(self, end_ms: ColumnOrName) -> Column:
         """Whether this is the batch that completes a window with the given end."""
@@ -65,8 +67,8 @@ class CarriedClock:
             return BEFORE_ALL_MS
         return int(storage.read_text(self._spark, _slot(self._folder, batch_id - 1)))
 
-    def keep(self, batch: Batch) -> None:
-        storage.write_text(self._spark, _slot(self._folder, batch.id), str(batch.complete_ms))
+    def keep(self, batch_id: int, complete_ms: int) -> None:
+        storage.write_text(self._spark, _slot(self._folder, batch_id), str(complete_ms))
 
 
 class CarriedRows:
@@ -117,6 +119,9 @@ class OpenPanes:
         sums = [F.sum(name).cast(added.schema[name].dataType).alias(name) for name in values]
         merged = self._carried.added_to(batch, added).groupBy("pane_end_ms", *self._keys)
         panes = shrink(merged.agg(*sums))
+        if self._windows.overlap_ms:
+            # The same panes are both published and kept.
+            panes = batch.cache(panes)
         still_needed = F.col("pane_end_ms") > batch.complete_ms - self._windows.overlap_ms
         self._carried.keep(batch, panes.where(still_needed))
         return panes

@@ -3,33 +3,49 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.columns import least_row
 from feedlens.functions.periods import SECOND_MS
-from feedlens.operators.deliveries import first_deliveries
 from feedlens.streaming.carry import Batch, CarriedRows
 from feedlens.streaming.job import LiveJob
+from feedlens.streaming.tuning import large_state
+
+# What is kept of a delivery, in the order that decides which one is first.
+_FIELDS = ("received_at", "ts", "user_id", "text")
 
 
 def publish_first_deliveries(posts: DataFrame, job: LiveJob) -> None:
     """Table `first_deliveries`: every post once, as it first arrived. Rows are only appended.
 
-    A redelivery may come at any time, so no id can be forgotten. The table itself is that memory:
-    only its id column is read, and only where Parquet's statistics overlap the batch's ids. The
-    newest arrivals wait one batch, in case an earlier or simultaneous delivery is still to come.
+    `dropDuplicates` would keep any one of a batch's deliveries, and send all copies of a post to
+    one task. Here the state counts each post's deliveries instead, and a post is new if that many
+    are at hand. A redelivery may come at any time, so no count expires, but no text is in the
+    state. The newest arrivals wait one batch, in case an earlier or simultaneous one is to come.
     """
-    deliveries = posts.select("post_id", "received_at", "ts", "user_id", "text")
+    deliveries = posts.select("post_id", *_FIELDS)
+    tallies = deliveries.groupBy("post_id").agg(
+        F.count("*").alias("n_ever"), F.max("received_at").alias("last_received_at")
+    )
     table = job.append_table("first_deliveries", deliveries.schema.toDDL())
     waiting = CarriedRows(job.carry_dir("first_deliveries"))
 
     def handle(batch: Batch) -> None:
         arrived = waiting.added_to(batch, batch.rows)
-        is_settled = F.unix_millis("received_at") < batch.complete_ms
-        waiting.keep(batch, arrived.where(~is_settled))
-        low, high = arrived.select(F.min("post_id"), F.max("post_id")).first()
-        history = table.read(before_batch=batch.id).where(F.col("post_id").between(low, high))
-        # Spark broadcasts the ids of a small batch, and then does not shuffle the history.
-        ids = arrived.select("post_id").distinct()
-        passed_on = history.select("post_id").join(ids, "post_id", "left_semi")
-        firsts = first_deliveries(arrived.where(is_settled), ["ts", "user_id", "text"])
-        table.append(firsts.join(passed_on, "post_id", "left_anti"), batch.id)
-
-    job.on_batch("first_deliveries", deliveries, handle, every_ms=30 * SECOND_MS)
+        arrival_ms = F.unix_millis(F.coalesce("received_at", "last_received_at"))
+        waiting.keep(batch, arrived.where(arrival_ms >= batch.complete_ms))
+        firsts = (
+            arrived.groupBy("post_id")
+            .agg(
+                least_row(*_FIELDS).alias("first"),
+                (F.count("received_at") == F.max("n_ever")).alias("is_new"),
+            )
+            .where(F.col("is_new") & (F.unix_millis("first.received_at") < batch.complete_ms))
+        )
+        table.append(firsts.select("post_id", "first.*"), batch.id)
+
+    job.on_batch(
+        "first_deliveries",
+        deliveries.unionByName(tallies, allowMissingColumns=True),
+        handle,
+        every_ms=30 * SECOND_MS,
+        settings=large_state(job.spark),
+    )

@@ -3,7 +3,7 @@
 import logging
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,9 +121,17 @@ class LiveJob:
         self.add(table, writer, every_ms, settings)
 
     def on_batch(
-        self, name: str, rows: DataFrame, *handlers: BatchHandler, every_ms: int = SECOND_MS
+        self,
+        name: str,
+        rows: DataFrame,
+        *handlers: BatchHandler,
+        every_ms: int = SECOND_MS,
+        settings: Mapping[str, str] | None = None,
     ) -> None:
-        """Pass every micro-batch, read once, to handlers that publish the windows it completes."""
+        """Pass every micro-batch, read once, to handlers that publish the windows it completes.
+
+        Of a streaming aggregation in `rows`, a batch has the groups that it changed.
+        """
         clock = CarriedClock(self.spark, self.carry_dir(f"{name}_clock"))
         arrival = F.unix_millis("received_at")
 
@@ -134,13 +142,13 @@ class LiveJob:
             with cached(arrivals), side_by_side(arrivals.sparkSession) as start:
                 complete_ms, n_late = arrivals.agg(complete, late).first()
                 _report_late_rows(name, n_late)
-                real_rows = arrivals.where(arrival != END_OF_INPUT_MS)
-                batch = Batch(batch_id, real_rows, previous_ms, complete_ms, start)
+                real_rows = arrivals.where(~arrival.eqNullSafe(END_OF_INPUT_MS))
                 for handle in handlers:
-                    start(handle, batch)
-            clock.keep(batch)
+                    start(_run_handler, handle, batch_id, real_rows, previous_ms, complete_ms)
+            clock.keep(batch_id, complete_ms)
 
-        self.add(name, self._with_end_signal(rows).writeStream.foreachBatch(process), every_ms)
+        writer = self._with_end_signal(rows).writeStream.outputMode("update").foreachBatch(process)
+        self.add(name, writer, every_ms, {**tuning.handlers(self.spark), **(settings or {})})
 
     def add(
         self,
@@ -235,6 +243,19 @@ class LiveJob:
                 query.stop()
 
 
+def _run_handler(
+    handle: BatchHandler, batch_id: int, rows: DataFrame, previous_ms: int, complete_ms: int
+) -> None:
+    """Wait for a handler and the actions it starts, then free its caches and scratch space."""
+    spark = rows.sparkSession
+    with storage.brief_scratch(spark), ExitStack() as caches, side_by_side(spark) as start:
+
+        def cache(frame: DataFrame) -> DataFrame:
+            return caches.enter_context(cached(frame))
+
+        handle(Batch(batch_id, rows, previous_ms, complete_ms, start, cache))
+
+
 def _report_late_rows(output: str, count: int) -> None:
     if count:
         logger.warning("%s: at least %d rows came too far out of arrival order", output, count)

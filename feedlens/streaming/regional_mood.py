@@ -5,7 +5,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.frames import cached
+from feedlens.concurrency import side_by_side
 from feedlens.functions.geometry import Center
 from feedlens.functions.periods import LAST_FIVE_MINUTES, Windows
 from feedlens.operators import kmeans
@@ -29,6 +29,10 @@ _REGIONAL_MOOD = (
 )
 
 
+def _refit_regions(points: DataFrame, earlier: list[Center]) -> list[Center]:
+    return kmeans.refined_centers(points, earlier) if earlier else kmeans.fit_centers(points)
+
+
 def refit_models(versions: ModelVersions, points: DataFrame, reviews: DataFrame) -> int:
     """Fit regions and a sentiment model, store them as the next version, and return its number.
 
@@ -37,13 +41,9 @@ def refit_models(versions: ModelVersions, points: DataFrame, reviews: DataFrame)
     """
     spark, last = versions.spark, versions.latest()
     earlier = read_centers(spark, versions.folder(last)) if last else []
-    if earlier:
-        centers = [cluster.mean for cluster in kmeans.refine(points, earlier)[-1]]
-    else:
-        centers = [cluster.center for cluster in kmeans.fit_clusters(points)]
     version = (last or 0) + 1
-    with versions.writing(version) as folder:
-        store_centers(spark, centers, folder)
+    with versions.writing(version) as folder, side_by_side(spark) as start:
+        start(lambda: store_centers(spark, _refit_regions(points, earlier), folder))
         fit_svm(reviews, "sentence").save(spark, folder)
     return version
 
@@ -89,14 +89,14 @@ def publish_regional_mood(
         centers, model = load(version)
         region = ["window_end_ms", "center_id"]
         is_due = batch.closes("window_end_ms")
-        with cached(assign(batch.rows, centers).select("received_at", "center_id", "text")) as rows:
-            scored = model.score(rows, "text").withColumn("model_version", F.lit(version))
-            moods = mood_panes.advance(batch, scored, mood_values)
-            uses = tag_rows(rows, "received_at", "center_id")
-            counts = tag_panes.advance(batch, uses, one_occurrence())
-            mood = _mood_per_region(panes_to_windows(moods, windows, mood_keys).where(is_due))
-            top = rank_tags(panes_to_windows(counts, windows, tag_keys).where(is_due), group=region)
-            table.append(with_ranking_lists(mood, top, region), batch.id)
+        rows = assign(batch.rows, centers)
+        scored = model.score(rows, "text").withColumn("model_version", F.lit(version))
+        moods = mood_panes.advance(batch, scored, mood_values)
+        uses = tag_rows(rows, "received_at", "center_id")
+        counts = tag_panes.advance(batch, uses, one_occurrence())
+        mood = _mood_per_region(panes_to_windows(moods, windows, mood_keys).where(is_due))
+        top = rank_tags(panes_to_windows(counts, windows, tag_keys).where(is_due), group=region)
+        table.append(with_ranking_lists(mood, top, region), batch.id)
 
     located = located_posts(with_text(posts)).select("received_at", "x", "y", "text")
     job.on_batch("regional_mood", located, handle, every_ms=windows.slide_ms)

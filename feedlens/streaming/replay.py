@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
@@ -15,15 +16,40 @@ MIN_SLICES = 3
 # Sizes the micro-batches of a large archive, and with them the memory that a replay needs.
 ROWS_PER_CORE_AND_SLICE = 1_000_000
 _MIN_ROWS_PER_FILE = 10_000
+# Without a shuffle, every task writes a file per slice. For more slices, those get too small.
+_MAX_UNSHUFFLED_SLICES = 8
 
 JobDefinition = Callable[[DataFrame, LiveJob], None]
 
 
-class ArchiveFeed:
-    """A table cut into consecutive slices of its `order` column, which land one by one as files.
+def _with_slice_numbers(table: DataFrame, order: str, n_slices: int) -> DataFrame:
+    """Add a `slice` that rises with `order`. Cuts lie at quantiles, so bursts get more of them."""
+    is_time = isinstance(table.schema[order].dataType, TimestampType)
+    position = (F.unix_micros(order) if is_time else F.col(order)).cast("double")
+    shares = [number / n_slices for number in range(n_slices)]
+    cuts = table.select(F.percentile_approx(position, shares, 100 * n_slices)).first()[0] or [0.0]
+    splits = [-math.inf, *sorted(set(cuts)), math.inf]
+    cutter = Bucketizer(splits=splits, inputCol="_position", outputCol="slice")
+    numbered = cutter.transform(table.withColumn("_position", position))
+    return numbered.select(*table.columns, F.col("slice").cast("int"))
+
+
+def _write_slices(table: DataFrame, order: str, n_slices: int, folder: str) -> None:
+    """Write the subfolders `slice=<n>`. A large slice gets enough files to keep every core busy."""
+    n_cores = table.sparkSession.sparkContext.defaultParallelism
+    rows_per_core = table.count() / n_cores
+    n_slices = n_slices or max(MIN_SLICES, math.ceil(rows_per_core / ROWS_PER_CORE_AND_SLICE))
+    sliced = _with_slice_numbers(table, order, n_slices)
+    if n_slices > _MAX_UNSHUFFLED_SLICES:
+        spread = sliced.withColumn("_file", F.spark_partition_id() % n_cores)
+        sliced = spread.repartition(n_cores, "slice", "_file").drop("_file")
+    # The margin keeps a task with a little more than its share from adding a tiny second file.
+    rows_per_file = max(_MIN_ROWS_PER_FILE, math.ceil(1.25 * rows_per_core / n_slices))
+    sliced.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, partitionBy="slice")
 
-    Cutting needs no shuffle, and a large slice gets enough files to keep every core busy.
-    """
+
+class ArchiveFeed:
+    """A table cut into consecutive slices of its `order` column, which land one by one as files."""
 
     def __init__(self, table: DataFrame, order: str = "received_at", n_slices: int = 0) -> None:
         self._spark = table.sparkSession
@@ -32,19 +58,7 @@ class ArchiveFeed:
         self._owned = storage.OwnedFolders(self._spark)
         self._owned.create(self._folder)
         storage.make_folder(self._spark, self._landed_dir)
-
-        is_time = isinstance(table.schema[order].dataType, TimestampType)
-        position = (F.unix_micros(order) if is_time else F.col(order)).cast("double")
-        n_rows, low, high = table.select(F.count("*"), F.min(position), F.max(position)).first()
-        rows_per_core = n_rows / self._spark.sparkContext.defaultParallelism
-        n_slices = n_slices or max(MIN_SLICES, math.ceil(rows_per_core / ROWS_PER_CORE_AND_SLICE))
-        bucket = F.width_bucket(position, F.lit(low), F.lit(high), F.lit(n_slices))
-        writer = table.withColumn("slice", F.least(bucket, F.lit(n_slices))).write
-        rows_per_file = max(_MIN_ROWS_PER_FILE, math.ceil(rows_per_core / n_slices))
-        writer.option("maxRecordsPerFile", rows_per_file).parquet(
-            self._waiting_dir, partitionBy="slice"
-        )
-
+        _write_slices(table, order, n_slices, self._waiting_dir)
         self._waiting = storage.list_numbers(self._spark, self._waiting_dir, "slice")
         self.stream = read_landed(self._spark, self._landed_dir, table.schema)
 

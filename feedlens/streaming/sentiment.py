@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.concurrency import side_by_side
 from feedlens.frames import cached, small_frame
 from feedlens.functions.periods import LAST_FIVE_MINUTES, MINUTE_MS, Windows
 from feedlens.operators.lengths import with_text
@@ -82,11 +83,9 @@ def trained_models(job: LiveJob) -> ModelVersions:
     return ModelVersions(job.spark, f"{job.output_dir}/models")
 
 
-def _fit_on(reviews: DataFrame, model: TextModel) -> tuple[int, float | None, float | None]:
-    """The number of reviews, and the model's accuracy and loss on them."""
+def _accuracy_and_loss(reviews: DataFrame, model: TextModel) -> tuple[float | None, float | None]:
     correct = (F.col("prediction") == F.col("label")).cast("int")
-    scored = model.score(reviews, "sentence")
-    return tuple(scored.agg(F.count("*"), F.avg(correct), model.loss()).first())
+    return tuple(model.score(reviews, "sentence").agg(F.avg(correct), model.loss()).first())
 
 
 def keep_training(lines: DataFrame, job: LiveJob, model: TextModel | None = None) -> None:
@@ -102,10 +101,11 @@ def keep_training(lines: DataFrame, job: LiveJob, model: TextModel | None = None
 
     def learn(reviews: DataFrame, batch_id: int) -> None:
         old = TextModel.load(job.spark, versions.folder(batch_id)) if batch_id else first
-        with cached(reviews):
+        with cached(reviews), side_by_side(job.spark) as start:
             new = update_model(old, reviews, "sentence")
-            (n_reviews, *before), (_, *after) = _fit_on(reviews, old), _fit_on(reviews, new)
-        entry = (batch_id + 1, n_reviews, new.n_examples, *before, *after)
+            before, after = (start(_accuracy_and_loss, reviews, model) for model in (old, new))
+        n_reviews = new.n_examples - old.n_examples
+        entry = (batch_id + 1, n_reviews, new.n_examples, *before.result(), *after.result())
         log.append(small_frame(job.spark, [entry], _TRAINING_LOG), batch_id)
         with versions.writing(batch_id + 1) as folder:
             new.save(job.spark, folder)

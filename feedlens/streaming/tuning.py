@@ -44,6 +44,17 @@ def session_state(spark: SparkSession) -> dict[str, str]:
     return large_state(spark) | premerge
 
 
+def handlers(spark: SparkSession) -> dict[str, str]:
+    """For batch handlers: a task per core, and caches too short-lived for compression to pay."""
+    return _unless_set(
+        spark,
+        {
+            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+            "spark.sql.inMemoryColumnarStorage.compressed": "false",
+        },
+    )
+
+
 def batches_without_data(enabled: bool) -> dict[str, str]:
     """Whether a query runs one more batch just to emit the windows that its watermark passed."""
     return {"spark.sql.streaming.noDataMicroBatches.enabled": str(enabled).lower()}

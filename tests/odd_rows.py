@@ -80,6 +80,8 @@ GEO_LINES = [
     "0x1p3,2,3,4,hexadecimal",
     "١,2,3,4,other digits",
     "NaN,2,3,4,nan",
+    *["-100.5,33.5,3,4,crowded"] * 40,
+    "33.5,-100.5,3,4,swapped",
 ]
 
 REVIEW_LINES = [
@@ -133,6 +135,7 @@ FEED_LINES = [
     '{"limit":{}}',
     '{"limit":{"missed":"many"}}',
     '{"limit":3}',
+    '{"limit":{"missed":-5}}',
 ]
 
 TABLES = {

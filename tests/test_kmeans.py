@@ -165,6 +165,28 @@ def test_silhouettes_equal_the_pairwise_definition(spark):
     assert rows_of(alone) == [(1, 2, None, None)]
 
 
+def test_reassignments_count_the_points_between_stored_and_refined_centers(spark, data_dir):
+    points, stored = read_points(spark, data_dir), read_centers(spark, data_dir)
+    positions = np.array(rows_of(points.select("x", "y")))
+    old, new = (
+        [stored[n].center_id for n in squared_distances(positions, centers[:, 1:]).argmin(axis=1)]
+        for centers in map(np.array, (stored, kmeans.refined_centers(points, stored)))
+    )
+    moves = Counter(zip(old, new, strict=True))
+    assert any(before != after for before, after in moves)
+    expected = [(*move, count, count / old.count(move[0])) for move, count in moves.items()]
+    assert_same_rows(clustering.kmeans_reassignments(spark, data_dir), expected)
+
+
+def test_a_point_looks_swapped_only_if_its_mirror_image_is_crowded(spark):
+    town = [(-70.5, 40.5)] * 20
+    positions = [(40.25, -70.75), (5.0, 5.0), (1.0, 2.0), (2.0, 1.0), (1e300, -1e300), *town]
+    rows = [(number, *position) for number, position in enumerate(positions)]
+    points = small_frame(spark, rows, "line_id bigint, x double, y double")
+    assert rows_of(regions.swapped_points(points)) == [(0, 40.25, -70.75, 1, 20)]
+    assert regions.swapped_points(points, min_ratio=21).isEmpty()
+
+
 def test_the_clustering_steps_agree_with_the_whole_job(spark, data_dir):
     job = clustering.geo_cluster_job(spark, data_dir)
     centers = rows_of(job.groupBy("cluster_id", "center_x", "center_y").count())

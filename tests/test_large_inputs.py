@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlens.operators import skew
 from feedlens.operators.lexicon import Lexicon
 from feedlens.operators.ordering import number_rows, with_running_totals
-from feedlens.plans import archive, regions, reviews
+from feedlens.plans import archive, cluster_steps, regions, reviews
 from feedlens.plans.inputs import read_reviews
 from feedlens.session import scoped_settings
 from feedlens.sources.tables import read_table
@@ -57,6 +57,8 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, spread_by):
         pytest.param(archive.word_frequencies, archive.WORD_FREQUENCIES_SQL, id="words"),
         pytest.param(archive.hashtag_pairs, archive.HASHTAG_PAIRS_SQL, id="pairs"),
         pytest.param(regions.post_regions, regions.POST_REGIONS_SQL, id="regions"),
+        pytest.param(regions.geo_swapped_points, regions.GEO_SWAPPED_POINTS_SQL, id="cells"),
+        pytest.param(cluster_steps.report_sink, cluster_steps.REPORT_SINK_SQL, id="file splits"),
     ],
 )
 def test_lookups_without_a_broadcast(spark, data_dir, query, statement):

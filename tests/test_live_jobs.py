@@ -26,6 +26,7 @@ from feedlens.sources.tables import (
     read_centers,
     read_table,
 )
+from feedlens.storage import scratch_folder
 from feedlens.streaming import (
     analytics,
     averages,
@@ -39,7 +40,7 @@ from feedlens.streaming import (
     trends,
 )
 from feedlens.streaming.job import LiveJob
-from feedlens.streaming.replay import replay
+from feedlens.streaming.replay import ArchiveFeed, replay
 from tests import brute_force
 from tests.support import (
     START_MS,
@@ -176,6 +177,31 @@ def test_simultaneous_deliveries_in_two_batches_are_one_tie(spark, tmp_path):
     assert_same_rows(job.read("first_deliveries").select("post_id", "text"), [(1, "a"), (2, "c")])
 
 
+def test_a_post_that_waits_over_several_batches_is_passed_on_once(spark, tmp_path):
+    deployment = Deployment(spark, tmp_path, deliveries.publish_first_deliveries)
+    deployment.run(post(1, "early", 0), post(1, "again", 10), post(2, "c", 10), post(2, "c", 10))
+    deployment.run(post(3, "other", 10.2))
+    deployment.run(post(2, "b", 10), post(1, "and again", 10.4))
+    job = deployment.run(post(4, "out of order", 1), post(1, "early", 0), finish=True)
+    expected = [(1, "early"), (2, "b"), (3, "other"), (4, "out of order")]
+    assert_same_rows(job.read("first_deliveries").select("post_id", "text"), expected)
+
+
+@pytest.mark.parametrize("n_slices", [1, 4, 12])
+def test_an_archive_lands_whole_and_in_order_in_even_slices(spark, n_slices):
+    arrivals = [number**3 / 1000 for number in range(240)]
+    archive = posts_frame(spark, [post(n, "x", arrival) for n, arrival in enumerate(arrivals)])
+    feed, n_landed = ArchiveFeed(archive.repartition(5), n_slices=n_slices), 0
+    assert feed.n_waiting == n_slices
+    while feed.n_waiting:
+        feed.land_next()
+        landed = sorted(post_id for (post_id,) in rows_of(feed.landed().select("post_id")))
+        assert landed == list(range(len(landed)))
+        assert len(landed) - n_landed == pytest.approx(240 / n_slices, abs=3)
+        n_landed = len(landed)
+    assert n_landed == 240
+
+
 def test_a_spell_survives_exactly_five_quiet_minutes_across_batches(spark, tmp_path):
     deployment = Deployment(spark, tmp_path, hashtags.publish_tag_spells)
     assert deployment.run(post(1, "#a", 0), post(2, "#b", 300)).read("tag_spells").isEmpty()
@@ -274,6 +300,15 @@ def test_mood_is_the_same_with_a_word_list_too_long_to_inline(spark, data_dir):
     assert_matches_sql(job.read("mood"), live.POST_SENTIMENT_STREAM_SQL, data_dir)
 
 
+def test_batches_leave_no_scratch_tables_or_caches_behind(spark, data_dir, tmp_path):
+    lexicon = Lexicon(read_table(spark, data_dir, "term_weights"), max_inline_bytes=0)
+    scratch = Path(scratch_folder(spark, "test").removeprefix("file:")).parent
+    before = set(scratch.iterdir()), set(spark.sparkContext._jsc.getPersistentRDDs())
+    Deployment(spark, tmp_path, partial(sentiment.publish_mood, lexicon=lexicon)).run(post(1, "a"))
+    assert set(scratch.iterdir()) == before[0]
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before[1]
+
+
 def test_live_scores_follow_the_exact_model(spark):
     data_dir = sample_dir("sf0.001")
     exact = brute_force.best_svm(rows_of(read_reviews(spark, data_dir).select("sentence", "label")))

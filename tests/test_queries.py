@@ -14,8 +14,8 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
-# These report on an empty input too, in one row.
-SUMMARIES = {"kmeans_cost", "kmeans_refine_centers", "roc_auc"}
+# These report on an empty input too, in this many rows.
+SUMMARIES = {"kmeans_cost": 1, "kmeans_refine_centers": 1, "roc_auc": 1, "svm_learning_curve": 5}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -33,7 +33,7 @@ def test_query_takes_empty_tables(spark, empty_dir, name):
     if name in STATEMENTS:
         assert_matches_sql(result, STATEMENTS[name], empty_dir)
     else:
-        assert len(result.collect()) == (name in SUMMARIES)
+        assert len(result.collect()) == SUMMARIES.get(name, 0)
 
 
 def test_every_query_says_what_it_is_for():

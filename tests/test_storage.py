@@ -1,5 +1,6 @@
 """Scratch space, reports and the tables that are written batch by batch."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -32,6 +33,17 @@ def test_scratch_space_is_under_the_sessions_checkpoint_folder(spark):
     assert root.removeprefix("file:") in file
 
 
+def test_brief_scratch_removes_only_the_folders_made_inside_it(spark):
+    def new_folder():
+        return Path(storage.scratch_folder(spark, "test").removeprefix("file:"))
+
+    before = new_folder()
+    with storage.brief_scratch(spark):
+        inside = new_folder()
+        assert inside.exists()
+    assert [folder.exists() for folder in (before, inside, new_folder())] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
@@ -67,7 +79,6 @@ def test_appending_a_batch_again_replaces_it(spark, tmp_path, partition_by):
     for batch_id in (0, 1, 1):
         table.append(small_frame(spark, [("a", batch_id)], SCHEMA), batch_id)
     assert_same_rows(table.read(), [("a", 0), ("a", 1)])
-    assert_same_rows(table.read(before_batch=1), [("a", 0)])
 
 
 def test_merges_insert_update_and_delete_once(spark, tmp_path):

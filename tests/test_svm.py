@@ -1,17 +1,23 @@
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LinearSVC
+from pyspark.ml.feature import CountVectorizer
 
 from feedlens.frames import small_frame
-from feedlens.operators import hinge, svm
+from feedlens.functions.text import words
+from feedlens.operators import hinge, selection, solver, splits, svm
 from feedlens.operators.descent import Descent, descend
+from feedlens.operators.lexicon import Lexicon, audit_terms
 from feedlens.operators.svm import TextModel, fit_svm, update_model
 from feedlens.plans import classifiers, sentiment_steps
 from feedlens.plans.inputs import read_points, read_reviews
-from feedlens.sources.tables import read_table
+from feedlens.session import scoped_settings
+from feedlens.sources.tables import SCHEMAS, read_table
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, sample_dir
+from tests.support import assert_same_rows, physical_plan, rows_of, sample_dir
 
 # Made-up reviews, with an empty sentence, one of spaces alone and a contradiction.
 FEW_REVIEWS = [
@@ -72,10 +78,30 @@ def test_a_stored_model_scores_the_same_and_unknown_words_score_zero(spark, tmp_
         TextModel.load(spark, str(tmp_path))
 
 
+def test_a_fit_is_no_worse_than_that_of_the_built_in_estimator(spark):
+    reviews = read_reviews(spark, sample_dir("sf0.001"))
+    tokens = reviews.withColumn("words", words("sentence"))
+    counts = CountVectorizer(inputCol="words", outputCol="features").fit(tokens).transform(tokens)
+    built_in = LinearSVC(regParam=0.01, fitIntercept=False, standardization=False).fit(counts)
+    reached = built_in.summary().objectiveHistory[-1]
+    assert loss_of(fit_svm(reviews, "sentence"), reviews) <= reached + solver.TOLERANCE
+
+
+def test_margins_hold_across_arrow_batches_and_keep_the_weights_out_of_the_plan(spark):
+    model = TextModel(np.full(100_000, 0.125))
+    texts = [None, "a b", "  ", "", None, None, " a  b ", "long " * 5_000, "  "]
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        scored = model.score(small_frame(spark, zip(texts), "text string").coalesce(1), "text")
+        expected = [(t, None if t is None else len(brute_force.words(t)) / 8) for t in texts]
+        assert_same_rows(scored.drop("prediction"), expected)
+    assert len(physical_plan(scored)) < 5_000
+
+
 def test_a_fit_is_identical_for_any_layout_and_way_of_adding_up(spark, monkeypatch):
     reviews = read_reviews(spark, sample_dir("sf0.01"))
     in_one_task = fit_svm(reviews, "sentence")
     monkeypatch.setattr(hinge, "_MAX_FETCHED_SUMS", 0)
+    monkeypatch.setattr(hinge, "_MIN_WORDS_PER_TASK", 1)
     spread = fit_svm(reviews.repartition(20, "line_id"), "sentence")
     assert np.array_equal(in_one_task.weights, spread.weights)
 
@@ -115,12 +141,51 @@ def test_cross_validation_matches_the_exact_models(spark):
         assert rows[0].auc == pytest.approx(brute_force.auc(labels, margins), abs=0.02)
 
 
+def test_the_learning_curve_matches_exact_models_of_nested_training_sets(spark):
+    reviews = read_reviews(spark, sample_dir("sf0.01"))
+    fold = splits.fold_number(4, splits.SPLIT_SEED + 1)
+    training = rows_of(reviews.where(~splits.is_test()).select("sentence", "label", fold))
+    held_out = reviews.where(splits.is_test()).collect()
+    curve = selection.learning_curve(reviews, "sentence", n_doublings=2).collect()
+    assert [point.train_share for point in curve] == [0.25, 0.5, 1.0]
+    for point in curve:
+        examples = [row[:2] for row in training if row[2] < 4 * point.train_share]
+        assert point.n_train == len(examples)
+        assert point.n_train == pytest.approx(point.train_share * len(training), rel=0.1)
+        exact = brute_force.best_svm(examples)
+        margins = [brute_force.margin(exact, row.sentence) for row in held_out]
+        area = brute_force.auc([row.label for row in held_out], margins)
+        assert point.auc == pytest.approx(area, abs=0.01)
+
+
+def test_a_word_list_is_audited_against_a_fitted_model(spark):
+    reviews = reviews_frame(spark, [("good film", 1), ("bad film", 0), ("fab", 1), ("dull", 0)])
+    terms = {"good": 1, "bad": 1, "film": 1, "never": -1, "dull": 0}
+    rows = [(term, Decimal(weight)) for term, weight in terms.items()]
+    listed = small_frame(spark, rows, SCHEMAS["term_weights"])
+    fitted = svm.word_weights(reviews, "sentence", fit_svm(reviews, "sentence"))
+    assert_same_rows(
+        audit_terms(Lexicon(listed), fitted).select("word", "n_occurrences", "verdict"),
+        [
+            ("good", 1, "confirmed"),
+            ("bad", 1, "contradicted"),
+            ("dull", 1, "contradicted"),
+            ("film", 2, "unclear"),
+            ("never", 0, "unused"),
+            ("fab", 1, "missing"),
+        ],
+    )
+
+
 @pytest.mark.parametrize(
     ("max_broadcast_bytes", "n_partitions", "limit"),
     [(2**20, 1, 100_000), (2**20, 40, 4), (0, 3, 4)],
     ids=["to the end", "many tasks", "joined weights"],
 )
-def test_descent_follows_its_rule_exactly(spark, max_broadcast_bytes, n_partitions, limit):
+def test_descent_follows_its_rule_exactly(
+    spark, monkeypatch, max_broadcast_bytes, n_partitions, limit
+):
+    monkeypatch.setattr(hinge, "_MIN_WORDS_PER_TASK", 1)
     examples = FEW_REVIEWS * 9 + [("rare", 0)] if limit == 4 else [("a b", 1), ("c c", 0), (" ", 1)]
     weights, n_iterations = brute_force.descent(examples, limit)
     reviews = reviews_frame(spark, examples).repartition(n_partitions, "line_id")
