@@ -12,8 +12,9 @@ from feedlens.frames import store
 from feedlens.functions.periods import SECOND_MS
 from feedlens.jobs import backfill, geo_clusters, line_files, spam
 from feedlens.jobs.sentiment import classify_reviews
-from feedlens.operators import kmeans, splits
-from feedlens.operators.svm import TextModel
+from feedlens.operators.classification import splits
+from feedlens.operators.classification.svm import TextModel
+from feedlens.operators.clustering import kmeans
 from feedlens.plans.catalog import all_queries
 from feedlens.plans.inputs import read_lexicon
 from feedlens.session import build_session

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from feedlens.frames import materialize
 from feedlens.functions.periods import LAST_FIVE_MINUTES, Windows
-from feedlens.operators.deliveries import first_deliveries
-from feedlens.operators.lengths import window_averages, with_text
+from feedlens.operators.posts.deliveries import first_deliveries
+from feedlens.operators.posts.lengths import window_averages, with_text
 from feedlens.sinks.tables import DELETED, KeyedTable
 
 _FIGURES = ("n_posts", "avg_chars", "avg_words")

@@ -6,30 +6,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.concurrency import side_by_side
-from feedlens.frames import small_frame, store
+from feedlens.frames import cached, small_frame, store
 from feedlens.functions.geometry import Center, centers_literal
-from feedlens.operators import kmeans
-from feedlens.operators.kmeans import Cluster, total_cost
-from feedlens.operators.ordering import number_rows
-from feedlens.operators.regions import assign, store_centers
+from feedlens.operators.clustering import kmeans
+from feedlens.operators.clustering.kmeans import Cluster, total_cost
+from feedlens.operators.clustering.regions import assign, store_centers
+from feedlens.operators.ordering import number_sorted_rows
+from feedlens.session import task_count
 from feedlens.sinks import reports
 from feedlens.sources.geo import geo_points, parse_geo_lines
 
 
+def _sorted_by_cluster(points: DataFrame, centers: Sequence[Center]) -> DataFrame:
+    order = ["center_id", "line_id"]
+    assigned = assign(points, centers).select(*points.columns, "center_id")
+    ranges = assigned.repartitionByRange(task_count(points.sparkSession), *order)
+    return ranges.sortWithinPartitions(order)
+
+
 def list_by_cluster(points: DataFrame, centers: Sequence[Center]) -> DataFrame:
     """Add each point's `center_id`, and its `list_position` by center and then input order."""
-    assigned = assign(points, centers).select(*points.columns, "center_id")
-    return number_rows(assigned, ["center_id", "line_id"], "list_position")
+    return number_sorted_rows(_sorted_by_cluster(points, centers), "list_position")
 
 
 def write_cluster_listing(
     points: DataFrame, centers: Sequence[Center], output_dir: str
 ) -> DataFrame:
-    """Write the report `listing`, a line per message sorted by cluster, and return its rows."""
-    line = reports.fill_in(reports.CLUSTER_LINE, "last_field", "center_id")
-    listing = list_by_cluster(points, centers).withColumn("report_line", line)
-    reports.write_report(listing, output_dir, "listing", ["list_position"])
-    return listing
+    """Write the report `listing`, a line per message sorted by cluster, and return its rows.
+
+    One sort serves both the text and the rows' `list_position`.
+    """
+    line = {"report_line": reports.fill_in(reports.CLUSTER_LINE, "last_field", "center_id")}
+    with cached(_sorted_by_cluster(points, centers)) as ordered:
+        reports.write_report(ordered.withColumns(line), output_dir, "listing")
+        return number_sorted_rows(ordered, "list_position").withColumns(line)
 
 
 def _write_summary(spark: SparkSession, clusters: Sequence[Cluster], output_dir: str) -> None:

@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from feedlens.concurrency import side_by_side
 from feedlens.frames import store
-from feedlens.operators.evaluation import hard_auc
-from feedlens.operators.features import with_features
-from feedlens.operators.splits import SPLIT_SEED, TEST_SHARE, is_test, with_holdout_matches
-from feedlens.operators.svm import TextModel, fit_svm
+from feedlens.operators.classification.evaluation import hard_auc
+from feedlens.operators.classification.features import with_features
+from feedlens.operators.classification.splits import (
+    SPLIT_SEED,
+    TEST_SHARE,
+    is_test,
+    with_holdout_matches,
+)
+from feedlens.operators.classification.svm import TextModel, fit_svm
 from feedlens.sinks import reports
 from feedlens.sources.reviews import labeled_reviews, parse_review_lines
 
@@ -26,7 +31,7 @@ def write_prediction_report(listed: DataFrame, output_dir: str) -> DataFrame:
     labels = (F.col(name).cast("double") for name in ("prediction", "label"))
     line = reports.fill_in(reports.PREDICTION_LINE, "sentence", *labels)
     report = listed.withColumn("report_line", line)
-    reports.write_report(report, output_dir, "report", ["list_position"])
+    reports.write_report(report.orderBy("list_position"), output_dir, "report")
     return report
 
 

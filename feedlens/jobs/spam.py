@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from feedlens.frames import store
 from feedlens.functions.text import HASHTAG_MARK
-from feedlens.operators.evaluation import margin_auc
-from feedlens.operators.hashtags import tag_rows
+from feedlens.operators.classification.evaluation import margin_auc
+from feedlens.operators.classification.splits import SPLIT_SEED, TEST_SHARE, is_test
+from feedlens.operators.classification.svm import TextModel, fit_svm
 from feedlens.operators.ordering import number_rows
-from feedlens.operators.splits import SPLIT_SEED, TEST_SHARE, is_test
-from feedlens.operators.svm import TextModel, fit_svm
+from feedlens.operators.posts.hashtags import tag_rows
 from feedlens.sinks import reports
 
 

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from feedlens.frames import cached, fits_in, store
 from feedlens.functions.text import words
-from feedlens.operators.hinge import Probe, packed_examples
-from feedlens.operators.skew import MAX_BROADCAST_BYTES, salted
-from feedlens.operators.svm import REGULARIZATION
+from feedlens.operators.classification.hinge import Probe, packed_examples
+from feedlens.operators.classification.svm import REGULARIZATION
+from feedlens.operators.skew import MAX_BROADCAST_BYTES
 from feedlens.session import task_count
 from feedlens.storage import scratch_folder
 
@@ -89,9 +89,10 @@ def _joined_pulls(examples: DataFrame) -> Iterator[Callable[[DataFrame], DataFra
         .groupBy("line_id", "word")
         .agg(F.sum(2 * F.col("label") - 1).alias("signed_count"))
     )
+    salt = F.pmod(F.xxhash64("line_id"), F.lit(8 * n_tasks))
     with (
         cached(counts) as by_review,
-        cached(salted(by_review, "line_id").repartition(n_tasks, "word", "salt")) as by_word,
+        cached(by_review.withColumn("salt", salt).repartition(n_tasks, "word", "salt")) as by_word,
         cached(by_word.select("word", "salt").distinct()) as salts,
     ):
 

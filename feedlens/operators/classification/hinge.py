@@ -26,9 +26,9 @@ _BLOCK_SCHEMA = "signs binary, folds binary, lengths binary, indices binary"
 _SHARD_SCHEMA = StructType().add("start", "long").add("totals", "binary")
 _SHARD_LENGTH = 2**14
 # Up to this many sums from all tasks are fetched as they are; more are first added by a shuffle.
-_MAX_FETCHED_SUMS = 2**22
-# A task returns a full set of sums however little it read, so it should read this many words.
-_MIN_WORDS_PER_TASK = 2**21
+_MAX_FETCHED_SUMS = 2**21
+# A task returns a full set of sums however little it did, so it should score this many words.
+_MIN_WORDS_PER_TASK = 2**20
 _GRAIN = 2.0**-24
 
 Batches = Iterator[pa.RecordBatch]
@@ -108,12 +108,12 @@ class PackedExamples:
             totals[0] += len(block["signs"])
             np.add.at(totals[1:], block["indices"], 1.0)
 
-        max_tasks = task_count(blocks.sparkSession)
-        counts = _sum_over_blocks(blocks, max_tasks, count_block, None, 1 + n_features)
+        self._blocks = blocks
+        self._max_tasks = min(task_count(blocks.sparkSession), blocks.rdd.getNumPartitions()) or 1
+        counts = _sum_over_blocks(blocks, self._max_tasks, count_block, None, 1 + n_features)
+        self._n_words = int(counts[1:].sum())
         self.n_examples = int(counts[0])
         self.frequencies = counts[1:] / max(self.n_examples, 1)
-        self._blocks = blocks
-        self._n_tasks = min(max_tasks, 1 + int(counts[1:].sum()) // _MIN_WORDS_PER_TASK)
 
     def measure(self, probes: Sequence[Probe]) -> list[HingeSums]:
         """The sums for every probe, from one pass."""
@@ -135,7 +135,8 @@ class PackedExamples:
 
         models = [tuple(probe) for probe in probes]
         size = len(probes) * (n_scalars + len(self.frequencies))
-        totals = _sum_over_blocks(self._blocks, self._n_tasks, add_block, models, size)
+        n_tasks = min(self._max_tasks, 1 + len(probes) * self._n_words // _MIN_WORDS_PER_TASK)
+        totals = _sum_over_blocks(self._blocks, n_tasks, add_block, models, size)
         return [HingeSums(*s[:n_scalars], s[n_scalars:]) for s in np.split(totals, len(probes))]
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.frames import fits_in
+from feedlens.frames import fits_in, materialize
 from feedlens.functions.columns import constant
 from feedlens.functions.text import words
-from feedlens.operators.evaluation import prediction
-from feedlens.operators.skew import lookup, with_row_ids
+from feedlens.operators.classification.evaluation import prediction
+from feedlens.operators.skew import lookup
 
 MARGIN_TYPE = "decimal(18,3)"
 TOTAL_MARGIN_TYPE = "decimal(28,3)"
@@ -62,10 +62,11 @@ class Lexicon:
         return rows.withColumn("_thousandths", total)
 
     def _join(self, rows: DataFrame, text: str) -> DataFrame:
-        numbered = with_row_ids(rows)
+        # The ids are stored, so that both sides of the join see the same ones.
+        numbered = materialize(rows.withColumn("row_id", F.monotonically_increasing_id()), "rows")
         occurrences = numbered.select("row_id", F.explode(words(text)).alias("word"))
         totals = (
-            lookup(occurrences, self._thousandths, "word", spread_by="row_id")
+            lookup(occurrences, self._thousandths, "word")
             .groupBy("row_id")
             .agg(F.sum("thousandths").alias("_thousandths"))
         )

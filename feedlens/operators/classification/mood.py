@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from feedlens.functions.geometry import Center
 from feedlens.functions.periods import HOUR_MS, LAST_FIVE_MINUTES, Windows, period_start
 from feedlens.functions.text import HASHTAG_MARK, tags
-from feedlens.operators.lengths import with_text
-from feedlens.operators.lexicon import TOTAL_MARGIN_TYPE, Lexicon
-from feedlens.operators.regions import assign
-from feedlens.operators.trends import TOP_TAGS, rank_tags
+from feedlens.operators.classification.lexicon import TOTAL_MARGIN_TYPE, Lexicon
+from feedlens.operators.clustering.regions import assign
+from feedlens.operators.posts.lengths import with_text
+from feedlens.operators.posts.trends import TOP_TAGS, rank_tags
 from feedlens.operators.windows import window_sums
 from feedlens.sources.geo import located_posts
 

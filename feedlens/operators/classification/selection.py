@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from feedlens.concurrency import side_by_side
 from feedlens.frames import materialize, small_frame
-from feedlens.operators.evaluation import margin_auc
-from feedlens.operators.solver import Problem
-from feedlens.operators.splits import SPLIT_SEED, fold_number, is_test
-from feedlens.operators.svm import REGULARIZATION, fit_together
+from feedlens.operators.classification.evaluation import margin_auc
+from feedlens.operators.classification.solver import Problem
+from feedlens.operators.classification.splits import SPLIT_SEED, fold_number, is_test
+from feedlens.operators.classification.svm import REGULARIZATION, fit_together
 
 
 def _areas(scored: DataFrame, n_models: int) -> list[float | None]:

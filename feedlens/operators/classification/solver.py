@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from feedlens.operators.hinge import HingeSums, PackedExamples, Probe
+from feedlens.operators.classification.hinge import HingeSums, PackedExamples, Probe
 
 logger = logging.getLogger(__name__)
 

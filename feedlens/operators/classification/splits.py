@@ -40,7 +40,7 @@ def with_holdout_matches(reviews: DataFrame) -> DataFrame:
     )
     repeated = materialize(groups.where(F.col("n_alike") > 1), "alike")
     return (
-        lookup(keyed, repeated, "_bag", spread_by="line_id")
+        lookup(keyed, repeated, "_bag")
         .select(
             *reviews.columns,
             F.coalesce("n_alike", F.lit(1)).alias("n_alike"),

@@ -19,10 +19,15 @@ from pyspark.sql import functions as F
 from feedlens.frames import small_frame, store
 from feedlens.functions.columns import ColumnOrName
 from feedlens.functions.text import words
-from feedlens.operators.evaluation import prediction
-from feedlens.operators.features import FEATURE_RECIPE, N_BUCKETS, bucket_of, word_buckets
-from feedlens.operators.hinge import PackedExamples, packed_examples
-from feedlens.operators.solver import Problem, minimize
+from feedlens.operators.classification.evaluation import prediction
+from feedlens.operators.classification.features import (
+    FEATURE_RECIPE,
+    N_BUCKETS,
+    bucket_of,
+    word_buckets,
+)
+from feedlens.operators.classification.hinge import PackedExamples, packed_examples
+from feedlens.operators.classification.solver import Problem, minimize
 
 REGULARIZATION = 0.01
 

@@ -1,7 +1,7 @@
-"""Who posts how much, about what and from where.
+"""Each author's home region, by which their posts without coordinates can be placed.
 
-One account may write a large share of the feed. Every figure is therefore first aggregated per
-author and text, tag or region, which spreads that account over many tasks.
+One account may write a large share of the feed. Its posts are counted per region where they are
+read, and its home comes back to them through a lookup that is safe for such keys.
 """
 
 from collections.abc import Sequence
@@ -12,58 +12,22 @@ from pyspark.sql import functions as F
 from feedlens.frames import materialize
 from feedlens.functions.columns import most_frequent
 from feedlens.functions.geometry import Center
-from feedlens.operators.hashtags import tag_rows
-from feedlens.operators.lengths import length_means, length_totals, with_text
-from feedlens.operators.regions import assign
+from feedlens.operators.clustering.regions import assign
 from feedlens.operators.skew import lookup
 from feedlens.sources.geo import has_position, with_coordinates
 
 
-def _with_author(posts: DataFrame) -> DataFrame:
-    return posts.where(F.col("user_id").isNotNull())
-
-
 def _with_own_region(posts: DataFrame, centers: Sequence[Center]) -> DataFrame:
     """Add the `center_id` nearest to a post's position, or null if it has none."""
     region = F.when(has_position(), F.col("center_id")).alias("center_id")
     return assign(with_coordinates(posts), centers).select(*posts.columns, region)
 
 
-def posting_profiles(posts: DataFrame) -> DataFrame:
-    """Each author's volume, variety, mean lengths and favorite tag."""
-    texts = with_text(_with_author(posts))
-    copies = F.col("count")
-    volume = (
-        texts.groupBy("user_id", "text")
-        .count()
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("n_distinct_texts"),
-            *(F.sum(value * copies).alias(name) for name, value in length_totals().items()),
-        )
-    )
-    favorites = (
-        tag_rows(texts, "user_id")
-        .groupBy("user_id", "tag")
-        .count()
-        .groupBy("user_id")
-        .agg(F.sum(copies).alias("n_tags"), most_frequent("tag", copies).alias("top_tag"))
-    )
-    return volume.join(favorites, "user_id", "left").select(
-        "user_id",
-        "n_posts",
-        "n_distinct_texts",
-        *length_means(),
-        F.coalesce("n_tags", F.lit(0)).alias("n_tags"),
-        "top_tag",
-    )
-
-
 def home_regions(posts: DataFrame, centers: Sequence[Center]) -> DataFrame:
     """Each author's home: the region with most of their located posts, if they have any."""
     located = F.when(F.col("center_id").isNotNull(), F.col("count")).otherwise(0)
     return (
-        _with_own_region(_with_author(posts), centers)
+        _with_own_region(posts.where(F.col("user_id").isNotNull()), centers)
         .groupBy("user_id", "center_id")
         .count()
         .groupBy("user_id")

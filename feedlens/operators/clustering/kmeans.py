@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from feedlens.frames import cached
 from feedlens.functions.columns import constant, seeded_fraction
 from feedlens.functions.geometry import CENTERS_TYPE, Center, NearestCenter, centers_value
-from feedlens.operators.kmeans_starts import choose_start, histograms
-from feedlens.operators.regions import assign
+from feedlens.operators.clustering.kmeans_starts import choose_start, histograms
+from feedlens.operators.clustering.regions import assign
 
 N_CLUSTERS = 4
 MAX_ITERATIONS = 100

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.geometry import Center
 from feedlens.functions.periods import MINUTE_MS, period_start
-from feedlens.operators.hashtags import tag_rows
-from feedlens.operators.regions import assign
+from feedlens.operators.clustering.regions import assign
+from feedlens.operators.posts.hashtags import tag_rows
 from feedlens.sources.geo import located_posts
 
 

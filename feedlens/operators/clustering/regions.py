@@ -18,10 +18,10 @@ from feedlens.functions.geometry import (
     centers_literal,
     squared_distance_to,
 )
-from feedlens.operators.hashtags import tag_rows
 from feedlens.operators.ordering import first_per_group
+from feedlens.operators.posts.hashtags import tag_rows
+from feedlens.operators.posts.trends import TOP_TAGS, rank_tags
 from feedlens.operators.skew import lookup
-from feedlens.operators.trends import TOP_TAGS, rank_tags
 
 _SHAPES_TYPE = "array<struct<center_id: bigint, n: bigint, x: double, y: double, spread: double>>"
 
@@ -129,7 +129,7 @@ def swapped_points(points: DataFrame, min_ratio: int = 20) -> DataFrame:
     counts = celled.groupBy("cell").agg(F.count("*").alias("n_here"))
     mirrored = counts.select(F.reverse("cell").alias("cell"), F.col("n_here").alias("n_swapped"))
     suspect = counts.join(mirrored, "cell").where(F.col("n_swapped") >= min_ratio * F.col("n_here"))
-    found = lookup(celled, materialize(suspect, "cells"), "cell", spread_by="line_id")
+    found = lookup(celled, materialize(suspect, "cells"), "cell")
     return found.where(F.col("n_here").isNotNull()).select(*points.columns, "n_here", "n_swapped")
 
 

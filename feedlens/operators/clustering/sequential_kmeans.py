@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedlens.frames import cached
 from feedlens.functions.columns import constant
 from feedlens.functions.geometry import Center
-from feedlens.operators.kmeans import Cluster, Fit, Passes
+from feedlens.operators.clustering.kmeans import Cluster, Fit, Passes
 
 _SLOTS_PER_PASS = 64
 

@@ -41,21 +41,26 @@ def _totals_of_earlier_ranges(ranged: DataFrame, values: Sequence[ColumnOrName])
     return [constant(offset, "array<bigint>")[F.col("_range")] for offset in offsets]
 
 
-def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Number all rows from 1 without gaps. `order` must leave no ties.
+def number_sorted_rows(ordered: DataFrame, name: str) -> DataFrame:
+    """Number from 1, without gaps, the rows of a frame that has just been sorted.
 
-    The rows are sorted into ranges and stored. A position is then the row's number within its
-    range plus the sizes of the ranges before it.
+    Its partitions are ranges of the order, and are stored. A position is then the row's number
+    within its range plus the sizes of the ranges before it.
     """
     place = {
         "_range": F.spark_partition_id(),
         "_row": F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_MASK),
     }
-    ranged = materialize(rows.orderBy(*order).withColumns(place), "ranges")
+    ranged = materialize(ordered.withColumns(place), "ranges")
     [earlier] = _totals_of_earlier_ranges(ranged, [F.lit(1)])
     return ranged.withColumn(name, earlier + F.col("_row") + 1).drop(*place)
 
 
+def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Number all rows from 1 without gaps. `order` must leave no ties."""
+    return number_sorted_rows(rows.orderBy(*order), name)
+
+
 def with_running_totals(
     rows: DataFrame, order: Sequence[ColumnOrName], totals: Mapping[str, str]
 ) -> DataFrame:

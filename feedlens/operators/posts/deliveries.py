@@ -9,8 +9,8 @@ from feedlens.frames import materialize
 from feedlens.functions.columns import seeded_fraction
 from feedlens.functions.numbers import whole_quotient
 from feedlens.functions.periods import EVERY_HALF_MINUTE, MINUTE_MS, Windows, period_start
-from feedlens.operators.lengths import with_text
 from feedlens.operators.ordering import first_per_group, number_rows
+from feedlens.operators.posts.lengths import with_text
 from feedlens.operators.skew import can_broadcast
 
 # A post is on time if its writing and arrival times differ by no more than this.

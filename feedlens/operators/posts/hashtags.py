@@ -7,8 +7,8 @@ from feedlens.frames import materialize
 from feedlens.functions.columns import most_frequent
 from feedlens.functions.text import HASHTAG_MARK, base_tag, is_hashtag, tag_of, tags
 from feedlens.operators.ordering import number_rows
+from feedlens.operators.posts.vocabulary import word_rows
 from feedlens.operators.skew import lookup
-from feedlens.operators.vocabulary import word_rows
 from feedlens.session import task_count
 
 # A longer tag list is paired in pieces of this many first tags, which go to different tasks.
@@ -89,7 +89,7 @@ def tags_used_together(posts: DataFrame) -> DataFrame:
     members = tag_sets.select(F.explode("tags").alias("tag"), "n_rows")
     rows_per_tag = materialize(members.groupBy("tag").agg(F.sum("n_rows").alias("n")), "tag-rows")
     result = _shared_rows(tag_sets)
-    result = lookup(result, rows_per_tag.toDF("tag_a", "n_a"), "tag_a", spread_by="tag_b")
-    result = lookup(result, rows_per_tag.toDF("tag_b", "n_b"), "tag_b", spread_by="tag_a")
+    result = lookup(result, rows_per_tag.toDF("tag_a", "n_a"), "tag_a")
+    result = lookup(result, rows_per_tag.toDF("tag_b", "n_b"), "tag_b")
     overlap = F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))
     return result.select("tag_a", "tag_b", "n_both", "n_a", "n_b", overlap.alias("overlap"))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import ColumnOrName
 from feedlens.functions.periods import DAY_MS, HOUR_MS, LAST_FIVE_MINUTES, Windows, period_start
-from feedlens.operators.hashtags import tag_rows
-from feedlens.operators.lengths import with_text
+from feedlens.operators.posts.hashtags import tag_rows
+from feedlens.operators.posts.lengths import with_text
 
 # 2^13 hashes: at most 64 KiB per sketch, and a standard error of 1.1%.
 LOG2_SKETCH_SIZE = 13

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.periods import LAST_FIVE_MINUTES, Windows
-from feedlens.operators.hashtags import tag_rows
 from feedlens.operators.ordering import first_per_group
+from feedlens.operators.posts.hashtags import tag_rows
 from feedlens.operators.windows import pane_sums, window_sums
 from feedlens.session import task_count
 

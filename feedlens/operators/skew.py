@@ -1,13 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.frames import fits_in, materialize
-from feedlens.functions.columns import ColumnOrName
+from feedlens.frames import fits_in
 from feedlens.session import task_count
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+_MAX_SALTS = 2_000
 
 
 def can_broadcast(table: DataFrame) -> bool:
@@ -15,27 +15,25 @@ def can_broadcast(table: DataFrame) -> bool:
     return fits_in(table, MAX_BROADCAST_BYTES)
 
 
-def salted(rows: DataFrame, spread_by: ColumnOrName) -> DataFrame:
-    """Add a `salt` that spreads the rows of any one key over all cores."""
-    n_salts = 8 * task_count(rows.sparkSession)
-    return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)).cast("int"))
+def _is_among_commonest(rows: DataFrame, key: str, n_keys: int) -> Column:
+    """Whether a key is one of the `n_keys` with most rows. No other holds 1 / `n_keys` of them."""
+    counts = rows.groupBy(F.xxhash64(key)).count()
+    commonest = counts.orderBy(F.desc("count")).take(n_keys)
+    return F.xxhash64(key).isin([key_hash for key_hash, _ in commonest])
 
 
-def with_row_ids(rows: DataFrame) -> DataFrame:
-    """Add a `row_id` that tells even exact copies apart. It is stored, so it never changes."""
-    return materialize(rows.withColumn("row_id", F.monotonically_increasing_id()), "row-ids")
-
-
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str | None = None) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left-join to `rows` a `table` of any size that has one row per key.
 
     The table is measured, so it should be cheap to read twice. If it proves small, it is broadcast.
-    Otherwise the rows are salted by the column `spread_by`, or by a new row id, and each table row
-    is copied only to the salts that its key really has.
+    Otherwise the rows of the commonest keys are salted, and their table rows copied to every salt.
+    The salt comes from the partition that a row is read in. That separates even exact copies and,
+    unlike a random number, is the same when a lost task runs again.
     """
     if can_broadcast(table):
         return rows.join(F.broadcast(table), key, "left")
-    spread = salted(rows, spread_by) if spread_by else salted(with_row_ids(rows), "row_id")
-    spread = spread.select(*rows.columns, "salt")
-    copies = spread.select(key, "salt").distinct().join(table, key)
-    return spread.join(copies, [key, "salt"], "left").drop("salt")
+    n_salts = min(task_count(rows.sparkSession), _MAX_SALTS)
+    salts_of_key = F.when(_is_among_commonest(rows, key, n_salts), n_salts).otherwise(1)
+    spread = rows.withColumn("_salt", F.spark_partition_id() % salts_of_key)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts_of_key - 1)))
+    return spread.join(copies, [key, "_salt"], "left").drop("_salt")

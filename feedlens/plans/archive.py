@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.frames import materialize
-from feedlens.operators import authors, deliveries, hashtags, lengths, reach, vocabulary
+from feedlens.operators.posts import authors, deliveries, hashtags, lengths, reach, vocabulary
 from feedlens.plans import sql
 from feedlens.sources.feed import decode_feed
 from feedlens.sources.tables import read_table

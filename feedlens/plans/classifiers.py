@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.jobs import sentiment, spam
-from feedlens.operators import descent, selection, svm
-from feedlens.operators.lexicon import audit_terms
+from feedlens.operators.classification import descent, selection, svm
+from feedlens.operators.classification.lexicon import audit_terms
 from feedlens.plans.inputs import read_lexicon, read_points, read_reviews
 from feedlens.sources.tables import read_table
 from feedlens.storage import scratch_folder

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.frames import small_frame
 from feedlens.jobs import geo_clusters
-from feedlens.operators import kmeans, regions
+from feedlens.operators.clustering import kmeans, regions
 from feedlens.plans import sql
 from feedlens.plans.inputs import read_points
 from feedlens.sources.lines import scan_numbered_text

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.operators.lexicon import Lexicon
+from feedlens.operators.classification.lexicon import Lexicon
 from feedlens.sources.geo import geo_points
 from feedlens.sources.reviews import labeled_reviews
 from feedlens.sources.tables import read_table

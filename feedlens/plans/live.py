@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.operators.svm import fit_svm
+from feedlens.operators.classification.svm import fit_svm
 from feedlens.plans import sql
 from feedlens.plans.inputs import read_lexicon, read_points, read_reviews
 from feedlens.sinks.versions import ModelVersions
@@ -280,19 +280,13 @@ def regional_mood_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     posts = _arrivals(spark, data_dir, "text", "geo")
     points, reviews = read_points(spark, data_dir), read_reviews(spark, data_dir)
-    job, feed = scratch_job(posts), ArchiveFeed(posts)
+    job = scratch_job(posts)
     versions = ModelVersions(spark, f"{job.output_dir}/models")
     regional_mood.refit_models(versions, points, reviews)
-    regional_mood.publish_regional_mood(feed.stream, job, versions)
-    with job.running(paced=False) as queries:
-        query = queries["regional_mood"]
-        feed.land_next()
-        query.processAllAvailable()
+
+    def refit(feed: ArchiveFeed) -> None:
         arrived = located_posts(feed.landed()).select("x", "y")
         regional_mood.refit_models(versions, points.select("x", "y").union(arrived), reviews)
-        while feed.n_waiting:
-            feed.land_next()
-            query.processAllAvailable()
-    job.finish(catch_up_first=False)
-    feed.close()
-    return job.read("regional_mood")
+
+    define = partial(regional_mood.publish_regional_mood, versions=versions)
+    return replay(posts, define, job, once_under_way=refit).read("regional_mood")

@@ -7,7 +7,7 @@ published figures came from.
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.functions.periods import EVERY_SECOND, LAST_FIVE_MINUTES, Windows
-from feedlens.operators import hashtags, lengths, trends, vocabulary
+from feedlens.operators.posts import hashtags, lengths, trends, vocabulary
 from feedlens.plans import sql
 from feedlens.sources.tables import read_table
 

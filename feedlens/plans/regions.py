@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.jobs.geo_clusters import write_cluster_listing
-from feedlens.operators import authors, mood, movement, regions
+from feedlens.operators.classification import mood
+from feedlens.operators.clustering import homes, movement, regions
 from feedlens.plans import sql
 from feedlens.plans.inputs import read_lexicon, read_points
 from feedlens.sources.geo import parse_geo_lines
@@ -120,7 +121,7 @@ REGION_SPAM_PROFILE_SQL = f"""WITH {_ASSIGNED}
 
 def user_home_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's home region, by which their posts without coordinates can be placed."""
-    return authors.home_regions(read_table(spark, data_dir, "posts"), read_centers(spark, data_dir))
+    return homes.home_regions(read_table(spark, data_dir, "posts"), read_centers(spark, data_dir))
 
 
 USER_HOME_REGIONS_SQL = f"""WITH {sql.POSTS},
@@ -135,7 +136,7 @@ USER_HOME_REGIONS_SQL = f"""WITH {sql.POSTS},
 def post_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's region: by its own coordinates if it has any, or else by its author's home."""
     posts, centers = read_table(spark, data_dir, "posts"), read_centers(spark, data_dir)
-    return authors.place_posts(posts.select("post_id", "user_id", "geo"), centers).drop("geo")
+    return homes.place_posts(posts.select("post_id", "user_id", "geo"), centers).drop("geo")
 
 
 POST_REGIONS_SQL = f"""WITH {sql.POSTS}

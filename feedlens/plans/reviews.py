@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.jobs import sentiment
-from feedlens.operators import evaluation, features, splits
-from feedlens.operators.lexicon import error_words
+from feedlens.operators.classification import evaluation, features, splits
+from feedlens.operators.classification.lexicon import error_words
 from feedlens.plans import sql
 from feedlens.plans.inputs import read_lexicon, read_reviews
 from feedlens.sources.reviews import parse_review_lines

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from feedlens.frames import small_frame
 from feedlens.jobs.sentiment import first_reviews
-from feedlens.operators.evaluation import roc_summary
-from feedlens.operators.features import with_features
-from feedlens.operators.splits import is_test, with_holdout_matches
-from feedlens.operators.svm import TextModel, fit_svm
+from feedlens.operators.classification.evaluation import roc_summary
+from feedlens.operators.classification.features import with_features
+from feedlens.operators.classification.splits import is_test, with_holdout_matches
+from feedlens.operators.classification.svm import TextModel, fit_svm
 from feedlens.plans import sql
 from feedlens.plans.inputs import read_reviews
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.functions.periods import EVERY_SECOND, LAST_FIVE_MINUTES
 from feedlens.jobs.backfill import backfill_averages
-from feedlens.operators import lengths, mood, reach, trends
+from feedlens.operators.classification import mood
+from feedlens.operators.posts import lengths, reach, trends
 from feedlens.plans import sql
 from feedlens.plans.inputs import read_lexicon
 from feedlens.sources.tables import read_table

@@ -29,13 +29,12 @@ def fill_in(template: str, *values: ColumnOrName) -> Column:
     return F.concat(*parts)
 
 
-def write_report(rows: DataFrame, folder: str, report: str, order: Sequence[ColumnOrName]) -> None:
+def write_report(ordered: DataFrame, folder: str, report: str) -> None:
     """Write each row's `report_line` to text files in `<folder>/<report>`, replacing that report.
 
-    Read in name order, the files follow `order`. The sort is distributed, and every task writes its
-    own file.
+    Every task writes its own file. Read in name order, the files keep the order of a sorted frame.
     """
-    rows.orderBy(*order).select("report_line").write.mode("overwrite").text(f"{folder}/{report}")
+    ordered.select("report_line").write.mode("overwrite").text(f"{folder}/{report}")
 
 
 def write_summary(spark: SparkSession, folder: str, lines: Sequence[str]) -> None:

@@ -5,6 +5,8 @@ number, so writing it twice leaves the same table.
 """
 
 from collections.abc import Sequence
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,13 +44,24 @@ class AppendTable:
         return self._spark.read.schema(self._schema).parquet(self._path).select(self._schema.names)
 
 
+class _Part(NamedTuple):
+    """The last change of every key that the merges from `since` to `version` touched."""
+
+    since: int
+    version: int
+
+    @property
+    def span(self) -> int:
+        return self.version - self.since + 1
+
+
 class KeyedTable:
-    """A table with one row per key that takes inserts, updates and deletes.
+    """A table with one row per key that takes inserts, updates and deletes, in plain Parquet.
 
-    A merge writes only the changed rows, as the next version, so its cost does not grow with the
-    table. Readers take each key's latest version. Every `compact_every` merges, the current rows
-    are written out as a snapshot, which bounds what readers must go through. A version counts only
-    once it is completely written, so a reader never sees half a merge.
+    A merge writes only the changed rows, as the next version, and readers take each key's latest.
+    Once `compact_every` parts of a similar span have gathered, they are folded into one. Readers
+    therefore open few parts, and a row is rewritten only a few times however long a job runs. A
+    part counts only once it is completely written, so a reader never sees half a merge.
     """
 
     def __init__(
@@ -57,7 +70,7 @@ class KeyedTable:
         path: str,
         schema: str,
         key: Sequence[str],
-        compact_every: int = 32,
+        compact_every: int = 16,
     ) -> None:
         self._spark = spark
         self._path = path
@@ -81,49 +94,68 @@ class KeyedTable:
             # A stateful stream commits its state only when the batch is read to the end.
             changes.write.format("noop").mode("append").save()
             return
-        deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
-        self._write(changes.select(*self._schema.names, deleted.alias(DELETED)), version, "changes")
-        parts = self._current_parts()
-        if len(parts) > self._compact_every:
-            self._write(self.read().withColumn(DELETED, F.lit(False)), version, "snapshot")
-            # Parts are removed one snapshot late, so that running readers can finish.
-            for folder in self._superseded:
-                self._owned.discard(folder)
-            self._superseded = [self._folder(old) for old, _ in parts if old < version]
+        if DELETED not in changes.columns:
+            changes = changes.withColumn(DELETED, F.lit(False))
+        self._write(changes, _Part(version, version))
+        self._compact()
 
     def read(self) -> DataFrame:
         """The current rows."""
-        folders = [folder for _, folder in self._current_parts()]
-        if not folders:
+        parts = self._current_parts()
+        if not parts:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        stored = StructType(list(self._schema)).add(DELETED, "boolean").add("version", "long")
-        rows = self._spark.read.schema(stored).option("basePath", self._path).parquet(*folders)
-        if len(folders) > 1:
-            rows = first_per_group(rows, self._key, [F.desc("version")], 1, "_recency")
-        return rows.where(~F.col(DELETED)).select(self._schema.names)
+        return self._last_changes(parts).where(~F.col(DELETED)).select(self._schema.names)
 
     def latest_version(self) -> int:
         """The version of the last complete merge, or -1 if there was none."""
-        return max((version for version, _ in self._current_parts()), default=-1)
+        return max((part.version for part in self._current_parts()), default=-1)
 
-    def _folder(self, version: int) -> str:
+    def _version_folder(self, version: int) -> str:
         return f"{self._path}/version={version}"
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        part = f"{self._folder(version)}/part={kind}"
-        self._owned.create(self._folder(version))
-        rows.write.mode("overwrite").parquet(part)
-        storage.mark_complete(self._spark, part)
+    def _folder(self, part: _Part) -> str:
+        return f"{self._version_folder(part.version)}/since={part.since}"
 
-    def _current_parts(self) -> list[tuple[int, str]]:
-        """Version and folder of the complete changes, newest first, down to the last snapshot."""
-        parts = []
+    def _write(self, rows: DataFrame, part: _Part) -> None:
+        self._owned.create(self._version_folder(part.version))
+        rows.select(*self._schema.names, DELETED).write.parquet(self._folder(part), "overwrite")
+        storage.mark_complete(self._spark, self._folder(part))
+
+    def _current_parts(self) -> list[_Part]:
+        """The fewest complete parts that cover all merges, newest first."""
+        parts: list[_Part] = []
         for version in reversed(storage.list_numbers(self._spark, self._path, "version")):
-            snapshot, changes = (
-                f"{self._folder(version)}/part={kind}" for kind in ("snapshot", "changes")
-            )
-            if storage.is_complete(self._spark, snapshot):
-                return [*parts, (version, snapshot)]
-            if storage.is_complete(self._spark, changes):
-                parts.append((version, changes))
+            if parts and version >= parts[-1].since:
+                continue
+            starts = storage.list_numbers(self._spark, self._version_folder(version), "since")
+            found = (_Part(since, version) for since in starts)
+            parts += [p for p in found if storage.is_complete(self._spark, self._folder(p))][:1]
         return parts
+
+    def _last_changes(self, parts: Sequence[_Part]) -> DataFrame:
+        stored = StructType(list(self._schema)).add(DELETED, "boolean").add("version", "long")
+        reader = self._spark.read.schema(stored).option("basePath", self._path)
+        rows = reader.parquet(*map(self._folder, parts))
+        if len(parts) == 1:
+            return rows
+        return first_per_group(rows, self._key, [F.desc("version")], 1, "_recency")
+
+    def _foldable(self, parts: Sequence[_Part]) -> list[_Part]:
+        """The newest parts up to the first much longer one, if there are enough of them."""
+        too_long = parts[0].span * self._compact_every
+        similar = list(takewhile(lambda part: part.span < too_long, parts))
+        return similar if len(similar) >= self._compact_every else []
+
+    def _compact(self) -> None:
+        superseded = []
+        while folded := self._foldable(parts := self._current_parts()):
+            rows = self._last_changes(folded)
+            # A deletion must stay for as long as an older part may hold its key.
+            rows = rows.where(~F.col(DELETED)) if folded == parts else rows
+            self._write(rows, _Part(folded[-1].since, folded[0].version))
+            superseded += [self._version_folder(part.version) for part in folded[1:]]
+        if superseded:
+            # Parts are removed one compaction late, so that running readers can finish.
+            for folder in self._superseded:
+                self._owned.discard(folder)
+            self._superseded = superseded

@@ -38,7 +38,7 @@ def scan_numbered_text(spark: SparkSession, path: str) -> DataFrame:
         "split", (F.col("n_so_far") - F.col("last")).alias("shift")
     )
     line_id = (F.col("place") + F.col("shift")).alias("line_id")
-    return lookup(lines, shifts, "split", spread_by="place").select(line_id, "line")
+    return lookup(lines, shifts, "split").select(line_id, "line")
 
 
 def read_lines(spark: SparkSession, path: str, line_format: str | None = None) -> DataFrame:

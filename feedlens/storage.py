@@ -37,10 +37,19 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
         write_text(spark, f"{folder}/{_COMPLETION_MARKER}", "")
 
 
+def _scheme(spark: SparkSession, path: str) -> str:
+    file_system, _ = _locate(spark, path)
+    return file_system.getUri().getScheme()
+
+
 def is_mounted(spark: SparkSession, path: str) -> bool:
     """Whether `path` is served by the operating system rather than HDFS or an object store."""
-    file_system, _ = _locate(spark, path)
-    return file_system.getUri().getScheme() == "file"
+    return _scheme(spark, path) == "file"
+
+
+def moves_atomically(spark: SparkSession, path: str) -> bool:
+    """Whether a folder moved to `path` appears all at once. Object stores copy it file by file."""
+    return _scheme(spark, path) in ("file", "hdfs")
 
 
 def list_numbers(spark: SparkSession, folder: str, column: str) -> list[int]:

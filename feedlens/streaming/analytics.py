@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.periods import EVERY_SECOND, LAST_FIVE_MINUTES
-from feedlens.operators.trends import with_ranking_lists
+from feedlens.operators.posts.trends import with_ranking_lists
 from feedlens.sources.landing import read_landed
 from feedlens.streaming.averages import publish_averages
 from feedlens.streaming.job import LiveJob

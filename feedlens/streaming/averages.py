@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.geometry import Center
 from feedlens.functions.periods import EVERY_SECOND, LAST_FIVE_MINUTES, Windows
-from feedlens.operators.lengths import length_means, length_totals, window_averages, with_text
-from feedlens.operators.regions import assign
+from feedlens.operators.clustering.regions import assign
+from feedlens.operators.posts.lengths import length_means, length_totals, window_averages, with_text
 from feedlens.sinks.reports import SECOND_AVERAGE_LINE, SLIDING_AVERAGE_LINE, fill_in
 from feedlens.sources.geo import located_posts
 from feedlens.streaming.job import LiveJob

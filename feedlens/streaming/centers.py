@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlens.frames import small_frame
 from feedlens.functions.geometry import CENTER_SCHEMA, Center
 from feedlens.functions.periods import EVERY_FIVE_MINUTES, MINUTE_MS, Windows
-from feedlens.operators.sequential_kmeans import MovingCenter, follow_slots
+from feedlens.operators.clustering.sequential_kmeans import MovingCenter, follow_slots
 from feedlens.sources.geo import located_posts
 from feedlens.streaming.carry import Batch, CarriedRows
 from feedlens.streaming.job import LiveJob

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.periods import MINUTE_MS, SECOND_MS
-from feedlens.operators.hashtags import tag_rows
+from feedlens.operators.posts.hashtags import tag_rows
 from feedlens.streaming.job import LiveJob
 from feedlens.streaming.tuning import large_state, session_state
 

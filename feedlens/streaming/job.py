@@ -166,15 +166,28 @@ class LiveJob:
     # Running
 
     @contextmanager
-    def running(self, *, paced: bool = True) -> Iterator[dict[str, StreamingQuery]]:
-        """Run inside the block, each output at its cadence or, unless `paced`, at full speed."""
+    def running(self) -> Iterator[dict[str, StreamingQuery]]:
+        """Run inside the block, each output at its cadence."""
         self._require_open()
+        with self._started(_every, defer_closing=False) as queries:
+            yield queries
 
-        def trigger(every_ms: int) -> dict:
-            return {"processingTime": f"{every_ms if paced else 0} milliseconds"}
+    @contextmanager
+    def running_unpaced(self) -> Iterator[Callable[[], None]]:
+        """Run inside the block at full speed, and give a function that waits for what has landed.
 
-        with self._started(trigger, defer_closing=False) as queries:
-            yield queries
+        Aggregations emit the windows that a batch ends only in the next one.
+        """
+        self._require_open()
+        with self._started(lambda _: _every(0), defer_closing=True) as queries:
+
+            def wait() -> None:
+                # A look at the input that began before the last landing can end the first wait.
+                for query in 2 * list(queries.values()):
+                    query.processAllAvailable()
+
+            yield wait
+            wait()
 
     def run_forever(self) -> None:
         """Run until an output fails or is stopped."""
@@ -243,6 +256,10 @@ class LiveJob:
                 query.stop()
 
 
+def _every(millis: int) -> dict[str, str]:
+    return {"processingTime": f"{millis} milliseconds"}
+
+
 def _run_handler(
     handle: BatchHandler, batch_id: int, rows: DataFrame, previous_ms: int, complete_ms: int
 ) -> None:

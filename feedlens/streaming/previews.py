@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.periods import EVERY_SECOND
-from feedlens.operators.hashtags import hashtag_index
-from feedlens.operators.lengths import text_stats, with_lengths, with_text
 from feedlens.operators.ordering import first_per_group
+from feedlens.operators.posts.hashtags import hashtag_index
+from feedlens.operators.posts.lengths import text_stats, with_lengths, with_text
 from feedlens.streaming.carry import Batch, CarriedRows
 from feedlens.streaming.job import BatchHandler, LiveJob
 

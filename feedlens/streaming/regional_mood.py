@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from feedlens.concurrency import side_by_side
 from feedlens.functions.geometry import Center
 from feedlens.functions.periods import LAST_FIVE_MINUTES, Windows
-from feedlens.operators import kmeans
-from feedlens.operators.hashtags import tag_rows
-from feedlens.operators.lengths import with_text
-from feedlens.operators.regions import assign, store_centers
-from feedlens.operators.svm import TextModel, fit_svm
-from feedlens.operators.trends import rank_tags, with_ranking_lists
+from feedlens.operators.classification.svm import TextModel, fit_svm
+from feedlens.operators.clustering import kmeans
+from feedlens.operators.clustering.regions import assign, store_centers
+from feedlens.operators.posts.hashtags import tag_rows
+from feedlens.operators.posts.lengths import with_text
+from feedlens.operators.posts.trends import rank_tags, with_ranking_lists
 from feedlens.operators.windows import panes_to_windows
 from feedlens.sinks.versions import ModelVersions
 from feedlens.sources.geo import located_posts

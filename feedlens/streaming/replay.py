@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Callable
+from contextlib import nullcontext
+from functools import partial
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
@@ -60,6 +62,7 @@ class ArchiveFeed:
         storage.make_folder(self._spark, self._landed_dir)
         _write_slices(table, order, n_slices, self._waiting_dir)
         self._waiting = storage.list_numbers(self._spark, self._waiting_dir, "slice")
+        self.lands_atomically = storage.moves_atomically(self._spark, self._landed_dir)
         self.stream = read_landed(self._spark, self._landed_dir, table.schema)
 
     @property
@@ -96,19 +99,27 @@ def replay(
     *,
     order: str = "received_at",
     n_slices: int = 0,
+    once_under_way: Callable[[ArchiveFeed], None] = lambda feed: None,
 ) -> LiveJob:
     """Feed `table` in order to the outputs that `define` declares, and return the finished job.
 
-    The job is stopped while a slice lands and then resumes from its checkpoints. It therefore sees
-    every slice whole, even on storage that cannot move a folder atomically.
+    The job must see every slice whole. Where a slice lands all at once, the job keeps running, and
+    its state loaded, up to the last. Elsewhere it stops for each and resumes from its checkpoints.
+    `once_under_way` is called between the first slice and the second.
     """
     job = job or scratch_job(table)
     feed = ArchiveFeed(table, order, n_slices)
     define(feed.stream, job)
-    while feed.n_waiting > 1:
-        feed.land_next()
-        job.catch_up(defer_closing=True)
+    stopping = nullcontext(partial(job.catch_up, defer_closing=True))
     feed.land_next()
+    if feed.n_waiting:
+        with job.running_unpaced() if feed.lands_atomically else stopping as catch_up:
+            catch_up()
+            once_under_way(feed)
+            while feed.n_waiting > 1:
+                feed.land_next()
+                catch_up()
+        feed.land_next()
     job.finish(catch_up_first=False)
     feed.close()
     return job

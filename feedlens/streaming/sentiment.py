@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from feedlens.concurrency import side_by_side
 from feedlens.frames import cached, small_frame
 from feedlens.functions.periods import LAST_FIVE_MINUTES, MINUTE_MS, Windows
-from feedlens.operators.lengths import with_text
-from feedlens.operators.lexicon import TOTAL_MARGIN_TYPE, Lexicon
-from feedlens.operators.svm import TextModel, update_model
+from feedlens.operators.classification.lexicon import TOTAL_MARGIN_TYPE, Lexicon
+from feedlens.operators.classification.svm import TextModel, update_model
+from feedlens.operators.posts.lengths import with_text
 from feedlens.operators.windows import panes_to_windows, window_sums
 from feedlens.sinks.versions import ModelVersions
 from feedlens.sources.reviews import labeled_reviews

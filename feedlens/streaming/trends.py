@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.periods import LAST_FIVE_MINUTES, Windows
 from feedlens.functions.text import tags
-from feedlens.operators.deliveries import ON_TIME_MS, lateness_reason
-from feedlens.operators.hashtags import tag_rows
-from feedlens.operators.trends import TOP_TAGS, rank_tags, spikes
+from feedlens.operators.posts.deliveries import ON_TIME_MS, lateness_reason
+from feedlens.operators.posts.hashtags import tag_rows
+from feedlens.operators.posts.trends import TOP_TAGS, rank_tags, spikes
 from feedlens.operators.windows import panes_to_windows
 from feedlens.streaming.carry import Batch, OpenPanes
 from feedlens.streaming.job import BatchHandler, LiveJob

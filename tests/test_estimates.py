@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.operators import deliveries, reach
+from feedlens.operators.posts import deliveries, reach
 from feedlens.plans import archive, sql, trends
 from feedlens.sources.tables import read_table
 from tests.support import START_MS, assert_matches_sql, assert_same_rows, rows_of, sample_dir

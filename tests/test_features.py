@@ -4,8 +4,13 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from feedlens.frames import small_frame
-from feedlens.operators.features import N_BUCKETS, bucket_of, explain_features, with_features
-from feedlens.operators.splits import is_test
+from feedlens.operators.classification.features import (
+    N_BUCKETS,
+    bucket_of,
+    explain_features,
+    with_features,
+)
+from feedlens.operators.classification.splits import is_test
 from feedlens.plans import reviews, sentiment_steps
 from feedlens.plans.inputs import read_reviews
 from tests import brute_force

@@ -11,13 +11,7 @@ from feedlens.plans.inputs import read_points
 from feedlens.sources.geo import geo_points
 from feedlens.sources.tables import read_centers, read_table
 from tests import brute_force
-from tests.support import (
-    assert_same_rows,
-    lines_frame,
-    read_report,
-    rows_of,
-    sample_dir,
-)
+from tests.support import assert_same_rows, lines_frame, read_report, rows_of, sample_dir
 
 # Made-up located posts in two towns, and a header.
 TWO_TOWNS = ["10,0,1,1,east", "x,y", "0,0,1,1,0,west, really", "12,0,1,1,1,far", "0,2,1,1,up"]

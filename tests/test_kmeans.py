@@ -5,8 +5,8 @@ import pytest
 
 from feedlens.frames import small_frame
 from feedlens.functions.geometry import Center
-from feedlens.operators import kmeans, regions
-from feedlens.operators.topics import topic_clusters, typical_words
+from feedlens.operators.clustering import kmeans, regions
+from feedlens.operators.clustering.topics import topic_clusters, typical_words
 from feedlens.plans import cluster_steps, clustering
 from feedlens.plans.inputs import read_points
 from feedlens.sources.geo import located_posts

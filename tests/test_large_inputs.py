@@ -5,14 +5,16 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from feedlens.frames import small_frame
+from feedlens.jobs.geo_clusters import write_cluster_listing
 from feedlens.operators import skew
-from feedlens.operators.lexicon import Lexicon
+from feedlens.operators.classification.lexicon import Lexicon
 from feedlens.operators.ordering import number_rows, with_running_totals
 from feedlens.plans import archive, cluster_steps, regions, reviews
-from feedlens.plans.inputs import read_reviews
+from feedlens.plans.inputs import read_points, read_reviews
 from feedlens.session import scoped_settings
-from feedlens.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows_of
+from feedlens.sources.tables import read_centers, read_table
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, read_report, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -40,17 +42,35 @@ def test_totals_run_across_ranges(spark):
     assert_same_rows(totals, zip(falling, accumulate(falling), strict=True))
 
 
-@pytest.mark.parametrize("spread_by", ["id", None])
-def test_a_hot_key_is_spread_over_the_tasks(spark, spread_by):
-    rows = spark.range(9_000).withColumn("key", F.when(F.col("id") < 8_000, 0).otherwise(1))
+@pytest.mark.parametrize("are_copies", [False, True])
+def test_a_hot_key_is_spread_over_the_tasks(spark, are_copies):
+    key = F.when(F.col("id") < 8_000, 0).otherwise(1)
+    rows = spark.range(9_000, numPartitions=36).withColumn("key", key)
     table = spark.range(1).select(F.lit(0).alias("key"), F.lit("hot").alias("value"))
-    joined = skew.lookup(rows if spread_by else rows.drop("id"), table, "key", spread_by)
+    joined = skew.lookup(rows.drop("id") if are_copies else rows, table, "key")
     placed = joined.groupBy(F.spark_partition_id(), "value").count().collect()
     assert sum(row["count"] for row in placed if row.value == "hot") == 8_000
     assert sum(row["count"] for row in placed if row.value is None) == 1_000
     assert max(row["count"] for row in placed) < 4_000
 
 
+def test_a_lookup_keeps_common_rare_unknown_and_null_keys_once_each(spark):
+    keys = [None] * 50 + [0] * 50 + list(range(1, 200))
+    rows = small_frame(spark, zip(keys), "key bigint")
+    table = spark.range(150).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    expected = [(key, -key if key is not None and key < 150 else None) for key in keys]
+    assert_same_rows(skew.lookup(rows, table, "key"), expected)
+    assert skew.lookup(rows.where("key < 0"), table, "key").isEmpty()
+
+
+def test_a_listing_of_many_files_reads_in_the_order_of_its_positions(spark, data_dir, tmp_path):
+    points, centers = read_points(spark, data_dir), read_centers(spark, data_dir)
+    listing = write_cluster_listing(points, centers, str(tmp_path))
+    assert len(list(tmp_path.glob("listing/part-*"))) > 1
+    expected = enumerate(read_report(tmp_path / "listing"), start=1)
+    assert_same_rows(listing.select("list_position", "report_line"), expected)
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [

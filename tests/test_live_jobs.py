@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from feedlens import storage
 from feedlens.frames import small_frame
 from feedlens.functions.geometry import Center
-from feedlens.operators.lexicon import Lexicon
-from feedlens.operators.svm import TextModel
+from feedlens.operators.classification.lexicon import Lexicon
+from feedlens.operators.classification.svm import TextModel
 from feedlens.plans import live, sql
 from feedlens.plans.inputs import read_reviews
 from feedlens.sinks.versions import ModelVersions
@@ -26,7 +27,6 @@ from feedlens.sources.tables import (
     read_centers,
     read_table,
 )
-from feedlens.storage import scratch_folder
 from feedlens.streaming import (
     analytics,
     averages,
@@ -202,6 +202,30 @@ def test_an_archive_lands_whole_and_in_order_in_even_slices(spark, n_slices):
     assert n_landed == 240
 
 
+def test_a_replay_on_an_object_store_stops_while_slices_land(spark, data_dir, monkeypatch):
+    n_running, land_next = [], ArchiveFeed.land_next
+
+    def count_then_land(feed):
+        n_running.append(len(spark.streams.active))
+        land_next(feed)
+
+    monkeypatch.setattr(storage, "moves_atomically", lambda *_: False)
+    monkeypatch.setattr(ArchiveFeed, "land_next", count_then_land)
+    alerts = live.hashtag_spike_alerts_stream(spark, data_dir)
+    assert_matches_sql(alerts, live.HASHTAG_SPIKE_ALERTS_STREAM_SQL, data_dir)
+    assert n_running == [0, 0, 0]
+
+
+def test_a_job_at_its_cadence_publishes_what_lands_while_it_runs(spark, tmp_path):
+    deployment = Deployment(spark, tmp_path, previews.publish_post_previews)
+    job = deployment.job()
+    with job.running() as queries:
+        deployment.land(post(1, "closed", 0), post(2, "open", 5))
+        for _ in range(2):
+            queries["post_previews"].processAllAvailable()
+        assert rows_of(job.read("post_previews").select("text")) == [("closed",)]
+
+
 def test_a_spell_survives_exactly_five_quiet_minutes_across_batches(spark, tmp_path):
     deployment = Deployment(spark, tmp_path, hashtags.publish_tag_spells)
     assert deployment.run(post(1, "#a", 0), post(2, "#b", 300)).read("tag_spells").isEmpty()
@@ -302,7 +326,7 @@ def test_mood_is_the_same_with_a_word_list_too_long_to_inline(spark, data_dir):
 
 def test_batches_leave_no_scratch_tables_or_caches_behind(spark, data_dir, tmp_path):
     lexicon = Lexicon(read_table(spark, data_dir, "term_weights"), max_inline_bytes=0)
-    scratch = Path(scratch_folder(spark, "test").removeprefix("file:")).parent
+    scratch = Path(storage.scratch_folder(spark, "test").removeprefix("file:")).parent
     before = set(scratch.iterdir()), set(spark.sparkContext._jsc.getPersistentRDDs())
     Deployment(spark, tmp_path, partial(sentiment.publish_mood, lexicon=lexicon)).run(post(1, "a"))
     assert set(scratch.iterdir()) == before[0]
@@ -365,14 +389,13 @@ def test_regional_mood_switches_models_without_a_stop(spark, tmp_path):
     define = partial(regional_mood.publish_regional_mood, versions=versions)
     deployment = Deployment(spark, tmp_path, define)
     job = deployment.job()
-    with job.running(paced=False) as queries:
-        query = queries["regional_mood"]
+    with job.running_unpaced() as wait:
         deployment.land(post(1, "wicked #a", 0, geo=(0.0, 1.0)))
-        query.processAllAvailable()
+        wait()
         # The northern town is now the western one, yet keeps its id.
         assert refit(["0,0", "-1,50"], label=1) == 2
         deployment.land(post(2, "wicked #b #b", 1, geo=(0.0, 2.0)), post(3, "", 2, geo=(0.0, 49.0)))
-        query.processAllAvailable()
+        wait()
     job.finish()
     first = job.read("regional_mood").where(F.col("window_end_ms") == START_MS + 30_000)
     expected = [(0, 2, 1, 0.5, ["b", "a"], [2, 1], 1, 2), (1, 1, 0, 0.0, [], [], 2, 2)]

@@ -27,6 +27,10 @@ def versions_in(folder):
     return sorted(path.name for path in folder.glob("version=*"))
 
 
+def parts_of(table):
+    return {"/".join(file.split("/")[-3:-1]) for file in table.read().inputFiles()}
+
+
 def test_scratch_space_is_under_the_sessions_checkpoint_folder(spark):
     [file] = materialize(spark.range(3, numPartitions=1), "test").inputFiles()
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -67,7 +71,7 @@ def test_a_failure_in_a_nested_concurrent_action_is_raised(spark):
 def test_a_report_of_several_files_reads_in_order(spark, tmp_path):
     rows = spark.range(500).repartition(6).withColumn("report_line", fill_in("no. %s!", "id"))
     with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_report(rows, str(tmp_path), "numbers", ["id"])
+        write_report(rows.orderBy("id"), str(tmp_path), "numbers")
     assert len(list(tmp_path.glob("numbers/part-*"))) > 1
     assert read_report(tmp_path / "numbers") == [f"no. {number}!" for number in range(500)]
 
@@ -109,8 +113,19 @@ def test_compaction_keeps_the_rows_and_removes_only_what_this_run_wrote(spark, t
     for value in range(1, 6):
         table.merge(changes(spark, ("a", None), ("b", value)))
     assert_same_rows(table.read(), [("old", 0), ("b", 5)])
-    assert {file.split("/")[-3] for file in table.read().inputFiles()} == {"version=4", "version=5"}
-    assert versions_in(tmp_path) == [f"version={number}" for number in (0, 2, 3, 4, 5)]
+    assert parts_of(table) == {"version=3/since=0", "version=5/since=4"}
+    assert versions_in(tmp_path) == [f"version={number}" for number in (0, 3, 4, 5)]
+
+
+def test_compaction_leaves_old_parts_alone_and_keeps_the_deletions_of_their_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=2)
+    rows = [("a", 0), ("b", 0), ("c", 0), ("c", None), ("a", None), ("d", 0)]
+    for version, row in zip((0, 1, 5, 6, 8, 9), rows, strict=True):
+        table.merge(changes(spark, row), version)
+    assert parts_of(table) == {"version=6/since=0", "version=9/since=8"}
+    assert_same_rows(table.read(), [("b", 0), ("d", 0)])
+    (tmp_path / "version=9/since=8/_SUCCESS").unlink()
+    assert_same_rows(table.read(), [("b", 0), ("d", 0)])
 
 
 def test_a_model_version_counts_only_once_it_is_written(spark, tmp_path):

@@ -8,10 +8,10 @@ from pyspark.ml.feature import CountVectorizer
 
 from feedlens.frames import small_frame
 from feedlens.functions.text import words
-from feedlens.operators import hinge, selection, solver, splits, svm
-from feedlens.operators.descent import Descent, descend
-from feedlens.operators.lexicon import Lexicon, audit_terms
-from feedlens.operators.svm import TextModel, fit_svm, update_model
+from feedlens.operators.classification import hinge, selection, solver, splits, svm
+from feedlens.operators.classification.descent import Descent, descend
+from feedlens.operators.classification.lexicon import Lexicon, audit_terms
+from feedlens.operators.classification.svm import TextModel, fit_svm, update_model
 from feedlens.plans import classifiers, sentiment_steps
 from feedlens.plans.inputs import read_points, read_reviews
 from feedlens.session import scoped_settings

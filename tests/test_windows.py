@@ -1,8 +1,8 @@
 import pytest
 
 from feedlens.functions.periods import EVERY_SECOND, LAST_FIVE_MINUTES, Windows
-from feedlens.operators import trends
-from feedlens.operators.lengths import window_averages
+from feedlens.operators.posts import trends
+from feedlens.operators.posts.lengths import window_averages
 from tests.support import START_MS, assert_same_rows, post, posts_frame
 
 
