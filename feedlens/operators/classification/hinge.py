@@ -105,15 +105,18 @@ class PackedExamples:
 
     def __init__(self, blocks: DataFrame, n_features: int) -> None:
         def count_block(totals: np.ndarray, block: Block, _: None) -> None:
-            totals[0] += len(block["signs"])
-            np.add.at(totals[1:], block["indices"], 1.0)
+            """Count the tasks that have blocks, the examples, and then each feature."""
+            totals[0] = 1
+            totals[1] += len(block["signs"])
+            np.add.at(totals[2:], block["indices"], 1.0)
 
+        n_tasks = task_count(blocks.sparkSession)
+        counts = _sum_over_blocks(blocks, n_tasks, count_block, None, 2 + n_features)
         self._blocks = blocks
-        self._max_tasks = min(task_count(blocks.sparkSession), blocks.rdd.getNumPartitions()) or 1
-        counts = _sum_over_blocks(blocks, self._max_tasks, count_block, None, 1 + n_features)
-        self._n_words = int(counts[1:].sum())
-        self.n_examples = int(counts[0])
-        self.frequencies = counts[1:] / max(self.n_examples, 1)
+        self._max_tasks = max(int(counts[0]), 1)
+        self._n_words = int(counts[2:].sum())
+        self.n_examples = int(counts[1])
+        self.frequencies = counts[2:] / max(self.n_examples, 1)
 
     def measure(self, probes: Sequence[Probe]) -> list[HingeSums]:
         """The sums for every probe, from one pass."""

@@ -93,7 +93,8 @@ STREAM_PREVIEW_SINK_SQL = f"""WITH {sql.POSTS}
 
 def stream_metrics_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post count and mean lengths of every finished second and five-minute window."""
-    return replay(_arrivals(spark, data_dir, "text"), averages.publish_averages).read("averages")
+    job = replay(_arrivals(spark, data_dir, "text"), averages.publish_averages)
+    return averages.published_averages(job)
 
 
 STREAM_METRICS_SINK_SQL = f"WITH {sql.POSTS} {_AVERAGES}"

@@ -5,14 +5,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A live job's outputs need more than the default hundred, or every batch compiles them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(app_name: str = "feedlens", master: str | None = None) -> SparkSession:
     """Return a session in UTC. Without `master`, the cluster is the one spark-submit names."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from feedlens.functions.periods import EVERY_SECOND, LAST_FIVE_MINUTES
 from feedlens.operators.posts.trends import with_ranking_lists
 from feedlens.sources.landing import read_landed
-from feedlens.streaming.averages import publish_averages
+from feedlens.streaming.averages import in_both_scopes, publish_averages, published_averages
+from feedlens.streaming.carry import Batch
 from feedlens.streaming.job import LiveJob
 from feedlens.streaming.previews import hashtag_previewer, post_previewer, previewable
 from feedlens.streaming.trends import tag_ranker
@@ -15,11 +16,15 @@ from feedlens.streaming.trends import tag_ranker
 def publish_post_analytics(posts: DataFrame, job: LiveJob) -> None:
     """Previews, averages and top tags, each second and over the last five minutes.
 
-    The tables are `post_previews`, `hashtag_previews`, `averages`, `second_top_tags`,
-    `sliding_top_tags`, and `without_text` for the rows that count nowhere.
+    The tables are `post_previews`, `hashtag_previews`, `second_averages`, `sliding_averages`,
+    `second_top_tags`, `sliding_top_tags`, and `without_text` for the rows that count nowhere.
     """
-    half_minute = LAST_FIVE_MINUTES.slide_ms
-    job.append("without_text", posts.where(F.col("text").isNull()), half_minute)
+    has_no_text = F.col("text").isNull()
+    without_text = job.append_table("without_text", posts.schema.toDDL())
+
+    def set_aside(batch: Batch) -> None:
+        without_text.append(batch.rows.where(has_no_text).select("whole.*"), batch.id)
+
     publish_averages(posts, job)
     job.on_batch(
         "seconds",
@@ -29,10 +34,11 @@ def publish_post_analytics(posts: DataFrame, job: LiveJob) -> None:
         tag_ranker(job, "second_top_tags", EVERY_SECOND),
     )
     job.on_batch(
-        "sliding_top_tags",
-        posts.select("received_at", "text"),
+        "half_minutes",
+        posts.select("received_at", "text", F.when(has_no_text, F.struct("*")).alias("whole")),
         tag_ranker(job, "sliding_top_tags", LAST_FIVE_MINUTES),
-        every_ms=half_minute,
+        set_aside,
+        every_ms=LAST_FIVE_MINUTES.slide_ms,
     )
 
 
@@ -47,9 +53,5 @@ def post_analytics_job(
 
 def window_overview(job: LiveJob) -> DataFrame:
     """One row per published window of either scope, with its averages and its ranking as lists."""
-    second, sliding = (
-        job.read(f"{scope}_top_tags").withColumn("scope", F.lit(scope))
-        for scope in ("second", "sliding")
-    )
-    rankings = second.unionByName(sliding)
-    return with_ranking_lists(job.read("averages"), rankings, ["scope", "window_end_ms"])
+    rankings = in_both_scopes(lambda scope: job.read(f"{scope}_top_tags"))
+    return with_ranking_lists(published_averages(job), rankings, ["scope", "window_end_ms"])

@@ -1,6 +1,7 @@
 """Live post counts and mean lengths."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,19 +15,30 @@ from feedlens.sources.geo import located_posts
 from feedlens.streaming.job import LiveJob
 from feedlens.streaming.tuning import small_state
 
+SCOPES = {"second": EVERY_SECOND, "sliding": LAST_FIVE_MINUTES}
 
-def _averages_by_scope(posts: DataFrame, job: LiveJob) -> DataFrame:
-    texts = job.watermarked(with_text(posts).select("received_at", "text"))
-    second, sliding = (
-        window_averages(texts, windows, "received_at").select(F.lit(scope).alias("scope"), "*")
-        for scope, windows in (("second", EVERY_SECOND), ("sliding", LAST_FIVE_MINUTES))
-    )
+
+def in_both_scopes(rows_of: Callable[[str], DataFrame]) -> DataFrame:
+    """The rows that a function gives for each scope's name, with that name as `scope`."""
+    second, sliding = (rows_of(scope).select(F.lit(scope).alias("scope"), "*") for scope in SCOPES)
     return second.unionByName(sliding)
 
 
+def _averages(posts: DataFrame, job: LiveJob, scope: str) -> DataFrame:
+    texts = job.watermarked(with_text(posts).select("received_at", "text"))
+    return window_averages(texts, SCOPES[scope], "received_at")
+
+
 def publish_averages(posts: DataFrame, job: LiveJob) -> None:
-    """Table `averages`: a row per finished second and per finished five-minute window."""
-    job.append("averages", _averages_by_scope(posts, job), settings=small_state())
+    """Tables `second_averages` and `sliding_averages`: a row per finished window."""
+    for scope, windows in SCOPES.items():
+        averages = _averages(posts, job, scope)
+        job.append(f"{scope}_averages", averages, windows.slide_ms, small_state())
+
+
+def published_averages(job: LiveJob) -> DataFrame:
+    """The rows of both tables of `publish_averages`, each with its `scope`."""
+    return in_both_scopes(lambda scope: job.read(f"{scope}_averages"))
 
 
 def publish_metrics_log(posts: DataFrame, job: LiveJob) -> None:
@@ -36,7 +48,7 @@ def publish_metrics_log(posts: DataFrame, job: LiveJob) -> None:
         fill_in(line, "metric", "average") for line in (SECOND_AVERAGE_LINE, SLIDING_AVERAGE_LINE)
     )
     log = (
-        _averages_by_scope(posts, job)
+        in_both_scopes(partial(_averages, posts, job))
         .select("scope", "window_end_ms", metrics.alias("metric", "average"))
         .withColumn("log_line", F.when(F.col("scope") == "second", second).otherwise(sliding))
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedlens import storage
 from feedlens.concurrency import Starter
-from feedlens.functions.columns import ColumnOrName, as_column
+from feedlens.functions.columns import ColumnOrName, as_column, constant
 from feedlens.functions.periods import Windows
 
 BEFORE_ALL_MS = -(2**62)
@@ -27,6 +27,11 @@ def _slot(folder: str, batch_id: int) -> str:
     return f"{folder}/slot-{batch_id % 2}"
 
 
+def _is_after(millis: ColumnOrName, bound_ms: int) -> Column:
+    """`millis > bound_ms`. A bare number would be compiled into the code, anew for every batch."""
+    return F.struct(as_column(millis).alias("ms")) > constant({"ms": bound_ms}, "ms bigint")
+
+
 @dataclass(frozen=True)
 class Batch:
     """A micro-batch, and how far the feed is complete before and after it.
@@ -45,8 +50,11 @@ class Batch:
 
     def closes(self, end_ms: ColumnOrName) -> Column:
         """Whether this is the batch that completes a window with the given end."""
-        end_ms = as_column(end_ms)
-        return (end_ms > self.previous_ms) & (end_ms <= self.complete_ms)
+        return _is_after(end_ms, self.previous_ms) & ~self.leaves_open(end_ms)
+
+    def leaves_open(self, end_ms: ColumnOrName) -> Column:
+        """Whether a window with the given end may still get rows after this batch."""
+        return _is_after(end_ms, self.complete_ms)
 
     def lagging(self, millis: int) -> Self:
         """The batch as seen by a time column that may trail arrival by up to `millis`."""
@@ -122,6 +130,6 @@ class OpenPanes:
         if self._windows.overlap_ms:
             # The same panes are both published and kept.
             panes = batch.cache(panes)
-        still_needed = F.col("pane_end_ms") > batch.complete_ms - self._windows.overlap_ms
+        still_needed = batch.leaves_open(F.col("pane_end_ms") + self._windows.overlap_ms)
         self._carried.keep(batch, panes.where(still_needed))
         return panes

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedlens.frames import small_frame
 from feedlens.functions.geometry import CENTER_SCHEMA, Center
@@ -36,7 +35,7 @@ def keep_centers_current(
     def handle(batch: Batch) -> None:
         slot_end = slots.pane_end("received_at").alias("slot_end_ms")
         points = waiting.added_to(batch, batch.rows.select(slot_end, "x", "y"))
-        waiting.keep(batch, points.where(F.col("slot_end_ms") > batch.complete_ms))
+        waiting.keep(batch, points.where(batch.leaves_open("slot_end_ms")))
         if current.latest_version() == batch.id:
             return
         before = [MovingCenter(*row) for row in current.read().collect() or centers]

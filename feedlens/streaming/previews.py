@@ -3,7 +3,6 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedlens.functions.periods import EVERY_SECOND
 from feedlens.operators.ordering import first_per_group
@@ -32,7 +31,7 @@ def _first_of_each_second(
         leaders = first_per_group(
             carried.added_to(batch, rows), ["window_end_ms"], order, limit, "list_position"
         )
-        still_open = leaders.where(F.col("window_end_ms") > batch.complete_ms)
+        still_open = leaders.where(batch.leaves_open("window_end_ms"))
         carried.keep(batch, still_open.drop("list_position"))
         return leaders.where(batch.closes("window_end_ms"))
 

@@ -3,6 +3,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from feedlens.session import SESSION_SETTINGS
 from tests import odd_rows
 from tests.support import sample_dir, write_tables
 
@@ -15,6 +16,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .appName("feedlens-tests")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         # Forty-five minutes off the hour, so that any reliance on the session's zone shows.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")

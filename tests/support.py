@@ -71,6 +71,20 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def lose_cached_blocks(spark: SparkSession) -> int:
+    """Drop the data of every cache, as a lost executor would, and return how many there were."""
+    caches = list(spark.sparkContext._jsc.getPersistentRDDs())
+    for rdd_id in caches:
+        spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(rdd_id, True)
+    return len(caches)
+
+
+def lose_shuffle_files(spark: SparkSession) -> None:
+    """Make Spark forget all shuffle output, as it does for a lost executor."""
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:

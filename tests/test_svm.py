@@ -17,7 +17,7 @@ from feedlens.plans.inputs import read_points, read_reviews
 from feedlens.session import scoped_settings
 from feedlens.sources.tables import SCHEMAS, read_table
 from tests import brute_force
-from tests.support import assert_same_rows, physical_plan, rows_of, sample_dir
+from tests.support import assert_same_rows, lose_cached_blocks, physical_plan, rows_of, sample_dir
 
 # Made-up reviews, with an empty sentence, one of spaces alone and a contradiction.
 FEW_REVIEWS = [
@@ -109,11 +109,10 @@ def test_a_fit_is_identical_for_any_layout_and_way_of_adding_up(spark, monkeypat
 def test_a_fit_survives_losing_its_cached_blocks_before_every_pass(spark, monkeypatch):
     reviews = read_reviews(spark, sample_dir("sf0.01"))
     undisturbed = fit_svm(reviews, "sentence")
-    context, measure = spark.sparkContext._jsc, hinge.PackedExamples.measure
+    measure = hinge.PackedExamples.measure
 
     def lose_blocks_then_measure(examples, probes):
-        for rdd_id in context.getPersistentRDDs():
-            context.sc().env().blockManager().master().removeRdd(rdd_id, True)
+        assert lose_cached_blocks(spark)
         return measure(examples, probes)
 
     monkeypatch.setattr(hinge.PackedExamples, "measure", lose_blocks_then_measure)
