@@ -130,18 +130,23 @@ class LiveJob:
     ) -> None:
         """Pass every micro-batch, read once, to handlers that publish the windows it completes.
 
-        Of a streaming aggregation in `rows`, a batch has the groups that it changed.
+        Of a streaming aggregation in `rows`, a batch has the groups that it changed. Rows that come
+        too far out of arrival order are also kept in the folder `out_of_order/<name>`.
         """
         clock = CarriedClock(self.spark, self.carry_dir(f"{name}_clock"))
+        late_dir = f"{self.output_dir}/out_of_order/{name}"
+        late_rows = AppendTable(self.spark, late_dir, rows.schema.toDDL())
         arrival = F.unix_millis("received_at")
 
         def process(arrivals: DataFrame, batch_id: int) -> None:
             previous_ms = clock.before(batch_id)
             complete = F.greatest(F.max(arrival) - self._disorder_ms, F.lit(previous_ms))
-            late = F.count_if(arrival < previous_ms)
+            is_late = arrival < previous_ms
             with cached(arrivals), side_by_side(arrivals.sparkSession) as start:
-                complete_ms, n_late = arrivals.agg(complete, late).first()
-                _report_late_rows(name, n_late)
+                complete_ms, n_late = arrivals.agg(complete, F.count_if(is_late)).first()
+                if n_late:
+                    _report_late_rows(name, n_late)
+                    start(late_rows.append, arrivals.where(is_late), batch_id)
                 real_rows = arrivals.where(~arrival.eqNullSafe(END_OF_INPUT_MS))
                 for handle in handlers:
                     start(_run_handler, handle, batch_id, real_rows, previous_ms, complete_ms)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from feedlens import storage
+from feedlens.session import task_count
 from feedlens.sources.landing import read_landed
 from feedlens.streaming.job import LiveJob
 
@@ -44,7 +45,7 @@ def _write_slices(table: DataFrame, order: str, n_slices: int, folder: str) -> N
     sliced = _with_slice_numbers(table, order, n_slices)
     if n_slices > _MAX_UNSHUFFLED_SLICES:
         spread = sliced.withColumn("_file", F.spark_partition_id() % n_cores)
-        sliced = spread.repartition(n_cores, "slice", "_file").drop("_file")
+        sliced = spread.repartition(task_count(table.sparkSession), "slice", "_file").drop("_file")
     # The margin keeps a task with a little more than its share from adding a tiny second file.
     rows_per_file = max(_MIN_ROWS_PER_FILE, math.ceil(1.25 * rows_per_core / n_slices))
     sliced.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, partitionBy="slice")

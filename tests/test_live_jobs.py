@@ -247,12 +247,28 @@ def test_on_time_rankings_ignore_the_future_and_forget_what_they_published(spark
     assert rows_of(deployment.carried("on_time_top_tags", 2).select("tag")) == [("b",)]
 
 
-def test_rows_far_out_of_arrival_order_are_reported(spark, tmp_path, caplog):
+def test_rows_far_out_of_arrival_order_are_reported_and_kept(spark, tmp_path, caplog):
     deployment = Deployment(spark, tmp_path, trends.publish_spike_alerts)
     deployment.run(post(1, "#a", 100))
     with caplog.at_level(logging.WARNING):
         deployment.run(post(2, "#a", 0))
     assert "1 rows came too far out of arrival order" in caplog.text
+    kept = spark.read.parquet(str(tmp_path / "output/out_of_order/spike_alerts"))
+    assert rows_of(kept.select(F.unix_millis("received_at"), "text")) == [(START_MS, "#a")]
+
+
+@pytest.mark.parametrize(
+    ("define", "output"),
+    [
+        (analytics.publish_post_analytics, "half_minutes"),
+        (trends.publish_approximate_top_tags, "approximate_top_tags"),
+    ],
+)
+def test_out_of_order_rows_with_nested_columns_are_kept(spark, tmp_path, define, output):
+    deployment = Deployment(spark, tmp_path, define)
+    deployment.run(post(1, "#a", 100))
+    deployment.run(post(2, "#a", 0), post(3, None, 1), post(4, "#a", 101))
+    assert spark.read.parquet(str(tmp_path / "output/out_of_order" / output)).count() == 2
 
 
 def test_approximate_rankings_are_exact_while_the_counters_suffice(spark, data_dir):
