@@ -1,6 +1,7 @@
 """Keeping DataFrames for reuse, and moving small ones in and out of Python."""
 
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -10,7 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedlens.storage import scratch_folder
+from feedlens.session import task_count
+from feedlens.storage import brief_scratch, scratch_folder
+
+BYTES_PER_TASK = 128 * 2**20
+# What Spark reports as the size of a source that it knows nothing about.
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 @contextmanager
@@ -41,6 +47,27 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return store(frame, scratch_folder(frame.sparkSession, label), "rows")
 
 
+def materialize_outcome(
+    spark: SparkSession, label: str, compute: Callable[[], DataFrame]
+) -> DataFrame:
+    """Materialize what `compute` returns, and free the scratch tables that it made on the way."""
+    folder = scratch_folder(spark, label)
+    with brief_scratch(spark):
+        return store(compute(), folder, "rows")
+
+
+def input_bytes(frame: DataFrame) -> int:
+    """The size of the sources that `frame` reads, as far as Spark knows it. No job is run."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(leaves.apply(n).computeStats().sizeInBytes()) for n in range(leaves.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
+def tasks_for(frame: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> int:
+    """How many tasks should share `frame`: enough for its input's size, and to fill the cluster."""
+    return max(task_count(frame.sparkSession), math.ceil(input_bytes(frame) / bytes_per_task))
+
+
 def fits_in(frame: DataFrame, max_bytes: int) -> bool:
     """Whether `frame`, measured on the cluster as JSON text, takes at most `max_bytes`."""
     size = frame.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]

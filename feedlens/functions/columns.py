@@ -1,6 +1,7 @@
 """General column helpers."""
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,14 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once per row.
+
+    Catalyst would otherwise inline it, and compute it anew for every element that a lambda visits.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def most_frequent(value: ColumnOrName, count: ColumnOrName) -> Column:
     """Aggregate: the non-null `value` with the highest `count`, ties to the lowest value."""
     value = as_column(value)

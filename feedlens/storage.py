@@ -83,16 +83,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write or replace one small control file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write or replace one small file."""
     file_system, target = _locate(spark, path)
     stream = file_system.create(target, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write or replace one small control file."""
+    write_bytes(spark, path, text.encode())
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a control file that readers see whole or not at all. An existing one is kept."""
     if not exists(spark, path):
@@ -112,12 +117,18 @@ def _scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
+def lasting_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder under `spark.checkpoint.dir` that lasts until the application ends."""
     folder = f"{_scratch_root(spark).rstrip('/')}/feedlens-{label}-{uuid.uuid4().hex}"
     file_system, target = _locate(spark, folder)
     file_system.mkdirs(target)
     file_system.deleteOnExit(target)
+    return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a `lasting_folder`, which inside `brief_scratch` lasts only as long as the block."""
+    folder = lasting_folder(spark, label)
     _brief_folders.get([]).append(folder)
     return folder
 
