@@ -4,6 +4,7 @@ The lexicon is a noisy-OR model: each of its words and stems makes a text toxic
 own. One insult therefore weighs the same in a book as in a sentence.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,19 +19,22 @@ from feedlens.functions.columns import ColumnOrName
 from feedlens.llm.common.ragged import Ragged, run_offsets
 from feedlens.llm.common.rows import balanced_sample, whole_text
 from feedlens.llm.common.tasks import Columns, map_batches, text_slices, with_text_columns
+from feedlens.llm.jaccard.shingles import shingle_sets
 from feedlens.llm.toxicity.language_model import CharacterModel, fit_character_model, letter_words
-from feedlens.llm.toxicity.lattice import restore
+from feedlens.llm.toxicity.lattice import restore, restore_tokens
 from feedlens.session import task_count
 from feedlens.storage import brief_scratch
 
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 5_000
 STEM_LENGTHS = (4, 5, 6, 7, 8)
-# The prior of a term's chance: it must explain more toxic texts than the first number, and is
-# charged with as many clean ones as the second.
-_DISCOUNT = 0.5
-_DOUBT = 0.5
-_EM_STEPS = 200
+# Before any count, this share of all terms is taken to be toxic, and such a term to be this many
+# times as likely in a toxic text as in a clean one. That belief then weighs as much as half a text.
+_TOXIC_TERM_SHARE = 1e-5
+_TOXIC_TERM_LIFT = 100
+_PRIOR_TEXTS = 0.5
+_MIN_BELIEF = 0.05
+_EM_STEPS = 100
 _DEFAULT_LEAK = 0.01
 
 
@@ -58,7 +62,8 @@ def _as_sets(rows: Ragged) -> Ragged:
 def _known_terms(restored: pa.Array, lexicon: pa.Array) -> Ragged:
     """For each text, the places in `lexicon` of the terms that it holds."""
     words, texts = letter_words(restored)
-    terms, by_word = _terms(words)
+    heads, known = (pc.utf8_slice_codeunits(one, 0, STEM_LENGTHS[0]) for one in (words, lexicon))
+    terms, by_word = _terms(pc.if_else(pc.is_in(heads, known), words, ""))
     places = pc.index_in(terms, lexicon).fill_null(-1).to_numpy()[by_word.values]
     return _as_sets(texts.expand(by_word.with_values(places).where(places >= 0)))
 
@@ -83,7 +88,8 @@ class ToxicityModel:
 
         def compute(texts: pa.Array) -> Columns:
             model = shared.value
-            held = _known_terms(restore(texts, model.characters), model.terms)
+            tokens, numbers = restore_tokens(texts, model.characters)
+            held = _as_sets(numbers.expand(_known_terms(tokens.to_strings(), model.terms)))
             terms = pa.ListArray.from_arrays(held.offsets, model.terms.take(held.values))
             return _noisy_or(held, model.chances, model.leak), terms
 
@@ -114,16 +120,28 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield terms, np.bincount(held.values), np.bincount(held.values, is_toxic)
 
 
-def _association(n_texts: int, n_toxic: int) -> Column:
-    """How far a term's toxic texts exceed chance, as a log-likelihood ratio."""
-    share = n_toxic / n_texts
-    toxic, texts = F.col("n_toxic"), F.col("n_texts")
-    ratio = toxic * F.log(toxic / (texts * share)) - (toxic - texts * share)
-    return F.when((toxic >= 2) & (toxic > texts * (1 + share) / 2), ratio)
+def _log_odds_of_toxic_term(toxic_share: float) -> Column:
+    """Whether a term's counts are those of a toxic term rather than of a neutral one."""
+    dilution = math.log(1 + toxic_share * (_TOXIC_TERM_LIFT - 1))
+    evidence = F.col("n_toxic") * math.log(_TOXIC_TERM_LIFT) - F.col("n_texts") * dilution
+    return evidence + math.log(_TOXIC_TERM_SHARE)
+
+
+def _fit_chances(
+    toxic: Ragged, uses: np.ndarray, beliefs: np.ndarray, n_texts: int
+) -> tuple[np.ndarray, float]:
+    """Expectation-maximization, in which the terms of each toxic text share the blame for it."""
+    chances, leak = beliefs, _DEFAULT_LEAK
+    for _ in range(_EM_STEPS):
+        surprise = 1 / _noisy_or(toxic, chances, leak)
+        blame = chances * np.bincount(toxic.values, surprise[toxic.row_numbers], len(uses))
+        chances = (blame + _PRIOR_TEXTS * beliefs) / (uses + _PRIOR_TEXTS)
+        leak = (leak * surprise.sum() + _DEFAULT_LEAK) / (n_texts + 1)
+    return chances, float(leak)
 
 
 def _fit_lexicon(examples: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndarray, float]:
-    """Expectation-maximization, in which terms compete to explain the toxic texts."""
+    """The terms, their chances and the leak, from restored texts with their label `toxic`."""
     n_texts, n_toxic = examples.agg(F.count("*"), F.sum("toxic")).first()
     if not n_toxic:
         return pa.array([], pa.string()), np.zeros(0), _DEFAULT_LEAK
@@ -131,14 +149,15 @@ def _fit_lexicon(examples: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndar
     suspects = (
         counts.groupBy("term")
         .agg(F.sum("n_texts").alias("n_texts"), F.sum("n_toxic").alias("n_toxic"))
-        .withColumn("association", _association(n_texts, n_toxic))
-        .dropna()
-        .orderBy(F.desc("association"), "term")
+        .withColumn("log_odds", _log_odds_of_toxic_term(n_toxic / n_texts))
+        .withColumn("belief", F.col("n_toxic") / (F.col("n_texts") + 1) / (1 + F.exp(-F.col("log_odds"))))
+        .where(F.col("belief") >= _MIN_BELIEF)
+        .orderBy(F.desc("log_odds"), "term")
         .limit(max_terms)
         .toArrow()
         .sort_by("term")
     )
-    terms, uses = suspects["term"].combine_chunks(), suspects["n_texts"].to_numpy()
+    terms = suspects["term"].combine_chunks()
     toxic = with_text_columns(
         examples.where(F.col("toxic") == 1),
         "text",
@@ -146,14 +165,13 @@ def _fit_lexicon(examples: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndar
         "held array<int>",
     )
     held = Ragged.of_lists(toxic.select("held").toArrow()["held"].combine_chunks())
+    uses, beliefs = suspects["n_texts"].to_numpy(), suspects["belief"].to_numpy()
+    return terms, *_fit_chances(held, uses, beliefs, n_texts)
 
-    chances, leak = np.full(len(terms), 0.5), _DEFAULT_LEAK
-    for _ in range(_EM_STEPS):
-        surprise = 1 / _noisy_or(held, chances, leak)
-        explained = chances * np.bincount(held.values, surprise[held.row_numbers], len(terms))
-        chances = np.maximum(explained - _DISCOUNT, 0) / (uses + _DOUBT)
-        leak = (leak * surprise.sum() + _DEFAULT_LEAK) / (n_texts + 1)
-    return terms.filter(chances > 0), chances[chances > 0], float(leak)
+
+def _least_shingles(texts: pa.Array) -> Columns:
+    """A MinHash of each text, which near copies mostly share."""
+    return [[row.view(np.int64).min(initial=2**63 - 1) for row in shingle_sets(texts, 5)]]
 
 
 def fit_toxicity(
@@ -169,19 +187,20 @@ def fit_toxicity(
 
     `labels` has `key` and `label`, 1 for toxic and 0 for clean. At most `max_examples` are used,
     half for each class, and the lexicon has at most `max_terms` terms. Rows with a null key or any
-    other label are ignored. An id or a text that comes again counts once, as toxic if any of its
-    rows is. Without toxic examples, every text scores 0.01.
+    other label are ignored. An id that comes again is toxic if any of its rows is. Copies of a text
+    count once, or its rare words would pass for insults. Without toxic examples, all score 0.01.
     """
     spark = documents.sparkSession
     characters = fit_character_model(documents, text)
     verdicts = labels.select(F.col(key).alias("id"), F.col(label).cast("int").alias("toxic"))
     verdicts = verdicts.dropna().where(F.col("toxic").isin(0, 1)).groupBy("id")
     chosen, _ = balanced_sample(verdicts.agg(F.max("toxic").cast("string").alias("label")), max_examples)
+    texts = documents.select(F.col(key).alias("id"), whole_text(text).alias("text"))
+    labelled = texts.join(F.broadcast(chosen), "id").withColumn("toxic", F.col("label").cast("int"))
     examples = (
-        documents.select(F.col(key).alias("id"), whole_text(text).alias("text"))
-        .join(F.broadcast(chosen), "id")
-        .groupBy("text")
-        .agg(F.max("label").cast("int").alias("toxic"))
+        with_text_columns(labelled, "text", _least_shingles, "minhash bigint")
+        .groupBy("minhash", "toxic")
+        .agg(F.min("text").alias("text"))
         .repartition(task_count(spark))
     )
     restored = deobfuscate(examples, characters).select(F.col("restored").alias("text"), "toxic")

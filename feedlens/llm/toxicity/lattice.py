@@ -149,10 +149,10 @@ def _viterbi(
         alive = parents[alive]
 
 
-def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
-    """The texts in lower case, with every token replaced by its likeliest reading.
+def restore_tokens(texts: pa.Array, model: CharacterModel) -> tuple[Ragged, Ragged]:
+    """The likeliest reading of each distinct token, and every text as the numbers of its tokens.
 
-    Each distinct token is decoded once. Most have a single path, which is the token itself.
+    Most tokens have a single path, which is the token itself in lower case.
     """
     data = Ragged.of_binary(pc.utf8_lower(texts))
     distinct, numbers = distinct_words(data, _token_starts(data))
@@ -167,5 +167,10 @@ def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
     for first in range(0, len(ambiguous), _LATTICES_AT_ONCE):
         chosen = ambiguous[first : first + _LATTICES_AT_ONCE]
         _viterbi(model, points, costs, starts[chosen], ends[chosen])
-    restored = utf8_of(tokens.with_values(points).where(points != _NOTHING))
-    return numbers.expand(restored).to_strings()
+    return utf8_of(tokens.with_values(points).where(points != _NOTHING)), numbers
+
+
+def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
+    """The texts in lower case, with every token replaced by its likeliest reading."""
+    tokens, numbers = restore_tokens(texts, model)
+    return numbers.expand(tokens).to_strings()
