@@ -60,9 +60,9 @@ class Rule:
 
 RULES = (
     Rule("symbols", "n_symbols", "n_words", good=0.02, bad=0.1),
-    Rule("letters", "n_letters", "word_chars", good=0.92, bad=0.88),
+    Rule("punctuation", "n_alphanumerics", "word_chars", good=0.92, bad=0.88),
     Rule("letterless_words", "n_letterless_words", "n_words", good=0.05, bad=0.2),
-    Rule("capitals", "n_capitals", "n_letters", good=0.15, bad=0.4),
+    Rule("capitals", "n_capitals", "n_alphanumerics", good=0.15, bad=0.4),
     Rule("exclamations", "n_exclamations", "n_words", good=0.03, bad=0.2),
     Rule("repeated_words", "n_repeat_words", "n_words", good=0.2, bad=0.4),
     Rule("repeated_lines", "n_dup_lines", "n_lines", good=0.1, bad=0.4, min_evidence=4),
@@ -125,7 +125,7 @@ def _signals(text: Column, words: Column) -> Column:
             "n_repeat_words": _repeat_words(words),
             "n_lines": F.size(lines),
             "n_finished_lines": F.size(F.filter(lines, lambda line: line.rlike(ending))),
-            "n_letters": F.length(F.regexp_replace(text, r"[^a-z\p{L}\p{M}]+", "")),
+            "n_alphanumerics": F.length(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}]+", "")),
             "n_capitals": length_of(r"\p{Lu}+"),
             "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
             "n_letterless_words": F.regexp_count(
