@@ -1,12 +1,14 @@
 """What travels between regions: authors, tags, and points when the centers are refitted."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.frames import materialize
 from feedlens.functions.geometry import Center
-from feedlens.functions.periods import MINUTE_MS, period_start
+from feedlens.functions.periods import DAY_MS, SECOND_MS, period_start
 from feedlens.operators.clustering.regions import assign
 from feedlens.operators.posts.hashtags import tag_rows
 from feedlens.sources.geo import located_posts
@@ -17,19 +19,41 @@ def _timed_and_placed(posts: DataFrame, centers: Sequence[Center]) -> DataFrame:
     return assign(located_posts(timed), centers)
 
 
+def _join_stretches(stretches: DataFrame, period_ms: int | None) -> DataFrame:
+    """Join the stretches of each author and period into one, and list the moves between them.
+
+    A stretch has a `start`, and the `first` and `last` region of the author in it. The result has
+    a row per move, with `from_center_id` and `to_center_id`, and one per joined stretch.
+    """
+    group = ["user_id"]
+    if period_ms:
+        group.append(period_start(F.unix_millis("start"), period_ms))
+    in_time = Window.partitionBy(*group).orderBy("start", "first")
+    return stretches.select(
+        "user_id",
+        F.lag("last").over(in_time).alias("from_center_id"),
+        F.col("first").alias("to_center_id"),
+        F.when(F.lead("start").over(in_time).isNull(), F.col("start")).alias("start"),
+        F.first("first").over(in_time).alias("first"),
+        "last",
+    ).where(F.col("start").isNotNull() | (F.col("from_center_id") != F.col("to_center_id")))
+
+
 def author_moves(posts: DataFrame, centers: Sequence[Center]) -> DataFrame:
     """How often, and by how many authors, a post from one region was followed by one from another.
 
-    An author's region in a minute is that of their last located post in it, ties to the highest
-    id. However much an account posts, it therefore has at most one row per minute to put in order.
+    An author's located posts are ordered by writing time, ties by region. That is done within each
+    second, then for the seconds of each day, then for the days, so that even the busiest account is
+    spread over many tasks.
     """
-    last_region = F.max(F.struct("ts", "center_id"))["center_id"]
-    previous = F.lag("to_center_id").over(Window.partitionBy("user_id").orderBy("minute"))
+    placed = _timed_and_placed(posts.where(F.col("user_id").isNotNull()), centers)
+    stretches = placed.select("user_id", "ts", "center_id", "center_id").distinct()
+    stretches, steps = stretches.toDF("user_id", "start", "first", "last"), []
+    for period_ms in SECOND_MS, DAY_MS:
+        steps.append(materialize(_join_stretches(stretches, period_ms), "stretches"))
+        stretches = steps[-1].where(F.col("start").isNotNull())
     return (
-        _timed_and_placed(posts.where(F.col("user_id").isNotNull()), centers)
-        .groupBy("user_id", period_start("written_ms", MINUTE_MS).alias("minute"))
-        .agg(last_region.alias("to_center_id"))
-        .withColumn("from_center_id", previous)
+        reduce(DataFrame.union, [*steps, _join_stretches(stretches, None)])
         .where(F.col("from_center_id") != F.col("to_center_id"))
         .groupBy("from_center_id", "to_center_id")
         .agg(F.count("*").alias("n_moves"), F.count_distinct("user_id").alias("n_users"))

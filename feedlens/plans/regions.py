@@ -155,12 +155,11 @@ def user_region_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 USER_REGION_MOVES_SQL = f"""WITH {sql.POSTS},
     stays AS (
-        SELECT user_id, {sql.period_start("ts", 60)} AS minute_ms,
-            last(center_id ORDER BY ts, center_id) AS to_center_id
-        FROM {sql.assigned("located")} WHERE ts IS NOT NULL AND user_id IS NOT NULL GROUP BY ALL)
+        SELECT user_id, ts, center_id AS to_center_id
+        FROM {sql.assigned("located")} WHERE ts IS NOT NULL AND user_id IS NOT NULL)
     SELECT from_center_id, to_center_id, count(*) AS n_moves, count(DISTINCT user_id) AS n_users
     FROM (SELECT *, lag(to_center_id) OVER in_time AS from_center_id
-          FROM stays WINDOW in_time AS (PARTITION BY user_id ORDER BY minute_ms))
+          FROM stays WINDOW in_time AS (PARTITION BY user_id ORDER BY ts, to_center_id))
     WHERE from_center_id <> to_center_id GROUP BY ALL"""
 
 
