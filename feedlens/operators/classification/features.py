@@ -21,7 +21,7 @@ def word_buckets(text: ColumnOrName, n_buckets: int = N_BUCKETS) -> Column:
     return F.transform(words(text), lambda word: bucket_of(word, n_buckets))
 
 
-def _with_tally(rows: DataFrame, values: Column, distinct: str, counts: str) -> DataFrame:
+def with_tally(rows: DataFrame, values: Column, distinct: str, counts: str) -> DataFrame:
     """Add an array of the `distinct` values in ascending order, and an array of their `counts`.
 
     Sorted values form runs whose lengths are their counts, so no row is exploded or shuffled.
@@ -38,7 +38,7 @@ def _with_tally(rows: DataFrame, values: Column, distinct: str, counts: str) ->
 
 def with_features(rows: DataFrame, text: str) -> DataFrame:
     """Add a text's sparse vector: its occupied `buckets` in ascending order, and their `counts`."""
-    return _with_tally(rows, word_buckets(text), "buckets", "counts")
+    return with_tally(rows, word_buckets(text), "buckets", "counts")
 
 
 def explain_features(examples: DataFrame, text: str, *keep: str) -> DataFrame:
@@ -50,7 +50,7 @@ def explain_features(examples: DataFrame, text: str, *keep: str) -> DataFrame:
     in_vector = F.array_position("buckets", F.col("bucket")).cast("int") - 1
     # The outer generator keeps Catalyst from computing the tally again for a filter on its size.
     return (
-        _with_tally(examples, words(text), "_words", "_repeats")
+        with_tally(examples, words(text), "_words", "_repeats")
         .select("*", F.posexplode_outer("_words").alias("_place", "word"))
         .where(F.col("word").isNotNull())
         .withColumn("bucket", bucket_of("word"))

@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedlens.frames import cached
-from feedlens.session import task_count
+from feedlens.frames import cached, tasks_for
 
 _BLOCK_SCHEMA = "signs binary, folds binary, lengths binary, indices binary"
 _SHARD_SCHEMA = StructType().add("start", "long").add("totals", "binary")
@@ -57,7 +56,7 @@ class HingeSums(NamedTuple):
     pull: np.ndarray
 
 
-def _sum_over_blocks(
+def sum_over_blocks(
     blocks: DataFrame, n_tasks: int, add_block: Callable, argument: object, size: int
 ) -> np.ndarray:
     """Let up to `n_tasks` tasks each add their blocks into `size` totals, and add those up."""
@@ -110,8 +109,8 @@ class PackedExamples:
             totals[1] += len(block["signs"])
             np.add.at(totals[2:], block["indices"], 1.0)
 
-        n_tasks = task_count(blocks.sparkSession)
-        counts = _sum_over_blocks(blocks, n_tasks, count_block, None, 2 + n_features)
+        n_tasks = tasks_for(blocks)
+        counts = sum_over_blocks(blocks, n_tasks, count_block, None, 2 + n_features)
         self._blocks = blocks
         self._max_tasks = max(int(counts[0]), 1)
         self._n_words = int(counts[2:].sum())
@@ -139,7 +138,7 @@ class PackedExamples:
         models = [tuple(probe) for probe in probes]
         size = len(probes) * (n_scalars + len(self.frequencies))
         n_tasks = min(self._max_tasks, 1 + len(probes) * self._n_words // _MIN_WORDS_PER_TASK)
-        totals = _sum_over_blocks(self._blocks, n_tasks, add_block, models, size)
+        totals = sum_over_blocks(self._blocks, n_tasks, add_block, models, size)
         return [HingeSums(*s[:n_scalars], s[n_scalars:]) for s in np.split(totals, len(probes))]
 
 

@@ -6,6 +6,7 @@ region read the data no more often than a single fit does. A pass shuffles and c
 center, so it does not matter how unevenly the points fall on the clusters.
 """
 
+import logging
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ from feedlens.functions.geometry import CENTERS_TYPE, Center, NearestCenter, cen
 from feedlens.operators.clustering.kmeans_starts import choose_start, histograms
 from feedlens.operators.clustering.regions import assign
 
+logger = logging.getLogger(__name__)
+
 N_CLUSTERS = 4
 MAX_ITERATIONS = 100
 # A fit has converged when no center moves farther than this, in degrees.
@@ -215,11 +218,13 @@ def fit_on_sample(
     fraction: float = 0.1,
     min_points: int = 2_000,
     max_regret: float = 0.02,
+    refit_if_misled: bool = False,
 ) -> list[Cluster]:
     """Fit on a random sample, drawn by `line_id`, and measure the centers on all points.
 
     If the sample misled, because it missed a cluster or because recentering on all points would
-    save more than `max_regret` of the cost, the fit continues on all points.
+    save more than `max_regret` of the cost, that is logged. Only with `refit_if_misled` does the
+    fit then continue on all points.
     """
     fit = Fit(k, seed)
     with cached(points.select("x", "y", seeded_fraction(seed, "line_id").alias("draw"))) as drawn:
@@ -230,7 +235,8 @@ def fit_on_sample(
         regret = sum(cluster.n_points * cluster.drift * cluster.drift for cluster in clusters)
         if len(clusters) == k and regret <= max_regret * total_cost(clusters):
             return clusters
-        return _converge(_grouped(drawn), start)[fit]
+        logger.warning("the sample gave %d clusters, with a regret of %g", len(clusters), regret)
+        return _converge(_grouped(drawn), start)[fit] if refit_if_misled else clusters
 
 
 def refine(points: DataFrame, centers: Sequence[Center]) -> list[list[Cluster]]:

@@ -5,10 +5,11 @@ import pytest
 
 from feedlens.frames import small_frame
 from feedlens.functions.geometry import Center
-from feedlens.operators.clustering import kmeans, regions
+from feedlens.operators.clustering import kmeans, movement, regions
 from feedlens.operators.clustering.topics import topic_clusters, typical_words
 from feedlens.plans import cluster_steps, clustering
 from feedlens.plans.inputs import read_points
+from feedlens.session import scoped_settings
 from feedlens.sources.geo import located_posts
 from feedlens.sources.tables import read_centers, read_table
 from tests.brute_force import squared_distances
@@ -91,9 +92,12 @@ def test_a_fit_on_a_sample_is_nearly_settled_on_all_points(spark):
     assert 0.98 <= recentered / sum(row.cost for row in clusters) < 1
 
 
-def test_a_sample_that_misses_clusters_is_corrected(spark):
+def test_a_sample_that_misses_clusters_is_reported_and_corrected_on_request(spark, caplog):
     points = points_frame(spark, [(0, 0)] * 500 + [(5, 5), (9, 0), (0, 9)])
-    clusters = kmeans.fit_on_sample(points, fraction=0.01, min_points=1)
+    [on_sample] = kmeans.fit_on_sample(points, fraction=0.01, min_points=1)
+    assert (on_sample.center[1:], on_sample.n_points) == ((0, 0), 503)
+    assert "the sample gave 1 clusters" in caplog.text
+    clusters = kmeans.fit_on_sample(points, fraction=0.01, min_points=1, refit_if_misled=True)
     assert sorted(cluster.n_points for cluster in clusters) == [1, 1, 1, 500]
 
 
@@ -201,6 +205,14 @@ def test_the_clustering_steps_agree_with_the_whole_job(spark, data_dir):
     assert_same_rows(listing, rows_of(job.select("line_id", "list_position")))
 
 
+def test_every_move_counts_within_a_second_and_across_days(spark):
+    west, east = (0.0, 0.0), (10.0, 0.0)
+    route = [(0.1, west), (0.2, east), (0.3, west), (40, east), (40, west), (9e5, west), (9e5, west)]
+    rows = [post(1, "", second, user=user, geo=place) for second, place in route for user in (1, 2)]
+    moves = movement.author_moves(posts_frame(spark, rows), [Center(1, *west), Center(2, *east)])
+    assert_same_rows(moves, [(1, 2, 4, 2), (2, 1, 4, 2)])
+
+
 def test_topic_clusters_hold_on_unhashed_vectors(spark, data_dir):
     texts = rows_of(read_table(spark, data_dir, "posts").select("text"))
     rows = rows_of(clustering.post_topic_clusters(spark, data_dir))
@@ -221,6 +233,20 @@ def test_topic_clusters_hold_on_unhashed_vectors(spark, data_dir):
     assert (nearest == cluster).mean() >= 0.97
 
 
+def test_topics_depend_on_neither_partitions_nor_copies(spark, data_dir):
+    posts = read_table(spark, data_dir, "posts")
+    expected = rows_of(topic_clusters(posts).drop("n_rows"))
+    settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}
+    with scoped_settings(spark, settings):
+        assert_same_rows(topic_clusters(posts.union(posts).repartition(5)).drop("n_rows"), expected)
+
+
+def test_four_distinct_wordings_fill_four_topics(spark):
+    posts = posts_frame(spark, [post(1, text) for text in ("a", "a a", "a b", "b", "c")])
+    clusters = dict(rows_of(topic_clusters(posts).drop("n_rows")))
+    assert clusters["a"] == clusters["a a"] == 0 and set(clusters.values()) == {0, 1, 2, 3}
+
+
 def test_topics_ignore_word_order_and_spacing(spark):
     posts = posts_frame(spark, [post(1, "a b"), post(2, " b  a"), post(3, "c"), post(4, "  ")])
     assert_same_rows(topic_clusters(posts), [("a b", 1, 0), (" b  a", 1, 0), ("c", 1, 1)])
