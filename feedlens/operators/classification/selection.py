@@ -11,7 +11,7 @@ from feedlens.frames import materialize, small_frame
 from feedlens.operators.classification.evaluation import margin_auc
 from feedlens.operators.classification.solver import Problem
 from feedlens.operators.classification.splits import SPLIT_SEED, fold_number, is_test
-from feedlens.operators.classification.svm import REGULARIZATION, fit_together
+from feedlens.operators.classification.svm import REGULARIZATION, fit_together, margin_under
 
 
 def _areas(scored: DataFrame, n_models: int) -> list[float | None]:
@@ -32,11 +32,8 @@ def _held_out_margins(
     settings = list(product(range(n_folds), strengths))
     problems = [Problem(strength, skipped_folds=(fold,)) for fold, strength in settings]
     models = dict(zip(settings, fit_together(folded, text, problems), strict=True))
-    by_fold = [
-        F.when(F.col("fold") == fold, F.array(*(models[fold, s].margin(text) for s in strengths)))
-        for fold in range(n_folds)
-    ]
-    margins = F.coalesce(*by_fold).alias("margins")
+    by_strength = (margin_under([models[fold, s] for fold in range(n_folds)]) for s in strengths)
+    margins = F.array(*(margin(text, F.col("fold")) for margin in by_strength)).alias("margins")
     return materialize(folded.select("line_id", "label", "fold", margins), "margins")
 
 

@@ -66,26 +66,12 @@ class TextModel:
         store(small_frame(spark, [row], _MODEL_SCHEMA), folder, "model")
 
     @cached_property
-    def _sum_weights(self) -> Callable[[Column], Column]:
-        """A function from an array of buckets to the sum of their weights, in billionths.
-
-        The weights are broadcast. As a literal they would be slower to look up, and would add a
-        megabyte to every plan description that Spark keeps, which a stream makes once per batch.
-        """
-        billionths = np.rint(self.weights * _BILLION).astype(np.int64)
-        shared = SparkSession.active().sparkContext.broadcast(billionths)
-
-        @F.arrow_udf("bigint")
-        def sum_weights(buckets: pa.Array) -> pa.Array:
-            running = np.append(0, np.cumsum(shared.value.take(buckets.values.to_numpy())))
-            is_null = buckets.is_null().to_numpy(zero_copy_only=False)
-            return pa.array(np.diff(running[buckets.offsets.to_numpy()]), mask=is_null)
-
-        return sum_weights
+    def _margin(self) -> Callable[[ColumnOrName, Column], Column]:
+        return margin_under([self])
 
     def margin(self, text: ColumnOrName) -> Column:
         """The sum of the weights of a text's words; null for null text."""
-        return self._sum_weights(word_buckets(text, len(self.weights))) / _BILLION
+        return self._margin(text, F.lit(0))
 
     def score(self, rows: DataFrame, text: str) -> DataFrame:
         """Add the `margin` and `prediction` of a text to a table or a stream, without a shuffle."""
@@ -97,6 +83,26 @@ class TextModel:
         return F.avg(hinge) + self.regularization / 2 * float(self.weights @ self.weights)
 
 
+def margin_under(models: Sequence[TextModel]) -> Callable[[ColumnOrName, Column], Column]:
+    """A function from a text and the number of one of the models to the text's margin under it.
+
+    The weights are broadcast. As a literal they would be slower to look up, and would add a
+    megabyte to every plan description that Spark keeps, which a stream makes once per batch.
+    """
+    billionths = np.rint([model.weights * _BILLION for model in models]).astype(np.int64)
+    shared, n_buckets = SparkSession.active().sparkContext.broadcast(billionths), billionths.shape[1]
+
+    @F.arrow_udf("bigint")
+    def sum_weights(buckets: pa.Array, numbers: pa.Array) -> pa.Array:
+        lengths = buckets.value_lengths().fill_null(0).to_numpy()
+        places = buckets.flatten().to_numpy() + np.repeat(numbers.to_numpy() * n_buckets, lengths)
+        running, ends = np.append(0, np.cumsum(shared.value.take(places))), np.cumsum(lengths)
+        is_null = buckets.is_null().to_numpy(zero_copy_only=False)
+        return pa.array(running[ends] - running[ends - lengths], mask=is_null)
+
+    return lambda text, number: sum_weights(word_buckets(text, n_buckets), number) / _BILLION
+
+
 def _packed(rows: DataFrame, text: str, n_buckets: int) -> AbstractContextManager[PackedExamples]:
     usable = rows.where(F.col(text).isNotNull() & F.col("label").isNotNull())
     return packed_examples(usable.withColumn("indices", word_buckets(text, n_buckets)), n_buckets)

@@ -192,6 +192,20 @@ def test_descent_follows_its_rule_exactly(
     assert_same_rows(result, [(word, weight, n_iterations) for word, weight in weights.items()])
 
 
+def test_the_joined_descent_stops_by_the_same_rule(spark):
+    reviews, early = reviews_frame(spark, [("a b", 1), ("c c", 0)]), Descent(tolerance=0.0045)
+    broadcast = rows_of(descend(reviews, early))
+    assert 1 < broadcast[0][2] < 10
+    assert_same_rows(descend(reviews, early, 0), broadcast)
+
+
+def test_each_row_is_scored_once_by_the_model_that_it_names(spark):
+    margin = svm.margin_under([TextModel(np.full(8, weight)) for weight in (1.0, -2.0)])
+    rows = small_frame(spark, [("a b", 0), (None, 1), ("a b c", 1)], "text string, fold int")
+    scored = rows.select(margin("text", rows.fold))
+    assert rows_of(scored) == [(2.0,), (None,), (-6.0,)]
+
+
 def test_learning_in_batches_comes_close_to_learning_at_once(spark):
     reviews = read_reviews(spark, sample_dir("sf0.01"))
     model, losses = TextModel.untrained(), []
