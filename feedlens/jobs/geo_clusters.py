@@ -6,21 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.concurrency import side_by_side
-from feedlens.frames import cached, small_frame, store
+from feedlens.frames import cached, materialize, small_frame, store, tasks_for
 from feedlens.functions.geometry import Center, centers_literal
 from feedlens.operators.clustering import kmeans
 from feedlens.operators.clustering.kmeans import Cluster, total_cost
 from feedlens.operators.clustering.regions import assign, store_centers
 from feedlens.operators.ordering import number_sorted_rows
-from feedlens.session import task_count
 from feedlens.sinks import reports
-from feedlens.sources.geo import geo_points, parse_geo_lines
+from feedlens.sources.geo import parse_geo_lines
+from feedlens.sources.lines import fail_on_any
+
+# Parquet rows take several times their stored size while they are sorted.
+BYTES_PER_RANGE = 64 * 2**20
 
 
 def _sorted_by_cluster(points: DataFrame, centers: Sequence[Center]) -> DataFrame:
     order = ["center_id", "line_id"]
     assigned = assign(points, centers).select(*points.columns, "center_id")
-    ranges = assigned.repartitionByRange(task_count(points.sparkSession), *order)
+    ranges = assigned.repartitionByRange(tasks_for(points, BYTES_PER_RANGE), *order)
     return ranges.sortWithinPartitions(order)
 
 
@@ -58,7 +61,7 @@ def cluster_locations(
 ) -> DataFrame:
     """Fit k clusters to located-post lines, and return every point with its cluster.
 
-    Replaces these folders of `output_dir`:
+    The lines are read and parsed once. Replaces these folders of `output_dir`:
 
     - `quarantine`: the lines without usable coordinates; if `strict`, they also fail the job;
     - `geo_centers.parquet`: the fitted centers, as a stored clustering;
@@ -66,10 +69,15 @@ def cluster_locations(
     - `summary`: text, the centers and the total cost.
     """
     spark = lines.sparkSession
-    rejected = parse_geo_lines(lines).where(~F.col("is_valid")).select(lines.columns)
-    points = geo_points(lines, strict=strict).select("line_id", "x", "y", "last_field")
+    is_valid, fields = F.col("is_valid"), ("x", "y", "last_field")
+    parsed = parse_geo_lines(lines).withColumn("line", F.when(~is_valid, F.col("line")))
+    parsed = materialize(parsed.select(*lines.columns, is_valid, *fields), "parsed")
+    rejected = parsed.where(~is_valid).select(lines.columns)
+    points = parsed.where(is_valid).select("line_id", *fields)
     with side_by_side(spark) as start:
         start(store, rejected, output_dir, "quarantine")
+        if strict:
+            fail_on_any(rejected)
         clusters = kmeans.fit_clusters(points, k, seed)
         centers = [cluster.center for cluster in clusters]
         start(store_centers, spark, centers, output_dir)

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.frames import store
+from feedlens.frames import materialize, store
 from feedlens.sources.geo import GEO_FIELDS, parse_geo_lines
 from feedlens.sources.lines import scan_text
 from feedlens.sources.reviews import parse_review_lines
+from feedlens.storage import brief_scratch
 
 
 def _load(
@@ -14,9 +15,9 @@ def _load(
 ) -> DataFrame:
     """Write one source's table and quarantine, and return the status of each of its lines."""
     status = F.when(is_ok, "ok").when(F.col("line") == "", "empty").otherwise("bad")
-    marked = parsed.withColumn("status", status)
-    store(marked.where(is_ok).select("file_name", *fields), output_dir, source)
-    rejected = marked.where(~is_ok).select("file_name", "status", "line")
+    marked = materialize(parsed.select("file_name", "line", status.alias("status"), *fields), source)
+    store(marked.where(F.col("status") == "ok").select("file_name", *fields), output_dir, source)
+    rejected = marked.where(F.col("status") != "ok").select("file_name", "status", "line")
     store(rejected, output_dir, f"quarantine/source={source}")
     return marked.select(F.lit(source).alias("source"), "status", "line")
 
@@ -26,7 +27,8 @@ def load_line_files(
 ) -> DataFrame:
     """Load located-post and review files, and return the line counts per source and status.
 
-    Replaces these folders of `output_dir`, so that a rerun adds no row twice:
+    The files are read and parsed once. Replaces these folders of `output_dir`, so that a rerun adds
+    no row twice:
 
     - `geo` and `review`: the well-formed lines, typed;
     - `quarantine`: the empty and bad lines, with the name of their file;
@@ -34,12 +36,13 @@ def load_line_files(
     """
     geo = parse_geo_lines(scan_text(spark, geo_dir))
     reviews = parse_review_lines(scan_text(spark, review_dir))
-    lines = _load(geo, F.col("is_valid"), GEO_FIELDS, "geo", output_dir).unionByName(
-        _load(reviews, F.col("label").isNotNull(), ("sentence", "label"), "review", output_dir)
-    )
-    ledger = lines.groupBy("source", "status").agg(
-        F.count("*").alias("n_lines"),
-        F.count_distinct("line").alias("n_distinct_lines"),
-        F.sum(F.octet_length("line")).alias("n_bytes"),
-    )
-    return store(ledger, output_dir, "ledger")
+    with brief_scratch(spark):
+        lines = _load(geo, F.col("is_valid"), GEO_FIELDS, "geo", output_dir).unionByName(
+            _load(reviews, F.col("label").isNotNull(), ("sentence", "label"), "review", output_dir)
+        )
+        ledger = lines.groupBy("source", "status").agg(
+            F.count("*").alias("n_lines"),
+            F.count_distinct("line").alias("n_distinct_lines"),
+            F.sum(F.octet_length("line")).alias("n_bytes"),
+        )
+        return store(ledger, output_dir, "ledger")

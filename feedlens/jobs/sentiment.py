@@ -4,18 +4,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.concurrency import side_by_side
-from feedlens.frames import store
+from feedlens.frames import materialize, store
 from feedlens.operators.classification.evaluation import hard_auc
 from feedlens.operators.classification.features import with_features
 from feedlens.operators.classification.splits import (
+    BAG,
     SPLIT_SEED,
     TEST_SHARE,
     is_test,
+    with_bag,
     with_holdout_matches,
 )
 from feedlens.operators.classification.svm import TextModel, fit_svm
 from feedlens.sinks import reports
-from feedlens.sources.reviews import labeled_reviews, parse_review_lines
+from feedlens.sources.lines import fail_on_any
+from feedlens.sources.reviews import parse_review_lines
 
 REPORTED_REVIEWS = 100
 
@@ -61,7 +64,7 @@ def classify_reviews(
     words. Some of those were trained on, so `auc_holdout`, over the test reviews alone, is the
     fairer figure.
 
-    Replaces these folders of `output_dir`:
+    The lines are read and parsed once. Replaces these folders of `output_dir`:
 
     - `quarantine`: the lines without a delimiter or label; if `strict`, they also fail the job;
     - `model`: the fitted model;
@@ -70,16 +73,21 @@ def classify_reviews(
     - `summary`: text, both areas under ROC.
     """
     spark = lines.sparkSession
-    rejected = parse_review_lines(lines).where(F.col("status") != "ok")
-    reviews = labeled_reviews(lines, strict=strict).select(
-        "line_id", "sentence", "label", is_test(test_share, seed).alias("is_test")
+    is_ok = F.col("status") == "ok"
+    parsed = with_bag(parse_review_lines(lines)).withColumn("line", F.when(~is_ok, F.col("line")))
+    parsed = materialize(parsed, "parsed")
+    rejected = parsed.where(~is_ok).select(*lines.columns, "status")
+    reviews = parsed.where(is_ok).select(
+        "line_id", "sentence", "label", is_test(test_share, seed).alias("is_test"), BAG
     )
     with side_by_side(spark) as start:
-        start(store, rejected.select(*lines.columns, "status"), output_dir, "quarantine")
+        start(store, rejected, output_dir, "quarantine")
+        if strict:
+            fail_on_any(rejected)
         matching = start(with_holdout_matches, reviews)
         model = fit_svm(reviews.where(~F.col("is_test")), "sentence")
         start(model.save, spark, output_dir)
-        matched = matching.result().select(*reviews.columns, "is_evaluated")
+        matched = matching.result().select(*reviews.columns, "is_evaluated").drop(BAG)
         scored = store(model.score(matched, "sentence"), output_dir, "predictions")
         start(write_prediction_report, first_reviews(scored.where("is_evaluated")), output_dir)
         areas = scored.agg(hard_auc(F.col("is_evaluated")), hard_auc(F.col("is_test")))

@@ -10,6 +10,7 @@ from feedlens.operators.skew import lookup
 
 SPLIT_SEED = 6
 TEST_SHARE = 0.4
+BAG = "_bag"
 
 
 def is_test(test_share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> Column:
@@ -22,6 +23,13 @@ def fold_number(n_folds: int, seed: int = SPLIT_SEED) -> Column:
     return F.floor(seeded_fraction(seed, "line_id") * n_folds).cast("int")
 
 
+def with_bag(reviews: DataFrame) -> DataFrame:
+    """Add the digest by which reviews are alike, unless it is there. Store it to hash only once."""
+    if BAG in reviews.columns:
+        return reviews
+    return reviews.withColumn(BAG, word_bag_digest("sentence", prefix="label"))
+
+
 def with_holdout_matches(reviews: DataFrame) -> DataFrame:
     """Show which reviews a classifier cannot tell from a test review.
 
@@ -32,15 +40,15 @@ def with_holdout_matches(reviews: DataFrame) -> DataFrame:
     Stock sentences make huge groups, so groups are aggregated and looked up instead of gathered
     under a window. Most reviews are alone in theirs and need no entry.
     """
-    keyed = reviews.withColumn("_bag", word_bag_digest("sentence", prefix="label"))
-    groups = keyed.groupBy("_bag").agg(
+    keyed = with_bag(reviews)
+    groups = keyed.groupBy(BAG).agg(
         F.count("*").alias("n_alike"),
         F.min("line_id").alias("first_alike_id"),
         F.max("is_test").alias("is_evaluated"),
     )
     repeated = materialize(groups.where(F.col("n_alike") > 1), "alike")
     return (
-        lookup(keyed, repeated, "_bag")
+        lookup(keyed, repeated, BAG, row_counts="n_alike")
         .select(
             *reviews.columns,
             F.coalesce("n_alike", F.lit(1)).alias("n_alike"),

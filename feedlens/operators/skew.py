@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.frames import fits_in
-from feedlens.session import task_count
+from feedlens.frames import fits_in, tasks_for
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 _MAX_SALTS = 2_000
@@ -15,25 +14,27 @@ def can_broadcast(table: DataFrame) -> bool:
     return fits_in(table, MAX_BROADCAST_BYTES)
 
 
-def _is_among_commonest(rows: DataFrame, key: str, n_keys: int) -> Column:
+def _is_among_commonest(counts: DataFrame, key: str, n_keys: int) -> Column:
     """Whether a key is one of the `n_keys` with most rows. No other holds 1 / `n_keys` of them."""
-    counts = rows.groupBy(F.xxhash64(key)).count()
-    commonest = counts.orderBy(F.desc("count")).take(n_keys)
+    commonest = counts.toDF("hash", "count").orderBy(F.desc("count")).take(n_keys)
     return F.xxhash64(key).isin([key_hash for key_hash, _ in commonest])
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, row_counts: str | None = None) -> DataFrame:
     """Left-join to `rows` a `table` of any size that has one row per key.
 
     The table is measured, so it should be cheap to read twice. If it proves small, it is broadcast.
     Otherwise the rows of the commonest keys are salted, and their table rows copied to every salt.
     The salt comes from the partition that a row is read in. That separates even exact copies and,
-    unlike a random number, is the same when a lost task runs again.
+    unlike a random number, is the same when a lost task runs again. If the table has a column with
+    each key's number of rows, naming it in `row_counts` saves counting them.
     """
     if can_broadcast(table):
         return rows.join(F.broadcast(table), key, "left")
-    n_salts = min(task_count(rows.sparkSession), _MAX_SALTS)
-    salts_of_key = F.when(_is_among_commonest(rows, key, n_salts), n_salts).otherwise(1)
+    n_salts = min(tasks_for(rows), _MAX_SALTS)
+    key_hash = F.xxhash64(key)
+    counts = table.select(key_hash, row_counts) if row_counts else rows.groupBy(key_hash).count()
+    salts_of_key = F.when(_is_among_commonest(counts, key, n_salts), n_salts).otherwise(1)
     spread = rows.withColumn("_salt", F.spark_partition_id() % salts_of_key)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts_of_key - 1)))
     return spread.join(copies, [key, "_salt"], "left").drop("_salt")

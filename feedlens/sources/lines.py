@@ -16,7 +16,8 @@ LINE_FORMATS = ("text", "parquet")
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """One row of `file_name` and `line` for every line of a UTF-8 file or folder of files.
 
-    Lines end in LF or CRLF, and the last one needs no ending.
+    Lines end in LF or CRLF, and the last one needs no ending. A U+FEFF that opens a file is its
+    byte-order mark, not a part of its first line.
     """
     return spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line"))
 
@@ -54,6 +55,15 @@ def read_lines(spark: SparkSession, path: str, line_format: str | None = None) -
     return scan_numbered_text(spark, path)
 
 
+def fail_on_any(malformed: DataFrame) -> None:
+    """Fail with the first `line` of a table of malformed lines, if it has one."""
+    malformed.select(_rejection()).take(1)
+
+
+def _rejection() -> Column:
+    return F.raise_error(F.concat(F.lit("malformed line: "), "line"))
+
+
 def keep_well_formed(
     parsed: DataFrame, well_formed: Column, fields: Sequence[str], *, strict: bool = False
 ) -> DataFrame:
@@ -62,6 +72,5 @@ def keep_well_formed(
     Catalyst pushes every filter on a parsed field below the parsing, and parses the line again for
     it. Passing the costly `fields` through a generator of one row or none prevents that.
     """
-    rejection = F.raise_error(F.concat(F.lit("malformed line: "), "line")) if strict else None
-    kept = F.when(well_formed, F.array(F.struct(*fields))).otherwise(rejection)
+    kept = F.when(well_formed, F.array(F.struct(*fields))).otherwise(_rejection() if strict else None)
     return parsed.select(*(name for name in parsed.columns if name not in fields), F.inline(kept))

@@ -1,8 +1,10 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from feedlens.frames import input_bytes
 from feedlens.functions.geometry import Center
-from feedlens.jobs import geo_clusters
+from feedlens.jobs import geo_clusters, line_files
 from feedlens.jobs.backfill import averages_table, backfill_averages
 from feedlens.jobs.line_files import load_line_files
 from feedlens.jobs.sentiment import classify_reviews
@@ -139,3 +141,36 @@ def test_backfill_leaves_the_corrected_figures_and_then_changes_nothing(spark, d
     assert rows_of(again.select("merge_action").distinct()) == [("keep",)]
     assert table.latest_version() == version
     assert_same_rows(table.read(), corrected)
+
+
+def counting_reads(lines, counter):
+    def note(line):
+        counter.add(1)
+        return line
+
+    return lines.withColumn("line", F.udf(note).asNondeterministic()("line"))
+
+
+@pytest.mark.parametrize(
+    ("job", "lines"),
+    [(geo_clusters.cluster_locations, TWO_TOWNS), (classify_reviews, ["a  \t1", "b  \t0", "c"])],
+)
+def test_a_job_reads_each_line_once(spark, tmp_path, job, lines):
+    reads = spark.sparkContext.accumulator(0)
+    job(counting_reads(lines_frame(spark, lines), reads), str(tmp_path)).collect()
+    assert reads.value == len(lines)
+
+
+def test_loading_reads_each_file_once(spark, tmp_path, monkeypatch):
+    reads, scan_text = spark.sparkContext.accumulator(0), line_files.scan_text
+    monkeypatch.setattr(line_files, "scan_text", lambda *at: counting_reads(scan_text(*at), reads))
+    (tmp_path / "lines.txt").write_text("\n".join(TWO_TOWNS))
+    load_line_files(spark, *[str(tmp_path / "lines.txt")] * 2, str(tmp_path / "out")).collect()
+    assert reads.value == 2 * len(TWO_TOWNS)
+
+
+def test_the_ranges_of_a_listing_grow_with_its_input(spark, data_dir, tmp_path, monkeypatch):
+    points = read_points(spark, data_dir)
+    monkeypatch.setattr(geo_clusters, "BYTES_PER_RANGE", input_bytes(points) // 40)
+    geo_clusters.write_cluster_listing(points, read_centers(spark, data_dir), str(tmp_path))
+    assert len(list(tmp_path.glob("listing/part-*"))) >= 40
