@@ -18,15 +18,16 @@ from feedlens.operators.clustering import kmeans
 from feedlens.plans.catalog import all_queries
 from feedlens.plans.inputs import read_lexicon
 from feedlens.session import build_session
-from feedlens.sinks.reports import read_summary
+from feedlens.sinks.reports import PREDICTIONS_HEADING, read_short_report, read_summary
 from feedlens.sinks.versions import ModelVersions
 from feedlens.sources.geo import geo_points
-from feedlens.sources.landing import LANDING_FORMATS, read_landed
+from feedlens.sources.landing import LANDING_FORMATS, read_stamped
 from feedlens.sources.lines import LINE_FORMATS, read_lines
 from feedlens.sources.reviews import labeled_reviews
 from feedlens.sources.tables import SCHEMAS, read_centers
 from feedlens.streaming import (
     analytics,
+    archive,
     averages,
     centers,
     deliveries,
@@ -47,7 +48,7 @@ Arguments = argparse.Namespace
 class _LiveCommand:
     """A live job: how it is declared, the table whose rows it reads, and how to load its model."""
 
-    define: Callable[..., None]
+    define: Callable[..., object]
     reads: str = "posts"
     load_model: Callable[[SparkSession, str], object] | None = None
     model_is_optional: bool = False
@@ -55,7 +56,9 @@ class _LiveCommand:
 
 _LIVE_COMMANDS = {
     "analytics": _LiveCommand(analytics.publish_post_analytics),
-    "console": _LiveCommand(previews.print_previews),
+    "feed-analytics": _LiveCommand(analytics.publish_feed_analytics, "feed_lines", read_centers),
+    "console": _LiveCommand(analytics.print_post_analytics),
+    "archive": _LiveCommand(archive.keep_archive),
     "previews": _LiveCommand(previews.publish_post_previews),
     "metrics-log": _LiveCommand(averages.publish_metrics_log),
     "revised-averages": _LiveCommand(averages.keep_revised_averages),
@@ -88,14 +91,14 @@ def _live(spark: SparkSession, args: Arguments) -> None:
     """Run a live job on a folder in which files keep landing."""
     command = _LIVE_COMMANDS[args.job]
     models = [command.load_model(spark, args.model)] if args.model else []
-    job = LiveJob(spark, args.output, args.state, args.disorder_ms)
+    job = LiveJob(spark, args.output, args.state, args.disorder_ms, args.state_partitions)
     schema = SCHEMAS[command.reads]
     if args.run == "replay":
         archive = spark.read.schema(schema).parquet(args.input)
         order = "received_at" if "received_at" in archive.columns else "line_id"
         replay(archive, lambda rows, _: command.define(rows, job, *models), job, order=order)
         return
-    stream = read_landed(
+    stream = read_stamped(
         spark, args.input, schema, file_format=args.format, max_files_per_batch=args.max_files
     )
     command.define(stream, job, *models)
@@ -113,6 +116,9 @@ def _classify(spark: SparkSession, args: Arguments) -> None:
     """Train and evaluate the sentiment classifier on labeled review lines."""
     lines = read_lines(spark, args.input, args.format)
     classify_reviews(lines, args.output, args.test_share, args.seed, strict=args.strict)
+    if args.examples:
+        examples = read_short_report(spark, args.output, "report")
+        print(PREDICTIONS_HEADING % len(examples), *examples, sep="\n")
     print(read_summary(spark, args.output))
 
 
@@ -180,9 +186,11 @@ def build_parser() -> argparse.ArgumentParser:
     live.add_argument("--format", choices=LANDING_FORMATS, default="parquet")
     live.add_argument("--max-files", type=int, help="most files in one micro-batch")
     live.add_argument("--disorder-ms", type=int, default=SECOND_MS, help="arrival order slack")
+    live.add_argument("--state-partitions", type=int, help="fixed for good by the first run")
 
     cluster, classify, flag = (add(job, "input", "output") for job in (_cluster, _classify, _spam))
     cluster.add_argument("-k", type=int, default=kmeans.N_CLUSTERS, help="number of clusters")
+    classify.add_argument("--examples", action="store_true", help="print the first predictions too")
     for command in (classify, flag):
         command.add_argument("--test-share", type=float, default=splits.TEST_SHARE)
     for command in (cluster, classify, flag):
@@ -208,8 +216,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
             parser.error(f"{args.job} takes no --model")
         if not args.model and command.load_model and not command.model_is_optional:
             parser.error(f"{args.job} needs --model")
-        if args.format == "text" and command.reads != "review_lines":
-            parser.error(f"{args.job} needs arrival times, which text files do not have")
+        if args.format == "text" and args.job in ("current-posts", "first-deliveries"):
+            parser.error(f"{args.job} needs ids, which text files do not have")
     return args
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.periods import LAST_FIVE_MINUTES, Windows
@@ -103,23 +103,13 @@ def rising_tags(
     return rank_tags(gains.where(F.col("gain") > 0), by="gain", limit=limit)
 
 
-def spikes(
-    panes: DataFrame, baseline: Windows = LAST_FIVE_MINUTES, min_count: int = 5, factor: int = 3
-) -> DataFrame:
-    """The panes in which a tag reaches `min_count` and `factor` times its rate just before.
+def is_spike(baseline: Windows = LAST_FIVE_MINUTES, min_count: int = 5, factor: int = 3) -> Column:
+    """Whether a tag's `n_now` in a pane reaches `min_count` and `factor` times its earlier rate.
 
-    `panes` has one row per pane and tag. The earlier rate is that of the `baseline` window which
-    ends where the pane starts.
+    `n_before` is its count in the `baseline` window that ends where the pane starts.
     """
-    before = Window.partitionBy("tag").orderBy("pane_end_ms").rangeBetween(-baseline.length_ms, -1)
-    compared = panes.select(
-        F.col("pane_end_ms").alias("slot_end_ms"),
-        "tag",
-        F.col("n_occurrences").alias("n_now"),
-        F.coalesce(F.sum("n_occurrences").over(before), F.lit(0)).alias("n_before"),
-    )
     n_now, n_panes = F.col("n_now"), baseline.length_ms // baseline.slide_ms
-    return compared.where((n_now >= min_count) & (n_now * n_panes >= F.col("n_before") * factor))
+    return (n_now >= min_count) & (n_now * n_panes >= F.col("n_before") * factor)
 
 
 def ranking_streaks(ranked: DataFrame, windows: Windows) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Sums over tumbling and sliding windows of time, on tables and on streams."""
+"""Sums over tumbling and sliding windows of time."""
 
 from collections.abc import Mapping, Sequence
 
@@ -40,27 +40,14 @@ def panes_to_windows(panes: DataFrame, windows: Windows, keys: Sequence[str]) ->
     return copies.groupBy("window_end_ms", *keys).agg(*_sums_again(names))
 
 
-def _stream_window_sums(
-    rows: DataFrame, time: str, windows: Windows, keys: Sequence[str], values: Mapping[str, Column]
-) -> DataFrame:
-    length, slide, offset = (
-        f"{millis} milliseconds"
-        for millis in (windows.length_ms, windows.slide_ms, windows.offset_ms)
-    )
-    sums = rows.groupBy(F.window(time, slide, slide, offset), *keys).agg(*_sums(values))
-    if windows.overlap_ms:
-        grouped = sums.groupBy(F.window("window", length, slide, offset), *keys)
-        sums = grouped.agg(*_sums_again(list(values)))
-    return sums.select(F.unix_millis("window.end").alias("window_end_ms"), *keys, *values)
-
-
 def window_sums(
     rows: DataFrame, time: str, windows: Windows, keys: Sequence[str], values: Mapping[str, Column]
 ) -> DataFrame:
-    """Sum `values` per `window_end_ms` and keys. Windows without rows do not appear.
-
-    A stream must have a watermark on `time`; it then yields each window once, when it is over.
-    """
-    if rows.isStreaming:
-        return _stream_window_sums(rows, time, windows, keys, values)
+    """Sum `values` per `window_end_ms` and keys. Windows without rows do not appear."""
     return panes_to_windows(pane_sums(rows, time, windows, keys, values), windows, keys)
+
+
+def in_windows(rows: DataFrame, time: str, windows: Windows) -> DataFrame:
+    """A copy of each row for every window that holds its `time`, with that `window_end_ms`."""
+    ends = windows.ends_covering(windows.pane_end(time))
+    return rows.withColumn("window_end_ms", F.explode(ends))

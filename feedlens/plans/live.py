@@ -3,7 +3,9 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedlens.functions.periods import HOUR_MS
 from feedlens.operators.classification.svm import fit_svm
 from feedlens.plans import sql
 from feedlens.plans.inputs import read_lexicon, read_points, read_reviews
@@ -12,6 +14,7 @@ from feedlens.sources.geo import located_posts
 from feedlens.sources.tables import read_centers, read_table
 from feedlens.streaming import (
     analytics,
+    archive,
     averages,
     centers,
     deliveries,
@@ -22,7 +25,9 @@ from feedlens.streaming import (
     sentiment,
     trends,
 )
-from feedlens.streaming.replay import ArchiveFeed, replay, scratch_job
+from feedlens.streaming.replay import replay, scratch_job
+
+TRAINING_FILES = 3
 
 
 def _arrivals(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -250,7 +255,7 @@ def kmeans_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed's mood over the last five minutes, by the stored word list."""
     define = partial(sentiment.publish_mood, lexicon=read_lexicon(spark, data_dir))
-    return replay(_arrivals(spark, data_dir, "text"), define).read("mood")
+    return replay(_arrivals(spark, data_dir, "post_id", "text"), define).read("mood")
 
 
 POST_SENTIMENT_STREAM_SQL = f"""WITH {sql.POSTS}, scored AS {sql.scored("texts", "text")}
@@ -268,26 +273,81 @@ def svm_score_posts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def svm_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log of a sentiment model that keeps learning as files of reviews arrive."""
+    """The log of a sentiment model that keeps learning as files of reviews arrive.
+
+    The reviews come in three deliveries, cut at equal steps between the first and last `line_id`.
+    """
     lines = read_table(spark, data_dir, "review_lines")
-    return replay(lines, sentiment.keep_training, order="line_id").read("training_log")
+    first, last = (bound or 0 for bound in lines.agg(F.min("line_id"), F.max("line_id")).first())
+    cuts = [first + (last + 1 - first) * step // TRAINING_FILES for step in range(TRAINING_FILES)]
+    return replay(lines, sentiment.keep_training, order="line_id", cuts=cuts).read("training_log")
 
 
 def regional_mood_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fitted region's live mood and top tags, with a switch of models while the job runs.
 
-    The first models come from the located-post and review lines. Once the feed is under way, they
-    are refitted, and the regions then also learn from the posts that have arrived.
+    The first models come from the located-post and review lines. An hour after the first arrival,
+    the job switches to regions that have also learned from the posts of that hour.
     """
-    posts = _arrivals(spark, data_dir, "text", "geo")
-    points, reviews = read_points(spark, data_dir), read_reviews(spark, data_dir)
+    posts, arrival = _arrivals(spark, data_dir, "text", "geo"), F.unix_millis("received_at")
+    points = read_points(spark, data_dir).select("x", "y")
     job = scratch_job(posts)
     versions = ModelVersions(spark, f"{job.output_dir}/models")
-    regional_mood.refit_models(versions, points, reviews)
+    regional_mood.refit_models(versions, points, read_reviews(spark, data_dir))
+    switch_ms = (posts.agg(F.min(arrival)).first()[0] or 0) + HOUR_MS
+    first_hour = located_posts(posts.where(arrival < switch_ms)).select("x", "y")
+    regional_mood.refit_models(versions, points.union(first_hour), None, switch_ms)
+    define = partial(regional_mood.publish_regional_mood, versions=versions)
+    return replay(posts, define, job).read("regional_mood")
 
-    def refit(feed: ArchiveFeed) -> None:
-        arrived = located_posts(feed.landed()).select("x", "y")
-        regional_mood.refit_models(versions, points.select("x", "y").union(arrived), reviews)
 
-    define = partial(regional_mood.publish_regional_mood, versions=versions)
-    return replay(posts, define, job, once_under_way=refit).read("regional_mood")
+def feed_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the raw feed to averages and top tags by arrival, by region and by writing time."""
+    define = partial(analytics.publish_feed_analytics, centers=read_centers(spark, data_dir))
+    return replay(read_table(spark, data_dir, "feed_lines"), define).read("windows")
+
+
+def _in_feed_scopes(rows: str) -> str:
+    placed = f"(SELECT * FROM {rows} JOIN regions USING (post_id))"
+    on_time = f"(FROM {rows} WHERE abs(epoch_us(received_at) - epoch_us(ts)) <= 120000000)"
+    return f"""(SELECT -1 AS center_id, * FROM {_in_both_scopes(rows)}
+        UNION ALL BY NAME
+        SELECT 'region' AS scope, * FROM {sql.by_sliding_window(placed, "received_at")}
+        UNION ALL BY NAME
+        SELECT 'on_time' AS scope, -1 AS center_id, * FROM {sql.by_sliding_window(on_time, "ts")})"""
+
+
+# Each line stands in for its post, so that redeliveries keep their own positions.
+FEED_ANALYTICS_JOB_SQL = f"""WITH {sql.FEED_LINES},
+    posts AS (
+        SELECT line_id AS post_id, received_at, user_id, lang, text, {{'x': x, 'y': y}} AS geo,
+            epoch_ms(if(abs(created_ms::HUGEINT) < 1e14, created_ms, NULL)) AS ts
+        FROM members WHERE kind = 'post'),
+    {sql.POSTS},
+    regions AS (SELECT post_id, center_id FROM {sql.assigned("located")}),
+    rankings AS (
+        SELECT scope, window_end_ms, center_id, list(tag ORDER BY n DESC, tag)[:10] AS top_tags,
+            list(n ORDER BY n DESC)[:10] AS top_counts
+        FROM (SELECT scope, window_end_ms, center_id, tag, count(*) AS n
+              FROM {_in_feed_scopes("uses")} GROUP BY ALL)
+        GROUP BY ALL)
+    SELECT a.*, coalesce(top_tags, []) AS top_tags, coalesce(top_counts, []) AS top_counts
+    FROM ({sql.averages(_in_feed_scopes("texts"), "scope, window_end_ms, center_id")}) a
+    LEFT JOIN rankings USING (scope, window_end_ms, center_id)"""
+
+
+def post_archive_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each hour of the feed's archive holds, once its small files have been merged."""
+    job = replay(read_table(spark, data_dir, "posts"), archive.keep_archive)
+    return archive.hourly_ledger(job.read("archive"))
+
+
+# All columns of the ledger but its number of files, which is the layout's to decide.
+HOURLY_LEDGER_SQL = f"""
+    SELECT {sql.period_start("received_at", 3600)} AS hour_start_ms, count(*) AS n_rows,
+        count(DISTINCT post_id) AS n_posts, count(*) FILTER (text IS NULL) AS n_no_text,
+        count(*) FILTER (isfinite(geo.x) AND isfinite(geo.y)) AS n_located,
+        coalesce(sum(strlen(text)), 0)::BIGINT AS n_text_bytes,
+        {sql.utc("min(received_at)")} AS first_received_at,
+        {sql.utc("max(received_at)")} AS last_received_at
+    FROM posts GROUP BY ALL"""

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.frames import small_frame
@@ -13,11 +13,18 @@ CENTERS_HEADING = "Cluster centers:"
 CENTER_LINE = " [%s,%s]"
 CLUSTER_LINE = "Tweet%s is in cluster %s"
 COST_LINE = "Cost: %s"
+PREDICTIONS_HEADING = (
+    "The results of %s examples printed in the following format\n"
+    "Review --> Predicted Review --> Actual Review"
+)
 PREDICTION_LINE = "%s --> %s -->  %s"
 AUC_LINE = "Area under ROC = %s"
 HOLDOUT_AUC_LINE = "Area under ROC on the holdout alone = %s"
 SECOND_AVERAGE_LINE = "Average number of %s in a tweet: %s"
 SLIDING_AVERAGE_LINE = "Average number of %s in a tweet in 30 seconds window: %s"
+AVERAGE_LINES = {"second": SECOND_AVERAGE_LINE, "sliding": SLIDING_AVERAGE_LINE}
+WINDOW_HEADING = "Time: %s ms (%s)"
+RANKING_LINE = "(%s,%s)"
 
 
 def fill_in(template: str, *values: ColumnOrName) -> Column:
@@ -29,6 +36,18 @@ def fill_in(template: str, *values: ColumnOrName) -> Column:
     return F.concat(*parts)
 
 
+def window_lines(window: Row) -> str:
+    """A finished window as the console shows it: a heading, both averages and the ranking."""
+    average = AVERAGE_LINES[window.scope]
+    lines = [
+        WINDOW_HEADING % (window.window_end_ms, window.scope),
+        average % ("characters", window.avg_chars),
+        average % ("words", window.avg_words),
+        *(RANKING_LINE % entry for entry in zip(window.top_counts, window.top_tags, strict=True)),
+    ]
+    return "\n".join(lines)
+
+
 def write_report(ordered: DataFrame, folder: str, report: str) -> None:
     """Write each row's `report_line` to text files in `<folder>/<report>`, replacing that report.
 
@@ -43,5 +62,11 @@ def write_summary(spark: SparkSession, folder: str, lines: Sequence[str]) -> Non
     frame.write.mode("overwrite").text(f"{folder}/summary")
 
 
+def read_short_report(spark: SparkSession, folder: str, report: str) -> list[str]:
+    """The lines of a report that is known to be short."""
+    files = spark.read.text(f"{folder}/{report}", wholetext=True).orderBy("_metadata.file_name")
+    return "".join(file.value for file in files.collect()).split("\n")[:-1]
+
+
 def read_summary(spark: SparkSession, folder: str) -> str:
     return spark.read.text(f"{folder}/summary", wholetext=True).first().value.rstrip("\n")

@@ -1,14 +1,14 @@
-"""Parquet tables that are written batch by batch.
+"""A Parquet table whose rows are changed batch by batch.
 
-Spark runs a micro-batch again if it fails part way. Both tables here file a batch's rows under its
-number, so writing it twice leaves the same table.
+Spark runs a micro-batch again if it fails part way. A batch's changes are filed under its number,
+so writing it twice leaves the same table.
 """
 
 from collections.abc import Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,32 +18,6 @@ from feedlens.operators.ordering import first_per_group
 DELETED = "is_deleted"
 
 
-class AppendTable:
-    """A table whose rows never change, laid out by `partition_by` and then by `batch_id`."""
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
-    ) -> None:
-        self._spark = spark
-        self._path = path
-        self._schema = StructType.fromDDL(schema)
-        self._partition_by = partition_by
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        rows = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
-        if not self._partition_by:
-            rows.write.mode("overwrite").parquet(f"{self._path}/batch_id={batch_id}")
-            return
-        writer = rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self._partition_by, "batch_id").parquet(self._path)
-
-    def read(self) -> DataFrame:
-        if not storage.exists(self._spark, self._path):
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(self._path).select(self._schema.names)
-
-
 class _Part(NamedTuple):
     """The last change of every key that the merges from `since` to `version` touched."""
 
@@ -62,6 +36,10 @@ class KeyedTable:
     Once `compact_every` parts of a similar span have gathered, they are folded into one. Readers
     therefore open few parts, and a row is rewritten only a few times however long a job runs. A
     part counts only once it is completely written, so a reader never sees half a merge.
+
+    With `combine`, the changes of a key are aggregated instead of replacing each other. It lists
+    an aggregate for every other column and for `is_deleted`, each of which must be able to take
+    its own results as input.
     """
 
     def __init__(
@@ -71,12 +49,14 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         compact_every: int = 16,
+        combine: Sequence[Column] = (),
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema)
         self._key = key
         self._compact_every = compact_every
+        self._combine = combine
         self._owned = storage.OwnedFolders(spark)
         self._superseded: list[str] = []
 
@@ -118,7 +98,8 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, part: _Part) -> None:
         self._owned.create(self._version_folder(part.version))
-        rows.select(*self._schema.names, DELETED).write.parquet(self._folder(part), "overwrite")
+        typed = (F.col(field.name).cast(field.dataType) for field in self._schema)
+        rows.select(*typed, DELETED).write.parquet(self._folder(part), "overwrite")
         storage.mark_complete(self._spark, self._folder(part))
 
     def _current_parts(self) -> list[_Part]:
@@ -138,6 +119,8 @@ class KeyedTable:
         rows = reader.parquet(*map(self._folder, parts))
         if len(parts) == 1:
             return rows
+        if self._combine:
+            return rows.groupBy(*self._key).agg(*self._combine)
         return first_per_group(rows, self._key, [F.desc("version")], 1, "_recency")
 
     def _foldable(self, parts: Sequence[_Part]) -> list[_Part]:
@@ -150,8 +133,9 @@ class KeyedTable:
         superseded = []
         while folded := self._foldable(parts := self._current_parts()):
             rows = self._last_changes(folded)
-            # A deletion must stay for as long as an older part may hold its key.
-            rows = rows.where(~F.col(DELETED)) if folded == parts else rows
+            # A deletion must stay while an older part may hold its key, or a later one combine.
+            if folded == parts and not self._combine:
+                rows = rows.where(~F.col(DELETED))
             self._write(rows, _Part(folded[-1].since, folded[0].version))
             superseded += [self._version_folder(part.version) for part in folded[1:]]
         if superseded:

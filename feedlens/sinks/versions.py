@@ -9,23 +9,34 @@ from feedlens import storage
 
 
 class ModelVersions:
-    """The folders `<path>/version=<n>`. A version exists once its writer has finished."""
+    """The folders `<path>/version=<n>`. A version exists once its writer has finished.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    With `keep`, the versions that this object wrote are freed once that many newer ones exist.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep: int | None = None) -> None:
         self.spark = spark
         self._path = path
+        self._keep = keep
+        self._owned = storage.OwnedFolders(spark)
 
     def folder(self, version: int) -> str:
         return f"{self._path}/version={version}"
 
+    def newest_first(self) -> Iterator[int]:
+        """The complete versions."""
+        numbers = reversed(storage.list_numbers(self.spark, self._path, "version"))
+        return (n for n in numbers if storage.is_complete(self.spark, self.folder(n)))
+
     def latest(self) -> int | None:
         """The highest complete version, if there is one."""
-        newest_first = reversed(storage.list_numbers(self.spark, self._path, "version"))
-        complete = (n for n in newest_first if storage.is_complete(self.spark, self.folder(n)))
-        return next(complete, None)
+        return next(self.newest_first(), None)
 
     @contextmanager
     def writing(self, version: int) -> Iterator[str]:
         """Give the folder to write into, and mark the version complete if the block succeeds."""
+        self._owned.create(self.folder(version))
         yield self.folder(version)
         storage.mark_complete(self.spark, self.folder(version))
+        if self._keep:
+            self._owned.discard(self.folder(version - self._keep))

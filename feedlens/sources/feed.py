@@ -16,6 +16,8 @@ MESSAGE_SCHEMA = (
 POST_FIELDS = ("created_ms", "user_id", "lang", "text", "x", "y")
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The first and last millisecond of the years 1 to 9999.
+_CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def _string(member: Column) -> Column:
@@ -27,8 +29,13 @@ def _message(line: Column) -> Column:
 
     `from_json` overlooks whatever follows the first value, and skips over some syntax errors in
     nested objects. Counting the line as an element of an array is a quick check without either gap.
+    A line could close that array itself, but would then count the same before a longer tail.
     """
-    is_one_value = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
+
+    def count_before(tail: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), line, F.lit(tail)))
+
+    is_one_value = (count_before(",0]") == 2) & (~line.contains("]") | (count_before(",0,0]") == 3))
     return F.when(is_one_value, F.from_json(line, MESSAGE_SCHEMA, _STANDARD_JSON))
 
 
@@ -70,3 +77,10 @@ def decode_feed(lines: DataFrame, kinds: Sequence[str] = ()) -> DataFrame:
     )
     fields = decoded.columns[len(lines.columns) :]
     return keep_well_formed(decoded, kind.isin(*kinds), fields) if kinds else decoded
+
+
+def in_post_form(decoded: DataFrame) -> DataFrame:
+    """Add the `ts` and `geo` of a table of posts. A writing time outside the calendar is null."""
+    created = F.when(F.col("created_ms").between(*_CALENDAR_MS), F.col("created_ms"))
+    position = F.when(F.col("x").isNotNull() | F.col("y").isNotNull(), F.struct("x", "y"))
+    return decoded.withColumns({"ts": F.timestamp_millis(created), "geo": position})

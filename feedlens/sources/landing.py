@@ -1,11 +1,13 @@
 """Folders in which files keep landing, read as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlens.sources.tables import POST_SCHEMA
 
 LANDING_FORMATS = ("parquet", "json", "text")
+_RATE_LIMITS = ("maxfilespertrigger", "maxbytespertrigger")
 
 
 def read_landed(
@@ -29,3 +31,28 @@ def read_landed(
     if file_format == "text":
         return reader.load(folder).withColumnRenamed("value", "line")
     return reader.schema(schema).load(folder)
+
+
+def with_arrival_times(rows: DataFrame) -> DataFrame:
+    """Give rows without a `received_at` the time of their batch, which a restart does not change."""
+    given = F.col("received_at") if "received_at" in rows.columns else F.lit(None)
+    return rows.withColumn("received_at", F.coalesce(given, F.current_timestamp()))
+
+
+def read_stamped(spark: SparkSession, folder: str, schema: str, **options: str | int | None) -> DataFrame:
+    """As `read_landed`, with all columns of `schema` and arrival times where it has them.
+
+    The lines of text files become its `line` or else its `text`, and the other columns are null.
+    """
+    rows, fields = read_landed(spark, folder, schema, **options), StructType.fromDDL(schema)
+    if "line" not in fields.names:
+        rows = rows.withColumnRenamed("line", "text")
+    return with_arrival_times(rows).to(fields)
+
+
+def is_rate_limited(stream: DataFrame) -> bool:
+    """Whether a stream reads a backlog of files in several batches, in no order of arrival."""
+    leaves = stream._jdf.queryExecution().analyzed().collectLeaves()
+    files = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "StreamingRelation"]
+    options = " ".join(leaf.dataSource().options().keys().mkString(" ") for leaf in files)
+    return any(limit in options.lower() for limit in _RATE_LIMITS)

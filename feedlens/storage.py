@@ -1,5 +1,6 @@
 """Small file operations on whatever file system the cluster uses, and shared scratch space."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -62,6 +63,14 @@ def list_numbers(spark: SparkSession, folder: str, column: str) -> list[int]:
     return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
 
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below `folder`, relative to it, that match a pattern like "date=*/hour=*"."""
+    escaped = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    file_system, target = _locate(spark, f"{escaped}/{pattern}")
+    paths = (status.getPath().toString() for status in file_system.globStatus(target) or ())
+    return ["/".join(path.split("/")[-pattern.count("/") - 1 :]) for path in paths]
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, target = _locate(spark, folder)
     file_system.mkdirs(target)
@@ -73,6 +82,17 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not move {source} to {destination}")
 
 
+def move_folder(spark: SparkSession, source: str, destination: str) -> None:
+    """Move a folder of files, or finish a move that an object store had only begun."""
+    if not exists(spark, destination):
+        make_folder(spark, destination.rpartition("/")[0])
+        move(spark, source, destination)
+        return
+    for name in find(spark, source, "*"):
+        if not exists(spark, f"{destination}/{name}"):
+            move(spark, f"{source}/{name}", f"{destination}/{name}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read one small control file."""
     file_system, target = _locate(spark, path)
@@ -113,7 +133,10 @@ def _scratch_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="feedlens-"))
+    own = tempfile.mkdtemp(prefix="feedlens-")
+    file_system, target = _locate(spark, own)
+    file_system.deleteOnExit(target)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
@@ -163,9 +186,16 @@ class OwnedFolders:
             make_folder(self._spark, folder)
             self._created.add(folder)
 
+    def adopt(self, folder: str) -> None:
+        """Remember a folder that this run has just written by other means."""
+        self._created.add(folder)
+
+    def __contains__(self, folder: str) -> bool:
+        return folder in self._created
+
     def discard(self, folder: str) -> None:
-        """Remove `folder` if `create` made it; leave it alone otherwise."""
-        if folder in self._created:
+        """Remove `folder` if this run made it; leave it alone otherwise."""
+        if folder in self:
             file_system, target = _locate(self._spark, folder)
             file_system.delete(target, True)
             self._created.remove(folder)

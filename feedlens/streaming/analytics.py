@@ -1,57 +1,176 @@
-"""The whole live post analytics as one job."""
+"""The whole live post analytics as one job, from landed posts or from the raw feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions.periods import EVERY_SECOND, LAST_FIVE_MINUTES
+from feedlens.functions.geometry import Center
+from feedlens.functions.periods import EVERY_SECOND, LAST_FIVE_MINUTES, SECOND_MS
+from feedlens.operators.clustering.regions import assign
+from feedlens.operators.posts.deliveries import ON_TIME_MS, lateness_reason
+from feedlens.operators.posts.lengths import length_means, length_totals, with_text
 from feedlens.operators.posts.trends import with_ranking_lists
-from feedlens.sources.landing import read_landed
-from feedlens.streaming.averages import in_both_scopes, publish_averages, published_averages
-from feedlens.streaming.carry import Batch
+from feedlens.sinks.appends import BY_ARRIVAL
+from feedlens.sinks.reports import window_lines
+from feedlens.sources.geo import has_position, with_coordinates
+from feedlens.sources.landing import read_landed, read_stamped
+from feedlens.sources.tables import FEED_LINE_SCHEMA
+from feedlens.streaming.averages import AVERAGES, in_both_scopes, published_averages
+from feedlens.streaming.batches import Batch
+from feedlens.streaming.ingest import ingest_feed
 from feedlens.streaming.job import LiveJob
-from feedlens.streaming.previews import hashtag_previewer, post_previewer, previewable
-from feedlens.streaming.trends import tag_ranker
+from feedlens.streaming.previews import hashtag_previewer, post_previewer, print_previews
+from feedlens.streaming.trends import RANKING
+from feedlens.streaming.tuning import large_state
+from feedlens.streaming.windowing import (
+    SCOPES,
+    closed_windows,
+    in_scopes,
+    leading_entries,
+    post_and_tag_entries,
+    scope_windows,
+    with_top_tags,
+)
+
+NO_REGION = -1
+_WINDOW = ["scope", "window_end_ms"]
+_OVERVIEW = (
+    "scope string, window_end_ms bigint, center_id bigint, n_posts bigint, avg_chars bigint, "
+    "avg_words bigint, top_tags array<string>, top_counts array<bigint>"
+)
+
+
+def _window_sums(job: LiveJob, posts: DataFrame, keys: Sequence[str], *windows: Column) -> DataFrame:
+    """The length totals and tag counts of every window, in one state store."""
+    entries = in_scopes(post_and_tag_entries(with_text(posts), length_totals()), *windows)
+    sums = [F.sum(name).alias(name) for name in length_totals()]
+    return closed_windows(job, entries, [*keys, "tag"], [*sums, F.count("*").alias("n_occurrences")])
+
+
+def _overview(closed: DataFrame, group: Sequence[str]) -> DataFrame:
+    listed = with_top_tags(leading_entries(closed, group), group, list(length_totals()))
+    return listed.select(*group, "n_posts", *length_means(), "top_tags", "top_counts")
+
+
+def _show_windows(overview: DataFrame, show: Callable[[str], None]) -> None:
+    """There is a row per second and half minute, however busy the feed is."""
+    by_arrival = overview.where(F.col("scope").isin(*SCOPES)).orderBy("window_end_ms", "scope")
+    for window in by_arrival.toLocalIterator():
+        show(window_lines(window))
 
 
 def publish_post_analytics(posts: DataFrame, job: LiveJob) -> None:
     """Previews, averages and top tags, each second and over the last five minutes.
 
     The tables are `post_previews`, `hashtag_previews`, `second_averages`, `sliding_averages`,
-    `second_top_tags`, `sliding_top_tags`, and `without_text` for the rows that count nowhere.
+    `second_top_tags`, `sliding_top_tags`, and `without_text` for the rows that count nowhere. One
+    query makes them all, so they agree on every row, and it reads each text twice.
     """
-    has_no_text = F.col("text").isNull()
-    without_text = job.append_table("without_text", posts.schema.toDDL())
+    without_text = job.append_table("without_text", posts.schema.toDDL(), BY_ARRIVAL)
+    averages = {scope: job.append_table(f"{scope}_averages", AVERAGES) for scope in SCOPES}
+    rankings = {scope: job.append_table(f"{scope}_top_tags", RANKING) for scope in SCOPES}
 
-    def set_aside(batch: Batch) -> None:
-        without_text.append(batch.rows.where(has_no_text).select("whole.*"), batch.id)
+    def publish(batch: Batch) -> None:
+        leaders = batch.cache(leading_entries(batch.closed, _WINDOW).repartition(1))
+        for (scope,) in leaders.select("scope").distinct().collect():
+            own, is_tag = leaders.where(F.col("scope") == scope), F.col("tag_rank") > 0
+            batch.alongside(rankings[scope].append, own.where(is_tag), batch.id)
+            means = own.where(~is_tag).select("*", *length_means())
+            batch.alongside(averages[scope].append, means, batch.id)
 
-    publish_averages(posts, job)
-    job.on_batch(
-        "seconds",
-        previewable(posts),
+    job.on_windows(
+        "analytics",
+        posts,
+        EVERY_SECOND.pane_end("received_at"),
+        _window_sums(job, posts.select("received_at", "text"), ["scope"]),
+        publish,
         post_previewer(job),
         hashtag_previewer(job),
-        tag_ranker(job, "second_top_tags", EVERY_SECOND),
+        lambda batch: without_text.append(batch.rows.where(F.col("text").isNull()), batch.id),
+        settings=large_state(job.spark),
+    )
+
+
+def print_post_analytics(posts: DataFrame, job: LiveJob, show: Callable[[str], None] = print) -> None:
+    """No table: some posts of every batch, and each window's averages and top tags, on screen."""
+    texts = with_text(posts).select("received_at", "post_id", "text")
+    job.on_windows(
+        "console",
+        texts,
+        EVERY_SECOND.pane_end("received_at"),
+        _window_sums(job, texts.drop("post_id"), ["scope"]),
+        lambda batch: _show_windows(_overview(batch.closed, _WINDOW), show),
+        lambda batch: print_previews(batch.rows, show),
+        settings=large_state(job.spark),
     )
-    job.on_batch(
-        "half_minutes",
-        posts.select("received_at", "text", F.when(has_no_text, F.struct("*")).alias("whole")),
-        tag_ranker(job, "sliding_top_tags", LAST_FIVE_MINUTES),
-        set_aside,
-        every_ms=LAST_FIVE_MINUTES.slide_ms,
+
+
+def publish_feed_analytics(
+    lines: DataFrame, job: LiveJob, centers: Sequence[Center], show: Callable[[str], None] = print
+) -> None:
+    """From the raw feed to the table `windows`: averages and top tags in four scopes.
+
+    The feed is ingested, and the analytics read the table `posts` as it grows. The scopes `second`
+    and `sliding` go by arrival and are also shown; `region` splits the located posts by their
+    nearest center; `on_time` goes by writing time, without the posts in `not_on_time`.
+    """
+    posts = ingest_feed(lines, job).withColumn("reason", lateness_reason(ON_TIME_MS))
+    table = job.append_table("windows", _OVERVIEW)
+    not_on_time = job.append_table("not_on_time", posts.schema.toDDL(), BY_ARRIVAL)
+
+    def publish(batch: Batch) -> None:
+        overview = batch.cache(_overview(batch.closed, [*_WINDOW, "center_id"]))
+        table.append(overview, batch.id)
+        _show_windows(overview, show)
+
+    plain = {"center_id": F.lit(NO_REGION).cast("bigint"), "grace_ms": F.lit(0)}
+    by_region = scope_windows("region", LAST_FIVE_MINUTES, **plain | {"center_id": F.col("region")})
+    by_writing = scope_windows("on_time", LAST_FIVE_MINUTES, "ts", **plain | {"grace_ms": F.lit(ON_TIME_MS)})
+    region = F.when(has_position(), F.col("center_id")).alias("region")
+    placed = assign(with_coordinates(posts), centers).select("received_at", "ts", "text", "reason", region)
+    windows = (
+        *(scope_windows(*scope, **plain) for scope in SCOPES.items()),
+        F.when(F.col("region").isNotNull(), by_region),
+        F.when(F.col("reason").isNull(), by_writing),
+    )
+    job.on_windows(
+        "windows",
+        posts,
+        EVERY_SECOND.pane_end("received_at"),
+        _window_sums(job, placed, ["scope", "center_id"], *windows),
+        publish,
+        lambda batch: not_on_time.append(batch.rows.where(F.col("reason").isNotNull()), batch.id),
+        settings=large_state(job.spark),
     )
 
 
 def post_analytics_job(
-    spark: SparkSession, input_dir: str, output_dir: str, state_dir: str
+    spark: SparkSession, input_dir: str, output_dir: str, state_dir: str, disorder_ms: int = SECOND_MS
 ) -> LiveJob:
     """The analytics over the Parquet files of posts that land in `input_dir`, ready to run."""
-    job = LiveJob(spark, output_dir, state_dir)
+    job = LiveJob(spark, output_dir, state_dir, disorder_ms)
     publish_post_analytics(read_landed(spark, input_dir), job)
     return job
 
 
+def feed_analytics_job(
+    spark: SparkSession,
+    feed_dir: str,
+    output_dir: str,
+    state_dir: str,
+    centers: Sequence[Center],
+    file_format: str = "parquet",
+    disorder_ms: int = SECOND_MS,
+) -> LiveJob:
+    """The analytics over the raw feed that lands in `feed_dir`, ready to run."""
+    job = LiveJob(spark, output_dir, state_dir, disorder_ms)
+    lines = read_stamped(spark, feed_dir, FEED_LINE_SCHEMA, file_format=file_format)
+    publish_feed_analytics(lines, job, centers)
+    return job
+
+
 def window_overview(job: LiveJob) -> DataFrame:
     """One row per published window of either scope, with its averages and its ranking as lists."""
     rankings = in_both_scopes(lambda scope: job.read(f"{scope}_top_tags"))
-    return with_ranking_lists(published_averages(job), rankings, ["scope", "window_end_ms"])
+    return with_ranking_lists(published_averages(job), rankings, _WINDOW)

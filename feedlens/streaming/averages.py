@@ -1,7 +1,6 @@
 """Live post counts and mean lengths."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +8,18 @@ from pyspark.sql import functions as F
 from feedlens.functions.geometry import Center
 from feedlens.functions.periods import EVERY_SECOND, LAST_FIVE_MINUTES, Windows
 from feedlens.operators.clustering.regions import assign
-from feedlens.operators.posts.lengths import length_means, length_totals, window_averages, with_text
-from feedlens.sinks.reports import SECOND_AVERAGE_LINE, SLIDING_AVERAGE_LINE, fill_in
+from feedlens.operators.posts.lengths import length_means, length_totals, with_text
+from feedlens.operators.windows import in_windows
+from feedlens.sinks.reports import AVERAGE_LINES, fill_in
 from feedlens.sources.geo import located_posts
+from feedlens.streaming.batches import Batch, BatchHandler
 from feedlens.streaming.job import LiveJob
 from feedlens.streaming.tuning import small_state
+from feedlens.streaming.windowing import SCOPES, closed_windows, in_scopes
 
-SCOPES = {"second": EVERY_SECOND, "sliding": LAST_FIVE_MINUTES}
+_FIGURES = "n_posts bigint, avg_chars bigint, avg_words bigint"
+AVERAGES = f"window_end_ms bigint, {_FIGURES}"
+_METRICS_LOG = "scope string, window_end_ms bigint, metric string, average bigint, log_line string"
 
 
 def in_both_scopes(rows_of: Callable[[str], DataFrame]) -> DataFrame:
@@ -24,16 +28,31 @@ def in_both_scopes(rows_of: Callable[[str], DataFrame]) -> DataFrame:
     return second.unionByName(sliding)
 
 
-def _averages(posts: DataFrame, job: LiveJob, scope: str) -> DataFrame:
-    texts = job.watermarked(with_text(posts).select("received_at", "text"))
-    return window_averages(texts, SCOPES[scope], "received_at")
+def _lengths(texts: DataFrame, *keep: str) -> DataFrame:
+    return texts.withColumns(length_totals()).select("received_at", *keep, *length_totals())
+
+
+def _averages(job: LiveJob, entries: DataFrame, key: str) -> DataFrame:
+    sums = closed_windows(job, entries, [key], [F.sum(n).alias(n) for n in length_totals()])
+    return sums.select("window_end_ms", key, "n_posts", *length_means())
+
+
+def _on_averages(posts: DataFrame, job: LiveJob, name: str, publish: BatchHandler) -> None:
+    texts = with_text(posts)
+    averages = _averages(job, in_scopes(_lengths(texts)), "scope")
+    first_end = EVERY_SECOND.pane_end("received_at")
+    job.on_windows(name, texts, first_end, averages, publish, settings=small_state())
 
 
 def publish_averages(posts: DataFrame, job: LiveJob) -> None:
     """Tables `second_averages` and `sliding_averages`: a row per finished window."""
-    for scope, windows in SCOPES.items():
-        averages = _averages(posts, job, scope)
-        job.append(f"{scope}_averages", averages, windows.slide_ms, small_state())
+    tables = {scope: job.append_table(f"{scope}_averages", AVERAGES) for scope in SCOPES}
+
+    def publish(batch: Batch) -> None:
+        for scope, table in tables.items():
+            batch.alongside(table.append, batch.closed.where(F.col("scope") == scope), batch.id)
+
+    _on_averages(posts, job, "averages", publish)
 
 
 def published_averages(job: LiveJob) -> DataFrame:
@@ -44,25 +63,33 @@ def published_averages(job: LiveJob) -> DataFrame:
 def publish_metrics_log(posts: DataFrame, job: LiveJob) -> None:
     """Table `metrics_log`: the averages of `publish_averages`, one labeled line each."""
     metrics = F.stack(F.lit(2), F.lit("characters"), "avg_chars", F.lit("words"), "avg_words")
-    second, sliding = (
-        fill_in(line, "metric", "average") for line in (SECOND_AVERAGE_LINE, SLIDING_AVERAGE_LINE)
-    )
-    log = (
-        in_both_scopes(partial(_averages, posts, job))
-        .select("scope", "window_end_ms", metrics.alias("metric", "average"))
-        .withColumn("log_line", F.when(F.col("scope") == "second", second).otherwise(sliding))
-    )
-    job.append("metrics_log", log, settings=small_state())
+    second, sliding = (fill_in(line, "metric", "average") for line in AVERAGE_LINES.values())
+    line = F.when(F.col("scope") == "second", second).otherwise(sliding)
+    log = job.append_table("metrics_log", _METRICS_LOG)
+
+    def publish(batch: Batch) -> None:
+        entries = batch.closed.select("scope", "window_end_ms", metrics.alias("metric", "average"))
+        log.append(entries.withColumn("log_line", line), batch.id)
+
+    _on_averages(posts, job, "metrics_log", publish)
 
 
 def publish_region_averages(
     posts: DataFrame, job: LiveJob, centers: Sequence[Center], windows: Windows = LAST_FIVE_MINUTES
 ) -> None:
     """Table `region_averages`: a row per finished window and region with located posts."""
-    located = assign(located_posts(with_text(posts)), centers)
-    texts = job.watermarked(located.select("received_at", "center_id", "text"))
-    averages = window_averages(texts, windows, "received_at", ["center_id"])
-    job.append("region_averages", averages, windows.slide_ms, small_state())
+    table = job.append_table("region_averages", f"window_end_ms bigint, center_id bigint, {_FIGURES}")
+    located = located_posts(with_text(posts))
+    entries = in_windows(_lengths(assign(located, centers), "center_id"), "received_at", windows)
+    job.on_windows(
+        "region_averages",
+        located.select(posts.columns),
+        windows.pane_end("received_at"),
+        _averages(job, entries, "center_id"),
+        lambda batch: table.append(batch.closed, batch.id),
+        every_ms=windows.slide_ms,
+        settings=small_state(),
+    )
 
 
 def keep_revised_averages(
@@ -75,9 +102,7 @@ def keep_revised_averages(
     """
     after_end = F.unix_millis("received_at") >= F.col("window_end_ms")
     averages = (
-        with_text(posts)
-        .withColumns(length_totals())
-        .withColumn("window_end_ms", F.explode(windows.ends_covering(windows.pane_end("ts"))))
+        in_windows(with_text(posts).withColumns(length_totals()), "ts", windows)
         .groupBy("window_end_ms")
         .agg(
             *(F.sum(name).alias(name) for name in length_totals()),

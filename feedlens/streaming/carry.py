@@ -1,84 +1,26 @@
 """What a `foreachBatch` function hands on to the next batch.
 
-Streaming aggregations can neither rank rows nor cut a group down to a fixed size. The outputs that
-need this are computed with batch operators, and keep the little they need of still open windows
-here.
+A streaming aggregation cannot cut a group down to a fixed size, as previews and heavy-hitter
+counters must. These are computed with batch operators, and keep the little they need of still open
+windows here.
 
 Everything is stored in two alternating slots. A batch reads its predecessor's slot and overwrites
 the other one, so a batch that is run again starts from the same state, and nothing piles up.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
-from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens import storage
-from feedlens.concurrency import Starter
-from feedlens.functions.columns import ColumnOrName, as_column, constant
 from feedlens.functions.periods import Windows
-
-BEFORE_ALL_MS = -(2**62)
+from feedlens.streaming.batches import Batch
 
 
 def _slot(folder: str, batch_id: int) -> str:
     return f"{folder}/slot-{batch_id % 2}"
 
 
-def _is_after(millis: ColumnOrName, bound_ms: int) -> Column:
-    """`millis > bound_ms`. A bare number would be compiled into the code, anew for every batch."""
-    return F.struct(as_column(millis).alias("ms")) > constant({"ms": bound_ms}, "ms bigint")
-
-
-@dataclass(frozen=True)
-class Batch:
-    """A micro-batch, and how far the feed is complete before and after it.
-
-    Every row that arrives before `complete_ms` is in this batch or an earlier one. Actions
-    started with `alongside` run next to the caller, and are complete when the batch is. Frames
-    given to `cache` stay cached until then.
-    """
-
-    id: int
-    rows: DataFrame
-    previous_ms: int
-    complete_ms: int
-    alongside: Starter
-    cache: Callable[[DataFrame], DataFrame]
-
-    def closes(self, end_ms: ColumnOrName) -> Column:
-        """Whether this is the batch that completes a window with the given end."""
-        return _is_after(end_ms, self.previous_ms) & ~self.leaves_open(end_ms)
-
-    def leaves_open(self, end_ms: ColumnOrName) -> Column:
-        """Whether a window with the given end may still get rows after this batch."""
-        return _is_after(end_ms, self.complete_ms)
-
-    def lagging(self, millis: int) -> Self:
-        """The batch as seen by a time column that may trail arrival by up to `millis`."""
-        return replace(
-            self, previous_ms=self.previous_ms - millis, complete_ms=self.complete_ms - millis
-        )
-
-
-class CarriedClock:
-    """The time up to which the feed was complete after each batch."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        self._folder = folder
-
-    def before(self, batch_id: int) -> int:
-        if batch_id == 0:
-            return BEFORE_ALL_MS
-        return int(storage.read_text(self._spark, _slot(self._folder, batch_id - 1)))
-
-    def keep(self, batch_id: int, complete_ms: int) -> None:
-        storage.write_text(self._spark, _slot(self._folder, batch_id), str(complete_ms))
-
-
 class CarriedRows:
     """Rows that wait for the next batch. Every batch must call `keep`, even with no rows."""
 
@@ -97,15 +39,12 @@ class CarriedRows:
 
 
 class OpenPanes:
-    """Sums per pane and keys, kept for as long as an unpublished window holds the pane."""
+    """A summary per pane and keys, kept for as long as an unpublished window holds the pane."""
 
-    def __init__(
-        self, folder: str, windows: Windows, keys: Sequence[str], time: str = "received_at"
-    ) -> None:
+    def __init__(self, folder: str, windows: Windows, keys: Sequence[str]) -> None:
         self._carried = CarriedRows(folder)
         self._windows = windows
         self._keys = keys
-        self._time = time
 
     def advance(
         self,
@@ -120,7 +59,7 @@ class OpenPanes:
         the panes with a smaller summary.
         """
         added = rows.select(
-            self._windows.pane_end(self._time).alias("pane_end_ms"),
+            self._windows.pane_end("received_at").alias("pane_end_ms"),
             *self._keys,
             *(value.alias(name) for name, value in values.items()),
         )

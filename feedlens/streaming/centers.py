@@ -8,8 +8,10 @@ from feedlens.frames import small_frame
 from feedlens.functions.geometry import CENTER_SCHEMA, Center
 from feedlens.functions.periods import EVERY_FIVE_MINUTES, MINUTE_MS, Windows
 from feedlens.operators.clustering.sequential_kmeans import MovingCenter, follow_slots
+from feedlens.sinks.appends import BY_SLOT
 from feedlens.sources.geo import located_posts
-from feedlens.streaming.carry import Batch, CarriedRows
+from feedlens.streaming.batches import Batch
+from feedlens.streaming.carry import CarriedRows
 from feedlens.streaming.job import LiveJob
 
 _CURRENT = f"{CENTER_SCHEMA}, n_total bigint, n_new bigint"
@@ -29,7 +31,7 @@ def keep_centers_current(
     restart resumes from it, so no slot is applied twice.
     """
     current = job.keyed_table("centers", _CURRENT, ["center_id"])
-    history = job.append_table("center_history", _HISTORY)
+    history = job.append_table("center_history", _HISTORY, BY_SLOT)
     waiting = CarriedRows(job.carry_dir("centers"))
 
     def handle(batch: Batch) -> None:

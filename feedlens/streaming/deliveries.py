@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import least_row
 from feedlens.functions.periods import SECOND_MS
-from feedlens.streaming.carry import Batch, CarriedRows
+from feedlens.sinks.appends import BY_ARRIVAL
+from feedlens.streaming.batches import Batch
+from feedlens.streaming.carry import CarriedRows
 from feedlens.streaming.job import LiveJob
 from feedlens.streaming.tuning import large_state
 
@@ -25,7 +27,7 @@ def publish_first_deliveries(posts: DataFrame, job: LiveJob) -> None:
     tallies = deliveries.groupBy("post_id").agg(
         F.count("*").alias("n_ever"), F.max("received_at").alias("last_received_at")
     )
-    table = job.append_table("first_deliveries", deliveries.schema.toDDL())
+    table = job.append_table("first_deliveries", deliveries.schema.toDDL(), BY_ARRIVAL)
     waiting = CarriedRows(job.carry_dir("first_deliveries"))
 
     def handle(batch: Batch) -> None:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.periods import MINUTE_MS, SECOND_MS
 from feedlens.operators.posts.hashtags import tag_rows
+from feedlens.operators.posts.lengths import with_text
+from feedlens.sinks.appends import Hours
 from feedlens.streaming.job import LiveJob
 from feedlens.streaming.tuning import large_state, session_state
 
@@ -24,9 +26,13 @@ def keep_tag_totals(posts: DataFrame, job: LiveJob) -> None:
 
 
 def publish_tag_spells(posts: DataFrame, job: LiveJob, quiet_ms: int = 5 * MINUTE_MS) -> None:
-    """Table `tag_spells`: a tag's runs of use, each written after more than `quiet_ms` of quiet."""
+    """Table `tag_spells`: a tag's runs of use, each written after more than `quiet_ms` of quiet.
+
+    A use that comes out of order joins a spell that is still open, or forms one of its own. It is
+    set aside only if even that would be over.
+    """
     spells = (
-        job.watermarked(tag_rows(posts, "received_at"))
+        job.watermarks.on(tag_rows(posts, "received_at"), "received_at")
         .groupBy("tag", F.session_window("received_at", f"{quiet_ms} milliseconds"))
         .agg(
             F.min("received_at").alias("started_at"),
@@ -35,4 +41,13 @@ def publish_tag_spells(posts: DataFrame, job: LiveJob, quiet_ms: int = 5 * MINUT
         )
         .drop("session_window")
     )
-    job.append("tag_spells", spells, 30 * SECOND_MS, session_state(job.spark))
+    table = job.append_table("tag_spells", spells.schema.toDDL(), Hours("end", "ended_at"))
+    job.on_windows(
+        "tag_spells",
+        with_text(posts),
+        F.ceil(F.unix_micros("received_at").cast("decimal(20,0)") / 1000).cast("bigint") + quiet_ms,
+        spells,
+        lambda batch: table.append(batch.closed, batch.id),
+        every_ms=30 * SECOND_MS,
+        settings=session_state(job.spark),
+    )

@@ -3,34 +3,42 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens import storage
 from feedlens.concurrency import side_by_side
 from feedlens.frames import cached
-from feedlens.functions.periods import utc_date, utc_hour
+from feedlens.functions.periods import SECOND_MS
+from feedlens.sinks.appends import BY_ARRIVAL
 from feedlens.sinks.tables import DELETED
-from feedlens.sources.feed import POST_FIELDS, decode_feed
+from feedlens.sources.feed import POST_FIELDS, decode_feed, in_post_form
+from feedlens.sources.geo import with_coordinates
+from feedlens.sources.landing import read_landed, with_arrival_times
+from feedlens.sources.tables import POST_SCHEMA
 from feedlens.streaming.job import LiveJob
-from feedlens.streaming.tuning import large_state
 
 _LINE = "line_id bigint, received_at timestamp"
-_POSTS = (
-    f"{_LINE}, post_id bigint, created_ms bigint, user_id bigint, lang string, text string, "
-    "x double, y double, arrival_date date, arrival_hour int"
-)
+_POSTS = f"{POST_SCHEMA}, line_id bigint, created_ms bigint"
 _NOTICES = f"{_LINE}, kind string, post_id bigint, n_missed bigint"
 _QUARANTINE = f"{_LINE}, line string"
+_CURRENT_POSTS = (
+    "post_id bigint, text string, first_line_id bigint, last_line_id bigint, n_deliveries bigint"
+)
 
 
-def ingest_feed(lines: DataFrame, job: LiveJob) -> None:
+def ingest_feed(lines: DataFrame, job: LiveJob) -> DataFrame:
     """Tables `posts`, `notices` and `quarantine`: every line of the feed goes to exactly one.
 
-    Posts are laid out by UTC date and hour of arrival. Notices are deletions, rate limits and
+    Lines without an arrival time are stamped here, once. Notices are deletions, rate limits and
     keep-alive lines. The quarantine keeps the raw text of whatever could not be decoded.
+
+    `posts` has the columns that all live jobs read, laid out by UTC date and hour of arrival. Its
+    files never change, so it can be their input; this returns it as a stream.
     """
     kind = F.col("kind")
+    posts = job.append_table("posts", _POSTS, BY_ARRIVAL, compact_every=None)
     routes = [
-        (kind == "post", job.append_table("posts", _POSTS, ["arrival_date", "arrival_hour"])),
-        (~kind.isin("post", "bad"), job.append_table("notices", _NOTICES)),
-        (kind == "bad", job.append_table("quarantine", _QUARANTINE)),
+        (kind == "post", posts),
+        (~kind.isin("post", "bad"), job.append_table("notices", _NOTICES, BY_ARRIVAL)),
+        (kind == "bad", job.append_table("quarantine", _QUARANTINE, BY_ARRIVAL)),
     ]
 
     def route(messages: DataFrame, batch_id: int) -> None:
@@ -38,16 +46,18 @@ def ingest_feed(lines: DataFrame, job: LiveJob) -> None:
             # Filling the cache first keeps the three writes from each decoding the batch.
             messages.count()
             for belongs, table in routes:
-                start(table.append, messages.where(belongs), batch_id)
+                start(table.append, in_post_form(messages.where(belongs)), batch_id)
 
-    arrival = {"arrival_date": utc_date("received_at"), "arrival_hour": utc_hour("received_at")}
-    job.add("ingest", decode_feed(lines).withColumns(arrival).writeStream.foreachBatch(route))
+    decoded = decode_feed(with_arrival_times(lines))
+    job.add("ingest", decoded.writeStream.foreachBatch(route), feeds_from=lines)
+    storage.make_folder(job.spark, posts.path)
+    return read_landed(job.spark, posts.path)
 
 
 def ingested_lines(job: LiveJob) -> DataFrame:
     """One row per line that `ingest_feed` has stored, with its kind and what it said."""
     return (
-        job.read("posts")
+        with_coordinates(job.read("posts"))
         .withColumn("kind", F.lit("post"))
         .unionByName(job.read("notices"), allowMissingColumns=True)
         .unionByName(
@@ -60,20 +70,30 @@ def ingested_lines(job: LiveJob) -> DataFrame:
 def keep_current_posts(lines: DataFrame, job: LiveJob) -> None:
     """Table `current_posts`: the latest text of every post that has not been deleted.
 
-    The state remembers deletions, so a post stays deleted even if it arrives after its notice.
+    Each batch's changes are combined with the table's, so the stream itself keeps no state. The
+    table remembers deletions, so a post stays deleted even if it arrives after its notice.
     """
+    is_deleted = F.max(DELETED)
+    combine = [
+        F.when(~is_deleted, F.max_by("text", "last_line_id")).alias("text"),
+        F.min("first_line_id").alias("first_line_id"),
+        F.max("last_line_id").alias("last_line_id"),
+        F.sum("n_deliveries").alias("n_deliveries"),
+        is_deleted.alias(DELETED),
+    ]
+    table = job.keyed_table("current_posts", _CURRENT_POSTS, ["post_id"], combine)
+
+    def merge(changes: DataFrame, batch_id: int) -> None:
+        table.merge(changes.groupBy("post_id").agg(*combine), batch_id)
+
     is_post = F.col("kind") == "post"
     post_line = F.when(is_post, F.col("line_id"))
-    posts = (
-        decode_feed(lines, kinds=("post", "delete"))
-        .groupBy("post_id")
-        .agg(
-            F.max_by("text", post_line).alias("text"),
-            F.min(post_line).alias("first_line_id"),
-            F.max(post_line).alias("last_line_id"),
-            F.count_if(is_post).alias("n_deliveries"),
-            F.max(~is_post).alias(DELETED),
-        )
-        .withColumn("text", F.when(~F.col(DELETED), F.col("text")))
+    changes = decode_feed(lines, kinds=("post", "delete")).select(
+        "post_id",
+        "text",
+        post_line.alias("first_line_id"),
+        post_line.alias("last_line_id"),
+        is_post.cast("bigint").alias("n_deliveries"),
+        (~is_post).alias(DELETED),
     )
-    job.merge("current_posts", posts, ["post_id"], settings=large_state(job.spark))
+    job.add("current_posts", changes.writeStream.foreachBatch(merge), 30 * SECOND_MS)

@@ -2,30 +2,28 @@
 
 import logging
 import threading
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedlens import storage
-from feedlens.concurrency import side_by_side
 from feedlens.frames import cached
 from feedlens.functions.periods import SECOND_MS
 from feedlens.session import scoped_settings
-from feedlens.sinks.tables import DELETED, AppendTable, KeyedTable
+from feedlens.sinks.appends import BY_ARRIVAL, BY_WINDOW, COMPACT_EVERY, AppendTable, Hours
+from feedlens.sinks.tables import DELETED, KeyedTable
+from feedlens.sources.landing import is_rate_limited, read_landed
 from feedlens.streaming import tuning
-from feedlens.streaming.carry import Batch, CarriedClock
+from feedlens.streaming.batches import Batch, BatchHandler, is_after, run_handlers
+from feedlens.streaming.watermarks import SIGNAL, Watermarks, watermark_of
 
 logger = logging.getLogger(__name__)
 
-# Beyond the year 9999. Once a stream has seen this arrival time, every real window is over.
-END_OF_INPUT_MS = 300_000_000_000_000
-
-BatchHandler = Callable[[Batch], None]
-
 # A query copies the session's settings as it starts, so only one may start at a time.
 _starting = threading.Lock()
 
@@ -35,6 +33,7 @@ class _Output:
     writer: DataStreamWriter
     every_ms: int
     settings: Mapping[str, str]
+    feeds_others: bool
 
 
 class LiveJob:
@@ -44,22 +43,31 @@ class LiveJob:
     on where the last one stopped, without losing or doubling rows.
 
     Windows close by arrival time, the column `received_at`. Rows may reach the job up to
-    `disorder_ms` out of that order; a row that is later still misses the windows already
-    published, and is reported in the log.
+    `disorder_ms` out of that order. A row that is later still counts in every window that is open,
+    and is kept in an `out_of_order` table if it misses one. Where the input is read a few files at
+    a time, no window closes until all that had landed is read.
+
+    `partitions` is how many parts the state has. The first run fixes it for good.
     """
 
     def __init__(
-        self, spark: SparkSession, output_dir: str, state_dir: str, disorder_ms: int = SECOND_MS
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        state_dir: str,
+        disorder_ms: int = SECOND_MS,
+        partitions: int | None = None,
     ) -> None:
-        if disorder_ms < 1:
-            raise ValueError("disorder_ms must be positive")
         self.spark = spark
         self.output_dir = output_dir
         self.state_dir = state_dir
-        self._disorder_ms = disorder_ms
-        self._signal_dir = f"{state_dir}/signals"
+        self.watermarks = Watermarks(spark, f"{state_dir}/signals", disorder_ms)
+        self._partitions = partitions or tuning.default_partitions(spark)
         self._outputs: dict[str, _Output] = {}
         self._readers: dict[str, Callable[[], DataFrame]] = {}
+        self._late_tables: dict[str, AppendTable] = {}
+        self._latest_arrivals: dict[str, int] = {}
+        self._closing_steps: list[Callable[[], None]] = []
 
     # Tables
 
@@ -71,13 +79,25 @@ class LiveJob:
         """The rows that an output table holds now."""
         return self._readers[table]()
 
-    def append_table(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> AppendTable:
-        table = AppendTable(self.spark, f"{self.output_dir}/{name}", schema, partition_by)
+    def out_of_order(self, output: str) -> DataFrame:
+        """The rows that missed those of an output's windows that were due by their `closed_ms`."""
+        return self._late_tables[output].read()
+
+    def append_table(
+        self,
+        name: str,
+        schema: str,
+        hours: Hours | None = BY_WINDOW,
+        compact_every: int | None = COMPACT_EVERY,
+    ) -> AppendTable:
+        table = AppendTable(self.spark, f"{self.output_dir}/{name}", schema, hours, compact_every)
         self._readers[name] = table.read
         return table
 
-    def keyed_table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
-        table = KeyedTable(self.spark, f"{self.output_dir}/{name}", schema, key)
+    def keyed_table(
+        self, name: str, schema: str, key: Sequence[str], combine: Sequence[Column] = ()
+    ) -> KeyedTable:
+        table = KeyedTable(self.spark, f"{self.output_dir}/{name}", schema, key, combine=combine)
         self._readers[name] = table.read
         return table
 
@@ -87,25 +107,10 @@ class LiveJob:
 
     # Declaring outputs
 
-    def watermarked(self, rows: DataFrame) -> DataFrame:
-        """Make a stream's windows over `received_at` close as time passes and when the input ends.
-
-        Call this last before aggregating: a filter after it could remove the end signal.
-        """
-        delay = f"{self._disorder_ms} milliseconds"
-        return self._with_end_signal(rows).withWatermark("received_at", delay)
-
-    def append(
-        self,
-        table: str,
-        rows: DataFrame,
-        every_ms: int = SECOND_MS,
-        settings: Mapping[str, str] | None = None,
-    ) -> None:
-        """Append the rows of a stream to a Parquet table, each exactly once."""
-        path = f"{self.output_dir}/{table}"
-        self._readers[table] = lambda: self.spark.read.schema(rows.schema.toDDL()).parquet(path)
-        self.add(table, rows.writeStream.format("parquet").option("path", path), every_ms, settings)
+    def append(self, table: str, rows: DataFrame, every_ms: int = SECOND_MS) -> None:
+        """Append the rows of a stream to a table laid out by arrival, each exactly once."""
+        target = self.append_table(table, rows.schema.toDDL(), BY_ARRIVAL)
+        self.add(table, rows.writeStream.foreachBatch(target.append), every_ms)
 
     def merge(
         self,
@@ -120,6 +125,44 @@ class LiveJob:
         writer = rows.writeStream.outputMode("update").foreachBatch(target.merge)
         self.add(table, writer, every_ms, settings)
 
+    def on_windows(
+        self,
+        name: str,
+        rows: DataFrame,
+        first_due_ms: Column,
+        windows: DataFrame,
+        publish: BatchHandler,
+        *row_handlers: BatchHandler,
+        every_ms: int = SECOND_MS,
+        settings: Mapping[str, str] | None = None,
+    ) -> None:
+        """Call `publish` for each batch in which `windows`, an aggregation of `rows`, closes some.
+
+        `first_due_ms` is when the first window of a row closes, or null if it has none. The rows
+        pass through the same query, so that the one watermark also tells exactly which of them
+        have missed a window. The `row_handlers` get the rows of every batch.
+        """
+        set_aside = self._late_row_keeper(name, rows)
+
+        def process(mixed: DataFrame, batch_id: int) -> None:
+            previous_ms, complete_ms = (self._watermark(name, batch_id - back) for back in (1, 0))
+            is_closed = F.col("_closed").isNotNull()
+            is_row = ~is_closed & F.col(SIGNAL).isNull()
+            has_missed = first_due_ms.isNotNull() & ~is_after(first_due_ms, previous_ms)
+            is_late = is_row & (has_missed | F.col("received_at").isNull())
+            if not (row_handlers or self.watermarks.is_held):
+                mixed = mixed.where(is_closed | is_late)
+            with cached(mixed):
+                n_late, n_closed = self._survey(name, mixed, F.count_if(is_late), F.count("_closed"))
+                handlers = [*row_handlers, *set_aside(is_late, n_late), *[publish] * bool(n_closed)]
+                closed = mixed.where(is_closed).select("_closed.*")
+                arrived = mixed.where(is_row).select(rows.columns)
+                run_handlers(handlers, batch_id, arrived, closed, previous_ms, complete_ms)
+
+        closed = windows.select(F.struct("*").alias("_closed"))
+        mixed = self._arrivals(rows).unionByName(closed, allowMissingColumns=True)
+        self.add(name, mixed.writeStream.foreachBatch(process), every_ms, settings)
+
     def on_batch(
         self,
         name: str,
@@ -130,30 +173,53 @@ class LiveJob:
     ) -> None:
         """Pass every micro-batch, read once, to handlers that publish the windows it completes.
 
-        Of a streaming aggregation in `rows`, a batch has the groups that it changed. Rows that come
-        too far out of arrival order are also kept in the folder `out_of_order/<name>`.
+        For outputs that no streaming aggregate fits. Of an aggregation in `rows`, a batch has the
+        groups that it changed. Rows that come behind the watermark are also kept as out of order.
+        """
+        set_aside = self._late_row_keeper(name, rows)
+
+        def process(mixed: DataFrame, batch_id: int) -> None:
+            previous_ms = self._watermark(name, batch_id)
+            is_row = F.col(SIGNAL).isNull()
+            is_late = is_row & ~is_after(F.unix_millis("received_at") + 1, previous_ms)
+            is_late &= F.col("received_at").isNotNull()
+            with cached(mixed):
+                n_late, next_ms = self._survey(name, mixed, F.count_if(is_late), self.watermarks.after())
+                arrived = mixed.where(is_row).select(rows.columns)
+                span = previous_ms, max(previous_ms, next_ms or 0)
+                run_handlers([*handlers, *set_aside(is_late, n_late)], batch_id, arrived, None, *span)
+
+        writer = self._arrivals(rows).writeStream.outputMode("update").foreachBatch(process)
+        self.add(name, writer, every_ms, settings)
+
+    def relay(
+        self,
+        name: str,
+        rows: DataFrame,
+        transform: Callable[[DataFrame], DataFrame],
+        schema: str,
+        every_ms: int = SECOND_MS,
+    ) -> tuple[DataFrame, BatchHandler]:
+        """Apply batch operators to every micro-batch, and go on with their results as a stream.
+
+        Also gives a row handler for the one output that reads the stream, which frees its files.
         """
-        clock = CarriedClock(self.spark, self.carry_dir(f"{name}_clock"))
-        late_dir = f"{self.output_dir}/out_of_order/{name}"
-        late_rows = AppendTable(self.spark, late_dir, rows.schema.toDDL())
-        arrival = F.unix_millis("received_at")
-
-        def process(arrivals: DataFrame, batch_id: int) -> None:
-            previous_ms = clock.before(batch_id)
-            complete = F.greatest(F.max(arrival) - self._disorder_ms, F.lit(previous_ms))
-            is_late = arrival < previous_ms
-            with cached(arrivals), side_by_side(arrivals.sparkSession) as start:
-                complete_ms, n_late = arrivals.agg(complete, F.count_if(is_late)).first()
-                if n_late:
-                    _report_late_rows(name, n_late)
-                    start(late_rows.append, arrivals.where(is_late), batch_id)
-                real_rows = arrivals.where(~arrival.eqNullSafe(END_OF_INPUT_MS))
-                for handle in handlers:
-                    start(_run_handler, handle, batch_id, real_rows, previous_ms, complete_ms)
-            clock.keep(batch_id, complete_ms)
-
-        writer = self._with_end_signal(rows).writeStream.outputMode("update").foreachBatch(process)
-        self.add(name, writer, every_ms, {**tuning.handlers(self.spark), **(settings or {})})
+        folder, numbered = f"{self.state_dir}/relayed/{name}", f"{schema}, relayed_in bigint"
+        table = AppendTable(self.spark, folder, numbered, compact_every=None)
+        consumed = -1
+
+        def pass_on(arrived: DataFrame, batch_id: int) -> None:
+            with storage.brief_scratch(self.spark):
+                table.append(transform(arrived).withColumn("relayed_in", F.lit(batch_id)), batch_id)
+
+        def free_consumed(batch: Batch) -> None:
+            nonlocal consumed
+            table.forget(consumed - 1)
+            consumed = batch.rows.agg(F.max("relayed_in")).first()[0] or consumed
+
+        storage.make_folder(self.spark, folder)
+        self.add(name, rows.writeStream.foreachBatch(pass_on), every_ms, feeds_from=rows)
+        return read_landed(self.spark, folder, numbered), free_consumed
 
     def add(
         self,
@@ -161,20 +227,62 @@ class LiveJob:
         writer: DataStreamWriter,
         every_ms: int = SECOND_MS,
         settings: Mapping[str, str] | None = None,
+        feeds_from: DataFrame | None = None,
     ) -> None:
-        """Add any streaming output. The job gives it a checkpoint and a trigger."""
+        """Add any streaming output. The job gives it a checkpoint and a trigger.
+
+        If other outputs read what this one writes, `feeds_from` must name the stream that it reads.
+        """
         if name in self._outputs:
             raise ValueError(f"the job already has an output named {name}")
-        writer = writer.option("checkpointLocation", f"{self.state_dir}/checkpoints/{name}")
-        self._outputs[name] = _Output(writer, every_ms, settings or {})
+        if feeds_from is not None:
+            self.watermarks.is_held |= is_rate_limited(feeds_from)
+        writer = writer.option("checkpointLocation", self._checkpoint(name))
+        self._outputs[name] = _Output(writer, every_ms, settings or {}, feeds_from is not None)
+
+    def when_finished(self, step: Callable[[], None]) -> None:
+        self._closing_steps.append(step)
+
+    def _arrivals(self, rows: DataFrame) -> DataFrame:
+        self.watermarks.is_held |= is_rate_limited(rows)
+        return self.watermarks.arrivals(rows)
+
+    def _checkpoint(self, name: str) -> str:
+        return f"{self.state_dir}/checkpoints/{name}"
+
+    def _watermark(self, name: str, batch_id: int) -> int:
+        return watermark_of(self.spark, self._checkpoint(name), batch_id)
+
+    def _survey(self, name: str, mixed: DataFrame, *figures: Column) -> list:
+        """Aggregate a batch, which also fills its cache, and note its latest arrival."""
+        latest_ms, *values = mixed.agg(F.unix_millis(F.max("received_at")), *figures).first()
+        if latest_ms is not None:
+            self._latest_arrivals[name] = max(latest_ms, self._latest_arrivals.get(name, 0))
+        return values
+
+    def _late_row_keeper(self, name: str, rows: DataFrame) -> Callable[[Column, int], list[BatchHandler]]:
+        """A function that gives the handler, if one is needed, for a batch's late rows."""
+        folder, schema = f"{self.output_dir}/out_of_order/{name}", rows.schema.toDDL()
+        table = AppendTable(self.spark, folder, f"{schema}, closed_ms bigint", BY_ARRIVAL)
+        self._late_tables[name] = table
+
+        def handlers(is_late: Column, n_late: int) -> list[BatchHandler]:
+            def keep(batch: Batch) -> None:
+                logger.warning("%s: %d rows came too far out of arrival order", name, n_late)
+                late = batch.rows.where(is_late).withColumn("closed_ms", F.lit(batch.previous_ms))
+                table.append(late, batch.id)
+
+            return [keep] if n_late else []
+
+        return handlers
 
     # Running
 
     @contextmanager
     def running(self) -> Iterator[dict[str, StreamingQuery]]:
-        """Run inside the block, each output at its cadence."""
+        """Run inside the block, each output at its cadence. Under a rate limit, no window closes."""
         self._require_open()
-        with self._started(_every, defer_closing=False) as queries:
+        with self._started(self._outputs, _every, defer_closing=False) as queries:
             yield queries
 
     @contextmanager
@@ -184,23 +292,24 @@ class LiveJob:
         Aggregations emit the windows that a batch ends only in the next one.
         """
         self._require_open()
-        with self._started(lambda _: _every(0), defer_closing=True) as queries:
+        with self._started(self._outputs, lambda _: _every(0), defer_closing=True) as queries:
 
             def wait() -> None:
                 # A look at the input that began before the last landing can end the first wait.
-                for query in 2 * list(queries.values()):
-                    query.processAllAvailable()
+                for name in 2 * [*self._stage(feeding=True)] + 2 * [*self._stage(feeding=False)]:
+                    queries[name].processAllAvailable()
 
             yield wait
             wait()
 
     def run_forever(self) -> None:
-        """Run until an output fails or is stopped."""
+        """Run until an output fails or is stopped. Under a rate limit, backlog after backlog."""
+        while self.watermarks.is_held:
+            self.catch_up()
+            time.sleep(min(output.every_ms for output in self._outputs.values()) / SECOND_MS)
         with self.running() as queries:
-            checked = dict.fromkeys(queries, -1)
             while not any(query.awaitTermination(5) for query in queries.values()):
-                for name, query in queries.items():
-                    checked[name] = _report_dropped_rows(name, query, checked[name])
+                pass
 
     def catch_up(self, *, defer_closing: bool = False) -> None:
         """Process everything that has landed, then stop.
@@ -209,50 +318,48 @@ class LiveJob:
         which saves a micro-batch.
         """
         self._require_open()
-        self._drain(defer_closing)
-
-    def finish(self, *, catch_up_first: bool = True) -> None:
+        self._drain(self._stage(feeding=True))
+        self._drain(self._stage(feeding=False), defer_closing)
+        if self.watermarks.is_held and self._latest_arrivals:
+            self.watermarks.advance(min(self._latest_arrivals.values()))
+            self._drain(self._stage(feeding=False), defer_closing)
+            self._latest_arrivals.clear()
+
+    def finish(self) -> None:
         """Declare the input ended, and publish the windows that are still open.
 
-        After this the job takes no more input. `catch_up_first` may be switched off if the source
-        has no rate limit, and so delivers all that is left in one batch.
+        After this the job takes no more input.
         """
-        if catch_up_first and not self._has_ended():
-            self._drain(defer_closing=True)
-        storage.publish_text(self.spark, f"{self._signal_dir}/end", str(END_OF_INPUT_MS))
-        self._drain(defer_closing=False)
-
-    def _with_end_signal(self, rows: DataFrame) -> DataFrame:
-        """Mix in the signal that `finish` gives. Its own window never ends, so no output has it."""
-        # Spark drops a source without files from a batch's plan. An empty file keeps this one in
-        # the first batch, which fixes the state's schema, so that it admits the signal's null keys.
-        storage.publish_text(self.spark, f"{self._signal_dir}/start", "")
-        time = F.timestamp_millis(F.col("value").cast("bigint")).alias("received_at")
-        signal = self.spark.readStream.text(self._signal_dir).select(time)
-        return rows.unionByName(signal, allowMissingColumns=True)
-
-    def _has_ended(self) -> bool:
-        return storage.exists(self.spark, f"{self._signal_dir}/end")
+        self._drain(self._stage(feeding=True))
+        if self.watermarks.is_held:
+            self._drain(self._stage(feeding=False), defer_closing=True)
+        self.watermarks.end()
+        self._drain(self._stage(feeding=False))
+        for step in self._closing_steps:
+            step()
 
     def _require_open(self) -> None:
-        if self._has_ended():
+        if self.watermarks.has_ended():
             raise RuntimeError(f"the job in {self.state_dir} is finished and takes no more input")
 
-    def _drain(self, defer_closing: bool) -> None:
-        with self._started(lambda _: {"availableNow": True}, defer_closing) as queries:
-            for name, query in queries.items():
+    def _stage(self, feeding: bool) -> dict[str, _Output]:
+        return {name: one for name, one in self._outputs.items() if one.feeds_others == feeding}
+
+    def _drain(self, outputs: Mapping[str, _Output], defer_closing: bool = False) -> None:
+        with self._started(outputs, lambda _: {"availableNow": True}, defer_closing) as queries:
+            for query in queries.values():
                 query.awaitTermination()
-                _report_dropped_rows(name, query)
 
     @contextmanager
     def _started(
-        self, trigger: Callable[[int], dict], defer_closing: bool
+        self, outputs: Mapping[str, _Output], trigger: Callable[[int], dict], defer_closing: bool
     ) -> Iterator[dict[str, StreamingQuery]]:
-        shared = tuning.checkpoint_files(self.spark, self.state_dir)
+        shared = tuning.any_query(self.spark, self._partitions)
+        shared |= tuning.checkpoint_files(self.spark, self.state_dir)
         shared |= tuning.batches_without_data(not defer_closing)
         queries: dict[str, StreamingQuery] = {}
         try:
-            for name, output in self._outputs.items():
+            for name, output in outputs.items():
                 with _starting, scoped_settings(self.spark, {**shared, **output.settings}):
                     queries[name] = output.writer.trigger(**trigger(output.every_ms)).start()
             yield queries
@@ -263,29 +370,3 @@ class LiveJob:
 
 def _every(millis: int) -> dict[str, str]:
     return {"processingTime": f"{millis} milliseconds"}
-
-
-def _run_handler(
-    handle: BatchHandler, batch_id: int, rows: DataFrame, previous_ms: int, complete_ms: int
-) -> None:
-    """Wait for a handler and the actions it starts, then free its caches and scratch space."""
-    spark = rows.sparkSession
-    with storage.brief_scratch(spark), ExitStack() as caches, side_by_side(spark) as start:
-
-        def cache(frame: DataFrame) -> DataFrame:
-            return caches.enter_context(cached(frame))
-
-        handle(Batch(batch_id, rows, previous_ms, complete_ms, start, cache))
-
-
-def _report_late_rows(output: str, count: int) -> None:
-    if count:
-        logger.warning("%s: at least %d rows came too far out of arrival order", output, count)
-
-
-def _report_dropped_rows(output: str, query: StreamingQuery, after_batch: int = -1) -> int:
-    """Report what the watermark dropped in the batches after the given one; return the last."""
-    batches = [batch for batch in query.recentProgress if batch.batchId > after_batch]
-    operators = [operator for batch in batches for operator in batch.stateOperators]
-    _report_late_rows(output, sum(operator.numRowsDroppedByWatermark for operator in operators))
-    return max((batch.batchId for batch in batches if batch.numInputRows), default=after_batch)

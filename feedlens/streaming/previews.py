@@ -8,8 +8,9 @@ from feedlens.functions.periods import EVERY_SECOND
 from feedlens.operators.ordering import first_per_group
 from feedlens.operators.posts.hashtags import hashtag_index
 from feedlens.operators.posts.lengths import text_stats, with_lengths, with_text
-from feedlens.streaming.carry import Batch, CarriedRows
-from feedlens.streaming.job import BatchHandler, LiveJob
+from feedlens.streaming.batches import Batch, BatchHandler
+from feedlens.streaming.carry import CarriedRows
+from feedlens.streaming.job import LiveJob
 
 PREVIEW_ROWS = 10
 _PLACE = "window_end_ms bigint, list_position int, post_id bigint"
@@ -43,7 +44,7 @@ def post_previewer(job: LiveJob, limit: int = PREVIEW_ROWS) -> BatchHandler:
     table = job.append_table("post_previews", f"{_PLACE}, text string, n_chars int, n_words int")
     order = ["received_at", "post_id", "text"]
     first = _first_of_each_second(job.carry_dir("post_previews"), order, limit)
-    return lambda batch: table.append(with_lengths(first(batch, batch.rows)), batch.id)
+    return lambda batch: table.append(with_lengths(first(batch, previewable(batch.rows))), batch.id)
 
 
 def hashtag_previewer(job: LiveJob, limit: int = PREVIEW_ROWS) -> BatchHandler:
@@ -69,7 +70,9 @@ def publish_hashtag_previews(posts: DataFrame, job: LiveJob) -> None:
     job.on_batch("hashtag_previews", previewable(posts), hashtag_previewer(job))
 
 
-def print_previews(posts: DataFrame, job: LiveJob, limit: int = PREVIEW_ROWS) -> None:
-    """No table: some posts of every batch on the console, with their lengths and tags."""
-    writer = text_stats(posts).writeStream.format("console").options(numRows=limit, truncate=False)
-    job.add("console", writer)
+def print_previews(
+    posts: DataFrame, show: Callable[[str], None] = print, limit: int = PREVIEW_ROWS
+) -> None:
+    """Show the first posts of a batch, a line each, with their lengths and tags."""
+    for post in text_stats(posts.orderBy("received_at", "post_id", "text").limit(limit)).collect():
+        show(f"{post.text!r}: {post.n_chars} characters, {post.n_words} words, tags {post.tags}")

@@ -1,27 +1,38 @@
 """Each region's live mood and top hashtags, under models that are refitted while the job runs."""
 
-from functools import lru_cache
+from collections.abc import Callable
+from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens import storage
 from feedlens.concurrency import side_by_side
 from feedlens.functions.geometry import Center
 from feedlens.functions.periods import LAST_FIVE_MINUTES, Windows
 from feedlens.operators.classification.svm import TextModel, fit_svm
 from feedlens.operators.clustering import kmeans
 from feedlens.operators.clustering.regions import assign, store_centers
-from feedlens.operators.posts.hashtags import tag_rows
 from feedlens.operators.posts.lengths import with_text
-from feedlens.operators.posts.trends import rank_tags, with_ranking_lists
-from feedlens.operators.windows import panes_to_windows
+from feedlens.operators.windows import in_windows
 from feedlens.sinks.versions import ModelVersions
 from feedlens.sources.geo import located_posts
 from feedlens.sources.tables import read_centers
-from feedlens.streaming.carry import Batch, OpenPanes
+from feedlens.streaming.batches import Batch
 from feedlens.streaming.job import LiveJob
-from feedlens.streaming.trends import one_occurrence
+from feedlens.streaming.tuning import large_state
+from feedlens.streaming.windowing import (
+    closed_windows,
+    leading_entries,
+    post_and_tag_entries,
+    with_top_tags,
+)
 
+_VALID_FROM = "_valid_from_ms"
+_SCORED = (
+    "received_at timestamp, text string, center_id bigint, prediction int, margin decimal(18,9), "
+    "model_version int"
+)
 _REGIONAL_MOOD = (
     "window_end_ms bigint, center_id bigint, n_posts bigint, n_positive bigint, "
     "positive_share double, mean_margin double, top_tags array<string>, top_counts array<bigint>, "
@@ -33,30 +44,55 @@ def _refit_regions(points: DataFrame, earlier: list[Center]) -> list[Center]:
     return kmeans.refined_centers(points, earlier) if earlier else kmeans.fit_centers(points)
 
 
-def refit_models(versions: ModelVersions, points: DataFrame, reviews: DataFrame) -> int:
+def refit_models(
+    versions: ModelVersions,
+    points: DataFrame,
+    reviews: DataFrame | None,
+    valid_from_ms: int | None = None,
+) -> int:
     """Fit regions and a sentiment model, store them as the next version, and return its number.
 
-    Regions are refined from the last version's, so that a `center_id` keeps its meaning. This may
-    run in another application than the live job.
+    Regions are refined from the last version's, so that a `center_id` keeps its meaning. Without
+    `reviews`, the last sentiment model stays. The version applies to the posts that arrive from
+    `valid_from_ms` on, or else to all that are not scored yet. This may run in another application
+    than the live job.
     """
     spark, last = versions.spark, versions.latest()
     earlier = read_centers(spark, versions.folder(last)) if last else []
     version = (last or 0) + 1
     with versions.writing(version) as folder, side_by_side(spark) as start:
         start(lambda: store_centers(spark, _refit_regions(points, earlier), folder))
-        fit_svm(reviews, "sentence").save(spark, folder)
+        if reviews is None:
+            TextModel.load(spark, versions.folder(last)).save(spark, folder)
+        else:
+            fit_svm(reviews, "sentence").save(spark, folder)
+        storage.write_text(spark, f"{folder}/{_VALID_FROM}", str(valid_from_ms or 0))
     return version
 
 
-def _mood_per_region(sums: DataFrame) -> DataFrame:
-    return sums.groupBy("window_end_ms", "center_id").agg(
-        F.sum("n_posts").alias("n_posts"),
-        F.sum("n_positive").alias("n_positive"),
-        (F.sum("n_positive") / F.sum("n_posts")).alias("positive_share"),
-        (F.sum("total_margin") / F.sum("n_posts")).alias("mean_margin"),
-        F.min("model_version").alias("first_model_version"),
-        F.max("model_version").alias("last_model_version"),
-    )
+def _scorer(versions: ModelVersions) -> Callable[[DataFrame], DataFrame]:
+    """A step that places and scores each post with the newest version valid at its arrival."""
+    spark, arrival = versions.spark, F.coalesce(F.unix_millis("received_at"), F.lit(0))
+
+    @lru_cache(maxsize=4)
+    def load(version: int) -> tuple[int, list[Center], TextModel]:
+        folder = versions.folder(version)
+        valid_from_ms = int(storage.read_text(spark, f"{folder}/{_VALID_FROM}"))
+        return valid_from_ms, read_centers(spark, folder), TextModel.load(spark, folder)
+
+    def score(waiting: DataFrame) -> DataFrame:
+        parts = []
+        for version in versions.newest_first():
+            valid_from_ms, centers, model = load(version)
+            is_too_early = arrival < valid_from_ms if valid_from_ms and version > 1 else F.lit(False)
+            scored = model.score(assign(waiting.where(~is_too_early), centers), "text")
+            parts.append(scored.withColumn("model_version", F.lit(version)))
+            waiting = waiting.where(is_too_early)
+            if waiting.isEmpty():
+                return reduce(DataFrame.unionByName, parts)
+        raise RuntimeError("no models are stored for these posts; run refit_models first")
+
+    return score
 
 
 def publish_regional_mood(
@@ -64,39 +100,35 @@ def publish_regional_mood(
 ) -> None:
     """Table `regional_mood`: per finished window and region, its sentiment and top tags.
 
-    Every batch places and scores its posts with the newest complete version of the models. A
-    window that spans a switch shows it in its first and last model version.
+    Every batch looks for new versions of the models. A window that spans a switch shows it in its
+    first and last model version.
     """
     table = job.append_table("regional_mood", _REGIONAL_MOOD)
-    mood_keys, tag_keys = ["center_id", "model_version"], ["center_id", "tag"]
-    mood_panes = OpenPanes(job.carry_dir("regional_mood"), windows, mood_keys)
-    tag_panes = OpenPanes(job.carry_dir("regional_tags"), windows, tag_keys)
-    mood_values = {
-        "n_posts": F.lit(1).cast("bigint"),
-        "n_positive": F.col("prediction").cast("bigint"),
-        "total_margin": F.col("margin"),
+    located = located_posts(with_text(posts)).select("received_at", "x", "y", "text")
+    scored, free_scores = job.relay("regional_scores", located, _scorer(versions), _SCORED)
+    scores = {name: F.col(name) for name in ("prediction", "margin", "model_version")}
+    entries = in_windows(post_and_tag_entries(scored, scores), "received_at", windows)
+    figures = {
+        "n_posts": F.count("prediction"),
+        "n_positive": F.sum("prediction"),
+        "positive_share": F.try_divide(F.sum("prediction"), F.count("prediction")),
+        "mean_margin": F.try_divide(F.sum("margin").cast("double"), F.count("prediction")),
+        "first_model_version": F.min("model_version"),
+        "last_model_version": F.max("model_version"),
     }
+    aggregates = [F.count("*").alias("n_occurrences"), *(figures[n].alias(n) for n in figures)]
 
-    @lru_cache(maxsize=1)
-    def load(version: int | None) -> tuple[list[Center], TextModel]:
-        if version is None:
-            raise RuntimeError("no models are stored yet; run refit_models first")
-        folder = versions.folder(version)
-        return read_centers(job.spark, folder), TextModel.load(job.spark, folder)
-
-    def handle(batch: Batch) -> None:
-        version = versions.latest()
-        centers, model = load(version)
+    def publish(batch: Batch) -> None:
         region = ["window_end_ms", "center_id"]
-        is_due = batch.closes("window_end_ms")
-        rows = assign(batch.rows, centers)
-        scored = model.score(rows, "text").withColumn("model_version", F.lit(version))
-        moods = mood_panes.advance(batch, scored, mood_values)
-        uses = tag_rows(rows, "received_at", "center_id")
-        counts = tag_panes.advance(batch, uses, one_occurrence())
-        mood = _mood_per_region(panes_to_windows(moods, windows, mood_keys).where(is_due))
-        top = rank_tags(panes_to_windows(counts, windows, tag_keys).where(is_due), group=region)
-        table.append(with_ranking_lists(mood, top, region), batch.id)
-
-    located = located_posts(with_text(posts)).select("received_at", "x", "y", "text")
-    job.on_batch("regional_mood", located, handle, every_ms=windows.slide_ms)
+        table.append(with_top_tags(leading_entries(batch.closed, region), region, figures), batch.id)
+
+    job.on_windows(
+        "regional_mood",
+        scored,
+        windows.pane_end("received_at"),
+        closed_windows(job, entries, ["center_id", "tag"], aggregates),
+        publish,
+        free_scores,
+        every_ms=windows.slide_ms,
+        settings=large_state(job.spark),
+    )

@@ -1,7 +1,7 @@
 """Running a live job over an archived table, to rebuild its outputs or to try out a change."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from functools import partial
 
@@ -25,24 +25,28 @@ _MAX_UNSHUFFLED_SLICES = 8
 JobDefinition = Callable[[DataFrame, LiveJob], None]
 
 
-def _with_slice_numbers(table: DataFrame, order: str, n_slices: int) -> DataFrame:
-    """Add a `slice` that rises with `order`. Cuts lie at quantiles, so bursts get more of them."""
+def _with_slice_numbers(
+    table: DataFrame, order: str, n_slices: int, cuts: Sequence[int]
+) -> DataFrame:
+    """Add a `slice` that rises with `order`. Unless given, cuts lie at quantiles."""
     is_time = isinstance(table.schema[order].dataType, TimestampType)
     position = (F.unix_micros(order) if is_time else F.col(order)).cast("double")
-    shares = [number / n_slices for number in range(n_slices)]
-    cuts = table.select(F.percentile_approx(position, shares, 100 * n_slices)).first()[0] or [0.0]
+    quantiles = F.percentile_approx(position, [n / n_slices for n in range(n_slices)], 100 * n_slices)
+    cuts = cuts or table.select(quantiles).first()[0] or [0.0]
     splits = [-math.inf, *sorted(set(cuts)), math.inf]
     cutter = Bucketizer(splits=splits, inputCol="_position", outputCol="slice")
     numbered = cutter.transform(table.withColumn("_position", position))
     return numbered.select(*table.columns, F.col("slice").cast("int"))
 
 
-def _write_slices(table: DataFrame, order: str, n_slices: int, folder: str) -> None:
+def _write_slices(
+    table: DataFrame, order: str, n_slices: int, cuts: Sequence[int], folder: str
+) -> None:
     """Write the subfolders `slice=<n>`. A large slice gets enough files to keep every core busy."""
     n_cores = table.sparkSession.sparkContext.defaultParallelism
     rows_per_core = table.count() / n_cores
     n_slices = n_slices or max(MIN_SLICES, math.ceil(rows_per_core / ROWS_PER_CORE_AND_SLICE))
-    sliced = _with_slice_numbers(table, order, n_slices)
+    sliced = _with_slice_numbers(table, order, n_slices, cuts)
     if n_slices > _MAX_UNSHUFFLED_SLICES:
         spread = sliced.withColumn("_file", F.spark_partition_id() % n_cores)
         sliced = spread.repartition(task_count(table.sparkSession), "slice", "_file").drop("_file")
@@ -54,14 +58,20 @@ def _write_slices(table: DataFrame, order: str, n_slices: int, folder: str) -> N
 class ArchiveFeed:
     """A table cut into consecutive slices of its `order` column, which land one by one as files."""
 
-    def __init__(self, table: DataFrame, order: str = "received_at", n_slices: int = 0) -> None:
+    def __init__(
+        self,
+        table: DataFrame,
+        order: str = "received_at",
+        n_slices: int = 0,
+        cuts: Sequence[int] = (),
+    ) -> None:
         self._spark = table.sparkSession
         self._folder = f"{storage.scratch_folder(self._spark, 'replay')}/feed"
         self._waiting_dir, self._landed_dir = f"{self._folder}/waiting", f"{self._folder}/landed"
         self._owned = storage.OwnedFolders(self._spark)
         self._owned.create(self._folder)
         storage.make_folder(self._spark, self._landed_dir)
-        _write_slices(table, order, n_slices, self._waiting_dir)
+        _write_slices(table, order, n_slices, cuts, self._waiting_dir)
         self._waiting = storage.list_numbers(self._spark, self._waiting_dir, "slice")
         self.lands_atomically = storage.moves_atomically(self._spark, self._landed_dir)
         self.stream = read_landed(self._spark, self._landed_dir, table.schema)
@@ -100,27 +110,26 @@ def replay(
     *,
     order: str = "received_at",
     n_slices: int = 0,
-    once_under_way: Callable[[ArchiveFeed], None] = lambda feed: None,
+    cuts: Sequence[int] = (),
 ) -> LiveJob:
     """Feed `table` in order to the outputs that `define` declares, and return the finished job.
 
     The job must see every slice whole. Where a slice lands all at once, the job keeps running, and
     its state loaded, up to the last. Elsewhere it stops for each and resumes from its checkpoints.
-    `once_under_way` is called between the first slice and the second.
+    A job whose result depends on its batches should state the `cuts`, as values of `order`.
     """
     job = job or scratch_job(table)
-    feed = ArchiveFeed(table, order, n_slices)
+    feed = ArchiveFeed(table, order, n_slices, cuts)
     define(feed.stream, job)
     stopping = nullcontext(partial(job.catch_up, defer_closing=True))
     feed.land_next()
     if feed.n_waiting:
         with job.running_unpaced() if feed.lands_atomically else stopping as catch_up:
             catch_up()
-            once_under_way(feed)
             while feed.n_waiting > 1:
                 feed.land_next()
                 catch_up()
         feed.land_next()
-    job.finish(catch_up_first=False)
+    job.finish()
     feed.close()
     return job

@@ -1,21 +1,22 @@
 """Sentiment on streams: scoring posts as they arrive, and learning from reviews as they arrive."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.concurrency import side_by_side
 from feedlens.frames import cached, small_frame
 from feedlens.functions.periods import LAST_FIVE_MINUTES, MINUTE_MS, Windows
-from feedlens.operators.classification.lexicon import TOTAL_MARGIN_TYPE, Lexicon
+from feedlens.operators.classification.lexicon import MARGIN_TYPE, TOTAL_MARGIN_TYPE, Lexicon
 from feedlens.operators.classification.svm import TextModel, update_model
 from feedlens.operators.posts.lengths import with_text
-from feedlens.operators.windows import panes_to_windows, window_sums
+from feedlens.operators.windows import in_windows
 from feedlens.sinks.versions import ModelVersions
 from feedlens.sources.reviews import labeled_reviews
-from feedlens.streaming.carry import Batch, OpenPanes
 from feedlens.streaming.job import LiveJob
 from feedlens.streaming.tuning import small_state
+from feedlens.streaming.windowing import closed_windows
 
+MODELS_KEPT = 10
 _MOOD = (
     "window_end_ms bigint, n_posts bigint, n_positive bigint, n_unmatched bigint, "
     f"total_margin {TOTAL_MARGIN_TYPE}"
@@ -26,42 +27,38 @@ _TRAINING_LOG = (
 )
 
 
-def _mood_values() -> dict[str, Column]:
-    return {
-        "n_posts": F.lit(1).cast("bigint"),
-        "n_positive": F.col("prediction").cast("bigint"),
-        "n_unmatched": (~F.col("is_matched")).cast("bigint"),
-        "total_margin": F.col("margin").cast(TOTAL_MARGIN_TYPE),
-    }
-
-
 def publish_mood(
     posts: DataFrame, job: LiveJob, lexicon: Lexicon, windows: Windows = LAST_FIVE_MINUTES
 ) -> None:
-    """Table `mood`: per finished window, its posts' sentiment according to a word list."""
-    texts = with_text(posts).select("received_at", "text")
-    if not lexicon.is_inline:
-        _publish_mood_by_joins(texts, job, lexicon, windows)
-        return
-    scored = job.watermarked(lexicon.score(texts, "text").drop("text"))
-    mood = window_sums(scored, "received_at", windows, [], _mood_values())
-    mood = mood.withColumn("total_margin", F.col("total_margin").cast(TOTAL_MARGIN_TYPE))
-    job.append("mood", mood, windows.slide_ms, small_state())
-
-
-def _publish_mood_by_joins(
-    texts: DataFrame, job: LiveJob, lexicon: Lexicon, windows: Windows
-) -> None:
-    """The same table for a list so long that it has to be joined to each batch."""
-    table = job.append_table("mood", _MOOD)
-    open_panes = OpenPanes(job.carry_dir("mood"), windows, [])
+    """Table `mood`: per finished window, its posts' sentiment according to a word list.
 
-    def handle(batch: Batch) -> None:
-        panes = open_panes.advance(batch, lexicon.score(batch.rows, "text"), _mood_values())
-        mood = panes_to_windows(panes, windows, [])
-        table.append(mood.where(batch.closes("window_end_ms")), batch.id)
-
-    job.on_batch("mood", texts, handle, every_ms=windows.slide_ms)
+    Each batch is scored first, and the scores are then summed as a stream of their own. The list
+    may therefore have any length, and may grow between two runs.
+    """
+    mood = job.append_table("mood", _MOOD)
+    scores = f"prediction int, is_matched boolean, margin {MARGIN_TYPE}"
+    scored, free_scores = job.relay(
+        "mood_scores",
+        with_text(posts).select("received_at", "post_id", "text"),
+        lambda texts: lexicon.score(texts, "text"),
+        f"received_at timestamp, post_id bigint, {scores}",
+    )
+    figures = [
+        F.count("*").alias("n_posts"),
+        F.sum("prediction").alias("n_positive"),
+        F.count_if(~F.col("is_matched")).alias("n_unmatched"),
+        F.sum("margin").alias("total_margin"),
+    ]
+    job.on_windows(
+        "mood",
+        scored,
+        windows.pane_end("received_at"),
+        closed_windows(job, in_windows(scored, "received_at", windows), [], figures),
+        lambda batch: mood.append(batch.closed, batch.id),
+        free_scores,
+        every_ms=windows.slide_ms,
+        settings=small_state(),
+    )
 
 
 def publish_scored_posts(posts: DataFrame, job: LiveJob, model: TextModel) -> None:
@@ -79,8 +76,8 @@ def publish_scored_posts(posts: DataFrame, job: LiveJob, model: TextModel) -> No
 
 
 def trained_models(job: LiveJob) -> ModelVersions:
-    """The models that `keep_training` has stored."""
-    return ModelVersions(job.spark, f"{job.output_dir}/models")
+    """The models that `keep_training` has stored. A run frees all but the last ten of its own."""
+    return ModelVersions(job.spark, f"{job.output_dir}/models", MODELS_KEPT)
 
 
 def _accuracy_and_loss(reviews: DataFrame, model: TextModel) -> tuple[float | None, float | None]:
@@ -96,7 +93,7 @@ def keep_training(lines: DataFrame, job: LiveJob, model: TextModel | None = None
     batch before it was learned, which is an honest estimate for unseen reviews, and after.
     """
     versions = trained_models(job)
-    log = job.append_table("training_log", _TRAINING_LOG)
+    log = job.append_table("training_log", _TRAINING_LOG, hours=None)
     first = model or TextModel.untrained()
 
     def learn(reviews: DataFrame, batch_id: int) -> None:

@@ -1,46 +1,29 @@
-"""Live hashtag rankings and alerts.
-
-Their state is tag counts per pane. A sliding streaming aggregation would hold every rare tag once
-for each of the ten windows it falls in, only for the ranking to discard it.
-"""
+"""Live hashtag rankings and alerts."""
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.periods import LAST_FIVE_MINUTES, Windows
 from feedlens.functions.text import tags
 from feedlens.operators.posts.deliveries import ON_TIME_MS, lateness_reason
 from feedlens.operators.posts.hashtags import tag_rows
-from feedlens.operators.posts.trends import TOP_TAGS, rank_tags, spikes
-from feedlens.operators.windows import panes_to_windows
-from feedlens.streaming.carry import Batch, OpenPanes
-from feedlens.streaming.job import BatchHandler, LiveJob
+from feedlens.operators.posts.lengths import with_text
+from feedlens.operators.posts.trends import is_spike, rank_tags
+from feedlens.operators.windows import in_windows, panes_to_windows
+from feedlens.sinks.appends import BY_ARRIVAL, BY_SLOT
+from feedlens.streaming.batches import Batch
+from feedlens.streaming.carry import OpenPanes
+from feedlens.streaming.job import LiveJob
+from feedlens.streaming.tuning import large_state
+from feedlens.streaming.windowing import closed_windows
 
 # With m counters per pane, a count is at most 1 / (m + 1) of the window's total too low.
 COUNTERS_PER_PANE = 999
 _RANK = "window_end_ms bigint, tag_rank int, tag string"
-
-
-def one_occurrence() -> dict[str, Column]:
-    """What a hashtag use adds to its pane."""
-    return {"n_occurrences": F.lit(1).cast("bigint")}
-
-
-def tag_ranker(
-    job: LiveJob, table: str, windows: Windows, time: str = "received_at", limit: int = TOP_TAGS
-) -> BatchHandler:
-    """Writes each window's most used tags to `table`, once, when the window is complete."""
-    rankings = job.append_table(table, f"{_RANK}, n_occurrences bigint")
-    open_panes = OpenPanes(job.carry_dir(table), windows, ["tag"], time)
-
-    def handle(batch: Batch) -> None:
-        panes = open_panes.advance(batch, tag_rows(batch.rows, time), one_occurrence())
-        counts = panes_to_windows(panes, windows, ["tag"]).where(batch.closes("window_end_ms"))
-        rankings.append(rank_tags(counts, limit=limit), batch.id)
-
-    return handle
+RANKING = f"{_RANK}, n_occurrences bigint"
+_ALERTS = "slot_end_ms bigint, tag string, n_now bigint, n_before bigint"
 
 
 def publish_on_time_top_tags(
@@ -56,13 +39,20 @@ def publish_on_time_top_tags(
     under a watermark on the writing time.
     """
     marked = posts.withColumn("reason", lateness_reason(tolerance_ms))
-    job.append("not_on_time", marked.where(F.col("reason").isNotNull()), windows.slide_ms)
-    rank = tag_ranker(job, "on_time_top_tags", windows, time="ts")
-    job.on_batch(
+    is_on_time = F.col("reason").isNull()
+    rankings = job.append_table("on_time_top_tags", RANKING)
+    others = job.append_table("not_on_time", marked.schema.toDDL(), BY_ARRIVAL)
+    uses = tag_rows(marked.where(is_on_time), "ts").withColumn("grace_ms", F.lit(tolerance_ms))
+    count = F.count("*").alias("n_occurrences")
+    job.on_windows(
         "on_time_top_tags",
-        marked.where(F.col("reason").isNull()).select("received_at", "ts", "text"),
-        lambda batch: rank(batch.lagging(tolerance_ms)),
+        marked,
+        F.when(is_on_time, windows.pane_end("ts") + tolerance_ms),
+        closed_windows(job, in_windows(uses, "ts", windows), ["tag"], [count]),
+        lambda batch: rankings.append(rank_tags(batch.closed), batch.id),
+        lambda batch: others.append(batch.rows.where(~is_on_time), batch.id),
         every_ms=windows.slide_ms,
+        settings=large_state(job.spark),
     )
 
 
@@ -101,8 +91,9 @@ def publish_approximate_top_tags(
 
     def handle(batch: Batch) -> None:
         uses = batch.rows.select("received_at", F.explode("tags").alias("tag"))
+        one = {"n_occurrences": F.lit(1).cast("bigint")}
         counted = summaries.advance(
-            batch, uses, one_occurrence(), lambda panes: _heavy_hitters(panes, batch, counters)
+            batch, uses, one, lambda panes: _heavy_hitters(panes, batch, counters)
         )
         summed = totals.advance(batch, batch.rows, {"n_total": F.size("tags").cast("bigint")})
         estimates = panes_to_windows(counted, windows, ["tag"]).where(batch.closes("window_end_ms"))
@@ -117,13 +108,19 @@ def publish_spike_alerts(
     posts: DataFrame, job: LiveJob, baseline: Windows = LAST_FIVE_MINUTES
 ) -> None:
     """Table `spike_alerts`: the tags whose use in a slot jumps far above the minutes before."""
-    name = "spike_alerts"
-    table = job.append_table(name, "slot_end_ms bigint, tag string, n_now bigint, n_before bigint")
+    alerts = job.append_table("spike_alerts", _ALERTS, BY_SLOT)
     slot_and_baseline = replace(baseline, length_ms=baseline.length_ms + baseline.slide_ms)
-    open_panes = OpenPanes(job.carry_dir(name), slot_and_baseline, ["tag"])
-
-    def handle(batch: Batch) -> None:
-        panes = open_panes.advance(batch, tag_rows(batch.rows, "received_at"), one_occurrence())
-        table.append(spikes(panes, baseline).where(batch.closes("slot_end_ms")), batch.id)
-
-    job.on_batch(name, posts.select("received_at", "text"), handle, every_ms=baseline.slide_ms)
+    own_slot_end = baseline.pane_end("received_at")
+    is_now = F.col("window_end_ms") == own_slot_end
+    counts = F.count_if(is_now).alias("n_now"), F.count_if(~is_now).alias("n_before")
+    uses = in_windows(tag_rows(posts, "received_at"), "received_at", slot_and_baseline)
+    slots = closed_windows(job, uses, ["tag"], counts).withColumnRenamed("window_end_ms", "slot_end_ms")
+    job.on_windows(
+        "spike_alerts",
+        with_text(posts),
+        own_slot_end,
+        slots.where(is_spike(baseline)),
+        lambda batch: alerts.append(batch.closed, batch.id),
+        every_ms=baseline.slide_ms,
+        settings=large_state(job.spark),
+    )

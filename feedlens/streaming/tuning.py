@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 from feedlens import storage
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+MIN_CLUSTER_PARTITIONS = 200
 
 
 def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> dict[str, str]:
@@ -20,15 +22,25 @@ def small_state() -> dict[str, str]:
     The tasks that read the feed aggregate it, so little reaches the state however large the feed
     is, while every state partition costs a file per batch.
     """
-    return {"spark.sql.shuffle.partitions": "4"}
+    return {_PARTITIONS: "4"}
+
+
+def default_partitions(spark: SparkSession) -> int:
+    """How many partitions a job's state gets, which a checkpoint fixes for good.
+
+    The session's shuffle partitions if they are set. Otherwise its cores, but on a cluster at least
+    200, since executors may still be on their way when the job first starts.
+    """
+    context = spark.sparkContext
+    floor = 1 if context.master.partition("[")[0] == "local" else MIN_CLUSTER_PARTITIONS
+    return int(spark.conf.get(_PARTITIONS, None) or max(context.defaultParallelism, floor))
 
 
 def large_state(spark: SparkSession) -> dict[str, str]:
-    """For state per tag or post: spread over all cores, kept off the heap, saved as changes."""
+    """For state per tag or post: kept off the heap, and saved as changes."""
     return _unless_set(
         spark,
         {
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
             "spark.sql.streaming.stateStore.providerClass": (
                 f"{_STREAMING}.state.RocksDBStateStoreProvider"
             ),
@@ -44,15 +56,10 @@ def session_state(spark: SparkSession) -> dict[str, str]:
     return large_state(spark) | premerge
 
 
-def handlers(spark: SparkSession) -> dict[str, str]:
-    """For batch handlers: a task per core, and caches too short-lived for compression to pay."""
-    return _unless_set(
-        spark,
-        {
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-            "spark.sql.inMemoryColumnarStorage.compressed": "false",
-        },
-    )
+def any_query(spark: SparkSession, partitions: int) -> dict[str, str]:
+    """The least of several watermarks counts, and caches are too brief for compression to pay."""
+    fixed = {_PARTITIONS: str(partitions), "spark.sql.streaming.multipleWatermarkPolicy": "min"}
+    return fixed | _unless_set(spark, {"spark.sql.inMemoryColumnarStorage.compressed": "false"})
 
 
 def batches_without_data(enabled: bool) -> dict[str, str]:

@@ -3,7 +3,7 @@ import json
 import pytest
 
 from feedlens import cli
-from tests.support import at, read_report
+from tests.support import START_MS, assert_same_rows, at, read_report
 
 
 def run(spark, *arguments):
@@ -25,6 +25,48 @@ def test_classify_takes_a_line_table(spark, data_dir, tmp_path, capsys):
     assert capsys.readouterr().out.startswith("Area under ROC = 0.")
 
 
+def test_classify_prints_its_examples_under_a_heading(spark, tmp_path, capsys):
+    (tmp_path / "in.txt").write_text("good  \t1\n" * 20)
+    run(spark, "classify", "--input", tmp_path / "in.txt", "--output", tmp_path, "--examples")
+    assert capsys.readouterr().out.splitlines()[:3] == [
+        "The results of 20 examples printed in the following format",
+        "Review --> Predicted Review --> Actual Review",
+        "good --> 1.0 -->  1.0",
+    ]
+
+
+def test_the_console_stamps_bare_texts_and_prints_posts_and_windows(spark, tmp_path, capsys):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/posts.txt").write_text("#a b\n#a #c d\n")
+    folders = ["--input", tmp_path / "in", "--output", tmp_path / "out", "--state", tmp_path / "s"]
+    run(spark, "live", "console", *folders, "--format=text", "--run=finish")
+    shown = capsys.readouterr().out
+    assert "'#a b': 4 characters, 2 words, tags ['a']" in shown
+    assert "characters in a tweet: 5\nAverage number of words in a tweet: 2\n(2,a)\n(1,c)" in shown
+    assert shown.count("(sliding)") == 10
+
+
+def test_ingested_posts_are_the_input_of_the_other_jobs(spark, data_dir, tmp_path):
+    # A made-up feed message.
+    message = {"id": 1, "timestamp_ms": START_MS, "text": "#a b", "geo": {"x": 1.5, "y": 2}}
+    line = {"line_id": 1, "received_at": at(40).isoformat(), "line": json.dumps(message)}
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/feed.json").write_text(json.dumps(line))
+
+    def finish(job, *options):
+        folders = ["--output", tmp_path, "--state", tmp_path / f"_{job}"]
+        run(spark, "live", job, *folders, *options, "--run=finish")
+
+    finish("ingest", "--input", tmp_path / "in", "--format=json")
+    finish("region-averages", "--input", tmp_path / "posts", "--model", data_dir)
+    finish("on-time-top-tags", "--input", tmp_path / "posts")
+    averages = spark.read.parquet(str(tmp_path / "region_averages"))
+    ends = [START_MS + 30_000 * number for number in range(1, 12)]
+    assert_same_rows(averages.select("window_end_ms", "avg_chars"), [(end, 4) for end in ends[1:]])
+    rankings = spark.read.parquet(str(tmp_path / "on_time_top_tags"))
+    assert_same_rows(rankings.select("window_end_ms", "tag"), [(end, "a") for end in ends[:-1]])
+
+
 def test_live_job_reads_json_files_one_by_one_to_the_end(spark, tmp_path):
     (tmp_path / "in").mkdir()
     for number in range(2):

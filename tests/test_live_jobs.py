@@ -10,15 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens import storage
-from feedlens.frames import small_frame
-from feedlens.functions.geometry import Center
 from feedlens.operators.classification.lexicon import Lexicon
 from feedlens.operators.classification.svm import TextModel
 from feedlens.plans import live, sql
 from feedlens.plans.inputs import read_reviews
 from feedlens.sinks.versions import ModelVersions
 from feedlens.sources.geo import geo_points, located_posts
-from feedlens.sources.landing import read_landed
 from feedlens.sources.reviews import labeled_reviews
 from feedlens.sources.tables import (
     FEED_LINE_SCHEMA,
@@ -29,6 +26,7 @@ from feedlens.sources.tables import (
 )
 from feedlens.streaming import (
     analytics,
+    archive,
     averages,
     centers,
     deliveries,
@@ -39,9 +37,16 @@ from feedlens.streaming import (
     sentiment,
     trends,
 )
-from feedlens.streaming.job import LiveJob
+from feedlens.streaming import replay as replaying
 from feedlens.streaming.replay import ArchiveFeed, replay
 from tests import brute_force
+from tests.deployment import (
+    TWO_CENTERS,
+    Deployment,
+    publish_mood_by_one_term,
+    publish_two_regions,
+    tables_of,
+)
 from tests.support import (
     START_MS,
     assert_matches_sql,
@@ -54,49 +59,6 @@ from tests.support import (
     sample_dir,
 )
 
-
-class Deployment:
-    """The folders of a live job, which is declared anew for every run, as after a restart."""
-
-    def __init__(self, spark, folder: Path, define, schema: str = POST_SCHEMA):
-        self.spark, self.folder, self.define, self.schema = spark, folder, define, schema
-        (folder / "input").mkdir(parents=True)
-
-    def land(self, *rows):
-        frame = small_frame(self.spark, rows, self.schema).coalesce(1)
-        frame.write.mode("append").parquet(str(self.folder / "input"))
-
-    def job(self) -> LiveJob:
-        job = LiveJob(self.spark, str(self.folder / "output"), str(self.folder / "state"))
-        self.define(read_landed(self.spark, str(self.folder / "input"), self.schema), job)
-        return job
-
-    def run(self, *rows, finish: bool = False) -> LiveJob:
-        if rows:
-            self.land(*rows)
-        job = self.job()
-        if finish:
-            job.finish(catch_up_first=False)
-        else:
-            job.catch_up()
-        return job
-
-    def forget_last_commits(self):
-        """Leave the checkpoints as a crash would between a batch's writes and its commit."""
-        for commits in self.folder.glob("state/checkpoints/*/commits"):
-            last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
-            last.unlink()
-            last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
-
-    def carried(self, name: str, batch_id: int):
-        return self.spark.read.parquet(f"{self.folder}/state/carried/{name}/slot-{batch_id % 2}")
-
-
-def tables_of(job):
-    return {name: rows_of(job.read(name)) for name in job.table_names}
-
-
-TWO_CENTERS = [Center(1, 0.0, 0.0), Center(2, 10.0, 0.0)]
 POST_BATCHES = [
     [post(1, "#a " * 5, 0, geo=(1.0, 1.0)), post(2, None, 1), post(3, "#b c", 299, geo=(9.0, 0.0))],
     [post(3, "#b c", 299.5), post(4, "#a", 400, delay=350, geo=(2.0, 0.0)), post(5, "#b", 900)],
@@ -111,6 +73,10 @@ FEED_BATCHES = [
     "define",
     [
         analytics.publish_post_analytics,
+        archive.keep_archive,
+        averages.publish_metrics_log,
+        publish_two_regions,
+        publish_mood_by_one_term,
         averages.keep_revised_averages,
         trends.publish_on_time_top_tags,
         trends.publish_approximate_top_tags,
@@ -244,7 +210,7 @@ def test_on_time_rankings_ignore_the_future_and_forget_what_they_published(spark
     assert rows_of(first_window.select("tag", "n_occurrences")) == [("a", 2)]
     set_aside = job.read("not_on_time").select("post_id", "reason")
     assert_same_rows(set_aside, [(2, "ahead"), (5, "late"), (7, "no_ts")])
-    assert rows_of(deployment.carried("on_time_top_tags", 2).select("tag")) == [("b",)]
+    assert set(rows_of(deployment.state("on_time_top_tags").select("key.tag"))) == {("b",)}
 
 
 def test_rows_far_out_of_arrival_order_are_reported_and_kept(spark, tmp_path, caplog):
@@ -260,7 +226,7 @@ def test_rows_far_out_of_arrival_order_are_reported_and_kept(spark, tmp_path, ca
 @pytest.mark.parametrize(
     ("define", "output"),
     [
-        (analytics.publish_post_analytics, "half_minutes"),
+        (analytics.publish_post_analytics, "analytics"),
         (trends.publish_approximate_top_tags, "approximate_top_tags"),
     ],
 )
@@ -418,8 +384,38 @@ def test_regional_mood_switches_models_without_a_stop(spark, tmp_path):
     assert_same_rows(first.drop("window_end_ms", "mean_margin"), expected)
 
 
-def test_regional_mood_counts_every_located_post_in_ten_windows(spark, data_dir):
+def test_regional_mood_counts_every_located_post_in_ten_windows(spark, data_dir, monkeypatch):
     mood = live.regional_mood_job(spark, data_dir)
     n_located = located_posts(read_table(spark, data_dir, "posts")).dropna(subset="text").count()
     totals = mood.agg(F.sum("n_posts"), F.min("first_model_version"), F.max("last_model_version"))
     assert rows_of(totals) == [(10 * n_located, 1, 2)]
+    monkeypatch.setattr(replaying, "MIN_SLICES", 1)
+    assert sorted(rows_of(live.regional_mood_job(spark, data_dir))) == sorted(rows_of(mood))
+
+
+def test_training_batches_do_not_follow_the_size_of_the_cluster(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(replaying, "ROWS_PER_CORE_AND_SLICE", 5)
+    ids = [line_id for line_id, _ in rows_of(read_table(spark, data_dir, "review_lines"))]
+    span = max(ids) + 1 - min(ids)
+    reviews = rows_of(read_reviews(spark, data_dir).select("line_id"))
+    thirds = Counter(sum(n >= min(ids) + span * k // 3 for k in (1, 2)) for (n,) in reviews)
+    log = sorted(live.svm_update_stream(spark, data_dir).collect())
+    assert [entry.n_reviews for entry in log] == [count for _, count in sorted(thirds.items())]
+
+
+def test_relayed_batches_are_freed_once_they_are_summed(spark, tmp_path):
+    deployment = Deployment(spark, tmp_path, publish_mood_by_one_term)
+    job = deployment.job()
+    with job.running_unpaced() as wait:
+        for number in range(4):
+            deployment.land(post(number, "#a", number))
+            wait()
+    job.finish()
+    assert [folder.name for folder in tmp_path.glob("state/relayed/*/batch=*")] == ["batch=3"]
+    assert rows_of(job.read("mood").select("n_posts")) == [(4,)] * 10
+
+
+def test_the_compacted_archive_accounts_for_every_row_in_one_file_an_hour(spark, data_dir):
+    ledger = live.post_archive_compaction_job(spark, data_dir)
+    assert_matches_sql(ledger.drop("n_files"), live.HOURLY_LEDGER_SQL, data_dir)
+    assert set(rows_of(ledger.select("n_files"))) == {(1,)}

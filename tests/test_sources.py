@@ -55,6 +55,7 @@ def test_feed_members_must_have_their_type(spark):
         '{"id":1,"text":2}': ("bad", None, None, None),
         '{"id":1,"text":"cut"': ("bad", None, None, None),
         '{"id":1,"text":"a"}]': ("bad", None, None, None),
+        '{"id":1,"text":"x"},0]junk': ("bad", None, None, None),
         '{"delete":{"id":4}}': ("delete", 4, None, None),
         '{"limit":{"missed":12}}': ("limit", None, None, 12),
         " ": ("blank", None, None, None),

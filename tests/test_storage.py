@@ -10,12 +10,15 @@ from feedlens import storage
 from feedlens.concurrency import side_by_side
 from feedlens.frames import materialize, small_frame
 from feedlens.session import scoped_settings
+from feedlens.sinks import appends
+from feedlens.sinks.appends import BY_WINDOW, AppendTable
 from feedlens.sinks.reports import fill_in, write_report
-from feedlens.sinks.tables import AppendTable, KeyedTable
+from feedlens.sinks.tables import KeyedTable
 from feedlens.sinks.versions import ModelVersions
 from tests.support import assert_same_rows, read_report
 
 SCHEMA = "key string, value int"
+HOURLY = "window_end_ms bigint, value int"
 
 
 def changes(spark, *rows):
@@ -76,13 +79,84 @@ def test_a_report_of_several_files_reads_in_order(spark, tmp_path):
     assert read_report(tmp_path / "numbers") == [f"no. {number}!" for number in range(500)]
 
 
-@pytest.mark.parametrize("partition_by", [(), ("key",)])
-def test_appending_a_batch_again_replaces_it(spark, tmp_path, partition_by):
-    table = AppendTable(spark, str(tmp_path / "table"), SCHEMA, partition_by)
+def in_hours(spark, value, *hours):
+    rows = [(hour * 3_600_000, value) for hour in hours]
+    return small_frame(spark, rows, HOURLY).coalesce(1)
+
+
+def batch_folders(table):
+    paths = Path(table.path).glob("window_date=*/*/*")
+    return sorted(f"{path.parent.name.partition('=')[2]}/{path.name[6:]}" for path in paths)
+
+
+@pytest.mark.parametrize("hours", [None, BY_WINDOW])
+def test_appending_a_batch_again_changes_no_row_or_file(spark, tmp_path, hours):
+    table = AppendTable(spark, str(tmp_path / "table"), HOURLY, hours)
     assert table.read().isEmpty()
-    for batch_id in (0, 1, 1):
-        table.append(small_frame(spark, [("a", batch_id)], SCHEMA), batch_id)
-    assert_same_rows(table.read(), [("a", 0), ("a", 1)])
+    for batch_id in (0, 1):
+        table.append(in_hours(spark, batch_id, 0), batch_id)
+    files = set(table.read().inputFiles())
+    AppendTable(spark, table.path, HOURLY, hours).append(in_hours(spark, 1, 0), 1)
+    assert_same_rows(table.read(), [(0, 0), (0, 1)])
+    assert set(table.read().inputFiles()) == files
+
+
+def test_finished_hours_shrink_to_one_folder_however_many_batches_come(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), HOURLY, BY_WINDOW, compact_every=7)
+    hours = [8 + batch_id // 6 for batch_id in range(21)]
+    for batch_id, hour in enumerate(hours):
+        table.append(in_hours(spark, batch_id, hour), batch_id)
+    assert batch_folders(table) == ["10/upto-17", "11/18", "11/19", "11/20", "8/upto-5", "9/upto-11"]
+    expected = [(hour * 3_600_000, batch_id) for batch_id, hour in enumerate(hours)]
+    assert_same_rows(spark.read.parquet(table.path).select(table.schema.names), expected)
+    assert not (tmp_path / "_replaced").exists()
+
+
+def test_a_late_row_joins_its_compacted_hour_and_older_runs_files_are_kept(spark, tmp_path):
+    earlier_run = AppendTable(spark, str(tmp_path), HOURLY, BY_WINDOW, compact_every=1)
+    earlier_run.append(in_hours(spark, 0, 0), 0)
+    earlier_run.append(in_hours(spark, 1, 0, 1), 1)
+    table = AppendTable(spark, str(tmp_path), HOURLY, BY_WINDOW, compact_every=1)
+    table.append(in_hours(spark, 2, 0), 2)
+    assert batch_folders(table) == ["0/upto-2", "1/1"]
+    assert_same_rows(table.read(), [(0, 0), (0, 1), (0, 2), (3_600_000, 1)])
+    assert len(list(tmp_path.glob("_replaced/*/*/batch=upto-1-*/*.parquet"))) == 1
+
+
+@pytest.mark.parametrize(("owner", "step"), [(storage, "mark_complete"), (AppendTable, "_retire")])
+def test_a_compaction_that_is_cut_off_loses_and_doubles_nothing(
+    spark, tmp_path, monkeypatch, owner, step
+):
+    table = AppendTable(spark, str(tmp_path), HOURLY, BY_WINDOW)
+    for batch_id in (0, 1):
+        table.append(in_hours(spark, batch_id, 0), batch_id)
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(owner, step, lambda *_: 1 / 0)
+        table.compact()
+    restarted = AppendTable(spark, str(tmp_path), HOURLY, BY_WINDOW)
+    assert_same_rows(restarted.read(), [(0, 0), (0, 1)])
+    restarted.compact()
+    assert batch_folders(restarted) == ["0/upto-1"]
+    assert_same_rows(restarted.read(), [(0, 0), (0, 1)])
+
+
+def test_a_merge_that_changes_rows_frees_nothing(spark, tmp_path, monkeypatch):
+    table = AppendTable(spark, str(tmp_path), HOURLY, BY_WINDOW)
+    for batch_id in (0, 1):
+        table.append(in_hours(spark, batch_id, 0), batch_id)
+    write = table._write
+    monkeypatch.setattr(table, "_write", lambda rows, to: write(rows.replace(1, 7, "value"), to))
+    with pytest.raises(RuntimeError, match="changed its rows"):
+        table.compact()
+    assert batch_folders(table) == ["0/0", "0/1"]
+
+
+def test_a_large_hour_of_equal_rows_is_merged_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(appends, "ROWS_PER_FILE", 50)
+    table = AppendTable(spark, str(tmp_path), HOURLY, BY_WINDOW)
+    table.append(in_hours(spark, 0, *[0] * 200).repartition(8), 0)
+    table.compact()
+    assert 2 <= len(table.read().inputFiles()) <= 4 and table.read().count() == 200
 
 
 def test_merges_insert_update_and_delete_once(spark, tmp_path):
@@ -128,6 +202,23 @@ def test_compaction_leaves_old_parts_alone_and_keeps_the_deletions_of_their_keys
     assert_same_rows(table.read(), [("b", 0), ("d", 0)])
 
 
+def test_combined_changes_remember_deletions_through_compaction(spark, tmp_path):
+    combine = [F.sum("value").alias("value"), F.max("is_deleted").alias("is_deleted")]
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=2, combine=combine)
+    for rows in [("a", 1), ("b", None)], [("a", 2)], [("a", 4), ("b", 1)]:
+        table.merge(changes(spark, *rows))
+    assert_same_rows(table.read(), [("a", 7)])
+
+
+def test_old_model_versions_are_freed_only_by_the_run_that_wrote_them(spark, tmp_path):
+    for numbers in [1], [2, 3, 4, 5]:
+        versions = ModelVersions(spark, str(tmp_path), keep=2)
+        for number in numbers:
+            with versions.writing(number):
+                pass
+    assert versions_in(tmp_path) == ["version=1", "version=4", "version=5"]
+
+
 def test_a_model_version_counts_only_once_it_is_written(spark, tmp_path):
     versions = ModelVersions(spark, str(tmp_path))
     assert versions.latest() is None
