@@ -3,11 +3,13 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
-from typing import Self
+from typing import Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
 
+_Sliceable = TypeVar("_Sliceable", np.ndarray, pa.RecordBatch)
+
 
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by their total."""
@@ -22,6 +24,12 @@ def count_within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
 
 
+def in_chunks(rows: _Sliceable, size: int) -> Iterator[_Sliceable]:
+    """Consecutive views of `size` rows, or of one if `size` is less."""
+    size = max(size, 1)
+    return (rows[first : first + size] for first in range(0, len(rows), size))
+
+
 def run_offsets(*columns: np.ndarray) -> np.ndarray:
     """Where the runs of equal rows start in columns of one length, followed by that length."""
     is_edge = np.ones(len(columns[0]) + 1, bool)
@@ -41,6 +49,13 @@ class Ragged:
         values = np.concatenate([np.empty(0, dtype), *(np.asarray(row, dtype) for row in rows)])
         return cls(values, offsets_of([len(row) for row in rows]))
 
+    @classmethod
+    def of_pairs(cls, rows: np.ndarray, values: np.ndarray, n_rows: int) -> Self:
+        """For each row, the sorted distinct values paired with it, from 0 up to 2**31."""
+        pairs = np.sort(rows.astype(np.int64) << 32 | values)
+        pairs = pairs[run_offsets(pairs)[:-1]]
+        return cls(pairs.astype(np.int32), np.searchsorted(pairs, np.arange(n_rows + 1) << 32))
+
     @classmethod
     def of_binary(cls, array: pa.Array, dtype: type | np.dtype = np.uint8) -> Self:
         """The bytes of strings or binaries without nulls, read as `dtype`. They are not copied."""

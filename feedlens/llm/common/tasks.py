@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 import feedlens
 from feedlens import storage
 from feedlens.functions.columns import ColumnOrName
+from feedlens.llm.common.ragged import in_chunks
 from feedlens.llm.common.rows import whole_text, with_fields
 from feedlens.llm.common.texts import slices
 
@@ -51,7 +52,7 @@ def _batch_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.Rec
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def make(columns: Columns) -> pa.RecordBatch:
-        arrays = [pa.array(values, kind) for values, kind in zip(columns, fields.types, strict=True)]
+        arrays = [pa.array(one, kind) for one, kind in zip(columns, fields.types, strict=True)]
         return pa.RecordBatch.from_arrays(arrays, schema=fields)
 
     return make
@@ -65,16 +66,20 @@ def map_batches(
     return rows.mapInArrow(lambda batches: map(make, compute(batches)), schema)
 
 
+def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for part in in_chunks(batch, _ROWS_AT_ONCE):
+            yield from zip(*(column.to_pylist() for column in part.columns), strict=True)
+
+
 def map_rows(
     rows: DataFrame, compute: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
     """The rows that `compute` makes of the rows of each partition. Both stream through it."""
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        parts = (batch[at : at + _ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
-        given = (row for part in parts for row in zip(*(one.to_pylist() for one in part.columns)))
         made, size = [], 0
-        for row in compute(given):
+        for row in compute(_rows_of(batches)):
             made.append(row)
             size += sum(map(sys.getsizeof, row))
             if size >= SLICE_BYTES:

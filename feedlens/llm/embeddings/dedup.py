@@ -5,6 +5,9 @@ each shard gets a small-world graph, and every shard of a label is queried with
 Tasks hand on counts and spanning links, never all the pairs of a group.
 """
 
+from functools import partial
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,8 +23,10 @@ from feedlens.llm.embeddings.hnsw import Graph
 from feedlens.llm.embeddings.shards import Search, Shard, link_shards, unit
 from feedlens.operators.skew import lookup
 
-_VECTORS = "space binary, n_shards bigint, shard bigint, id bigint, copies bigint, vector array<double>"
-_GRAPHS = f"{_VECTORS}, place int, leader int, neighbours array<int>, beam int, recall double"
+_GRAPHS = (
+    "space binary, n_shards bigint, shard bigint, id bigint, copies bigint, vector array<double>, "
+    "place int, leader int, neighbours array<int>, beam int, recall double"
+)
 _TASKS_PER_GROUP = 2
 _MAX_TASKS = 200_000
 
@@ -42,15 +47,17 @@ def _build_graph(rows: pa.RecordBatch, search: Search) -> Columns:
     places = np.arange(len(rows))
     lists = [np.hstack([layer[at] for layer in graph.layers if at < len(layer)]) for at in places]
     neighbours = Ragged.of_rows(lists, np.int32).to_lists()
-    return *rows.columns, places, graph.leaders, neighbours, *(np.full(len(rows), one) for one in audited)
+    beams, recalls = (np.full(len(rows), figure) for figure in audited)
+    return *rows.columns, places, graph.leaders, neighbours, beams, recalls
 
 
 def _load_shard(rows: pa.RecordBatch, degree: int) -> Shard:
     exact, neighbours = _matrix(rows["vector"]), Ragged.of_lists(rows["neighbours"])
     edges = [0, *range(2 * degree, len(neighbours[0]) + 1, degree)]
+    firsts = neighbours.offsets[:-1, None]
     layers = [
-        neighbours.values[neighbours.offsets[:-1][neighbours.lengths >= end, None] + range(start, end)]
-        for start, end in zip(edges, edges[1:])
+        neighbours.values[firsts[neighbours.lengths >= end] + np.arange(start, end)]
+        for start, end in pairwise(edges)
     ]
     return Shard(Graph(unit(exact), rows["leader"].to_numpy(), layers), exact)
 
@@ -76,7 +83,7 @@ def _fingerprint(*columns: Column) -> Column:
 
 
 def _find_links(distinct: DataFrame, search: Search) -> DataFrame:
-    """Rows (`id`, `root`, `n_links`, `recall`), one for each vector and each tile with its links."""
+    """Rows (`id`, `root`, `n_links`, `recall`) for each vector and each tile with links of it."""
     n_shards = F.ceil(F.count("*") / search.shard_size).alias("n_shards")
     spaces = materialize(distinct.groupBy("space").agg(n_shards), "spaces")
     n = F.col("n_shards")
@@ -88,9 +95,8 @@ def _find_links(distinct: DataFrame, search: Search) -> DataFrame:
     dealt = lookup(distinct, spaces, "space").select(
         "space", "n_shards", F.pmod(F.xxhash64("id"), n).alias("shard"), "id", "copies", "vector"
     )
-    graphs = map_groups(
-        dealt, ["space", "shard"], n_tasks(n_graphs), lambda rows: _build_graph(rows, search), _GRAPHS
-    )
+    build = partial(_build_graph, search=search)
+    graphs = map_groups(dealt, ["space", "shard"], n_tasks(n_graphs), build, _GRAPHS)
     tiles = (
         materialize(graphs, "graphs")
         .withColumn("other", F.explode(F.sequence(F.lit(0), n - 1)))
@@ -104,7 +110,8 @@ def _find_links(distinct: DataFrame, search: Search) -> DataFrame:
 def _groups(rows: DataFrame, search: Search) -> DataFrame:
     vector, label = F.col("vector"), F.col("label")
     is_finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
-    can_link = F.col("id").isNotNull() & label.isNotNull() & is_finite & F.exists(vector, lambda value: value != 0)
+    has_direction = is_finite & F.exists(vector, lambda value: value != 0)
+    can_link = F.col("id").isNotNull() & label.isNotNull() & has_direction
     hashes = (F.xxhash64(F.lit(seed), label, vector).alias(f"hash{seed}") for seed in range(2))
     rows = rows.withColumn("digest", F.when(can_link, F.struct(*hashes)))
     distinct = (

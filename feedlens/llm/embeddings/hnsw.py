@@ -10,7 +10,7 @@ from typing import Self
 
 import numpy as np
 
-from feedlens.llm.common.ragged import count_within, run_offsets
+from feedlens.llm.common.ragged import count_within, in_chunks, run_offsets
 
 NO_NODE = -1
 _WAVE = 256
@@ -46,8 +46,8 @@ class Graph:
         while (size := len(layers[-1]) // degree) > 1:
             layers.append(np.full((size, degree), NO_NODE, np.int32))
         graph = cls(vectors, np.arange(len(vectors)), layers)
-        for first in range(0, len(vectors), _WAVE):
-            graph._insert(np.arange(first, min(first + _WAVE, len(vectors))), degree, beam, follow_from)
+        for wave in in_chunks(np.arange(len(vectors)), _WAVE):
+            graph._insert(wave, degree, beam, follow_from)
         return graph
 
     @property
@@ -119,12 +119,13 @@ class Graph:
         for layer, older in zip(self.layers, found, strict=True):
             rows = np.flatnonzero(~follows & (wave < len(layer)))
             if len(rows):
-                closest = np.argsort(-among[np.ix_(rows, rows)], axis=1)[:, : min(degree, len(rows) - 1)]
+                n_closest = min(degree, len(rows) - 1)
+                closest = np.argsort(-among[np.ix_(rows, rows)], axis=1)[:, :n_closest]
                 candidates = np.hstack([older[rows], wave[rows][closest]])
                 self._connect(layer, wave[rows], self._choose(wave[rows], candidates, degree))
 
     def _choose(self, nodes: np.ndarray, candidates: np.ndarray, limit: int) -> np.ndarray:
-        """Up to `limit` neighbours each: first those nearer to the node than to any taken before."""
+        """Up to `limit` neighbours each, first those nearer to the node than to any taken yet."""
         cosines = self._cosines(self.vectors[nodes], candidates)
         order = np.argsort(-cosines, axis=1, kind="stable")[:, : 3 * limit]
         candidates, cosines = (np.take_along_axis(one, order, 1) for one in (candidates, cosines))
@@ -147,12 +148,13 @@ class Graph:
         runs = run_offsets(targets[order])
         targets, counts = targets[order][runs[:-1]], np.diff(runs)
         filled = (layer[targets] != NO_NODE).sum(axis=1)
-        lists = np.pad(layer[targets], ((0, 0), (0, counts.max(initial=0))), constant_values=NO_NODE)
+        room = np.full((len(targets), counts.max(initial=0)), NO_NODE)
+        lists = np.hstack([layer[targets], room])
         rows = np.repeat(np.arange(len(targets)), counts)
         lists[rows, filled[rows] + count_within(counts)] = sources[order]
         layer[targets] = lists[:, :limit]
         sizes = filled + counts
         crowded = np.argsort(sizes, kind="stable")[np.count_nonzero(sizes <= limit) :]
-        for first in range(0, len(crowded), _WAVE):
-            rows = crowded[first : first + _WAVE]
-            layer[targets[rows]] = self._choose(targets[rows], lists[rows, : sizes[rows].max()], limit)
+        for rows in in_chunks(crowded, _WAVE):
+            candidates = lists[rows, : sizes[rows].max()]
+            layer[targets[rows]] = self._choose(targets[rows], candidates, limit)

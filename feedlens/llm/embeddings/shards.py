@@ -7,7 +7,7 @@ from functools import cached_property
 import numpy as np
 
 from feedlens.llm.common.components import smallest_reachable
-from feedlens.llm.common.ragged import Ragged, offsets_of
+from feedlens.llm.common.ragged import Ragged, in_chunks, offsets_of
 from feedlens.llm.embeddings.hnsw import NO_NODE, Graph
 
 # Covers the rounding of single-precision cosines where candidates are chosen.
@@ -78,7 +78,7 @@ class Shard:
         waiting, n_nodes = np.arange(len(queries)), len(self.graph.nodes)
         while len(waiting):
             crowded = []
-            for rows in np.array_split(waiting, -(-len(waiting) // max(_BEAM_ENTRIES_AT_ONCE // beam, 1))):
+            for rows in in_chunks(waiting, _BEAM_ENTRIES_AT_ONCE // beam):
                 nodes, cosines = self.graph.search(queries[rows], beam)
                 angles = np.minimum(reach[rows, None] + self.radii[nodes], np.pi)
                 is_near = (nodes != NO_NODE) & (cosines >= np.cos(angles) - _MARGIN)
@@ -153,9 +153,9 @@ def link_shards(
         offset, pairs = 0, np.sort(np.hstack([forth, [first.graph.nodes] * 2]), axis=0)
     else:
         back, recall_back = _ask(second, first, beam, search)
-        offset, pairs, recall = len(first.exact), np.hstack([forth, back[::-1]]), min(recall, recall_back)
-    codes = np.unique(pairs[0].astype(np.int64) << 32 | pairs[1])
-    partners = Ragged(codes.astype(np.int32), np.searchsorted(codes >> 32, np.arange(len(first.exact) + 1)))
+        offset, pairs = len(first.exact), np.hstack([forth, back[::-1]])
+        recall = min(recall, recall_back)
+    partners = Ragged.of_pairs(*pairs, len(first.exact))
 
     n_vectors = offset + len(second.exact)
     n_links, links, n_held = np.zeros(n_vectors, np.int64), [np.empty((2, 0), np.int64)], 0
@@ -164,9 +164,10 @@ def link_shards(
         columns = np.concatenate([second.pockets[partner] for partner in partners[node]])
         if first is second and len(columns) == 1:
             continue
-        for rows in np.array_split(pocket, -(-len(pocket) // max(_CELLS_AT_ONCE // len(columns), 1))):
+        for rows in in_chunks(pocket, _CELLS_AT_ONCE // len(columns)):
             products = first.exact[rows] @ second.exact[columns].T
-            is_link = products / np.outer(first.norms[rows], second.norms[columns]) >= search.threshold
+            cosines = products / np.outer(first.norms[rows], second.norms[columns])
+            is_link = cosines >= search.threshold
             if first is second:
                 is_link &= (first.graph.leaders[columns] != node) | (rows[:, None] < columns)
             n_links[rows] += is_link @ copies[-1][columns]

@@ -37,11 +37,12 @@ class _Corpus:
 
     def __init__(self, documents: DataFrame, key: str, text: str, similarity: Similarity) -> None:
         self._similarity = similarity
-        texts = documents.select(F.col(key).cast("bigint").alias("id"), whole_text(text).alias("text"))
+        texts = documents.select(F.col(key).cast("bigint"), whole_text(text)).toDF("id", "text")
         texts = one_row_per_id(texts, "id", "text")
         self.documents = materialize(self._fingerprints(texts), "fingerprints")
         by_set = self.documents.dropna().groupBy("digest", "size")
-        self.sets = materialize(by_set.agg(F.min("id").alias("id"), F.count("*").alias("n_copies")), "sets")
+        sets = by_set.agg(F.min("id").alias("id"), F.count("*").alias("n_copies"))
+        self.sets = materialize(sets, "sets")
         self.members = self._members(texts.dropna())
         needed = self.members.select("id", F.lit(True).alias("is_needed")).distinct()
         marked = lookup(texts, needed, "id").where("is_needed")
@@ -75,7 +76,8 @@ class _Corpus:
         probes = with_text_columns(sample, "text", list_shingles, "shingles array<bigint>")
         n_postings = self.documents.agg(F.sum("size")).first()[0] or 0
         sizes = self.sets.select("id", "size")
-        members = materialize(block_members(texts, sizes, probes, n_postings, similarity), "members")
+        members = block_members(texts, sizes, probes, n_postings, similarity)
+        members = materialize(members, "members")
 
         size, reach, percent = F.col("size"), F.col("reach"), similarity.percent
         has_smaller = F.bool_or((100 + percent) * reach >= 2 * percent * size)
@@ -98,7 +100,8 @@ class _Corpus:
         labelled = lookup(lookup(unsettled, found, "id"), found.toDF("pivot", "centre"), "pivot")
         label = F.coalesce("component", "id")
         columns = {"label": label, "is_central": label == F.coalesce("centre", "pivot")}
-        tiles = tiles_of_open_pairs(materialize(labelled.withColumns(columns), "labels"), similarity)
+        labelled = materialize(labelled.withColumns(columns), "labels")
+        tiles = tiles_of_open_pairs(labelled, similarity)
         links = join_tiles(tiles, self.texts, similarity, spanning=True)
         return connected_components(links.union(found)).toDF("id", "component")
 
@@ -113,7 +116,8 @@ class _Corpus:
         """Rows (`id`, `size`, `group`) for all documents, given the `group` of each set."""
         differs = (F.col("n_copies") > 1) | (F.col(group) != F.col("id"))
         groups = materialize(sets.where(differs).select("digest", group), "groups")
-        return lookup(self.documents, groups, "digest").select("id", "size", F.coalesce(group, "id"))
+        grouped = lookup(self.documents, groups, "digest")
+        return grouped.select("id", "size", F.coalesce(group, "id"))
 
 
 def duplicate_groups(
@@ -161,7 +165,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the least id of each group, with all its columns."""
     documents = one_row_per_id(documents, key, text)
-    groups = duplicate_groups(documents.select(key, text).toDF("id", "text"), "id", "text", similarity)
+    texts = documents.select(key, text).toDF("id", "text")
+    groups = duplicate_groups(texts, "id", "text", similarity)
     surplus = groups.where(F.col("component_id") != F.col("id")).select("id", "component_id")
     rows = documents.select(F.col(key).cast("bigint").alias("id"), F.struct("*").alias("row"))
     return lookup(rows, surplus, "id").where(F.col("component_id").isNull()).select("row.*")

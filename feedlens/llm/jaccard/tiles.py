@@ -18,6 +18,7 @@ from feedlens.operators.skew import lookup
 
 _TILE = ("block", "first", "second")
 _REACH_LEVELS = 16
+_ROUNDING = 1e-9
 
 
 def chunk_count(similarity: Similarity) -> Column:
@@ -30,8 +31,8 @@ def _own_chunk() -> Column:
     return F.pmod(F.xxhash64("id"), "n_chunks")
 
 
-def _every_chunk() -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1))
+def _every_chunk(n_chunks: str = "n_chunks") -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(n_chunks) - 1))
 
 
 def tiles_around_pivots(members: DataFrame) -> DataFrame:
@@ -51,11 +52,14 @@ def _open_stratum_pairs(strata: DataFrame, percent: int) -> DataFrame:
     one, other = (strata.select("block", F.struct("*").alias(side)) for side in ("one", "other"))
     overlap = F.least("one.max_reach", "other.max_reach")
     sizes = F.col("one.min_size"), F.col("other.min_size")
+    are_connected = F.coalesce(F.col("one.label") == F.col("other.label"), F.lit(False))
+    # The union is the overlap plus what each side cannot share, which is its excess.
+    greatest_similarity = 1 / (1 + F.col("one.min_excess") + F.col("other.min_excess"))
     return one.join(other.hint("merge"), "block").where(
         (F.col("one.stratum") <= F.col("other.stratum"))
-        & ~(F.col("one.is_linked") & F.col("other.is_linked") & (F.col("one.label") == F.col("other.label")))
+        & ~are_connected
         & (100 * overlap >= percent * F.greatest(*sizes, sum(sizes) - overlap))
-        & (percent * (F.col("one.min_excess") + F.col("other.min_excess")) <= 100 - percent + 1e-9)
+        & (100 * greatest_similarity >= percent - _ROUNDING)
     )
 
 
@@ -74,8 +78,7 @@ def tiles_of_open_pairs(members: DataFrame, similarity: Similarity) -> DataFrame
         F.min(size).alias("min_size"),
         F.max(reach).alias("max_reach"),
         F.min(size / reach - 1).alias("min_excess"),
-        F.min("label").alias("label"),
-        (F.min("label") == F.max("label")).alias("is_linked"),
+        F.when(F.min("label") == F.max("label"), F.min("label")).alias("label"),
     )
     strata = materialize(strata, "strata")
 
@@ -84,7 +87,7 @@ def tiles_of_open_pairs(members: DataFrame, similarity: Similarity) -> DataFrame
 
     tiles = _open_stratum_pairs(strata, similarity.percent)
     for side, name in ("one", "first"), ("other", "second"):
-        tiles = tiles.withColumn("n_chunks", F.col(f"{side}.n_chunks")).withColumn(name, _every_chunk())
+        tiles = tiles.withColumn(name, _every_chunk(f"{side}.n_chunks"))
         tiles = tiles.withColumn(name, chunk(f"{side}.stratum", F.col(name)))
     wanted = F.explode(F.array_distinct(F.array("first", "second"))).alias("chunk")
     tiles = tiles.where(F.col("first") <= F.col("second")).select(*_TILE, wanted)
@@ -95,7 +98,9 @@ def tiles_of_open_pairs(members: DataFrame, similarity: Similarity) -> DataFrame
     return placed.withColumn("is_second", F.col("chunk") != F.col("first"))
 
 
-def join_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
+def join_tiles(
+    tiles: DataFrame, texts: DataFrame, similarity: Similarity, spanning: bool
+) -> DataFrame:
     """The links (`left`, `right`) in each tile; if `spanning`, just enough to connect the same."""
 
     def join(tile: pa.RecordBatch) -> Columns:

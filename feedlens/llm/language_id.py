@@ -100,8 +100,11 @@ class LanguageModel:
         other columns; any of these names are replaced. An empty table gives an empty table.
         """
         shared = documents.sparkSession.sparkContext.broadcast(self)
-        schema = "lang_pred string, score double"
-        return with_text_columns(documents, text, lambda texts: shared.value._identify(texts), schema)
+
+        def identify(texts: pa.Array) -> Columns:
+            return shared.value._identify(texts)
+
+        return with_text_columns(documents, text, identify, "lang_pred string, score double")
 
 
 def _packed_presence(texts: pa.Array) -> Columns:
@@ -112,7 +115,9 @@ def _unpack(rows: list[bytes]) -> np.ndarray:
     return np.unpackbits(np.frombuffer(b"".join(rows), np.uint8)).view(bool).reshape(len(rows), -1)
 
 
-def _normal_equations(examples: DataFrame, landmarks: list[bytes], languages: list[str]) -> np.ndarray:
+def _normal_equations(
+    examples: DataFrame, landmarks: list[bytes], languages: list[str]
+) -> np.ndarray:
     """K'K beside K'Y, for the kernel K between examples and landmarks and the targets Y."""
     shared = examples.sparkSession.sparkContext.broadcast(landmarks)
 
@@ -147,9 +152,7 @@ def fit_languages(
     The landmarks are shared in the same way. Rows without a label are ignored, and those without
     letters teach nothing. With nothing to learn from, the model calls every text `und`.
     """
-    labelled = documents.select(
-        F.col(key).alias("id"), F.col(label).cast("string").alias("label"), F.col(text).alias("text")
-    )
+    labelled = documents.select(key, F.col(label).cast("string"), text).toDF("id", "label", "text")
     sample, languages = balanced_sample(labelled.dropna(subset="label"), max_examples)
     if not languages:
         return LanguageModel([UNDETERMINED], np.zeros((_N_COLUMNS, 1)))

@@ -51,4 +51,6 @@ PLAIN_CUE = r"@|[0-9][ ().-]*[0-9]"
 def plain_spans(text: str) -> Iterator[Span]:
     """The leftmost matches of each kind that do not overlap, less those that fail its check."""
     for kind, (shape, is_valid) in _DETECTORS.items():
-        yield from (Span(kind, *match.span()) for match in shape.finditer(text) if is_valid(match[0]))
+        for match in shape.finditer(text):
+            if is_valid(match[0]):
+                yield Span(kind, *match.span())

@@ -2,7 +2,7 @@
 
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cache
 from itertools import groupby
@@ -99,9 +99,9 @@ def _character_class(characters: Iterable[str]) -> str:
 
 def _homoglyphs() -> Transducer:
     forms = {one: _plain_form(one) for one in map(chr, range(0x80, _LAST_HOMOGLYPH + 1))}
-    plain: Mapping[str, str] = {one: form for one, form in forms.items() if form is not None} | dict(
-        zip("".join(_LOOK_ALIKES), "".join(_LOOK_ALIKES.values()), strict=True)
-    )
+    plain = {one: form for one, form in forms.items() if form is not None}
+    for odd, ordinary in _LOOK_ALIKES.items():
+        plain.update(zip(odd, ordinary, strict=True))
     any_of_them = _character_class(plain)
     return Transducer(any_of_them, regex.compile(any_of_them), lambda match: plain[match[0]])
 
@@ -141,8 +141,9 @@ def _signs() -> list[Transducer]:
     dot = _marked(rf"(?:{_WORD_FOR_DOT}|\.)") + rf"| {{1,3}}(?:{_WORD_FOR_DOT}|\.) {{1,3}}"
     before_disguised = rf" at (?={_LABEL}(?:\.{_LABEL}){{0,8}}(?:{dot})[a-z])"
     after_mailbox = rf" at (?<=(?:[a-z][._]?[0-9]{{1,9}}|\w[._]\w{{2,63}}) at )(?={_LABEL}\.[a-z])"
+    cue_of_at = rf"{at}|{dot}| at [a-z0-9-]+\.[a-z]"
     return [
-        _sign("@", rf"{at}|{dot}| at [a-z0-9-]+\.[a-z]", f"{at}|{before_disguised}|{after_mailbox}"),
+        _sign("@", cue_of_at, f"{at}|{before_disguised}|{after_mailbox}"),
         _sign(".", dot, f"(?<=[a-z0-9])(?:{dot})(?=[a-z0-9])"),
         _sign("+", r"\bplus ?[0-9]", r"\bplus ?(?=[0-9])"),
     ]

@@ -249,6 +249,7 @@ def keep_good_documents(
     digest = F.unhex(F.md5(whole_text(text))).alias("digest")
     texts = documents.select(digest, F.col(text).alias("text"))
     assessed = assess_quality(texts, "digest", "text", rules, min_probability)
-    rejected = materialize(assessed.where(~F.col("kept")).select("digest", "kept").distinct(), "bad")
+    rejected = assessed.where(~F.col("kept")).select("digest", "kept").distinct()
+    rejected = materialize(rejected, "rejected")
     marked = lookup(documents.select(digest, F.struct("*").alias("row")), rejected, "digest")
     return marked.where(F.col("kept").isNull()).select("row.*")

@@ -35,12 +35,14 @@ def _is_in_fold(fold: int, n_folds: int) -> Column:
 
 
 def _span_list(spans: Column) -> Column:
-    written = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
-    return F.array_join(written, ",")
+    def written(span: Column) -> Column:
+        return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
+    return F.array_join(F.transform(spans, written), ",")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds personal data, with counts and a digest of the undisguised finds."""
+    """Where each document holds personal data, with counts and a digest of the plain finds."""
     found = find_personal_data(read_documents(spark, data_dir).select("doc_id", "text"))
     plain = F.filter("spans", lambda span: ~span["disguised"])
 

@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 
 from feedlens.llm.common.hashing import slots
-from feedlens.llm.common.ragged import Ragged
+from feedlens.llm.common.ragged import Ragged, in_chunks
 
 # Words of similar length advance together. Longer ones than the last width each get a heap.
 _WIDTHS = (1, 6, 9, 12, 16, 24, 62)
@@ -45,8 +45,7 @@ class MergeRules:
         lengths = words.lengths
         for shorter, width in pairwise(_WIDTHS):
             alike = np.flatnonzero((lengths > shorter) & (lengths <= width))
-            for first in range(0, len(alike), _WORDS_AT_ONCE):
-                chosen = alike[first : first + _WORDS_AT_ONCE]
+            for chosen in in_chunks(alike, _WORDS_AT_ONCE):
                 places = np.arange(-1, width + 1)[:, None]
                 inside = (places >= 0) & (places < lengths[chosen])
                 sources = (words.offsets[chosen] + places)[inside]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedlens.frames import materialize
 from feedlens.functions.columns import ColumnOrName
-from feedlens.llm.common.ragged import Ragged, run_offsets
+from feedlens.llm.common.ragged import Ragged
 from feedlens.llm.common.rows import balanced_sample, whole_text
 from feedlens.llm.common.tasks import Columns, map_batches, text_slices, with_text_columns
 from feedlens.llm.jaccard.shingles import shingle_sets
@@ -54,9 +54,7 @@ def _terms(words: pa.Array) -> tuple[pa.Array, Ragged]:
 
 
 def _as_sets(rows: Ragged) -> Ragged:
-    pairs = np.sort(rows.row_numbers << 32 | rows.values)
-    pairs = pairs[run_offsets(pairs)[:-1]]
-    return Ragged(pairs.astype(np.int32), np.searchsorted(pairs, np.arange(len(rows) + 1) << 32))
+    return Ragged.of_pairs(rows.row_numbers, rows.values, len(rows))
 
 
 def _known_terms(restored: pa.Array, lexicon: pa.Array) -> Ragged:
@@ -150,7 +148,8 @@ def _fit_lexicon(examples: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndar
         counts.groupBy("term")
         .agg(F.sum("n_texts").alias("n_texts"), F.sum("n_toxic").alias("n_toxic"))
         .withColumn("log_odds", _log_odds_of_toxic_term(n_toxic / n_texts))
-        .withColumn("belief", F.col("n_toxic") / (F.col("n_texts") + 1) / (1 + F.exp(-F.col("log_odds"))))
+        .withColumn("precision", F.col("n_toxic") / (F.col("n_texts") + 1))
+        .withColumn("belief", F.col("precision") / (1 + F.exp(-F.col("log_odds"))))
         .where(F.col("belief") >= _MIN_BELIEF)
         .orderBy(F.desc("log_odds"), "term")
         .limit(max_terms)
@@ -194,7 +193,8 @@ def fit_toxicity(
     characters = fit_character_model(documents, text)
     verdicts = labels.select(F.col(key).alias("id"), F.col(label).cast("int").alias("toxic"))
     verdicts = verdicts.dropna().where(F.col("toxic").isin(0, 1)).groupBy("id")
-    chosen, _ = balanced_sample(verdicts.agg(F.max("toxic").cast("string").alias("label")), max_examples)
+    verdicts = verdicts.agg(F.max("toxic").cast("string").alias("label"))
+    chosen, _ = balanced_sample(verdicts, max_examples)
     texts = documents.select(F.col(key).alias("id"), whole_text(text).alias("text"))
     labelled = texts.join(F.broadcast(chosen), "id").withColumn("toxic", F.col("label").cast("int"))
     examples = (
@@ -205,4 +205,5 @@ def fit_toxicity(
     )
     restored = deobfuscate(examples, characters).select(F.col("restored").alias("text"), "toxic")
     with brief_scratch(spark):
-        return ToxicityModel(characters, *_fit_lexicon(materialize(restored, "restored"), max_terms))
+        lexicon = _fit_lexicon(materialize(restored, "restored"), max_terms)
+        return ToxicityModel(characters, *lexicon)

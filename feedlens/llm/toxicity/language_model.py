@@ -69,7 +69,8 @@ def letter_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     begins_word[1:] &= ~is_letter[:-1]
     tokens, numbers = distinct_words(data, begins_word)
     points = code_points(tokens)
-    words = utf8_of(points.where(IS_LETTER.of_points(points.values))).to_strings().dictionary_encode()
+    letters = utf8_of(points.where(IS_LETTER.of_points(points.values)))
+    words = letters.to_strings().dictionary_encode()
     return words.dictionary, numbers.with_values(words.indices.to_numpy()[numbers.values])
 
 

@@ -112,7 +112,11 @@ def _cheapest_per_key(keys: np.ndarray, totals: np.ndarray) -> np.ndarray:
 
 
 def _viterbi(
-    model: CharacterModel, points: np.ndarray, costs: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    model: CharacterModel,
+    points: np.ndarray,
+    costs: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
 ) -> None:
     """Overwrite each stretch of `points` with its cheapest reading. All advance together.
 

@@ -67,7 +67,8 @@ def with_host_and_path(rows: DataFrame, url: ColumnOrName = "url") -> DataFrame:
     """Add or replace `host`, with A to Z lower-cased, and `path`. Without "://" both are empty."""
     whole = F.coalesce(as_column(url).cast("string"), F.lit(""))
     host, path = (F.regexp_extract(whole, _HOST_AND_PATH, group) for group in (1, 2))
-    return rows.withColumns({"host": F.translate(host, ascii_uppercase, ascii_lowercase), "path": path})
+    host = F.translate(host, ascii_uppercase, ascii_lowercase)
+    return rows.withColumns({"host": host, "path": path})
 
 
 def deciding_rule(rules: Sequence[UrlRule]) -> Column:
@@ -110,7 +111,8 @@ def _mergers(named: DataFrame, settings: TreeSettings) -> DataFrame:
     """
     labelled, bad = F.col("n_labelled"), F.col("n_bad")
     nodes = named.groupBy("parent", "name").agg(*_sums()).where(labelled >= settings.min_labels)
-    nodes = materialize(nodes.withColumn("side", F.struct("parent", (2 * bad > labelled).alias("is_bad"))), "nodes")
+    side = F.struct("parent", (2 * bad > labelled).alias("is_bad"))
+    nodes = materialize(nodes.withColumn("side", side), "nodes")
     leader = F.max(F.struct("n_labelled", "name", "n_bad")).alias("leader")
     leaders = nodes.groupBy("side").agg(leader, F.count("*").alias("n")).where(F.col("n") > 1)
 
@@ -120,7 +122,8 @@ def _mergers(named: DataFrame, settings: TreeSettings) -> DataFrame:
     gap = F.abs(bad / labelled - their_bad / their_labelled)
     alike = lookup(nodes, leaders, "side").where(gap <= settings.max_z * F.sqrt(variance))
     merged = F.concat("parent", F.lit(f"/{_ALIKE}"), "leader.name").alias("merged")
-    return materialize(alike.select(F.concat_ws("/", "parent", "name").alias("node"), merged), "mergers")
+    node = F.concat_ws("/", "parent", "name").alias("node")
+    return materialize(alike.select(node, merged), "mergers")
 
 
 def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
@@ -138,7 +141,8 @@ def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame
         "branch", F.coalesce("merged", "node").alias("node")
     )
     changed = materialize(renamed.where(F.col("node") != F.col("branch")), "renamed")
-    extended = lookup(shapes, changed, "branch").withColumn("template", F.coalesce("node", "branch"))
+    extended = lookup(shapes, changed, "branch")
+    extended = extended.withColumn("template", F.coalesce("node", "branch"))
     return materialize(extended.drop("branch", "node"), "shapes")
 
 
@@ -146,7 +150,8 @@ def _judged_templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
     """Rows (`shape`, `template`, `purity`) for URLs with a `shape` and a label `is_bad`."""
     counts = F.count("*"), F.count("is_bad"), F.count_if("is_bad")
     shapes = urls.groupBy("shape").agg(*counts).toDF("shape", *_COUNTS)
-    shapes = materialize(shapes.withColumn("template", F.substring_index("shape", "/", 1)), "shapes")
+    host = F.substring_index("shape", "/", 1)
+    shapes = materialize(shapes.withColumn("template", host), "shapes")
     depth = shapes.agg(F.max(F.regexp_count("shape", F.lit("/")))).first()[0] or 0
     for level in range(1, depth + 1):
         shapes = _descend(shapes, level, settings)
@@ -173,9 +178,9 @@ def filter_urls(
     Only counts per shape are shuffled to build the tree, so a huge host is spread like any other.
     """
     label = F.lit(None) if is_bad is None else as_column(is_bad)
-    given = F.struct("*").alias("row"), F.col(url).alias("url"), label.cast("boolean").alias("label")
+    given = pages.select(F.struct("*"), url, label.cast("boolean")).toDF("row", "url", "label")
     urls = (
-        with_host_and_path(pages.select(*given))
+        with_host_and_path(given)
         .withColumns({"rule": deciding_rule(rules), "shape": _shape(settings.max_depth)})
         .withColumn("is_bad", F.coalesce(F.col("rule.verdict") == BLOCK, "label"))
     )
@@ -186,4 +191,5 @@ def filter_urls(
     added = {name: F.col(name) for name in ("host", "path", "rule", "template", "purity")}
     added |= {"rule": F.col("rule.name"), "verdict": F.coalesce("rule.verdict", learned)}
     columns = {name: F.col("row")[name] for name in pages.columns} | added
-    return lookup(urls, templates, "shape").select(*(one.alias(name) for name, one in columns.items()))
+    judged = lookup(urls, templates, "shape")
+    return judged.select(*(column.alias(name) for name, column in columns.items()))

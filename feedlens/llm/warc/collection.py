@@ -120,7 +120,7 @@ def read_urls(wanted: DataFrame, folder: str, url: str = "url") -> DataFrame:
 
 
 def read_prefixes(wanted: DataFrame, folder: str, prefix: str = "prefix") -> DataFrame:
-    """As `read_urls`, for the keys that start with a prefix. "org,example," gives the subdomains."""
+    """As `read_urls`, for the keys that start with a prefix, such as "org,example)/docs/"."""
     high = F.concat(prefix, F.lit(_LAST_CHARACTER))
     return _read_ranges(wanted.select(F.col(prefix).alias("low"), high.alias("high")), folder)
 

@@ -8,7 +8,7 @@ the directory by bisection, reads just the blocks that can hold its key, and bis
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, chain, groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -63,7 +63,8 @@ def build_index(captures: DataFrame, folder: str, lines_per_block: int = LINES_P
                 yield directory[0][0], number, writer.publish(".cdx.gz"), *place
 
     order = "url_key", "page_id"
-    ranges = captures.repartitionByRange(min(wanted, MAX_SHARDS), *order).sortWithinPartitions(*order)
+    ranges = captures.repartitionByRange(min(wanted, MAX_SHARDS), *order)
+    ranges = ranges.sortWithinPartitions(*order)
     shards = map_rows(ranges.select(F.spark_partition_id(), "*"), write_shard, _SHARD_SCHEMA)
     store(shards, folder, "shards")
 
@@ -98,9 +99,10 @@ def find_captures(ranges: DataFrame, folder: str) -> DataFrame:
             with open_members(folder, name) as file:
                 lines = _read_block(file, *place)
             keys = [line[0] for line in lines]
-            found = (lines[bisect_left(keys, low) : bisect_right(keys, high)] for *_, low, high in requests)
-            for key, page_id, archive, offset, length in chain.from_iterable(found):
-                yield key, int(page_id), archive, int(offset), int(length)
+            for *_, low, high in requests:
+                found = lines[bisect_left(keys, low) : bisect_right(keys, high)]
+                for key, page_id, archive, offset, length in found:
+                    yield key, int(page_id), archive, int(offset), int(length)
 
     requests = ranges.select("low", "high").dropna().distinct()
     requests = map_rows(requests, to_shards, "shard int, low string, high string")

@@ -35,7 +35,8 @@ def test_every_byte_gets_the_value_of_its_character(text):
 
 def test_slices_hold_whole_texts_however_long():
     texts = pa.array(["ab", "cd", "e" * 50, "", "f", "g"])
-    assert list(slices(texts, 4, max_rows=2)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
+    parts = slices(texts, 4, max_rows=2)
+    assert [(part.start, part.stop) for part in parts] == [(0, 2), (2, 3), (3, 5), (5, 6)]
 
 
 def test_null_and_broken_texts_become_valid(spark):

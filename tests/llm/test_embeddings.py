@@ -50,7 +50,8 @@ def test_a_wide_beam_finds_the_true_nearest_neighbours(shard):
     queries = unit(np.random.default_rng(2).standard_normal((100, 32)))
     nearest = np.argsort(-queries @ shard.graph.vectors.T, axis=1)[:, :10]
     found, _ = shard.graph.search(queries, beam=200)
-    assert np.mean([np.isin(true, row[:10]) for true, row in zip(nearest, found, strict=True)]) >= 0.9
+    hits = [np.isin(true, row[:10]) for true, row in zip(nearest, found, strict=True)]
+    assert np.mean(hits) >= 0.9
 
 
 def test_the_audit_widens_a_beam_that_recalls_too_little(shard):
@@ -63,7 +64,8 @@ def test_the_audit_widens_a_beam_that_recalls_too_little(shard):
 @pytest.mark.parametrize("shard_size", [20_000, 400])
 def test_links_are_those_of_comparing_all_pairs(spark, shard_size):
     rows = [(n, vector.tolist(), int(n % 9 == 0)) for n, vector in enumerate(clumped_vectors())]
-    groups = near_duplicate_vectors(small_frame(spark, rows, SCHEMA), search=Search(shard_size=shard_size))
+    search = Search(shard_size=shard_size)
+    groups = near_duplicate_vectors(small_frame(spark, rows, SCHEMA), search=search)
     assert_same_rows(groups.drop("audited_recall"), exact_groups(rows))
     assert groups.first().audited_recall >= 0.99
 
@@ -71,7 +73,7 @@ def test_links_are_those_of_comparing_all_pairs(spark, shard_size):
 def test_odd_vectors_link_with_nothing_and_the_threshold_is_inclusive(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [(n, vector, 0) for n, vector in enumerate(unusable * 2)]
-    rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0], 1), (23, [2.0, 4.0], 2)]
+    rows += [(20 + n, [1.0, 2.0], label) for n, label in enumerate([None, None, 1, 2])]
     # The first two have a cosine of 49 / 50; the third is just below it.
     rows += [(30, [1.0, 0, 0, 0], 3), (31, [49.0, 9, 3, 3], 3), (32, [49.0, -9, -3, -3.001], 3)]
     rows += [(40, [3e38], 3), (41, [1e-38], 3), (42, [-1.0], 3)]

@@ -1,4 +1,5 @@
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,8 @@ def tangled_corpus():
 def test_hashed_sets_overlap_as_the_shingles_do(texts, width):
     hashed = [set(row.tolist()) for row in shingle_sets(pa.array(texts), width)]
     plain = [brute_force.shingles(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    own, true = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert own == true
 
 
 @settings(deadline=None)
@@ -53,7 +55,8 @@ def test_hashed_sets_overlap_as_the_shingles_do(texts, width):
 def test_the_traversal_prunes_no_link(sets, percent):
     expected = brute_force.jaccard_links(dict(enumerate(sets)), percent)
     tree = build_tree(make_leaves(Ragged.of_rows([list(one) for one in sets], np.int64)))
-    assert sorted(tuple(sorted(link)) for link in links_between(tree, tree, percent)) == sorted(expected)
+    links = [tuple(sorted(link)) for link in links_between(tree, tree, percent)]
+    assert sorted(links) == sorted(expected)
     members = range(len(sets))
     spanning = list(links_between(tree, tree, percent, Forest(members)))
     assert brute_force.components(members, spanning) == brute_force.components(members, expected)
@@ -61,12 +64,12 @@ def test_the_traversal_prunes_no_link(sets, percent):
 
 @pytest.mark.parametrize("group_size", [2, 512])
 def test_pairs_and_a_large_group_both_take_a_linear_number_of_steps(monkeypatch, group_size):
-    steps, may_link = [], signature_tree._may_link
-    monkeypatch.setattr(signature_tree, "_may_link", lambda *pair: steps.append(1) or may_link(*pair))
+    may_link = Mock(wraps=signature_tree._may_link)
+    monkeypatch.setattr(signature_tree, "_may_link", may_link)
     sets = [[-1 - n, *range(n // group_size * 20, n // group_size * 20 + 20)] for n in range(512)]
     tree = build_tree(make_leaves(Ragged.of_rows(sets, np.int64)))
     assert len(list(links_between(tree, tree, 75, Forest(range(512))))) == 512 - 512 // group_size
-    assert len(steps) < 6 * 512
+    assert may_link.call_count < 6 * 512
 
 
 @pytest.mark.parametrize("similarity", [Similarity(), CRAMPED], ids=["roomy", "cramped"])
@@ -77,7 +80,8 @@ def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, similarity)
     sets = {key: brute_force.shingles(text) for key, text in rows}
     roots = brute_force.components(sets, brute_force.jaccard_links(sets))
     documents = texts_frame(spark, [*rows, (None, "a b"), (-4, "a lesser text")])
-    groups = duplicate_groups(with_clashing_columns(documents, "component_id"), similarity=similarity)
+    documents = with_clashing_columns(documents, "component_id")
+    groups = duplicate_groups(documents, similarity=similarity)
     assert_same_rows(groups, [(None, 1, None), *((n, len(sets[n]), roots[n]) for n in sets)])
 
 

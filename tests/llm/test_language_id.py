@@ -40,7 +40,8 @@ def test_with_every_example_a_landmark_it_is_exact_kernel_ridge_regression(spark
     training, unseen = labelled(range(30)), labelled(range(100, 112), n_words=4)
     known, new = (presence(pa.array([row[1] for row in rows])) for rows in (training, unseen))
     targets = np.eye(3)[[key % 3 for key, _, _ in training]]
-    outputs = kernel(new, known) @ np.linalg.solve(kernel(known, known) + RIDGE * np.eye(30), targets)
+    coefficients = np.linalg.solve(kernel(known, known) + RIDGE * np.eye(30), targets)
+    outputs = kernel(new, known) @ coefficients
     expected = [(LANGUAGES[row.argmax()], pytest.approx(row.max(), abs=1e-6)) for row in outputs]
     model = fit_languages(small_frame(spark, training, SCHEMA))
     predicted = model.predict(small_frame(spark, unseen, SCHEMA))
@@ -49,7 +50,8 @@ def test_with_every_example_a_landmark_it_is_exact_kernel_ridge_regression(spark
 
 def test_few_landmarks_identify_unseen_texts_and_odd_rows(spark):
     odd = [(None, "the thing", "en"), (-1, None, "en"), (-2, "123", "de"), (-3, "κα", None)]
-    training = with_clashing_columns(small_frame(spark, labelled(range(300)) + odd, SCHEMA), "label")
+    training = small_frame(spark, labelled(range(300)) + odd, SCHEMA)
+    training = with_clashing_columns(training, "label")
     model = fit_languages(training, max_examples=150, n_landmarks=12)
     unseen = model.predict(small_frame(spark, labelled(range(500, 590), n_words=8), SCHEMA))
     assert unseen.where("lang = lang_pred").count() == 90

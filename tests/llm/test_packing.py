@@ -57,17 +57,20 @@ def test_odd_rows_are_cut_only_where_they_must_be(spark):
         ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         pieces = np.split(ids, range((len(ids) - 1) % 64 + 1, len(ids), 64))
         starts = accumulate(map(len, pieces), initial=0)
-        expected += [(key, n, next(starts), len(one), one.tobytes()) for n, one in enumerate(pieces)]
+        for number, (piece, start) in enumerate(zip(pieces, starts)):
+            expected.append((key, number, start, len(piece), piece.tobytes()))
     documents = with_clashing_columns(texts_frame(spark, rows), "pieces", "length", "ids")
     packed = pack(token_pieces(documents, path, 2, max_tokens=64), Capacity(64))
     assert_same_rows(packed.drop("sequence_id", "offset"), expected)
-    assert max(map(sum, sequences_of(rows_of(packed.select("sequence_id", "offset", "length"))))) == 64
+    sequences = sequences_of(rows_of(packed.select("sequence_id", "offset", "length")))
+    assert max(map(sum, sequences)) == 64
     assert pack(token_pieces(documents.limit(0), path, 2)).collect() == []
 
 
 def test_equal_rows_are_spread_over_shards_whatever_the_layout(spark):
     rows = [(0, 5)] * 300 + [(n, 1 + n % 16) for n in range(1, 500)]
-    pieces = with_clashing_columns(small_frame(spark, rows, "doc_id int, length int"), "offset", "shard")
+    pieces = small_frame(spark, rows, "doc_id int, length int")
+    pieces = with_clashing_columns(pieces, "offset", "shard")
     packed = pack(pieces, Capacity(16), pieces_per_shard=200)
     assert_same_rows(packed.select("doc_id", "length"), rows)
     sequences = sequences_of(rows_of(packed.select("sequence_id", "offset", "length")))

@@ -59,7 +59,7 @@ def test_a_disguised_identifier_maps_back_to_its_source_characters(kind, disguis
 
 @pytest.mark.parametrize(
     "text",
-    ["Meet at noon. One or two dots.", "See it at example.org", "un jour, dos amigos", "v1.2 at 3.50"],
+    ["Meet at noon. One or two dots.", "See it at example.org", "un jour, dos", "v1.2 at 3.50"],
 )
 def test_prose_holds_nothing(text):
     assert find_spans(text) == []

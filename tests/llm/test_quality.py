@@ -45,7 +45,7 @@ def test_junk_goes_while_a_document_that_fails_one_rule_stays(spark):
     junk = [glue.join(words(n, 70)) for glue in (" | ", "### ") for n in range(15)]
     junk += ["!! ".join(words(n, 70)).upper() for n in range(15)]
     good = [prose(n) for n in range(200)] + [prose(n).replace(".", "") for n in range(200, 210)]
-    assessed = assess_quality(texts_frame(spark, enumerate(good + junk))).orderBy("doc_id").collect()
+    assessed = sorted(assess_quality(texts_frame(spark, enumerate(good + junk))).collect())
     assert [row.kept for row in assessed] == [True] * len(good) + [False] * len(junk)
     assert BAD in assessed[205].votes and not any(row.base_failed for row in assessed)
 
@@ -58,7 +58,7 @@ def test_the_base_bounds_hold_exactly_and_a_clean_corpus_is_not_split(spark):
     assessed = assess_quality(texts_frame(spark, rows)).select("doc_id", "base_failed")
     assert_same_rows(assessed, enumerate([False, False, True, True]))
 
-    clean = [(None, prose(1)), (7, prose(2)), (7, prose(2)), *((n, prose(n)) for n in range(10, 40))]
+    clean = [(None, prose(1)), *((n, prose(n)) for n in (7, 7, *range(10, 40)))]
     rows = [*clean, *ODD_TEXTS[:-1], (7, "too short")]
     documents = with_clashing_columns(texts_frame(spark, rows), "kept", "votes")
     kept = keep_good_documents(documents)

@@ -21,9 +21,15 @@ TABLES = ("documents", "pages", "labels", "embeddings")
 # Made-up rows that the samples lack: nulls, and pages and vectors that repeat.
 ADDED_ROWS = {
     "documents": [{"doc_id": -1}, {"doc_id": -2, "text": "", "lang": "en"}],
-    "pages": [{"page_id": -1}, *({"page_id": -n, "url": "a://b", "html": "é" * 500} for n in (2, 3))],
+    "pages": [
+        {"page_id": -1},
+        *({"page_id": -n, "url": "a://b", "html": "é" * 500} for n in (2, 3)),
+    ],
     "labels": [{"doc_id": -1}],
-    "embeddings": [{"vec_id": -1}, *({"vec_id": -n, "embedding": [n] * 64, "label": 1} for n in (2, 3))],
+    "embeddings": [
+        {"vec_id": -1},
+        *({"vec_id": -n, "embedding": [n] * 64, "label": 1} for n in (2, 3)),
+    ],
 }
 
 
@@ -55,12 +61,13 @@ def sha256(text):
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
-        pytest.param(queries.url_verdicts, statements.URL_RULE_MATCHES_SQL, id="urls"),
-        pytest.param(queries.near_duplicate_documents, statements.NEAR_DUPLICATE_DOCUMENTS_SQL, id="texts"),
-        pytest.param(queries.archived_pages, statements.ARCHIVED_PAGES_SQL, id="pages"),
-        pytest.param(queries.document_quality, statements.DOCUMENT_COUNTS_SQL, id="quality"),
-        pytest.param(queries.near_duplicate_embeddings, statements.EMBEDDING_GROUPS_SQL, id="vectors"),
+        (queries.url_verdicts, statements.URL_RULE_MATCHES_SQL),
+        (queries.near_duplicate_documents, statements.NEAR_DUPLICATE_DOCUMENTS_SQL),
+        (queries.archived_pages, statements.ARCHIVED_PAGES_SQL),
+        (queries.document_quality, statements.DOCUMENT_COUNTS_SQL),
+        (queries.near_duplicate_embeddings, statements.EMBEDDING_GROUPS_SQL),
     ],
+    ids=["urls", "texts", "pages", "quality", "vectors"],
 )
 def test_query_matches_its_statement(spark, corpus_dir, query, statement):
     result = query(spark, corpus_dir)
@@ -134,7 +141,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     rows = [(n, prose(n, 100), "en", None) for n in range(20)]
     foreign = " ".join(chr(0x4E00 + n) * 3 for n in range(80))
     rows += [(20, None, None, None), (21, "buy " * 80, "en", 1), (22, foreign, None, 1), rows[0]]
-    rows += [(23, prose(0, 100) + " more", "en", 1), (24, f"{prose(24)} jo [at] example.org.", None, 1)]
+    rows.append((23, prose(0, 100) + " more", "en", 1))
+    rows.append((24, f"{prose(24)} jo [at] example.org.", None, 1))
     docs = small_frame(spark, rows, "doc_id bigint, text string, lang string, n_chars bigint")
     docs = with_clashing_columns(docs, "kept", "score", "component_id", "spans", "masked", "length")
     survivors, schema = [], docs.dtypes

@@ -20,6 +20,8 @@ from tests.llm.support import ODD_TEXTS, texts_frame, with_clashing_columns
 from tests.support import assert_same_rows
 
 PIECE_MODEL = "piece_bpe_32k.model"
+# The unknown and control ids, a space and the two halves of a character as bytes, and spaces.
+TRICKY_IDS = [0, 1, 2, 35, 155, 205, 259, 28705]
 PARTS = [*" \n\t\xa0　▁'aé漢😀1!\x00\x85", "  ", "the", "'s", "<|endoftext|>", "<s>", "ab" * 40]
 TEXT = st.lists(st.sampled_from(PARTS) | st.characters(codec="utf-8"), max_size=15).map("".join)
 BATCH = st.lists(TEXT, min_size=1, max_size=8)
@@ -48,7 +50,8 @@ def tokenizers(request):
 @pytest.mark.parametrize("length", [5, 61, 63, 501])
 def test_the_best_pair_merges_first_and_the_leftmost_of_equals(length):
     rules = MergeRules({(0, 0): (1, 2), (0, 1): (0, 3)})
-    merged = rules.merge(Ragged.of_rows([[0] * length, [0] * (length - 1) + [1], [], [1]], np.int32))
+    words = [[0] * length, [0] * (length - 1) + [1], [], [1]]
+    merged = rules.merge(Ragged.of_rows(words, np.int32))
     pairs = [2] * (length // 2)
     assert [row.tolist() for row in merged] == [[*pairs, 0], [*pairs[1:], 0, 3], [], [1]]
 
@@ -76,7 +79,7 @@ def test_pieces_are_those_of_the_sentencepiece_library(codec, library, texts):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([0, 1, 2, 35, 155, 205, 259, 28705]) | st.integers(0, 31_999), min_size=1))
+@given(st.lists(st.sampled_from(TRICKY_IDS) | st.integers(0, 31_999), min_size=1))
 def test_any_ids_decode_as_in_the_library(codec, library, ids):
     decoded = codec.decode(Ragged.of_rows([ids, [], ids], np.int32)).to_pylist()
     assert decoded == [library.decode(ids), "", library.decode(ids)]

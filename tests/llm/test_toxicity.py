@@ -30,7 +30,8 @@ def corpus(spark):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    labels = [(key, int(key % 4 == 0)) for key in range(400)] + [(None, 1), (1, None), (0, 1), (2, 7)]
+    labels = [(key, int(key % 4 == 0)) for key in range(400)]
+    labels += [(None, 1), (1, None), (0, 1), (2, 7)]
     documents = with_clashing_columns(corpus(spark), "toxic", "label")
     return fit_toxicity(documents, small_frame(spark, labels, LABELS))
 
@@ -79,7 +80,8 @@ def test_unseen_texts_are_scored_by_their_restored_words(spark, model):
     rows = [*ODD_TEXTS, (0, prose(902)), *((1, text) for text in toxic)]
     documents = with_clashing_columns(texts_frame(spark, rows), "score", "terms")
     scored = model.score(documents).collect()
-    assert_same_rows([(row.doc_id, row.score >= 0.5) for row in scored], [(n, n == 1) for n, _ in rows])
+    verdicts = [(row.doc_id, row.score >= 0.5) for row in scored]
+    assert_same_rows(verdicts, [(key, key == 1) for key, _ in rows])
     assert all(0 < row.score < 1 and row["row"] == "mine" for row in scored)
     assert "moron" in scored[-1].terms and scored[1].score == pytest.approx(model.leak)
     assert model.score(documents.limit(0)).collect() == []

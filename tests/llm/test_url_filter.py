@@ -43,7 +43,8 @@ def test_templates_carry_labels_to_unlabelled_urls(spark, monkeypatch, max_broad
     labelled = [
         *((f"http://a.org/news/{number}", number == 0) for number in range(12)),
         *((f"http://a.org/tag/{name}", True) for name in NAMES),
-        *((f"http://b.org/{top}/{n}", top != "docs") for top in ("ad", "go", "docs") for n in range(3)),
+        *((f"http://b.org/{top}/{number}", True) for top in ("ad", "go") for number in range(3)),
+        *((f"http://b.org/docs/{number}", False) for number in range(3)),
         *((f"http://c.org/ad/{number}", True) for number in range(3)),
     ]
     expected = [

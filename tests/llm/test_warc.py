@@ -57,12 +57,13 @@ def test_archives_are_plain_gzip_files_of_whole_records(folder):
     while content:
         head, _, rest = content.partition(b"\r\n\r\n")
         assert head.startswith(b"WARC/1.1\r\n") and head.count(b"\r\nWARC-Type: ") == 1
-        content, n_records = rest[int(re.search(rb"Content-Length: (\d+)", head)[1]) + 4 :], n_records + 1
+        length = int(re.search(rb"Content-Length: (\d+)", head)[1])
+        content, n_records = rest[length + 4 :], n_records + 1
     assert n_records == len(PAGES)
 
 
 def test_lookups_return_just_what_was_asked_for(spark, folder):
-    wanted = urls(spark, "https://SITE3.org:443/10#top", "http://absent.org/", "http://zzz.zz/", "!")
+    wanted = urls(spark, "https://SITE3.org:443/10#top", "http://absent.org/", "http://z.zz/", "!")
     assert rows_of(collection.read_urls(wanted, str(folder)).select("url")) == [(PAGES[10][1],)]
     prefixes = urls(spark, "org,site1", "org,site1)/1", None)
     found = collection.read_prefixes(prefixes, str(folder), "url").select("page_id")
