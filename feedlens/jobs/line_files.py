@@ -15,7 +15,8 @@ def _load(
 ) -> DataFrame:
     """Write one source's table and quarantine, and return the status of each of its lines."""
     status = F.when(is_ok, "ok").when(F.col("line") == "", "empty").otherwise("bad")
-    marked = materialize(parsed.select("file_name", "line", status.alias("status"), *fields), source)
+    marked = parsed.select("file_name", "line", status.alias("status"), *fields)
+    marked = materialize(marked, source)
     store(marked.where(F.col("status") == "ok").select("file_name", *fields), output_dir, source)
     rejected = marked.where(F.col("status") != "ok").select("file_name", "status", "line")
     store(rejected, output_dir, f"quarantine/source={source}")

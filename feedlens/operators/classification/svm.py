@@ -90,7 +90,8 @@ def margin_under(models: Sequence[TextModel]) -> Callable[[ColumnOrName, Column]
     megabyte to every plan description that Spark keeps, which a stream makes once per batch.
     """
     billionths = np.rint([model.weights * _BILLION for model in models]).astype(np.int64)
-    shared, n_buckets = SparkSession.active().sparkContext.broadcast(billionths), billionths.shape[1]
+    shared = SparkSession.active().sparkContext.broadcast(billionths)
+    n_buckets = billionths.shape[1]
 
     @F.arrow_udf("bigint")
     def sum_weights(buckets: pa.Array, numbers: pa.Array) -> pa.Array:

@@ -314,7 +314,8 @@ def _in_feed_scopes(rows: str) -> str:
         UNION ALL BY NAME
         SELECT 'region' AS scope, * FROM {sql.by_sliding_window(placed, "received_at")}
         UNION ALL BY NAME
-        SELECT 'on_time' AS scope, -1 AS center_id, * FROM {sql.by_sliding_window(on_time, "ts")})"""
+        SELECT 'on_time' AS scope, -1 AS center_id, *
+        FROM {sql.by_sliding_window(on_time, "ts")})"""
 
 
 # Each line stands in for its post, so that redeliveries keep their own positions.

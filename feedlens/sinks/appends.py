@@ -29,7 +29,7 @@ class Hours:
     column: str
 
     def folders(self) -> dict[str, Column]:
-        time = F.timestamp_millis(self.column) if self.column.endswith("_ms") else F.col(self.column)
+        time = F.timestamp_millis(self.column) if self.column.endswith("_ms") else self.column
         time = F.coalesce(time, F.timestamp_millis(F.lit(0)))
         return {f"{self.name}_date": utc_date(time), f"{self.name}_hour": utc_hour(time)}
 
@@ -147,8 +147,8 @@ class AppendTable:
             for part in sorted(parts)
             if part.is_merged and storage.is_complete(self._spark, f"{self.path}/{part.path}")
         }
-        batches = (part for part in parts if not part.is_merged)
-        return [*merged.values(), *(part for part in batches if part >= merged.get(part.hour, part))]
+        later = (p for p in parts if not p.is_merged and p >= merged.get(p.hour, p))
+        return [*merged.values(), *later]
 
     def _read(self, root: str, parts: Sequence[_Part]) -> DataFrame:
         if not parts:
@@ -195,10 +195,11 @@ class AppendTable:
         hour, staging = self._hour(), f"{self.path}/_merging"
         names = constant({hour: part.name for hour, part in merged.items()}, "map<string, string>")
         place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        rows = self._read(self.path, [part for part in parts if part.hour in merged]).withColumns(
-            {"batch": names[hour], "_file": F.pmod(place, constant(n_files, "map<string, int>")[hour])}
-        )
-        self._write(rows.repartition(2 * sum(n_files.values()), hour, "_file").drop("_file"), staging)
+        file = F.pmod(place, constant(n_files, "map<string, int>")[hour])
+        rows = self._read(self.path, [part for part in parts if part.hour in merged])
+        rows = rows.withColumns({"batch": names[hour], "_file": file})
+        dealt = rows.repartition(2 * sum(n_files.values()), hour, "_file")
+        self._write(dealt.drop("_file"), staging)
 
         after = self._tallies(self._read(staging, list(merged.values())))
         for part in merged.values():

@@ -34,12 +34,14 @@ def read_landed(
 
 
 def with_arrival_times(rows: DataFrame) -> DataFrame:
-    """Give rows without a `received_at` the time of their batch, which a restart does not change."""
+    """Give rows without a `received_at` the time of their batch, which a restart keeps."""
     given = F.col("received_at") if "received_at" in rows.columns else F.lit(None)
     return rows.withColumn("received_at", F.coalesce(given, F.current_timestamp()))
 
 
-def read_stamped(spark: SparkSession, folder: str, schema: str, **options: str | int | None) -> DataFrame:
+def read_stamped(
+    spark: SparkSession, folder: str, schema: str, **options: str | int | None
+) -> DataFrame:
     """As `read_landed`, with all columns of `schema` and arrival times where it has them.
 
     The lines of text files become its `line` or else its `text`, and the other columns are null.
@@ -53,6 +55,7 @@ def read_stamped(spark: SparkSession, folder: str, schema: str, **options: str |
 def is_rate_limited(stream: DataFrame) -> bool:
     """Whether a stream reads a backlog of files in several batches, in no order of arrival."""
     leaves = stream._jdf.queryExecution().analyzed().collectLeaves()
-    files = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "StreamingRelation"]
+    sources = map(leaves.apply, range(leaves.size()))
+    files = [leaf for leaf in sources if leaf.nodeName() == "StreamingRelation"]
     options = " ".join(leaf.dataSource().options().keys().mkString(" ") for leaf in files)
     return any(limit in options.lower() for limit in _RATE_LIMITS)

@@ -72,5 +72,6 @@ def keep_well_formed(
     Catalyst pushes every filter on a parsed field below the parsing, and parses the line again for
     it. Passing the costly `fields` through a generator of one row or none prevents that.
     """
-    kept = F.when(well_formed, F.array(F.struct(*fields))).otherwise(_rejection() if strict else None)
+    kept = F.when(well_formed, F.array(F.struct(*fields)))
+    kept = kept.otherwise(_rejection() if strict else None)
     return parsed.select(*(name for name in parsed.columns if name not in fields), F.inline(kept))

@@ -41,11 +41,14 @@ _OVERVIEW = (
 )
 
 
-def _window_sums(job: LiveJob, posts: DataFrame, keys: Sequence[str], *windows: Column) -> DataFrame:
+def _window_sums(
+    job: LiveJob, posts: DataFrame, keys: Sequence[str], *windows: Column
+) -> DataFrame:
     """The length totals and tag counts of every window, in one state store."""
     entries = in_scopes(post_and_tag_entries(with_text(posts), length_totals()), *windows)
     sums = [F.sum(name).alias(name) for name in length_totals()]
-    return closed_windows(job, entries, [*keys, "tag"], [*sums, F.count("*").alias("n_occurrences")])
+    count = F.count("*").alias("n_occurrences")
+    return closed_windows(job, entries, [*keys, "tag"], [*sums, count])
 
 
 def _overview(closed: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -92,7 +95,9 @@ def publish_post_analytics(posts: DataFrame, job: LiveJob) -> None:
     )
 
 
-def print_post_analytics(posts: DataFrame, job: LiveJob, show: Callable[[str], None] = print) -> None:
+def print_post_analytics(
+    posts: DataFrame, job: LiveJob, show: Callable[[str], None] = print
+) -> None:
     """No table: some posts of every batch, and each window's averages and top tags, on screen."""
     texts = with_text(posts).select("received_at", "post_id", "text")
     job.on_windows(
@@ -126,9 +131,11 @@ def publish_feed_analytics(
 
     plain = {"center_id": F.lit(NO_REGION).cast("bigint"), "grace_ms": F.lit(0)}
     by_region = scope_windows("region", LAST_FIVE_MINUTES, **plain | {"center_id": F.col("region")})
-    by_writing = scope_windows("on_time", LAST_FIVE_MINUTES, "ts", **plain | {"grace_ms": F.lit(ON_TIME_MS)})
+    patient = plain | {"grace_ms": F.lit(ON_TIME_MS)}
+    by_writing = scope_windows("on_time", LAST_FIVE_MINUTES, "ts", **patient)
     region = F.when(has_position(), F.col("center_id")).alias("region")
-    placed = assign(with_coordinates(posts), centers).select("received_at", "ts", "text", "reason", region)
+    placed = assign(with_coordinates(posts), centers)
+    placed = placed.select("received_at", "ts", "text", "reason", region)
     windows = (
         *(scope_windows(*scope, **plain) for scope in SCOPES.items()),
         F.when(F.col("region").isNotNull(), by_region),
@@ -146,7 +153,11 @@ def publish_feed_analytics(
 
 
 def post_analytics_job(
-    spark: SparkSession, input_dir: str, output_dir: str, state_dir: str, disorder_ms: int = SECOND_MS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    state_dir: str,
+    disorder_ms: int = SECOND_MS,
 ) -> LiveJob:
     """The analytics over the Parquet files of posts that land in `input_dir`, ready to run."""
     job = LiveJob(spark, output_dir, state_dir, disorder_ms)

@@ -42,4 +42,5 @@ def hourly_ledger(archive: DataFrame) -> DataFrame:
         F.count("*").alias("n_files"),
     )
     distinct = archive.groupBy(hour).agg(F.count_distinct("post_id").alias("n_posts"))
-    return totals.join(distinct, "hour_start_ms").select(*totals.columns[:2], "n_posts", *totals.columns[2:])
+    ledger = totals.join(distinct, "hour_start_ms")
+    return ledger.select(*totals.columns[:2], "n_posts", *totals.columns[2:])

@@ -78,7 +78,8 @@ def publish_region_averages(
     posts: DataFrame, job: LiveJob, centers: Sequence[Center], windows: Windows = LAST_FIVE_MINUTES
 ) -> None:
     """Table `region_averages`: a row per finished window and region with located posts."""
-    table = job.append_table("region_averages", f"window_end_ms bigint, center_id bigint, {_FIGURES}")
+    schema = f"window_end_ms bigint, center_id bigint, {_FIGURES}"
+    table = job.append_table("region_averages", schema)
     located = located_posts(with_text(posts))
     entries = in_windows(_lengths(assign(located, centers), "center_id"), "received_at", windows)
     job.on_windows(

@@ -153,8 +153,11 @@ class LiveJob:
             if not (row_handlers or self.watermarks.is_held):
                 mixed = mixed.where(is_closed | is_late)
             with cached(mixed):
-                n_late, n_closed = self._survey(name, mixed, F.count_if(is_late), F.count("_closed"))
-                handlers = [*row_handlers, *set_aside(is_late, n_late), *[publish] * bool(n_closed)]
+                counts = F.count_if(is_late), F.count_if(is_closed)
+                n_late, n_closed = self._measure(name, mixed, *counts)
+                handlers = [*row_handlers, *set_aside(is_late, n_late)]
+                if n_closed:
+                    handlers.append(publish)
                 closed = mixed.where(is_closed).select("_closed.*")
                 arrived = mixed.where(is_row).select(rows.columns)
                 run_handlers(handlers, batch_id, arrived, closed, previous_ms, complete_ms)
@@ -184,10 +187,12 @@ class LiveJob:
             is_late = is_row & ~is_after(F.unix_millis("received_at") + 1, previous_ms)
             is_late &= F.col("received_at").isNotNull()
             with cached(mixed):
-                n_late, next_ms = self._survey(name, mixed, F.count_if(is_late), self.watermarks.after())
+                figures = F.count_if(is_late), self.watermarks.after()
+                n_late, next_ms = self._measure(name, mixed, *figures)
+                steps = [*handlers, *set_aside(is_late, n_late)]
                 arrived = mixed.where(is_row).select(rows.columns)
-                span = previous_ms, max(previous_ms, next_ms or 0)
-                run_handlers([*handlers, *set_aside(is_late, n_late)], batch_id, arrived, None, *span)
+                complete_ms = max(previous_ms, next_ms or 0)
+                run_handlers(steps, batch_id, arrived, None, previous_ms, complete_ms)
 
         writer = self._arrivals(rows).writeStream.outputMode("update").foreachBatch(process)
         self.add(name, writer, every_ms, settings)
@@ -253,14 +258,16 @@ class LiveJob:
     def _watermark(self, name: str, batch_id: int) -> int:
         return watermark_of(self.spark, self._checkpoint(name), batch_id)
 
-    def _survey(self, name: str, mixed: DataFrame, *figures: Column) -> list:
+    def _measure(self, name: str, mixed: DataFrame, *figures: Column) -> list:
         """Aggregate a batch, which also fills its cache, and note its latest arrival."""
         latest_ms, *values = mixed.agg(F.unix_millis(F.max("received_at")), *figures).first()
         if latest_ms is not None:
             self._latest_arrivals[name] = max(latest_ms, self._latest_arrivals.get(name, 0))
         return values
 
-    def _late_row_keeper(self, name: str, rows: DataFrame) -> Callable[[Column, int], list[BatchHandler]]:
+    def _late_row_keeper(
+        self, name: str, rows: DataFrame
+    ) -> Callable[[Column, int], list[BatchHandler]]:
         """A function that gives the handler, if one is needed, for a batch's late rows."""
         folder, schema = f"{self.output_dir}/out_of_order/{name}", rows.schema.toDDL()
         table = AppendTable(self.spark, folder, f"{schema}, closed_ms bigint", BY_ARRIVAL)
@@ -280,7 +287,7 @@ class LiveJob:
 
     @contextmanager
     def running(self) -> Iterator[dict[str, StreamingQuery]]:
-        """Run inside the block, each output at its cadence. Under a rate limit, no window closes."""
+        """Run inside the block, each output at its cadence. A rate limit keeps windows open."""
         self._require_open()
         with self._started(self._outputs, _every, defer_closing=False) as queries:
             yield queries

@@ -84,7 +84,8 @@ def _scorer(versions: ModelVersions) -> Callable[[DataFrame], DataFrame]:
         parts = []
         for version in versions.newest_first():
             valid_from_ms, centers, model = load(version)
-            is_too_early = arrival < valid_from_ms if valid_from_ms and version > 1 else F.lit(False)
+            is_dated = valid_from_ms and version > 1
+            is_too_early = arrival < valid_from_ms if is_dated else F.lit(False)
             scored = model.score(assign(waiting.where(~is_too_early), centers), "text")
             parts.append(scored.withColumn("model_version", F.lit(version)))
             waiting = waiting.where(is_too_early)
@@ -120,7 +121,8 @@ def publish_regional_mood(
 
     def publish(batch: Batch) -> None:
         region = ["window_end_ms", "center_id"]
-        table.append(with_top_tags(leading_entries(batch.closed, region), region, figures), batch.id)
+        leaders = leading_entries(batch.closed, region)
+        table.append(with_top_tags(leaders, region, list(figures)), batch.id)
 
     job.on_windows(
         "regional_mood",

@@ -31,7 +31,8 @@ def _with_slice_numbers(
     """Add a `slice` that rises with `order`. Unless given, cuts lie at quantiles."""
     is_time = isinstance(table.schema[order].dataType, TimestampType)
     position = (F.unix_micros(order) if is_time else F.col(order)).cast("double")
-    quantiles = F.percentile_approx(position, [n / n_slices for n in range(n_slices)], 100 * n_slices)
+    shares = [number / n_slices for number in range(n_slices)]
+    quantiles = F.percentile_approx(position, shares, 100 * n_slices)
     cuts = cuts or table.select(quantiles).first()[0] or [0.0]
     splits = [-math.inf, *sorted(set(cuts)), math.inf]
     cutter = Bucketizer(splits=splits, inputCol="_position", outputCol="slice")

@@ -114,7 +114,8 @@ def publish_spike_alerts(
     is_now = F.col("window_end_ms") == own_slot_end
     counts = F.count_if(is_now).alias("n_now"), F.count_if(~is_now).alias("n_before")
     uses = in_windows(tag_rows(posts, "received_at"), "received_at", slot_and_baseline)
-    slots = closed_windows(job, uses, ["tag"], counts).withColumnRenamed("window_end_ms", "slot_end_ms")
+    slots = closed_windows(job, uses, ["tag"], counts)
+    slots = slots.withColumnRenamed("window_end_ms", "slot_end_ms")
     job.on_windows(
         "spike_alerts",
         with_text(posts),

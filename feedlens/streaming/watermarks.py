@@ -58,7 +58,7 @@ class Watermarks:
         return F.unix_millis(F.max(self._clock())) - self.disorder_ms
 
     def advance(self, millis: int) -> None:
-        """Signal that all rows up to a time have been read. The signal before must have been too."""
+        """Signal that all rows up to a time have been read, and the previous signal too."""
         folder = f"{self._folder}/{millis}"
         if folder != self._last_signal:
             self._owned.discard(self._last_signal)

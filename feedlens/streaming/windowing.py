@@ -31,7 +31,9 @@ def closed_windows(
     return marked.groupBy("_due", "window_end_ms", *keys).agg(*aggregates).drop("_due")
 
 
-def scope_windows(scope: str, windows: Windows, time: str = "received_at", **fields: Column) -> Column:
+def scope_windows(
+    scope: str, windows: Windows, time: str = "received_at", **fields: Column
+) -> Column:
     """An array with the `scope`, `window_end_ms` and further fields of each window of a row."""
     named = [F.lit(scope).alias("scope"), *(value.alias(name) for name, value in fields.items())]
     ends = windows.ends_covering(windows.pane_end(time))
@@ -39,7 +41,7 @@ def scope_windows(scope: str, windows: Windows, time: str = "received_at", **fie
 
 
 def in_scopes(rows: DataFrame, *windows: Column) -> DataFrame:
-    """A copy of each row for every element of some `scope_windows`, by default those of `SCOPES`."""
+    """A copy of each row for every element of some `scope_windows`, by default of `SCOPES`."""
     windows = windows or [scope_windows(*scope) for scope in SCOPES.items()]
     return rows.select("*", F.inline(F.concat(*(F.coalesce(one, F.array()) for one in windows))))
 

@@ -207,7 +207,7 @@ def test_the_clustering_steps_agree_with_the_whole_job(spark, data_dir):
 
 def test_every_move_counts_within_a_second_and_across_days(spark):
     west, east = (0.0, 0.0), (10.0, 0.0)
-    route = [(0.1, west), (0.2, east), (0.3, west), (40, east), (40, west), (9e5, west), (9e5, west)]
+    route = [(0.1, west), (0.2, east), (0.3, west), (40, east), (40, west), *[(9e5, west)] * 2]
     rows = [post(1, "", second, user=user, geo=place) for second, place in route for user in (1, 2)]
     moves = movement.author_moves(posts_frame(spark, rows), [Center(1, *west), Center(2, *east)])
     assert_same_rows(moves, [(1, 2, 4, 2), (2, 1, 4, 2)])

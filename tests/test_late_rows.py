@@ -11,7 +11,8 @@ PLACE = (1.0, 0.0)
 
 
 @pytest.mark.parametrize(
-    "define", [analytics.publish_post_analytics, hashtags.publish_tag_spells, publish_mood_by_one_term]
+    "define",
+    [analytics.publish_post_analytics, hashtags.publish_tag_spells, publish_mood_by_one_term],
 )
 def test_interleaved_files_read_one_by_one_give_the_tables_of_one_batch(spark, tmp_path, define):
     rows = [post(n, f"#a #t{n % 3} x", n * 170, geo=PLACE) for n in range(12)]
@@ -42,7 +43,7 @@ def test_averages_and_rankings_count_a_late_row_in_the_same_open_windows(spark,
     ("define", "output", "table", "count"),
     [
         (averages.publish_averages, "averages", "second_averages", "sum(n_posts)"),
-        (averages.publish_metrics_log, "metrics_log", "metrics_log", "count_if(scope='second') / 2"),
+        (averages.publish_metrics_log, "metrics_log", "metrics_log", "count_if(scope='second')/2"),
         (publish_two_regions, "region_averages", "region_averages", "sum(n_posts) / 10"),
         (publish_mood_by_one_term, "mood", "mood", "sum(n_posts) / 10"),
         (hashtags.publish_tag_spells, "tag_spells", "tag_spells", "sum(n_occurrences)"),

@@ -106,7 +106,8 @@ def test_finished_hours_shrink_to_one_folder_however_many_batches_come(spark, tm
     hours = [8 + batch_id // 6 for batch_id in range(21)]
     for batch_id, hour in enumerate(hours):
         table.append(in_hours(spark, batch_id, hour), batch_id)
-    assert batch_folders(table) == ["10/upto-17", "11/18", "11/19", "11/20", "8/upto-5", "9/upto-11"]
+    finished, still_open = ["8/upto-5", "9/upto-11", "10/upto-17"], ["11/18", "11/19", "11/20"]
+    assert batch_folders(table) == sorted(finished + still_open)
     expected = [(hour * 3_600_000, batch_id) for batch_id, hour in enumerate(hours)]
     assert_same_rows(spark.read.parquet(table.path).select(table.schema.names), expected)
     assert not (tmp_path / "_replaced").exists()
