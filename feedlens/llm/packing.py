@@ -165,3 +165,15 @@ def pack(
     schema = f"row struct<{pieces.schema.toDDL()}>, sequence_id bigint, offset bigint"
     placed = map_groups(dealt, ["shard"], n_shards, place, schema)
     return placed.select("row.*", "sequence_id", "offset")
+
+
+def assemble_sequences(packed: DataFrame, key: str = "doc_id") -> DataFrame:
+    """A row per sequence of packed `token_pieces`, ready for training.
+
+    `ids` holds its tokens, and `keys` and `lengths` tell its pieces apart for the attention mask.
+    """
+    pieces = F.sort_array(F.collect_list(F.struct("offset", key, "length", "ids")))
+    ids = F.aggregate(pieces["ids"], F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    return packed.groupBy("sequence_id").agg(
+        ids.alias("ids"), pieces[key].alias("keys"), pieces["length"].alias("lengths")
+    )

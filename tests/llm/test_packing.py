@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from feedlens.frames import small_frame
-from feedlens.llm.packing import Capacity, best_fit, pack, token_pieces
+from feedlens.llm.packing import Capacity, assemble_sequences, best_fit, pack, token_pieces
 from feedlens.llm.tables import tokenizer_file
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, texts_frame, with_clashing_columns
@@ -67,6 +67,14 @@ def test_odd_rows_are_cut_only_where_they_must_be(spark):
     assert pack(token_pieces(documents.limit(0), path, 2)).collect() == []
 
 
+def test_sequences_hold_their_pieces_in_order(spark):
+    documents = texts_frame(spark, [(1, " a"), (2, " a a a"), (3, " a" * 5)])
+    pieces = token_pieces(documents, tokenizer_file("byte_bpe_50k.json"), 2, max_tokens=6)
+    sequences = sorted(rows_of(assemble_sequences(pack(pieces, Capacity(6)))))
+    assert [row[2:] for row in sequences] == [([3], [6]), ([2, 1], [4, 2])]
+    assert np.frombuffer(sequences[1][1], "<u4").tolist() == [257, 257, 257, 2, 257, 2]
+
+
 def test_equal_rows_are_spread_over_shards_whatever_the_layout(spark):
     rows = [(0, 5)] * 300 + [(n, 1 + n % 16) for n in range(1, 500)]
     pieces = small_frame(spark, rows, "doc_id int, length int")

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from feedlens.frames import materialize, small_frame
-from feedlens.llm import queries, statements
+from feedlens.llm import cli, queries, statements
 from feedlens.llm.tables import read_corpus_table, tokenizer_file
 from tests.llm import brute_force
 from tests.llm.support import assert_matches_corpus_sql, prose, with_clashing_columns
@@ -116,22 +116,13 @@ def test_held_out_toxic_documents_are_caught(spark):
     assert rates[1] >= 0.85 and rates[0] <= 0.02
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.personal_data_spans,
-        queries.packed_sequences,
-        queries.url_verdicts,
-        queries.toxicity_scores,
-        queries.near_duplicate_documents,
-        queries.document_languages,
-        queries.archived_pages,
-        queries.document_quality,
-        queries.sentence_piece_digests,
-        queries.near_duplicate_embeddings,
-        corpus_pipeline.run,
-    ],
-)
+def test_the_command_line_stores_a_result(spark, corpus_dir, texts, tmp_path):
+    arguments = ["document_quality", "--data", corpus_dir, "--output", str(tmp_path)]
+    cli.run(spark, cli.build_parser().parse_args(arguments))
+    assert spark.read.parquet(str(tmp_path / "document_quality")).count() == len(texts)
+
+
+@pytest.mark.parametrize("query", [*cli.QUERIES.values(), corpus_pipeline.run])
 def test_query_takes_empty_tables(spark, tmp_path, query):
     assert query(spark, write_samples(tmp_path, lambda _, table: table[:0])).collect() == []
 
