@@ -5,18 +5,17 @@ last return the columns that they were given, whatever further ones there are, a
 passes through as an empty table. Whole texts are read, however long.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.frames import materialize_outcome
+from feedlens.frames import store
 from feedlens.llm.jaccard.join import drop_near_duplicates
 from feedlens.llm.language_id import keep_identified_documents
 from feedlens.llm.pii.detection import mask_personal_data
 from feedlens.llm.quality import keep_good_documents
 from feedlens.llm.queries import packing_plan
 from feedlens.llm.tables import over_all_cores, read_corpus_table
+from feedlens.storage import OwnedFolders, brief_scratch, scratch_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +58,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a data folder, writing each result to shared scratch."""
+    """Apply the stages to the documents of a data folder.
+
+    Each result is written to shared scratch space, and freed once the next one is complete.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
+    folder, tables, previous = scratch_folder(spark, "pipeline"), OwnedFolders(spark), None
     for name, stage in STAGES:
-        docs = materialize_outcome(spark, name, partial(stage, spark, docs, sf_dir))
+        tables.create(f"{folder}/{name}")
+        with brief_scratch(spark):
+            docs = store(stage(spark, docs, sf_dir), folder, name)
+        if previous:
+            tables.discard(f"{folder}/{previous}")
+        previous = name
     return docs
