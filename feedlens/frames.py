@@ -15,6 +15,7 @@ from feedlens.session import task_count
 from feedlens.storage import brief_scratch, scratch_folder
 
 BYTES_PER_TASK = 128 * 2**20
+_MAX_TASKS = 2**21
 # What Spark reports as the size of a source that it knows nothing about.
 _UNKNOWN_BYTES = 2**63 - 1
 
@@ -65,7 +66,8 @@ def input_bytes(frame: DataFrame) -> int:
 
 def tasks_for(frame: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> int:
     """How many tasks should share `frame`: enough for its input's size, and to fill the cluster."""
-    return max(task_count(frame.sparkSession), math.ceil(input_bytes(frame) / bytes_per_task))
+    by_size = min(math.ceil(input_bytes(frame) / bytes_per_task), _MAX_TASKS)
+    return max(task_count(frame.sparkSession), by_size)
 
 
 def fits_in(frame: DataFrame, max_bytes: int) -> bool:
