@@ -1,12 +1,14 @@
 """Small DataFrame steps that several corpus operators need."""
 
 import uuid
+from itertools import groupby, islice
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.frames import small_frame
 from feedlens.functions.columns import ColumnOrName, as_column, constant, seeded_fraction
-from feedlens.operators.ordering import first_per_group
 
 MAX_CLASSES = 1_000
 _SAMPLE_SEED = 17
@@ -43,14 +45,24 @@ def balanced_sample(rows: DataFrame, max_rows: int) -> tuple[DataFrame, list[str
     """At most `max_rows` rows, shared equally among the classes, and the sorted classes.
 
     `rows` has an `id` and a non-null string `label`. Each class keeps the rows whose ids hash
-    lowest, numbered from 1 in `draw`, so no row order or partitioning changes the sample.
+    lowest, numbered from 1 in `draw`, so no row order or partitioning changes the sample. Of rows
+    that share both, the least is taken.
     """
     sizes = dict(rows.groupBy("label").count().take(MAX_CLASSES + 1))
     if len(sizes) > min(MAX_CLASSES, max_rows):
         raise ValueError(f"there are more than {min(MAX_CLASSES, max_rows)} different labels")
     quota = max_rows // max(len(sizes), 1)
-    # A generous filter at the scan spares the sort all rows that cannot be among the lowest.
+    # About a quarter more lots than are needed pass this filter, however many rows there are.
     shares = {label: (1.25 * quota + 100) / size for label, size in sizes.items()}
-    lot = seeded_fraction(_SAMPLE_SEED, "id")
-    likely = rows.where(lot < constant(shares, "map<string, double>")[F.col("label")])
-    return first_per_group(likely, ["label"], [lot, *rows.columns], quota, "draw"), sorted(sizes)
+    drawn = rows.withColumn("lot", seeded_fraction(_SAMPLE_SEED, "id"))
+    likely = drawn.where(F.col("lot") < constant(shares, "map<string, double>")[F.col("label")])
+    lots = sorted(likely.select("label", "lot").distinct().collect())
+    winners = [
+        (*entry, draw)
+        for _, of_class in groupby(lots, itemgetter(0))
+        for draw, entry in enumerate(islice(of_class, quota), start=1)
+    ]
+    chosen = small_frame(rows.sparkSession, winners, "label string, lot double, draw int")
+    sample = likely.join(F.broadcast(chosen), ["label", "lot"]).groupBy("label", "draw")
+    least = sample.agg(F.min(F.struct(*rows.columns)).alias("row"))
+    return least.select("row.*", "draw"), sorted(sizes)
