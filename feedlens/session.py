@@ -9,6 +9,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A live job's outputs need more than the default hundred, or every batch compiles them again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Noting the Python line of every column expression takes several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -19,6 +19,10 @@ COMPACT_EVERY = 60
 MIN_ROWS_PER_FILE = 100_000
 ROWS_PER_FILE = 1_000_000
 _MERGED = "upto-"
+_STAGING_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -87,6 +91,7 @@ class AppendTable:
         self._spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema).toNullable()
+        self._casts = [f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self.schema]
         self._folders = hours.folders() if hours else {}
         self._any_hour = "".join(f"{name}=*/" for name in self._folders)
         self._compact_every = compact_every
@@ -98,8 +103,8 @@ class AppendTable:
         marker = f"{staging}/_batch-{batch_id}"
         is_new = not storage.exists(self._spark, marker)
         if is_new:
-            typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-            self._write(typed.withColumn("batch", F.lit(batch_id)), staging)
+            # A string, unlike a number, is not compiled into the code anew for every batch.
+            self._write(rows.selectExpr(*self._casts, f"'{batch_id}' AS batch"), staging)
             storage.write_text(self._spark, marker, "")
         for part in self._parts(staging):
             self._publish(staging, part, is_own=is_new)
@@ -156,7 +161,7 @@ class AppendTable:
         return self._spark.read.schema(self.schema).parquet(*(f"{root}/{p.path}" for p in parts))
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.withColumns(self._folders).write.option("partitionOverwriteMode", "static")
+        writer = rows.withColumns(self._folders).write.options(**_STAGING_OPTIONS)
         writer.parquet(folder, "overwrite", [*self._folders, "batch"])
 
     def _publish(self, staging: str, part: _Part, is_own: bool) -> None:

@@ -10,8 +10,7 @@ from feedlens.functions.periods import EVERY_SECOND, LAST_FIVE_MINUTES, SECOND_M
 from feedlens.operators.clustering.regions import assign
 from feedlens.operators.posts.deliveries import ON_TIME_MS, lateness_reason
 from feedlens.operators.posts.lengths import length_means, length_totals, with_text
-from feedlens.operators.posts.trends import with_ranking_lists
-from feedlens.sinks.appends import BY_ARRIVAL
+from feedlens.operators.posts.trends import rank_tags, with_ranking_lists
 from feedlens.sinks.reports import window_lines
 from feedlens.sources.geo import has_position, with_coordinates
 from feedlens.sources.landing import read_landed, read_stamped
@@ -58,8 +57,8 @@ def _overview(closed: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def _show_windows(overview: DataFrame, show: Callable[[str], None]) -> None:
     """There is a row per second and half minute, however busy the feed is."""
-    by_arrival = overview.where(F.col("scope").isin(*SCOPES)).orderBy("window_end_ms", "scope")
-    for window in by_arrival.toLocalIterator():
+    by_arrival = overview.where(F.col("scope").isin(*SCOPES)).repartition(1)
+    for window in by_arrival.sortWithinPartitions("window_end_ms", "scope").toLocalIterator():
         show(window_lines(window))
 
 
@@ -67,32 +66,33 @@ def publish_post_analytics(posts: DataFrame, job: LiveJob) -> None:
     """Previews, averages and top tags, each second and over the last five minutes.
 
     The tables are `post_previews`, `hashtag_previews`, `second_averages`, `sliding_averages`,
-    `second_top_tags`, `sliding_top_tags`, and `without_text` for the rows that count nowhere. One
-    query makes them all, so they agree on every row, and it reads each text twice.
+    `second_top_tags`, `sliding_top_tags`, and `without_text` for the rows that count nowhere.
+
+    Two queries read each text once. `analytics` makes all averages and rankings, which therefore
+    agree on every row, and lists the posts that missed a window; `previews` keeps such posts whole.
     """
-    without_text = job.append_table("without_text", posts.schema.toDDL(), BY_ARRIVAL)
     averages = {scope: job.append_table(f"{scope}_averages", AVERAGES) for scope in SCOPES}
     rankings = {scope: job.append_table(f"{scope}_top_tags", RANKING) for scope in SCOPES}
 
     def publish(batch: Batch) -> None:
-        leaders = batch.cache(leading_entries(batch.closed, _WINDOW).repartition(1))
-        for (scope,) in leaders.select("scope").distinct().collect():
-            own, is_tag = leaders.where(F.col("scope") == scope), F.col("tag_rank") > 0
-            batch.alongside(rankings[scope].append, own.where(is_tag), batch.id)
-            means = own.where(~is_tag).select("*", *length_means())
-            batch.alongside(averages[scope].append, means, batch.id)
+        is_tag = F.col("tag").isNotNull()
+        for scope, windows in SCOPES.items():
+            if batch.closes_any(windows):
+                own = batch.closed.where(F.col("scope") == scope)
+                batch.alongside(rankings[scope].append, rank_tags(own.where(is_tag)), batch.id)
+                means = own.where(~is_tag).select("*", *length_means())
+                batch.alongside(averages[scope].append, means, batch.id)
 
     job.on_windows(
         "analytics",
-        posts,
+        posts.select("post_id", "received_at"),
         EVERY_SECOND.pane_end("received_at"),
         _window_sums(job, posts.select("received_at", "text"), ["scope"]),
         publish,
-        post_previewer(job),
-        hashtag_previewer(job),
-        lambda batch: without_text.append(batch.rows.where(F.col("text").isNull()), batch.id),
         settings=large_state(job.spark),
     )
+    previewers = post_previewer(job), hashtag_previewer(job)
+    job.on_batch("previews", posts, *previewers, set_aside={"without_text": F.isnull("text")})
 
 
 def print_post_analytics(
@@ -122,7 +122,6 @@ def publish_feed_analytics(
     """
     posts = ingest_feed(lines, job).withColumn("reason", lateness_reason(ON_TIME_MS))
     table = job.append_table("windows", _OVERVIEW)
-    not_on_time = job.append_table("not_on_time", posts.schema.toDDL(), BY_ARRIVAL)
 
     def publish(batch: Batch) -> None:
         overview = batch.cache(_overview(batch.closed, [*_WINDOW, "center_id"]))
@@ -130,16 +129,19 @@ def publish_feed_analytics(
         _show_windows(overview, show)
 
     plain = {"center_id": F.lit(NO_REGION).cast("bigint"), "grace_ms": F.lit(0)}
-    by_region = scope_windows("region", LAST_FIVE_MINUTES, **plain | {"center_id": F.col("region")})
+    regional = plain | {"center_id": F.col("region")}
     patient = plain | {"grace_ms": F.lit(ON_TIME_MS)}
-    by_writing = scope_windows("on_time", LAST_FIVE_MINUTES, "ts", **patient)
-    region = F.when(has_position(), F.col("center_id")).alias("region")
-    placed = assign(with_coordinates(posts), centers)
-    placed = placed.select("received_at", "ts", "text", "reason", region)
+    placed = assign(with_coordinates(posts), centers).select(
+        "received_at",
+        "text",
+        F.col("center_id").alias("region"),
+        F.when(has_position(), F.col("received_at")).alias("located_at"),
+        F.when(F.col("reason").isNull(), F.col("ts")).alias("written_at"),
+    )
     windows = (
         *(scope_windows(*scope, **plain) for scope in SCOPES.items()),
-        F.when(F.col("region").isNotNull(), by_region),
-        F.when(F.col("reason").isNull(), by_writing),
+        scope_windows("region", LAST_FIVE_MINUTES, "located_at", **regional),
+        scope_windows("on_time", LAST_FIVE_MINUTES, "written_at", **patient),
     )
     job.on_windows(
         "windows",
@@ -147,7 +149,7 @@ def publish_feed_analytics(
         EVERY_SECOND.pane_end("received_at"),
         _window_sums(job, placed, ["scope", "center_id"], *windows),
         publish,
-        lambda batch: not_on_time.append(batch.rows.where(F.col("reason").isNotNull()), batch.id),
+        set_aside={"not_on_time": F.col("reason").isNotNull()},
         settings=large_state(job.spark),
     )
 

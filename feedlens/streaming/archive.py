@@ -25,7 +25,8 @@ def hourly_ledger(archive: DataFrame) -> DataFrame:
     hour = period_start(F.unix_millis("received_at"), HOUR_MS).alias("hour_start_ms")
     by_file = (
         with_coordinates(archive)
-        .groupBy(hour, "_metadata.file_path")
+        .withColumn("file", F.input_file_name())
+        .groupBy(hour, "file")
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if(F.col("text").isNull()).alias("n_no_text"),

@@ -11,6 +11,7 @@ from feedlens import storage
 from feedlens.concurrency import Starter, side_by_side
 from feedlens.frames import cached
 from feedlens.functions.columns import ColumnOrName, as_column, constant
+from feedlens.functions.periods import Windows
 
 
 def is_after(millis: ColumnOrName, bound_ms: int) -> Column:
@@ -39,6 +40,11 @@ class Batch:
         """Whether this is the batch that completes a window with the given end."""
         return is_after(end_ms, self.previous_ms) & ~self.leaves_open(end_ms)
 
+    def closes_any(self, windows: Windows) -> bool:
+        """Whether the end of one of these windows lies in the time that this batch completes."""
+        since_last_end = (self.complete_ms - windows.offset_ms) % windows.slide_ms
+        return self.complete_ms - since_last_end > self.previous_ms
+
     def leaves_open(self, end_ms: ColumnOrName) -> Column:
         """Whether a window with the given end may still get rows after this batch."""
         return is_after(end_ms, self.complete_ms)

@@ -6,6 +6,9 @@ import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import compress
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,6 +136,7 @@ class LiveJob:
         windows: DataFrame,
         publish: BatchHandler,
         *row_handlers: BatchHandler,
+        set_aside: Mapping[str, Column] | None = None,
         every_ms: int = SECOND_MS,
         settings: Mapping[str, str] | None = None,
     ) -> None:
@@ -140,24 +144,24 @@ class LiveJob:
 
         `first_due_ms` is when the first window of a row closes, or null if it has none. The rows
         pass through the same query, so that the one watermark also tells exactly which of them
-        have missed a window. The `row_handlers` get the rows of every batch.
+        have missed a window. The `row_handlers` get the rows of every batch, and `set_aside` names
+        tables for the rows that meet a condition.
         """
-        set_aside = self._late_row_keeper(name, rows)
+        is_closed = F.col("_closed").isNotNull()
+        is_row = ~is_closed & F.col(SIGNAL).isNull()
+        routes = self._routes(rows, is_row, set_aside or {})
+        keep_late = self._late_row_keeper(name, rows)
 
         def process(mixed: DataFrame, batch_id: int) -> None:
             previous_ms, complete_ms = (self._watermark(name, batch_id - back) for back in (1, 0))
-            is_closed = F.col("_closed").isNotNull()
-            is_row = ~is_closed & F.col(SIGNAL).isNull()
             has_missed = first_due_ms.isNotNull() & ~is_after(first_due_ms, previous_ms)
-            is_late = is_row & (has_missed | F.col("received_at").isNull())
+            is_late = has_missed | F.col("received_at").isNull()
+            optional = [*routes, (is_row & is_late, keep_late(is_late)), (is_closed, publish)]
             if not (row_handlers or self.watermarks.is_held):
-                mixed = mixed.where(is_closed | is_late)
+                mixed = mixed.where(reduce(or_, (applies for applies, _ in optional)))
             with cached(mixed):
-                counts = F.count_if(is_late), F.count_if(is_closed)
-                n_late, n_closed = self._measure(name, mixed, *counts)
-                handlers = [*row_handlers, *set_aside(is_late, n_late)]
-                if n_closed:
-                    handlers.append(publish)
+                counts = self._measure(name, mixed, *(F.count_if(one) for one, _ in optional))
+                handlers = [*compress((handle for _, handle in optional), counts), *row_handlers]
                 closed = mixed.where(is_closed).select("_closed.*")
                 arrived = mixed.where(is_row).select(rows.columns)
                 run_handlers(handlers, batch_id, arrived, closed, previous_ms, complete_ms)
@@ -171,6 +175,7 @@ class LiveJob:
         name: str,
         rows: DataFrame,
         *handlers: BatchHandler,
+        set_aside: Mapping[str, Column] | None = None,
         every_ms: int = SECOND_MS,
         settings: Mapping[str, str] | None = None,
     ) -> None:
@@ -179,17 +184,18 @@ class LiveJob:
         For outputs that no streaming aggregate fits. Of an aggregation in `rows`, a batch has the
         groups that it changed. Rows that come behind the watermark are also kept as out of order.
         """
-        set_aside = self._late_row_keeper(name, rows)
+        is_row, arrival = F.col(SIGNAL).isNull(), F.unix_millis("received_at")
+        routes = self._routes(rows, is_row, set_aside or {})
+        keep_late = self._late_row_keeper(name, rows)
 
         def process(mixed: DataFrame, batch_id: int) -> None:
             previous_ms = self._watermark(name, batch_id)
-            is_row = F.col(SIGNAL).isNull()
-            is_late = is_row & ~is_after(F.unix_millis("received_at") + 1, previous_ms)
-            is_late &= F.col("received_at").isNotNull()
+            is_late = arrival.isNotNull() & ~is_after(arrival, previous_ms - 1)
+            optional = [*routes, (is_row & is_late, keep_late(is_late))]
             with cached(mixed):
-                figures = F.count_if(is_late), self.watermarks.after()
-                n_late, next_ms = self._measure(name, mixed, *figures)
-                steps = [*handlers, *set_aside(is_late, n_late)]
+                figures = self.watermarks.after(), *(F.count_if(one) for one, _ in optional)
+                next_ms, *counts = self._measure(name, mixed, *figures)
+                steps = [*compress((handle for _, handle in optional), counts), *handlers]
                 arrived = mixed.where(is_row).select(rows.columns)
                 complete_ms = max(previous_ms, next_ms or 0)
                 run_handlers(steps, batch_id, arrived, None, previous_ms, complete_ms)
@@ -265,23 +271,29 @@ class LiveJob:
             self._latest_arrivals[name] = max(latest_ms, self._latest_arrivals.get(name, 0))
         return values
 
-    def _late_row_keeper(
-        self, name: str, rows: DataFrame
-    ) -> Callable[[Column, int], list[BatchHandler]]:
-        """A function that gives the handler, if one is needed, for a batch's late rows."""
+    def _routes(
+        self, rows: DataFrame, is_row: Column, conditions: Mapping[str, Column]
+    ) -> list[tuple[Column, BatchHandler]]:
+        """For each table, the test for its rows and the handler that appends them."""
+
+        def keeper(name: str) -> BatchHandler:
+            table = self.append_table(name, rows.schema.toDDL(), BY_ARRIVAL)
+            return lambda batch: table.append(batch.rows.where(conditions[name]), batch.id)
+
+        return [(is_row & condition, keeper(name)) for name, condition in conditions.items()]
+
+    def _late_row_keeper(self, name: str, rows: DataFrame) -> Callable[[Column], BatchHandler]:
+        """A function from the test for a batch's late rows to the handler that keeps them."""
         folder, schema = f"{self.output_dir}/out_of_order/{name}", rows.schema.toDDL()
         table = AppendTable(self.spark, folder, f"{schema}, closed_ms bigint", BY_ARRIVAL)
         self._late_tables[name] = table
 
-        def handlers(is_late: Column, n_late: int) -> list[BatchHandler]:
-            def keep(batch: Batch) -> None:
-                logger.warning("%s: %d rows came too far out of arrival order", name, n_late)
-                late = batch.rows.where(is_late).withColumn("closed_ms", F.lit(batch.previous_ms))
-                table.append(late, batch.id)
-
-            return [keep] if n_late else []
+        def keep(is_late: Column, batch: Batch) -> None:
+            late = batch.rows.where(is_late).withColumn("closed_ms", F.lit(batch.previous_ms))
+            logger.warning("%s: %d rows came too far out of arrival order", name, late.count())
+            table.append(late, batch.id)
 
-        return handlers
+        return lambda is_late: partial(keep, is_late)
 
     # Running
 

@@ -12,7 +12,7 @@ from feedlens.operators.posts.hashtags import tag_rows
 from feedlens.operators.posts.lengths import with_text
 from feedlens.operators.posts.trends import is_spike, rank_tags
 from feedlens.operators.windows import in_windows, panes_to_windows
-from feedlens.sinks.appends import BY_ARRIVAL, BY_SLOT
+from feedlens.sinks.appends import BY_SLOT
 from feedlens.streaming.batches import Batch
 from feedlens.streaming.carry import OpenPanes
 from feedlens.streaming.job import LiveJob
@@ -41,7 +41,6 @@ def publish_on_time_top_tags(
     marked = posts.withColumn("reason", lateness_reason(tolerance_ms))
     is_on_time = F.col("reason").isNull()
     rankings = job.append_table("on_time_top_tags", RANKING)
-    others = job.append_table("not_on_time", marked.schema.toDDL(), BY_ARRIVAL)
     uses = tag_rows(marked.where(is_on_time), "ts").withColumn("grace_ms", F.lit(tolerance_ms))
     count = F.count("*").alias("n_occurrences")
     job.on_windows(
@@ -50,7 +49,7 @@ def publish_on_time_top_tags(
         F.when(is_on_time, windows.pane_end("ts") + tolerance_ms),
         closed_windows(job, in_windows(uses, "ts", windows), ["tag"], [count]),
         lambda batch: rankings.append(rank_tags(batch.closed), batch.id),
-        lambda batch: others.append(batch.rows.where(~is_on_time), batch.id),
+        set_aside={"not_on_time": ~is_on_time},
         every_ms=windows.slide_ms,
         settings=large_state(job.spark),
     )

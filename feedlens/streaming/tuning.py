@@ -57,9 +57,14 @@ def session_state(spark: SparkSession) -> dict[str, str]:
 
 
 def any_query(spark: SparkSession, partitions: int) -> dict[str, str]:
-    """The least of several watermarks counts, and caches are too brief for compression to pay."""
+    """The least of several watermarks counts. Caches and plans are too brief for any polish."""
     fixed = {_PARTITIONS: str(partitions), "spark.sql.streaming.multipleWatermarkPolicy": "min"}
-    return fixed | _unless_set(spark, {"spark.sql.inMemoryColumnarStorage.compressed": "false"})
+    frugal = {
+        "spark.sql.inMemoryColumnarStorage.compressed": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.constraintPropagation.enabled": "false",
+    }
+    return fixed | _unless_set(spark, frugal)
 
 
 def batches_without_data(enabled: bool) -> dict[str, str]:

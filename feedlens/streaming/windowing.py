@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.columns import ColumnOrName
 from feedlens.functions.periods import EVERY_SECOND, LAST_FIVE_MINUTES, Windows
 from feedlens.functions.text import tags
 from feedlens.operators.ordering import first_per_group
@@ -32,18 +33,18 @@ def closed_windows(
 
 
 def scope_windows(
-    scope: str, windows: Windows, time: str = "received_at", **fields: Column
+    scope: str, windows: Windows, time: ColumnOrName = "received_at", **fields: Column
 ) -> Column:
-    """An array with the `scope`, `window_end_ms` and further fields of each window of a row."""
-    named = [F.lit(scope).alias("scope"), *(value.alias(name) for name, value in fields.items())]
-    ends = windows.ends_covering(windows.pane_end(time))
-    return F.transform(ends, lambda end: F.struct(end.alias("window_end_ms"), *named))
+    """A struct of `scope` and further fields, with the `ends` of the windows that hold `time`."""
+    ends = windows.ends_covering(windows.pane_end(time)).alias("ends")
+    return F.struct(F.lit(scope).alias("scope"), ends, *(fields[n].alias(n) for n in fields))
 
 
-def in_scopes(rows: DataFrame, *windows: Column) -> DataFrame:
-    """A copy of each row for every element of some `scope_windows`, by default of `SCOPES`."""
-    windows = windows or [scope_windows(*scope) for scope in SCOPES.items()]
-    return rows.select("*", F.inline(F.concat(*(F.coalesce(one, F.array()) for one in windows))))
+def in_scopes(rows: DataFrame, *scopes: Column) -> DataFrame:
+    """A copy of each row for every window of some `scope_windows`, by default of `SCOPES`."""
+    scopes = scopes or [scope_windows(*scope) for scope in SCOPES.items()]
+    scoped = rows.select("*", F.inline(F.array(*scopes)))
+    return scoped.withColumn("window_end_ms", F.explode("ends")).drop("ends")
 
 
 def post_and_tag_entries(texts: DataFrame, values: Mapping[str, Column]) -> DataFrame:

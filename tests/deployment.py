@@ -27,7 +27,7 @@ class Deployment:
         frame.write.mode("append").parquet(str(self.folder / "input"))
 
     def job(self) -> LiveJob:
-        job = LiveJob(self.spark, str(self.folder / "output"), str(self.folder / "state"))
+        job = LiveJob(self.spark, f"{self.folder}/output", f"{self.folder}/state", partitions=2)
         landed = read_landed(self.spark, str(self.folder / "input"), self.schema, **self.options)
         self.define(landed, job)
         return job

@@ -35,8 +35,10 @@ def test_averages_and_rankings_count_a_late_row_in_the_same_open_windows(spark,
     job = deployment.run(*(post(number, "#t", 29) for number in (3, 4, 5)), finish=True)
     sliding = analytics.window_overview(job).where("scope = 'sliding'").orderBy("window_end_ms")
     assert rows_of(sliding.select("n_posts", "top_counts")) == [(1, [1]), *[(5, [5])] * 9, (1, [1])]
-    missed = job.out_of_order("analytics").select("post_id", "text", "closed_ms")
-    assert_same_rows(missed, [(number, "#t", START_MS + 31_000) for number in (3, 4, 5)])
+    missed = job.out_of_order("analytics").select("post_id", "closed_ms")
+    assert_same_rows(missed, [(number, START_MS + 31_000) for number in (3, 4, 5)])
+    whole = job.out_of_order("previews").select("post_id", "text")
+    assert_same_rows(whole, [(number, "#t") for number in (3, 4, 5)])
 
 
 @pytest.mark.parametrize(

@@ -38,11 +38,12 @@ def test_a_listing_is_numbered_after_its_sort_was_lost(spark, data_dir, lose_exe
     [
         (live.post_first_delivery_stream, live.POST_FIRST_DELIVERY_STREAM_SQL),
         (live.hashtag_spike_alerts_stream, live.HASHTAG_SPIKE_ALERTS_STREAM_SQL),
+        (live.post_preview_stream, live.POST_PREVIEW_STREAM_SQL),
     ],
-    ids=["state store", "carried panes"],
+    ids=["updated state", "closed windows", "carried rows"],
 )
 def test_a_lost_batch_is_read_again_without_counting_twice(
     spark, data_dir, lose_executors_before, query, statement
 ):
-    lose_executors_before(job, "_run_handler")
+    lose_executors_before(job, "run_handlers")
     assert_matches_sql(query(spark, data_dir), statement, data_dir)
