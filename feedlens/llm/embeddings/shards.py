@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 
@@ -14,6 +15,8 @@ from feedlens.llm.embeddings.hnsw import NO_NODE, Graph
 _MARGIN = 1e-4
 _CELLS_AT_ONCE = 2**21
 _BEAM_ENTRIES_AT_ONCE = 2**14
+# A query that is near more pockets than this is compared with the whole shard, which is cheaper.
+_MAX_LISTED_POCKETS = 32
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,13 @@ class Search:
             raise ValueError("threshold and min_recall must be shares, and degree at least 2")
 
 
+class Found(NamedTuple):
+    """Columns of a query and a node near it, and the queries that are near too many to list."""
+
+    pairs: np.ndarray
+    is_crowded: np.ndarray
+
+
 def unit(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
 
@@ -68,25 +78,27 @@ class Shard:
         np.maximum.at(radii, leaders, np.arccos(cosines.clip(-1, 1)))
         return radii
 
-    def pockets_near(
-        self, queries: np.ndarray, reach: np.ndarray, beam: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of a query's row and a node whose pocket comes within that query's angle `reach`.
+    def pockets_near(self, queries: np.ndarray, reach: np.ndarray, beam: int) -> Found:
+        """The nodes whose pockets come within each query's angle `reach`.
 
         A query whose beam is half full of such nodes is asked again with twice the beam.
         """
         waiting, n_nodes = np.arange(len(queries)), len(self.graph.nodes)
+        pairs, is_crowded = [np.empty((2, 0), np.int64)], np.zeros(len(queries), bool)
         while len(waiting):
-            crowded = []
+            again = []
             for rows in in_chunks(waiting, _BEAM_ENTRIES_AT_ONCE // beam):
                 nodes, cosines = self.graph.search(queries[rows], beam)
                 angles = np.minimum(reach[rows, None] + self.radii[nodes], np.pi)
                 is_near = (nodes != NO_NODE) & (cosines >= np.cos(angles) - _MARGIN)
-                is_crowded = (2 * is_near.sum(axis=1) > beam) & (beam < n_nodes)
-                crowded.append(rows[is_crowded])
-                is_near[is_crowded] = False
-                yield rows[np.nonzero(is_near)[0]], nodes[is_near]
-            waiting, beam = np.concatenate(crowded), 2 * beam
+                n_near = is_near.sum(axis=1)
+                is_crowded[rows] = n_near > _MAX_LISTED_POCKETS
+                is_full = (2 * n_near > beam) & (beam < n_nodes) & ~is_crowded[rows]
+                again.append(rows[is_full])
+                is_near[is_full | is_crowded[rows]] = False
+                pairs.append([rows[np.nonzero(is_near)[0]], nodes[is_near]])
+            waiting, beam = np.concatenate(again), 2 * beam
+        return Found(np.hstack(pairs), is_crowded)
 
     def audit(self, queries: np.ndarray, beam: int, search: Search) -> tuple[int, float]:
         """Widen `beam` until the queries recall enough by brute force. Gives it and the recall."""
@@ -95,9 +107,9 @@ class Shard:
         queries, links = queries[links.any(axis=1)], links[links.any(axis=1)]
         reach = np.full(len(queries), np.arccos(search.threshold))
         while len(queries):
+            pairs, is_crowded = self.pockets_near(queries, reach, beam)
             is_found = np.zeros(links.shape, bool)
-            for rows, nodes in self.pockets_near(queries, reach, beam):
-                is_found[rows, nodes] = True
+            is_found[*pairs] = is_found[is_crowded] = True
             recall = np.mean((links & is_found[:, leaders]).sum(axis=1) / links.sum(axis=1))
             if recall >= search.min_recall or beam >= len(vectors):
                 return beam, float(recall)
@@ -117,13 +129,41 @@ class Shard:
         return unit(targets + 0.99 * np.tan(np.arccos(search.threshold)) * sideways)
 
 
-def _ask(source: Shard, target: Shard, beam: int, search: Search) -> tuple[np.ndarray, float]:
-    """Query `target` with every node of `source`: the pairs of pockets to check, and the recall."""
+def _ask(source: Shard, target: Shard, beam: int, search: Search) -> tuple[Found, float]:
+    """Query `target` with every pocket of `source`. Also gives the audited recall."""
     vectors, nodes = source.graph.vectors, source.graph.nodes
     beam, recall = target.audit(vectors[-search.audit_queries :], beam, search)
     reach = np.arccos(search.threshold) + source.radii[nodes]
-    found = target.pockets_near(vectors[nodes], reach, beam)
-    return np.hstack([np.array([nodes[rows], met], np.int32) for rows, met in found]), recall
+    (rows, met), is_crowded = target.pockets_near(vectors[nodes], reach, beam)
+    by_vector = np.isin(source.graph.leaders, nodes[is_crowded])
+    return Found(np.array([nodes[rows], met]), by_vector), recall
+
+
+def _blocks(
+    first: Shard, second: Shard, forth: Found, back: Found
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Vectors of the first shard with those of the second to check them against, each pair once.
+
+    Within one shard, a block may have the same vectors on both sides.
+    """
+    crowded = np.flatnonzero(forth.is_crowded)
+    if first is second:
+        pairs = np.sort(np.hstack([forth.pairs, [first.graph.nodes] * 2]), axis=0)
+        yield crowded, crowded
+    else:
+        pairs = np.hstack([forth.pairs, back.pairs[::-1]])
+        yield np.arange(len(first.exact)), np.flatnonzero(back.is_crowded)
+    yield crowded, np.flatnonzero(~back.is_crowded)
+
+    listed = pairs[:, ~forth.is_crowded[pairs[0]] & ~back.is_crowded[pairs[1]]]
+    for node, partners in enumerate(Ragged.of_pairs(*listed, len(first.exact))):
+        pocket = first.pockets[node]
+        if first is second and len(partners):
+            partners = partners[partners != node]
+            if len(pocket) > 1:
+                yield pocket, pocket
+        if len(partners):
+            yield pocket, np.concatenate([second.pockets[partner] for partner in partners])
 
 
 def _spanning_links(is_link: np.ndarray) -> np.ndarray:
@@ -149,27 +189,17 @@ def link_shards(
     """
     first, second = shards[0], shards[-1]
     forth, recall = _ask(first, second, beam, search)
-    if first is second:
-        offset, pairs = 0, np.sort(np.hstack([forth, [first.graph.nodes] * 2]), axis=0)
-    else:
-        back, recall_back = _ask(second, first, beam, search)
-        offset, pairs = len(first.exact), np.hstack([forth, back[::-1]])
-        recall = min(recall, recall_back)
-    partners = Ragged.of_pairs(*pairs, len(first.exact))
-
-    n_vectors = offset + len(second.exact)
+    back, recall_back = (forth, recall) if first is second else _ask(second, first, beam, search)
+    n_vectors = sum(len(shard.exact) for shard in shards)
+    offset = n_vectors - len(second.exact)
     n_links, links, n_held = np.zeros(n_vectors, np.int64), [np.empty((2, 0), np.int64)], 0
-    for node in np.flatnonzero(partners.lengths):
-        pocket = first.pockets[node]
-        columns = np.concatenate([second.pockets[partner] for partner in partners[node]])
-        if first is second and len(columns) == 1:
-            continue
-        for rows in in_chunks(pocket, _CELLS_AT_ONCE // len(columns)):
+    for block, columns in _blocks(first, second, forth, back):
+        for rows in in_chunks(block, _CELLS_AT_ONCE // max(len(columns), 1)):
             products = first.exact[rows] @ second.exact[columns].T
             cosines = products / np.outer(first.norms[rows], second.norms[columns])
             is_link = cosines >= search.threshold
-            if first is second:
-                is_link &= (first.graph.leaders[columns] != node) | (rows[:, None] < columns)
+            if block is columns:
+                is_link &= rows[:, None] < columns
             n_links[rows] += is_link @ copies[-1][columns]
             n_links[offset + columns] += copies[0][rows] @ is_link
             left, right = _spanning_links(is_link)
@@ -178,4 +208,4 @@ def link_shards(
             if n_held > _CELLS_AT_ONCE:
                 roots = smallest_reachable(n_vectors, *np.hstack(links))
                 links, n_held = [np.array([np.arange(n_vectors), roots])], 0
-    return n_links, smallest_reachable(n_vectors, *np.hstack(links)), recall
+    return n_links, smallest_reachable(n_vectors, *np.hstack(links)), min(recall, recall_back)

@@ -15,13 +15,14 @@ SCHEMA = "vec_id bigint, embedding array<float>, label int"
 
 
 def clumped_vectors():
-    """Loose vectors, many pairs, a clump around the threshold, and a chain."""
+    """Loose vectors, many pairs, a clump around the threshold, a haze just below it, a chain."""
     chance = np.random.default_rng(1)
     loose = chance.standard_normal((900, 24))
     pairs = loose[:150] + chance.normal(0, 0.17, (150, 24))
     clump = loose[-1] + chance.normal(0, 0.13, (500, 24))
     chain = [np.cos(turn) * loose[-2] + np.sin(turn) * loose[-3] for turn in np.arange(0, 3, 0.1)]
-    return chance.permutation(np.vstack([loose, pairs, clump, chain, loose[:20], clump[:5]]))
+    haze = loose[-4] + chance.normal(0, 0.2, (300, 24))
+    return chance.permutation(np.vstack([loose, pairs, clump, haze, chain, loose[:20], clump[:5]]))
 
 
 def exact_groups(rows):
@@ -61,6 +62,13 @@ def test_the_audit_widens_a_beam_that_recalls_too_little(shard):
     assert 1 < beam < 2_000 and recall >= 0.99
 
 
+def test_queries_in_a_crowd_are_marked_instead_of_listing_all_their_pairs():
+    vectors = 1 + np.random.default_rng(3).normal(0, 0.2, (600, 32))
+    haze = Shard(Graph.build(unit(vectors), degree=8, beam=24, follow_from=0.98), vectors)
+    found = haze.pockets_near(unit(vectors), np.full(600, 0.4), beam=16)
+    assert found.is_crowded.all() and found.pairs.size == 0
+
+
 @pytest.mark.parametrize("shard_size", [20_000, 400])
 def test_links_are_those_of_comparing_all_pairs(spark, shard_size):
     rows = [(n, vector.tolist(), int(n % 9 == 0)) for n, vector in enumerate(clumped_vectors())]
