@@ -5,6 +5,7 @@ ends, and when a backlog that is read a few files at a time has been read to its
 """
 
 import json
+import uuid
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,7 +68,9 @@ class Watermarks:
             self._last_signal = folder
 
     def end(self) -> None:
-        storage.publish_text(self._spark, f"{self._folder}/end", str(END_OF_INPUT_MS))
+        """Each call gives a new signal, as a restarted query runs no batch without new input."""
+        signal = f"{self._folder}/end/{uuid.uuid4().hex}"
+        storage.publish_text(self._spark, signal, str(END_OF_INPUT_MS))
 
     def has_ended(self) -> bool:
         return storage.exists(self._spark, f"{self._folder}/end")

@@ -36,6 +36,7 @@ from feedlens.streaming import (
     regional_mood,
     sentiment,
     trends,
+    tuning,
 )
 from feedlens.streaming import replay as replaying
 from feedlens.streaming.replay import ArchiveFeed, replay
@@ -126,6 +127,34 @@ def test_analytics_publish_while_running_and_the_rest_at_the_end(spark, tmp_path
         job.catch_up()
 
 
+def test_finishing_again_publishes_the_windows_that_a_crash_left_open(spark, tmp_path, monkeypatch):
+    deployment = Deployment(spark, tmp_path, publish_two_regions)
+    with monkeypatch.context() as cut_short:
+        no_last_batch = tuning.batches_without_data(False)
+        cut_short.setattr(tuning, "batches_without_data", lambda _: no_last_batch)
+        job = deployment.run(post(1, "a", geo=(0.0, 0.0)), finish=True)
+    assert job.read("region_averages").isEmpty()
+    assert deployment.run(finish=True).read("region_averages").count() == 10
+
+
+def test_a_feed_without_times_is_stamped_once_across_a_crash(spark, tmp_path):
+    deployment = Deployment(spark, tmp_path, None)
+    # Made-up feed lines; the last is deliberately cut.
+    (tmp_path / "input/feed.txt").write_text('{"id":1,"text":"#a","geo":{"x":9,"y":0}}\n{"id":')
+    folders = [str(tmp_path / name) for name in ("input", "output", "state")]
+    job = analytics.feed_analytics_job(spark, *folders, TWO_CENTERS, "text")
+    job.catch_up(defer_closing=True)
+    [stamped] = rows_of(job.read("posts"))
+    deployment.forget_last_commits()
+    job = analytics.feed_analytics_job(spark, *folders, TWO_CENTERS, "text")
+    job.finish()
+    assert rows_of(job.read("posts")) == [stamped]
+    assert rows_of(job.read("quarantine").select("line")) == [('{"id":',)]
+    assert rows_of(job.read("not_on_time").select("reason")) == [("no_ts",)]
+    windows = Counter(rows_of(job.read("windows").select("scope", "center_id", "n_posts")))
+    assert windows == {("second", -1, 1): 1, ("sliding", -1, 1): 10, ("region", 2, 1): 10}
+
+
 def test_a_second_that_is_cut_between_batches_has_one_preview(spark, tmp_path):
     deployment = Deployment(spark, tmp_path, previews.publish_post_previews)
     deployment.run(*(post(number, "x", 0.5) for number in range(10, 40)))
