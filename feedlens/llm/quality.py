@@ -60,9 +60,9 @@ class Rule:
 
 RULES = (
     Rule("symbols", "n_symbols", "n_words", good=0.02, bad=0.1),
-    Rule("punctuation", "n_alphanumerics", "word_chars", good=0.92, bad=0.88),
+    Rule("punctuation", "n_punctuation", "word_chars", good=0.08, bad=0.12),
     Rule("letterless_words", "n_letterless_words", "n_words", good=0.05, bad=0.2),
-    Rule("capitals", "n_capitals", "n_alphanumerics", good=0.15, bad=0.4),
+    Rule("capitals", "n_capitals", "word_chars", good=0.15, bad=0.4),
     Rule("exclamations", "n_exclamations", "n_words", good=0.03, bad=0.2),
     Rule("repeated_words", "n_repeat_words", "n_words", good=0.2, bad=0.4),
     Rule("repeated_lines", "n_dup_lines", "n_lines", good=0.1, bad=0.4, min_evidence=4),
@@ -111,30 +111,28 @@ def _repeat_words(words: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _signals(text: Column, words: Column) -> Column:
-    def length_of(pattern: str) -> Column:
-        return F.length(F.array_join(F.regexp_extract_all(text, F.lit(pattern), 0), ""))
-
-    def with_lines(lines: Column) -> Column:
-        ending = rf"[.!?…。\"”»)][{_BLANK}]*+\z"
-        signals = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": length_of("[#*$%&|<>]+"),
-            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _repeat_words(words),
-            "n_lines": F.size(lines),
-            "n_finished_lines": F.size(F.filter(lines, lambda line: line.rlike(ending))),
-            "n_alphanumerics": F.length(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}]+", "")),
-            "n_capitals": length_of(r"\p{Lu}+"),
-            "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
-            "n_letterless_words": F.regexp_count(
-                F.concat(F.lit(" "), text), F.lit(rf"[{_BLANK}][^\p{{L}}{_BLANK}]++(?![^{_BLANK}])")
-            ),
-        }
-        return F.struct(*(value.cast("bigint").alias(name) for name, value in signals.items()))
-
-    return let(F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_BLANK}]")), with_lines)
+def _signals(text: Column, words: Column, lines: Column, marks: Column) -> Column:
+    """`marks` is the text without a to z and spaces, which leaves most patterns little to do."""
+
+    def count_of(characters: str) -> Column:
+        return F.length(marks) - F.length(F.regexp_replace(marks, f"{characters}+", ""))
+
+    ending = rf"[.!?…。\"”»)][{_BLANK}]*+\z"
+    letterless = rf"[{_BLANK}][^\p{{L}}{_BLANK}]++(?![^{_BLANK}])"
+    signals = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_symbols": count_of("[#*$%&|<>]"),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": _repeat_words(words),
+        "n_lines": F.size(lines),
+        "n_finished_lines": F.size(F.filter(lines, lambda line: line.substr(-8, 8).rlike(ending))),
+        "n_punctuation": count_of(rf"[^\p{{L}}\p{{M}}\p{{N}}{_BLANK}]"),
+        "n_capitals": count_of(r"\p{Lu}"),
+        "n_exclamations": count_of("!"),
+        "n_letterless_words": F.regexp_count(F.concat(F.lit(" "), text), F.lit(letterless)),
+    }
+    return F.struct(*(value.cast("bigint").alias(name) for name, value in signals.items()))
 
 
 def with_signals(documents: DataFrame, text: ColumnOrName = "text") -> DataFrame:
@@ -146,7 +144,10 @@ def with_signals(documents: DataFrame, text: ColumnOrName = "text") -> DataFrame
 
     def count(whole: Column) -> Column:
         words = F.regexp_extract_all(whole, F.lit(f"[^{_BLANK}]+"), 0)
-        return let(words, lambda words: _signals(whole, words))
+        lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(f"[^{_BLANK}]"))
+        marks = F.regexp_replace(whole, "[a-z ]+", "")
+        parts = F.struct(words.alias("words"), lines.alias("lines"), marks.alias("marks"))
+        return let(parts, lambda of: _signals(whole, of["words"], of["lines"], of["marks"]))
 
     return with_fields(documents, let(whole_text(text), count))
 
