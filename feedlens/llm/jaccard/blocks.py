@@ -11,13 +11,14 @@ therefore share a block, and a group of near copies meets in a few blocks, not o
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.frames import tasks_for
+from feedlens.frames import materialize, tasks_for
 from feedlens.llm.common.hashing import scramble
 from feedlens.llm.common.ragged import Ragged, run_offsets
 from feedlens.llm.common.tasks import Columns, map_batches, map_groups, text_slices
@@ -51,15 +52,17 @@ class _CommonShingles:
 
 
 def _common_shingles(probes: DataFrame) -> _CommonShingles:
-    table = (
+    """The commonest shingles of the probes. A histogram of their counts says where to cut."""
+    counted = (
         probes.select("id", F.explode("shingles").alias("hash"))
         .groupBy("hash")
-        .agg(F.count("*").alias("count"), F.min("id"))
-        .where(F.col("count") >= _MIN_PROBE_COUNT)
-        .orderBy(F.desc("count"), "hash")
-        .limit(MAX_COMMON_SHINGLES)
-        .toArrow()
+        .agg(F.count("*").alias("uses"), F.min("id").alias("block"))
     )
+    counted = materialize(counted.where(F.col("uses") >= _MIN_PROBE_COUNT), "common")
+    histogram = sorted(counted.groupBy("uses").count().collect(), reverse=True)
+    totals = zip(histogram, accumulate(count for _, count in histogram), strict=True)
+    too_few = next((row.uses for row, total in totals if total > MAX_COMMON_SHINGLES), 0)
+    table = counted.where(F.col("uses") > too_few).toArrow()
     hashes, counts, blocks = (column.to_numpy() for column in table.columns)
     order = np.argsort(hashes.view(np.uint64))
     return _CommonShingles(hashes.view(np.uint64)[order], counts[order], blocks[order])
@@ -97,6 +100,8 @@ def _shared_counts(shard: pa.RecordBatch, common: _CommonShingles, n_shards: int
         ranks, blocks = np.repeat(counts, counts), np.repeat(smallest, counts)
     shared = pa.table({"id": owners, "rank": ranks, "block": blocks})
     summed = shared.group_by(shared.column_names, use_threads=False).aggregate([([], "count_all")])
+    # Sorted rows take less room in the shuffle.
+    summed = summed.sort_by([("block", "ascending"), ("id", "ascending")])
     return [summed[name].combine_chunks() for name in (*shared.column_names, "count_all")]
 
 
@@ -121,7 +126,7 @@ def block_members(
     shared = map_groups(
         map_batches(texts, post, "shard int, keys binary, owners binary"),
         ["shard"],
-        n_shards,
+        tasks_for(texts),
         lambda shard: _shared_counts(shard, common.value, n_shards),
         "id bigint, rank bigint, block bigint, count int",
     )

@@ -14,7 +14,7 @@ class Similarity:
 
     width: int = 5
     percent: int = 75
-    postings_per_shard: int = 1_500_000
+    postings_per_shard: int = 2_000_000
     chunk_documents: int = 512
     chunk_shingles: int = 500_000
     probe_every: int = 256
