@@ -40,7 +40,10 @@ def char_count(text: ColumnOrName, *, code_points: bool = False) -> Column:
     """Length in UTF-16 units, in which most emoji count twice, or in code points if asked."""
     if code_points:
         return F.length(text)
-    return F.shiftright(F.octet_length(F.encode(text, "UTF-16BE")), 1)
+    # Only a character of four bytes counts twice, so most texts need not be encoded to tell.
+    is_narrow = F.octet_length(text) - F.length(text) < 3
+    units = F.shiftright(F.octet_length(F.encode(text, "UTF-16BE")), 1)
+    return F.when(is_narrow, F.length(text)).otherwise(units)
 
 
 def is_hashtag(word: ColumnOrName) -> Column:

@@ -25,6 +25,9 @@ def measured(spark, texts):
         ("a b  ", ["a", "b"], 5, []),
         ("a\tb\n#c", ["a\tb\n#c"], 6, []),
         ("é😀", ["é😀"], 3, []),
+        ("😀", ["😀"], 2, []),
+        ("漢", ["漢"], 1, []),
+        ("é漢", ["é漢"], 2, []),
         ("# ##x a#b", ["#", "##x", "a#b"], 9, ["", "#x"]),
         ("#A #a #a", ["#A", "#a", "#a"], 8, ["A", "a", "a"]),
     ],
