@@ -1,5 +1,6 @@
 """What a live job's handlers are given for each micro-batch."""
 
+import math
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -13,6 +14,20 @@ from feedlens.frames import cached
 from feedlens.functions.columns import ColumnOrName, as_column, constant
 from feedlens.functions.periods import Windows
 
+# What one task gets through in a fraction of a second.
+ARRIVALS_PER_TASK = 50_000
+AGGREGATES_PER_TASK = 250_000
+
+
+def in_enough_tasks(batch: DataFrame, n_arrivals: int, n_aggregates: int = 0) -> DataFrame:
+    """A cached and counted batch in no more partitions than its rows call for.
+
+    It comes in one partition per input file and part of the state, and Spark does not merge those
+    of a stateful query. A batch that fits one task is ranked without a shuffle, and makes one file.
+    """
+    load = n_arrivals / ARRIVALS_PER_TASK + n_aggregates / AGGREGATES_PER_TASK
+    return batch.coalesce(max(math.ceil(load), 1))
+
 
 def is_after(millis: ColumnOrName, bound_ms: int) -> Column:
     """`millis > bound_ms`. A bare number would be compiled into the code, anew for every batch."""

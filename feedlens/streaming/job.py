@@ -22,7 +22,7 @@ from feedlens.sinks.appends import BY_ARRIVAL, BY_WINDOW, COMPACT_EVERY, AppendT
 from feedlens.sinks.tables import DELETED, KeyedTable
 from feedlens.sources.landing import is_rate_limited, read_landed
 from feedlens.streaming import tuning
-from feedlens.streaming.batches import Batch, BatchHandler, is_after, run_handlers
+from feedlens.streaming.batches import Batch, BatchHandler, in_enough_tasks, is_after, run_handlers
 from feedlens.streaming.watermarks import SIGNAL, Watermarks, watermark_of
 
 logger = logging.getLogger(__name__)
@@ -160,10 +160,12 @@ class LiveJob:
             if not (row_handlers or self.watermarks.is_held):
                 mixed = mixed.where(reduce(or_, (applies for applies, _ in optional)))
             with cached(mixed):
-                counts = self._measure(name, mixed, *(F.count_if(one) for one, _ in optional))
+                tests = is_row, *(applies for applies, _ in optional)
+                n_rows, *counts = self._measure(name, mixed, *map(F.count_if, tests))
                 handlers = [*compress((handle for _, handle in optional), counts), *row_handlers]
-                closed = mixed.where(is_closed).select("_closed.*")
-                arrived = mixed.where(is_row).select(rows.columns)
+                sized = in_enough_tasks(mixed, n_rows, n_aggregates=counts[-1])
+                closed = sized.where(is_closed).select("_closed.*")
+                arrived = sized.where(is_row).select(rows.columns)
                 run_handlers(handlers, batch_id, arrived, closed, previous_ms, complete_ms)
 
         closed = windows.select(F.struct("*").alias("_closed"))
@@ -193,10 +195,11 @@ class LiveJob:
             is_late = arrival.isNotNull() & ~is_after(arrival, previous_ms - 1)
             optional = [*routes, (is_row & is_late, keep_late(is_late))]
             with cached(mixed):
-                figures = self.watermarks.after(), *(F.count_if(one) for one, _ in optional)
-                next_ms, *counts = self._measure(name, mixed, *figures)
+                tests = is_row, *(applies for applies, _ in optional)
+                figures = self.watermarks.after(), *map(F.count_if, tests)
+                next_ms, n_rows, *counts = self._measure(name, mixed, *figures)
                 steps = [*compress((handle for _, handle in optional), counts), *handlers]
-                arrived = mixed.where(is_row).select(rows.columns)
+                arrived = in_enough_tasks(mixed, n_rows).where(is_row).select(rows.columns)
                 complete_ms = max(previous_ms, next_ms or 0)
                 run_handlers(steps, batch_id, arrived, None, previous_ms, complete_ms)
 

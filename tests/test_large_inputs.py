@@ -10,10 +10,11 @@ from feedlens.jobs.geo_clusters import write_cluster_listing
 from feedlens.operators import skew
 from feedlens.operators.classification.lexicon import Lexicon
 from feedlens.operators.ordering import number_rows, with_running_totals
-from feedlens.plans import archive, cluster_steps, regions, reviews
+from feedlens.plans import archive, cluster_steps, live, regions, reviews
 from feedlens.plans.inputs import read_points, read_reviews
 from feedlens.session import scoped_settings
 from feedlens.sources.tables import read_centers, read_table
+from feedlens.streaming import batches
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan, read_report, rows_of
 
 
@@ -101,6 +102,21 @@ def test_a_long_word_list_is_joined_to_the_same_margins(spark, data_dir):
     assert_matches_sql(result, reviews.SVM_SCORE_REVIEWS_SQL, data_dir)
 
 
+def test_batches_of_many_tasks_publish_the_same_windows(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(batches, "ARRIVALS_PER_TASK", 1)
+    monkeypatch.setattr(batches, "AGGREGATES_PER_TASK", 1)
+    assert_matches_sql(live.post_stream_job(spark, data_dir), live.POST_STREAM_JOB_SQL, data_dir)
+
+
+@pytest.mark.parametrize(
+    ("n_arrivals", "n_aggregates", "n_tasks"),
+    [(0, 0, 1), (6_000, 9_000, 1), (100_000, 250_000, 3), (10**9, 0, 40)],
+)
+def test_the_tasks_of_a_batch_grow_with_its_rows(spark, n_arrivals, n_aggregates, n_tasks):
+    sized = batches.in_enough_tasks(spark.range(40, numPartitions=40), n_arrivals, n_aggregates)
+    assert sized.select(F.spark_partition_id()).distinct().count() == n_tasks
+
+
 def test_roc_across_ranges(spark, data_dir):
     curve, area = reviews.review_roc_curve(spark, data_dir), reviews.review_roc_auc(spark, data_dir)
     assert_matches_sql(curve, reviews.REVIEW_ROC_CURVE_SQL, data_dir)
