@@ -22,6 +22,7 @@ from feedlens.frames import materialize, tasks_for
 from feedlens.llm.common.hashing import scramble
 from feedlens.llm.common.ragged import Ragged, run_offsets
 from feedlens.llm.common.tasks import Columns, map_batches, map_groups, text_slices
+from feedlens.llm.jaccard.postings import PACKED, Postings
 from feedlens.llm.jaccard.settings import Similarity
 from feedlens.llm.jaccard.shingles import shingle_sets
 from feedlens.session import task_count
@@ -68,8 +69,8 @@ def _common_shingles(probes: DataFrame) -> _CommonShingles:
     return _CommonShingles(hashes.view(np.uint64)[order], counts[order], blocks[order])
 
 
-def _postings(ids: np.ndarray, sets: Ragged, common: _CommonShingles, n_shards: int) -> Columns:
-    """A row per shard, with the keys and documents of its postings packed side by side.
+def _postings(ids: np.ndarray, sets: Ragged, common: _CommonShingles, n_shards: int) -> Postings:
+    """A posting for every shingle of every document.
 
     A key is 32 bits of the hash. Shingles that collide count as one rank of the order, which can
     only add candidates. Common shingles go to shards from `n_shards` on, dealt by document.
@@ -79,17 +80,13 @@ def _postings(ids: np.ndarray, sets: Ragged, common: _CommonShingles, n_shards:
     shards = (sets.values >> 32) * np.uint64(n_shards) >> 32
     found, places = common.find(sets.values)
     keys[found], shards[found] = places, n_shards + scramble(owners[found]) % n_shards
-    dealt = np.sort(shards.view(np.int64) << 32 | np.arange(len(shards)))
-    order, shards = dealt & _KEY_MASK, dealt >> 32
-    runs = run_offsets(shards)
-    return shards[runs[:-1]], *(Ragged(one[order], runs).to_binary() for one in (keys, owners))
+    return Postings(shards.view(np.int64), keys, owners)
 
 
 def _shared_counts(shard: pa.RecordBatch, common: _CommonShingles, n_shards: int) -> Columns:
     """How many shingles of each rank and block every document shares with any other."""
-    keys = Ragged.of_binary(shard["keys"], np.uint32).values
-    owners = Ragged.of_binary(shard["owners"], np.int64).values
-    if shard["shard"][0].as_py() >= n_shards:
+    shards, keys, owners = Postings.unpack(shard)
+    if shards[0] >= n_shards:
         ranks, blocks = 2**40 + common.counts[keys], common.blocks[keys]
     else:
         ordered = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
@@ -121,10 +118,10 @@ def block_members(
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_slices(batches):
             sets = shingle_sets(batch["text"], similarity.width)
-            yield _postings(batch["id"].to_numpy(), sets, common.value, n_shards)
+            yield _postings(batch["id"].to_numpy(), sets, common.value, n_shards).pack()
 
     shared = map_groups(
-        map_batches(texts, post, "shard int, keys binary, owners binary"),
+        map_batches(texts, post, PACKED),
         ["shard"],
         tasks_for(texts),
         lambda shard: _shared_counts(shard, common.value, n_shards),

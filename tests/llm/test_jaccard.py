@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from feedlens.llm.common.ragged import Ragged
 from feedlens.llm.jaccard import signature_tree
 from feedlens.llm.jaccard.join import drop_near_duplicates, duplicate_groups, similar_pairs
+from feedlens.llm.jaccard.postings import PACKED, Postings
 from feedlens.llm.jaccard.settings import Similarity
 from feedlens.llm.jaccard.shingles import shingle_sets
 from feedlens.llm.jaccard.signature_tree import Forest, build_tree, links_between, make_leaves
@@ -23,6 +24,8 @@ CRAMPED = Similarity(postings_per_shard=500, chunk_documents=7, probe_every=4)
 PARTS = [*"aAé É\t\n\x0b\xa0\x00", "b ", "abcdefgh", "abcdefghijklmnopq "]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=30).map("".join), min_size=2, max_size=4)
 SETS = st.lists(st.frozensets(st.integers(0, 11), min_size=1), min_size=1, max_size=25)
+IDS = st.integers(-300, 300) | st.sampled_from([-(2**63), 2**63 - 1, 0, 254, 255, 256])
+POSTINGS = st.lists(st.tuples(st.integers(0, 6), st.integers(0, 2**32 - 1), IDS))
 
 
 def tangled_corpus():
@@ -50,6 +53,14 @@ def test_hashed_sets_overlap_as_the_shingles_do(texts, width):
     assert own == true
 
 
+@given(POSTINGS)
+def test_postings_come_back_from_their_packed_rows(postings):
+    shards, keys, owners = np.array(postings, np.int64).reshape(-1, 3).T
+    columns = Postings(shards, keys.astype(np.uint32), owners).pack()
+    rows = pa.record_batch(list(columns), names=[field.split()[0] for field in PACKED.split(",")])
+    assert sorted(zip(*Postings.unpack(rows), strict=True)) == sorted(postings)
+
+
 @settings(deadline=None)
 @given(SETS, st.sampled_from([30, 75, 100]))
 def test_the_traversal_prunes_no_link(sets, percent):
