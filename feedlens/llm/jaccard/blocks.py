@@ -22,7 +22,7 @@ from feedlens.frames import materialize, tasks_for
 from feedlens.llm.common.hashing import scramble
 from feedlens.llm.common.ragged import Ragged, run_offsets
 from feedlens.llm.common.tasks import Columns, map_batches, map_groups, text_slices
-from feedlens.llm.jaccard.postings import PACKED, Postings
+from feedlens.llm.jaccard.postings import PACKED, Postings, bundle_width, unbundle
 from feedlens.llm.jaccard.settings import Similarity
 from feedlens.llm.jaccard.shingles import shingle_sets
 from feedlens.session import task_count
@@ -113,23 +113,24 @@ def block_members(
     """
     spark = texts.sparkSession
     n_shards = max(task_count(spark), math.ceil(n_postings / similarity.postings_per_shard))
+    width, n_tasks = bundle_width(n_shards, similarity.max_fan_out), tasks_for(texts)
     common = spark.sparkContext.broadcast(_common_shingles(probes))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_slices(batches):
             sets = shingle_sets(batch["text"], similarity.width)
-            yield _postings(batch["id"].to_numpy(), sets, common.value, n_shards).pack()
+            yield _postings(batch["id"].to_numpy(), sets, common.value, n_shards).pack(width)
 
     shared = map_groups(
-        map_batches(texts, post, PACKED),
+        unbundle(map_batches(texts, post, PACKED), width, n_tasks),
         ["shard"],
-        tasks_for(texts),
+        n_tasks,
         lambda shard: _shared_counts(shard, common.value, n_shards),
         "id bigint, rank bigint, block bigint, count int",
     )
     from_here_on = Window.partitionBy("id").orderBy(F.desc("rank"), F.desc("block"))
     return (
-        shared.repartition(tasks_for(texts), "id")
+        shared.repartition(n_tasks, "id")
         .groupBy("id", "rank", "block")
         .agg(F.sum("count").alias("count"))
         .withColumn("reach", F.sum("count").over(from_here_on))

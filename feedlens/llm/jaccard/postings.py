@@ -1,14 +1,17 @@
 """Postings, which say that a document holds a shingle, packed for the way to their shards."""
 
+import math
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedlens.llm.common.ragged import Ragged, run_offsets
-from feedlens.llm.common.tasks import Columns
+from feedlens.llm.common.tasks import Columns, map_groups
 
-PACKED = "shard int, keys binary, steps binary, jumps binary"
+PACKED = "shard int, keys binary, steps binary, jumps binary, lanes binary"
 _JUMP = 255
 
 
@@ -19,19 +22,24 @@ class Postings(NamedTuple):
     keys: np.ndarray
     owners: np.ndarray
 
-    def pack(self) -> Columns:
-        """A row per shard.
+    def pack(self, width: int = 1) -> Columns:
+        """A row per bundle of `width` consecutive shards, named by the first of them.
 
         An id takes one byte in `steps` if it lies a little above the one before it, as most do.
-        Any other is marked there, and stands in full in `jumps`.
+        Any other is marked there, and stands in full in `jumps`. If a bundle has several shards,
+        `lanes` says which of them each posting is for.
         """
-        dealt = np.sort(self.shards << 32 | np.arange(len(self.shards)))
+        bundles = self.shards // width * width if width > 1 else self.shards
+        dealt = np.sort(bundles << 32 | np.arange(len(bundles)))
         order, shards = dealt.astype(np.uint32), dealt >> 32
         runs, owners = run_offsets(shards), self.owners[order]
         steps = np.minimum(np.diff(owners, prepend=0).view(np.uint64), _JUMP).astype(np.uint8)
         steps[runs[:-1]] = _JUMP
         jumps = Ragged(owners, runs).where(steps == _JUMP)
-        parts = Ragged(self.keys[order], runs), Ragged(steps, runs), jumps
+        lanes = Ragged(np.empty(0, np.uint16), np.zeros_like(runs))
+        if width > 1:
+            lanes = Ragged((self.shards[order] - shards).astype(np.uint16), runs)
+        parts = Ragged(self.keys[order], runs), Ragged(steps, runs), jumps, lanes
         return shards[runs[:-1]], *(part.to_binary() for part in parts)
 
     @classmethod
@@ -42,4 +50,30 @@ class Postings(NamedTuple):
         shifts = Ragged.of_binary(rows["jumps"], np.int64).values - walked[landings]
         owners = walked + np.repeat(shifts, np.diff(landings, append=len(steps)))
         shards = np.repeat(rows["shard"].to_numpy().astype(np.int64), keys.lengths)
-        return cls(shards, keys.values, owners)
+        lanes = Ragged.of_binary(rows["lanes"], np.uint16).values
+        return cls(shards + lanes if len(lanes) else shards, keys.values, owners)
+
+
+def bundle_width(n_shards: int, max_fan_out: int) -> int:
+    """How many shards share a row on the first leg of the way.
+
+    Dealt straight to millions of shards, the postings of a batch would fill a row each. In two
+    legs, no batch is dealt more ways than the square root of that number.
+    """
+    return 1 if n_shards <= max_fan_out else math.ceil(math.sqrt(n_shards))
+
+
+def unbundle(packed: DataFrame, width: int, n_tasks: int) -> DataFrame:
+    """Turn rows per bundle into rows per shard.
+
+    A bundle is opened in `width` parts, each about as large as a shard. A posting's part comes from
+    the partition of its document, which is the same when a lost task runs again.
+    """
+    if width == 1:
+        return packed
+
+    def repack(rows: pa.RecordBatch) -> Columns:
+        return Postings.unpack(rows).pack()
+
+    parts = packed.withColumn("part", F.spark_partition_id() % width)
+    return map_groups(parts, ["shard", "part"], n_tasks, repack, PACKED)

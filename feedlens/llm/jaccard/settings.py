@@ -10,6 +10,7 @@ class Similarity:
     The other fields bound what one task holds, and never change a result. A chunk has about
     `chunk_documents` documents, or fewer if they have more than `chunk_shingles` shingles together.
     One document in `probe_every` is used to spot the shingles that are too common for one task.
+    With more than `max_fan_out` shards, postings reach them in two shuffles instead of one.
     """
 
     width: int = 5
@@ -18,6 +19,7 @@ class Similarity:
     chunk_documents: int = 512
     chunk_shingles: int = 500_000
     probe_every: int = 256
+    max_fan_out: int = 50_000
 
     def __post_init__(self) -> None:
         if min(vars(self).values()) < 1 or self.percent > 100:

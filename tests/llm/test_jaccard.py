@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 from unittest.mock import Mock
 
 import numpy as np
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from feedlens.llm.common.ragged import Ragged
 from feedlens.llm.jaccard import signature_tree
 from feedlens.llm.jaccard.join import drop_near_duplicates, duplicate_groups, similar_pairs
-from feedlens.llm.jaccard.postings import PACKED, Postings
+from feedlens.llm.jaccard.postings import PACKED, Postings, bundle_width
 from feedlens.llm.jaccard.settings import Similarity
 from feedlens.llm.jaccard.shingles import shingle_sets
 from feedlens.llm.jaccard.signature_tree import Forest, build_tree, links_between, make_leaves
@@ -53,14 +54,23 @@ def test_hashed_sets_overlap_as_the_shingles_do(texts, width):
     assert own == true
 
 
-@given(POSTINGS)
-def test_postings_come_back_from_their_packed_rows(postings):
+@given(POSTINGS, st.integers(1, 4))
+def test_postings_come_back_from_their_packed_rows(postings, width):
     shards, keys, owners = np.array(postings, np.int64).reshape(-1, 3).T
-    columns = Postings(shards, keys.astype(np.uint32), owners).pack()
+    columns = Postings(shards, keys.astype(np.uint32), owners).pack(width)
     rows = pa.record_batch(list(columns), names=[field.split()[0] for field in PACKED.split(",")])
     assert sorted(zip(*Postings.unpack(rows), strict=True)) == sorted(postings)
 
 
+def test_rows_stay_long_for_millions_of_shards():
+    n_shards, n_postings = 9_000_000, 300_000
+    shards = np.random.default_rng(0).integers(n_shards, size=n_postings)
+    postings = Postings(shards, shards.astype(np.uint32), np.arange(n_postings) // 200)
+    columns = postings.pack(bundle_width(n_shards, Similarity().max_fan_out))
+    assert len(columns[0]) <= n_postings / 100
+    assert sum(column.nbytes for column in columns) < 8 * n_postings
+
+
 @settings(deadline=None)
 @given(SETS, st.sampled_from([30, 75, 100]))
 def test_the_traversal_prunes_no_link(sets, percent):
@@ -96,6 +106,15 @@ def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, similarity)
     assert_same_rows(groups, [(None, 1, None), *((n, len(sets[n]), roots[n]) for n in sets)])
 
 
+def test_postings_that_travel_in_bundles_give_the_same_groups(spark):
+    rows = tangled_corpus()
+    sets = {key: brute_force.shingles(text) for key, text in rows}
+    roots = brute_force.components(sets, brute_force.jaccard_links(sets))
+    bundled = replace(CRAMPED, max_fan_out=2, chunk_documents=len(rows))
+    groups = duplicate_groups(texts_frame(spark, rows).repartition(5), similarity=bundled)
+    assert_same_rows(groups.drop("n_shingles"), roots.items())
+
+
 def test_every_link_between_different_sets_is_listed(spark):
     rows = tangled_corpus()
     least = {brute_force.shingles(text): key for key, text in sorted(rows, reverse=True)}
