@@ -1,5 +1,6 @@
 """Rewriting disguises to plain characters, while remembering where each character came from."""
 
+import html
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterable
@@ -8,6 +9,7 @@ from functools import cache
 from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import regex
 
@@ -30,6 +32,8 @@ _LAST_HOMOGLYPH = 0x1FFFF
 
 _LABEL = r"[a-z0-9-]{1,63}+"
 _WORD_FOR_DOT = "(?:dot|punkt|punto)"
+# The Spanish and French names of the at sign.
+_NAME_OF_AT = "(?:arroba|arobase)"
 
 
 class _Edit(NamedTuple):
@@ -82,6 +86,16 @@ class Transducer:
         return Rewritten(self.pattern.sub(replace, text), edits)
 
 
+def _escapes() -> Transducer:
+    """HTML character references, and at, dot and plus as a URL escapes them."""
+    escape = "&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|commat|period|plus|nbsp);|%(?:40|2[BbEe])"
+
+    def unescape(match: regex.Match) -> str:
+        return (unquote if match[0].startswith("%") else html.unescape)(match[0])
+
+    return Transducer(escape, regex.compile(escape), unescape)
+
+
 def _plain_form(character: str) -> str | None:
     """The ASCII that a character stands for by its Unicode properties; empty if it is invisible."""
     category = unicodedata.category(character)
@@ -137,7 +151,7 @@ def _signs() -> list[Transducer]:
     A bare "at" is mostly a word. It counts before a domain with a disguised dot, or between a name
     with a digit, dot or underscore and a plain domain.
     """
-    at = _marked("(?:at|@)") + "| {1,3}@ {1,3}"
+    at = _marked(f"(?:at|@|{_NAME_OF_AT})") + f"| {{1,3}}(?:@|{_NAME_OF_AT}) {{1,3}}"
     dot = _marked(rf"(?:{_WORD_FOR_DOT}|\.)") + rf"| {{1,3}}(?:{_WORD_FOR_DOT}|\.) {{1,3}}"
     before_disguised = rf" at (?={_LABEL}(?:\.{_LABEL}){{0,8}}(?:{dot})[a-z])"
     after_mailbox = rf" at (?<=(?:[a-z][._]?[0-9]{{1,9}}|\w[._]\w{{2,63}}) at )(?={_LABEL}\.[a-z])"
@@ -151,5 +165,5 @@ def _signs() -> list[Transducer]:
 
 @cache
 def transducers() -> tuple[Transducer, ...]:
-    """The cascade, in order: homoglyphs, spelled digits, then disguised signs."""
-    return _homoglyphs(), _spelled_digits(), *_signs()
+    """The cascade, in order: escapes, homoglyphs, spelled digits, then disguised signs."""
+    return _escapes(), _homoglyphs(), _spelled_digits(), *_signs()

@@ -13,6 +13,7 @@ from tests.support import assert_same_rows
 
 PLAIN_PARTS = [*"@.+- ()a_19é", "255", "256", "4111 1111 1111 1111", "x@y.org", "555 010 0199"]
 DISGUISES = [" at ", " dot ", "[at]", "(.)", "one", " two", "un deux", "plus ", "７", "​", "о"]
+DISGUISES += ["&#64;", "&#x2e;", "&#8203;", "&#1;", "%40", "%2B", " arroba "]
 
 
 def texts_of(parts):
@@ -42,6 +43,11 @@ def test_the_batch_filter_loses_no_span(texts):
         ("email", "jо＠еxample．org"),
         ("email", "j​o@exa­mple.org"),
         ("email", "oﬃce @ example . org"),
+        ("email", "&#106;o&#x40;example&period;or&#103;"),
+        ("email", "jo%40example%2Eorg"),
+        ("email", "jo&nbsp;at&nbsp;example&nbsp;dot&nbsp;org"),
+        ("email", "jo arroba example punto org"),
+        ("phone", "%2B1&nbsp;555&nbsp;010&nbsp;0199"),
         ("ip", "one nine two dot zero dot two dot one"),
         ("ip", "192[.]0[.]2[.]1"),
         ("card", "４１１１ １１１１ １１１１ １１１１"),
