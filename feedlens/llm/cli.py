@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from feedlens.frames import store
 from feedlens.llm import queries
 from feedlens.session import build_session
 
@@ -37,14 +36,18 @@ def build_parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("name", choices=QUERIES, metavar="NAME")
     parser.add_argument("--data", required=True, metavar="PATH")
-    parser.add_argument("--output", metavar="PATH", help="also store the result in PATH/NAME")
+    parser.add_argument("--output", metavar="PATH", help="store it in the new folder PATH/NAME")
     parser.add_argument("--master", help="Spark master; by default the one spark-submit names")
     return parser
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     result = QUERIES[args.name](spark, args.data)
-    (store(result, args.output, args.name) if args.output else result).show()
+    if args.output:
+        table = f"{args.output}/{args.name}"
+        result.write.parquet(table)
+        result = spark.read.parquet(table)
+    result.show()
 
 
 def main(argv: Sequence[str] | None = None) -> None:

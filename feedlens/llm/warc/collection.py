@@ -17,7 +17,13 @@ from feedlens.frames import materialize, tasks_for
 from feedlens.llm.common.rows import one_row_per_id, whole_text
 from feedlens.llm.common.tasks import map_rows
 from feedlens.llm.warc.files import MemberWriter, open_members, read_member
-from feedlens.llm.warc.index import CAPTURE_SCHEMA, LINES_PER_BLOCK, build_index, find_captures
+from feedlens.llm.warc.index import (
+    CAPTURE_SCHEMA,
+    LINES_PER_BLOCK,
+    build_index,
+    find_captures,
+    has_index,
+)
 from feedlens.llm.warc.records import RECORD_SCHEMA, format_record, parse_record, url_key
 from feedlens.operators.skew import lookup
 
@@ -65,9 +71,11 @@ def write_collection(
     and html is written. Other columns are ignored, and no pages give an empty collection.
 
     Only the files of tasks that Spark committed enter the index, so a lost executor leaves at most
-    some files that nothing refers to.
+    some files that nothing refers to. A folder that has an index already is refused.
     """
     spark, archives = pages.sparkSession, f"{folder}/archives"
+    if has_index(spark, f"{folder}/index"):
+        raise FileExistsError(f"{folder} holds a collection already")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select(
         F.col(key).cast("bigint").alias("page_id"),

@@ -12,11 +12,11 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens import storage
-from feedlens.frames import store, tasks_for
+from feedlens.frames import tasks_for
 from feedlens.llm.common.tasks import map_rows
 from feedlens.llm.warc.files import MemberWriter, open_members, read_member
 from feedlens.session import task_count
@@ -46,6 +46,11 @@ def _covering(entries: Sequence[Sequence], low: str, high: str) -> range:
     return range(max(first - 1, 0), bisect_right(entries, high, key=itemgetter(0)))
 
 
+def has_index(spark: SparkSession, folder: str) -> bool:
+    """Whether an index, be it unfinished, has been written into `folder`."""
+    return storage.exists(spark, f"{folder}/shards")
+
+
 def build_index(captures: DataFrame, folder: str, lines_per_block: int = LINES_PER_BLOCK) -> None:
     """Write the index of stored captures into `folder`. A frequent key spans blocks and shards."""
     spark = captures.sparkSession
@@ -66,7 +71,7 @@ def build_index(captures: DataFrame, folder: str, lines_per_block: int = LINES_P
     ranges = captures.repartitionByRange(min(wanted, MAX_SHARDS), *order)
     ranges = ranges.sortWithinPartitions(*order)
     shards = map_rows(ranges.select(F.spark_partition_id(), "*"), write_shard, _SHARD_SCHEMA)
-    store(shards, folder, "shards")
+    shards.write.parquet(f"{folder}/shards")
 
 
 def _gathered(rows: DataFrame, n_tasks: int, *keys: str) -> DataFrame:

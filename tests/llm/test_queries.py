@@ -6,6 +6,7 @@ import zlib
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -119,6 +120,8 @@ def test_held_out_toxic_documents_are_caught(spark):
 def test_the_command_line_stores_a_result(spark, corpus_dir, texts, tmp_path):
     arguments = ["document_quality", "--data", corpus_dir, "--output", str(tmp_path)]
     cli.run(spark, cli.build_parser().parse_args(arguments))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        cli.run(spark, cli.build_parser().parse_args(arguments))
     assert spark.read.parquet(str(tmp_path / "document_quality")).count() == len(texts)
 
 

@@ -86,3 +86,11 @@ def test_a_damaged_record_is_refused():
     for damaged in record.replace(b"hello", b"jello"), record[:-5]:
         with pytest.raises(ValueError):
             parse_record(damaged)
+
+
+def test_a_collection_is_never_replaced(spark, tmp_path):
+    first, second = (small_frame(spark, [(n, "http://example.org/", "x")], SCHEMA) for n in (1, 2))
+    collection.write_collection(first, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        collection.write_collection(second, str(tmp_path))
+    assert_same_rows(collection.read_urls(second, str(tmp_path)).select("page_id"), [(1,)])
