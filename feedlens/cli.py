@@ -8,7 +8,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from feedlens.frames import store
 from feedlens.functions.periods import SECOND_MS
 from feedlens.jobs import backfill, geo_clusters, line_files, spam
 from feedlens.jobs.sentiment import classify_reviews
@@ -151,7 +150,11 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a folder of tables."""
     result = all_queries()[args.name](spark, args.data)
-    (store(result, args.output, args.name) if args.output else result).show()
+    if args.output:
+        table = f"{args.output}/{args.name}"
+        result.write.parquet(table)
+        result = spark.read.parquet(table)
+    result.show()
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -203,7 +206,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     query = add(_query, "data", epilog=_listing("queries:", all_queries()))
     query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("--output", metavar="PATH", help="also store the result in PATH/NAME")
+    query.add_argument("--output", metavar="PATH", help="store it in the new folder PATH/NAME")
     return parser
 
 
