@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.periods import LAST_FIVE_MINUTES, Windows
 from feedlens.operators.ordering import first_per_group
 from feedlens.operators.posts.hashtags import tag_rows
-from feedlens.operators.windows import pane_sums, window_sums
-from feedlens.session import task_count
+from feedlens.operators.windows import aggregate_panes, pane_sums, window_sums
 
 TOP_TAGS = 10
 
@@ -62,23 +61,20 @@ def top_tags_by_authors(
     An author's use of a tag is credited only to the windows that their previous use does not
     reach. That makes the distinct count a plain sum, so no author is copied to every window.
     """
-    pane_end, first_end = F.col("pane_end_ms"), F.col("first_end_ms")
+    pane_end = F.col("pane_end_ms")
     uses = (
         tag_rows(posts.where(F.col("ts").isNotNull() & F.col("user_id").isNotNull()), "*")
         .select("tag", "user_id", windows.pane_end("ts").alias("pane_end_ms"))
         .distinct()
     )
     previous = F.lag(pane_end).over(Window.partitionBy("tag", "user_id").orderBy(pane_end))
-    credited = F.sequence(first_end, pane_end + windows.overlap_ms, F.lit(windows.slide_ms))
-    counts = (
+    panes = (
         uses.withColumn("first_end_ms", F.greatest(pane_end, previous + windows.length_ms))
         .groupBy("tag", "first_end_ms", "pane_end_ms")
         .count()
-        .repartition(task_count(posts.sparkSession), "tag")
-        .withColumn("window_end_ms", F.explode(credited))
-        .groupBy("window_end_ms", "tag")
-        .agg(F.sum("count").alias("n_users"))
     )
+    n_users = F.sum("count").alias("n_users")
+    counts = aggregate_panes(panes, windows, ["tag"], [n_users], "first_end_ms")
     return rank_tags(counts, by="n_users", limit=limit)
 
 
@@ -89,17 +85,11 @@ def rising_tags(
     both_windows = replace(windows, length_ms=2 * windows.length_ms)
     is_recent = F.col("window_end_ms") - F.col("pane_end_ms") < windows.length_ms
     count = F.col("n_occurrences")
-    gains = (
-        pane_tag_counts(tag_rows(posts, "ts"), windows, "ts")
-        .repartition(task_count(posts.sparkSession), "tag")
-        .withColumn("window_end_ms", F.explode(both_windows.ends_covering("pane_end_ms")))
-        .groupBy("window_end_ms", "tag")
-        .agg(
-            F.sum(F.when(is_recent, count).otherwise(0)).alias("n_now"),
-            F.sum(F.when(is_recent, 0).otherwise(count)).alias("n_before"),
-        )
-        .withColumn("gain", F.col("n_now") - F.col("n_before"))
-    )
+    now = F.sum(F.when(is_recent, count).otherwise(0)).alias("n_now")
+    before = F.sum(F.when(is_recent, 0).otherwise(count)).alias("n_before")
+    panes = pane_tag_counts(tag_rows(posts, "ts"), windows, "ts")
+    counts = aggregate_panes(panes, both_windows, ["tag"], [now, before])
+    gains = counts.withColumn("gain", F.col("n_now") - F.col("n_before"))
     return rank_tags(gains.where(F.col("gain") > 0), by="gain", limit=limit)
 
 

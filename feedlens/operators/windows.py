@@ -5,8 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.periods import Windows
-from feedlens.session import task_count
+from feedlens.frames import tasks_for
+from feedlens.functions.periods import Windows, period_start
+
+# A stretch of time is this many windows long, so about one pane in as many is needed in two.
+WINDOWS_PER_STRETCH = 100
 
 
 def _sums(values: Mapping[str, Column]) -> list[Column]:
@@ -25,17 +28,41 @@ def pane_sums(
     return timed.groupBy(windows.pane_end(time).alias("pane_end_ms"), *keys).agg(*_sums(values))
 
 
-def panes_to_windows(panes: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
-    """Add pane sums up to sums per `window_end_ms` and keys.
+def aggregate_panes(
+    panes: DataFrame,
+    windows: Windows,
+    keys: Sequence[str],
+    aggregates: Sequence[Column],
+    first_end: str = "pane_end_ms",
+) -> DataFrame:
+    """Aggregate per `window_end_ms` and keys. A pane counts in its windows from `first_end` on.
 
-    Keyed panes are shuffled before they are copied to their windows, not after, which keeps the
-    copies off the network. However busy a key is, it has only one row per pane by then.
+    Panes are shuffled before they are copied to their windows, which keeps the copies off the
+    network. They go by key and stretch of time, so a key with a long history is spread too.
     """
+    stretch_ms, offset_ms = WINDOWS_PER_STRETCH * windows.length_ms, windows.offset_ms
+    first, last = F.col(first_end), F.col("pane_end_ms") + windows.overlap_ms
+    bounds = (period_start(end - offset_ms, stretch_ms) + offset_ms for end in (first, last))
+    stretch = F.col("_stretch")
+    last_of_stretch = F.least(last, stretch + (stretch_ms - windows.slide_ms))
+    ends = F.sequence(F.greatest(first, stretch), last_of_stretch, F.lit(windows.slide_ms))
+    return (
+        panes.withColumn("_stretch", F.explode(F.sequence(*bounds, F.lit(stretch_ms))))
+        .repartition(tasks_for(panes), "_stretch", *keys)
+        .withColumn("window_end_ms", F.explode(ends))
+        .groupBy("_stretch", "window_end_ms", *keys)
+        .agg(*aggregates)
+        .drop("_stretch")
+    )
+
+
+def panes_to_windows(panes: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
+    """Add pane sums up to sums per `window_end_ms` and keys."""
     if not windows.overlap_ms:
         return panes.withColumnRenamed("pane_end_ms", "window_end_ms")
     names = [name for name in panes.columns if name not in ("pane_end_ms", *keys)]
     if keys:
-        panes = panes.repartition(task_count(panes.sparkSession), *keys)
+        return aggregate_panes(panes, windows, keys, _sums_again(names))
     copies = panes.withColumn("window_end_ms", F.explode(windows.ends_covering("pane_end_ms")))
     return copies.groupBy("window_end_ms", *keys).agg(*_sums_again(names))
 

@@ -1,9 +1,13 @@
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from feedlens.functions.periods import EVERY_SECOND, LAST_FIVE_MINUTES, Windows
+from feedlens.operators import windows
 from feedlens.operators.posts import trends
 from feedlens.operators.posts.lengths import window_averages
-from tests.support import START_MS, assert_same_rows, post, posts_frame
+from tests.support import START_MS, assert_same_rows, post, posts_frame, rows_of
 
 
 def test_averages_drop_their_fraction_and_skip_empty_seconds(spark):
@@ -30,6 +34,24 @@ def test_an_offset_shifts_the_window_ends(spark):
     assert_same_rows(counts, [(START_MS + 3_000, "a", 1), (START_MS + 13_000, "a", 1)])
 
 
+def test_a_long_history_of_one_tag_is_spread_and_loses_no_window(spark):
+    seconds = range(0, 9_000, 2)
+    posts = posts_frame(spark, [post(1, "#a", second) for second in seconds])
+    counts = trends.tag_counts(posts, Windows(3_000, 1_000, offset_ms=400))
+    ends = Counter(START_MS + 1_000 * (second + n) + 400 for second in seconds for n in range(3))
+    assert_same_rows(counts, [(end, "a", count) for end, count in ends.items()])
+    per_task = dict(counts.groupBy(F.spark_partition_id()).count().collect())
+    assert max(per_task.values()) < len(ends) / 2
+
+
+@pytest.mark.parametrize("rank", [trends.top_tags_by_authors, trends.rising_tags])
+def test_the_length_of_a_stretch_changes_no_ranking(spark, monkeypatch, rank):
+    posts = posts_frame(spark, [post(n, f"#t{n % 3}", 17 * n, user=n % 5) for n in range(200)])
+    expected = rows_of(rank(posts))
+    monkeypatch.setattr(windows, "WINDOWS_PER_STRETCH", 1)
+    assert_same_rows(rank(posts), expected)
+
+
 @pytest.mark.parametrize("sizes", [(10, 3), (0, 0), (5, 10), (10, 5, 5)])
 def test_impossible_windows_are_refused(sizes):
     with pytest.raises(ValueError):
