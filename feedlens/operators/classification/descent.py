@@ -16,12 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.frames import cached, fits_in, store
+from feedlens.frames import cached, fits_in, store, tasks_for
 from feedlens.functions.text import words
 from feedlens.operators.classification.hinge import Probe, packed_examples
 from feedlens.operators.classification.svm import REGULARIZATION
 from feedlens.operators.skew import MAX_BROADCAST_BYTES
-from feedlens.session import task_count
 from feedlens.storage import scratch_folder
 
 Values = TypeVar("Values", np.ndarray, Column)
@@ -82,7 +81,7 @@ def _joined_pulls(examples: DataFrame) -> Iterator[Callable[[DataFrame], DataFra
     The counts are cached twice, by salted word and by review. Neither join moves them, so an
     iteration shuffles only partial sums.
     """
-    n_tasks = task_count(examples.sparkSession)
+    n_tasks = tasks_for(examples)
     counts = (
         examples.repartition(n_tasks, "line_id")
         .select("line_id", "label", F.explode("words").alias("word"))

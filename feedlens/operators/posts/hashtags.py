@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.frames import materialize
+from feedlens.frames import materialize, tasks_for
 from feedlens.functions.columns import most_frequent
 from feedlens.functions.text import HASHTAG_MARK, base_tag, is_hashtag, tag_of, tags
 from feedlens.operators.ordering import number_rows
 from feedlens.operators.posts.vocabulary import word_rows
 from feedlens.operators.skew import lookup
-from feedlens.session import task_count
 
 # A longer tag list is paired in pieces of this many first tags, which go to different tasks.
 _TAGS_PER_PIECE = 64
@@ -64,7 +63,7 @@ def _shared_rows(tag_sets: DataFrame) -> DataFrame:
     long = (
         tag_sets.where(size > _TAGS_PER_PIECE)
         .withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(_TAGS_PER_PIECE))))
-        .repartition(task_count(tag_sets.sparkSession), "start", "tags")
+        .repartition(tasks_for(tag_sets), "start", "tags")
     )
     first_tags = F.posexplode(F.slice("tags", start, _TAGS_PER_PIECE)).alias("offset", "tag_a")
     later_tags = F.explode(F.slice("tags", start + F.col("offset") + 1, size)).alias("tag_b")
