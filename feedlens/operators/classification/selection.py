@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedlens.concurrency import side_by_side
 from feedlens.frames import materialize, small_frame
 from feedlens.operators.classification.evaluation import margin_auc
+from feedlens.operators.classification.hinge import small_batches
 from feedlens.operators.classification.solver import Problem
 from feedlens.operators.classification.splits import SPLIT_SEED, fold_number, is_test
 from feedlens.operators.classification.svm import REGULARIZATION, fit_together, margin_under
@@ -24,6 +25,12 @@ def _areas(scored: DataFrame, n_models: int) -> list[float | None]:
     return [area.result() for area in areas]
 
 
+def _stored_margins(scored: DataFrame) -> DataFrame:
+    """Score the rows once, a few at a time however long their texts are."""
+    with small_batches(scored.sparkSession):
+        return materialize(scored, "margins")
+
+
 def _held_out_margins(
     labeled: DataFrame, text: str, strengths: Sequence[float], n_folds: int
 ) -> DataFrame:
@@ -34,7 +41,7 @@ def _held_out_margins(
     models = dict(zip(settings, fit_together(folded, text, problems), strict=True))
     by_strength = (margin_under([models[fold, s] for fold in range(n_folds)]) for s in strengths)
     margins = F.array(*(margin(text, F.col("fold")) for margin in by_strength)).alias("margins")
-    return materialize(folded.select("line_id", "label", "fold", margins), "margins")
+    return _stored_margins(folded.select("line_id", "label", "fold", margins))
 
 
 def cross_validate(
@@ -75,7 +82,7 @@ def learning_curve(labeled: DataFrame, text: str, n_doublings: int = 4) -> DataF
     problems = [Problem(REGULARIZATION, skipped_folds=tuple(range(n, n_folds))) for n in sizes]
     margins = F.array(*(model.margin(text) for model in fit_together(training, text, problems)))
     held_out = labeled.where(is_test()).select("label", margins.alias("margins"))
-    aucs = _areas(materialize(held_out, "margins"), len(sizes))
+    aucs = _areas(_stored_margins(held_out), len(sizes))
     counts = training.select(*(F.count_if(F.col("fold") < n) for n in sizes)).first()
     rows = zip((n / n_folds for n in sizes), counts, aucs, strict=True)
     return small_frame(labeled.sparkSession, rows, "train_share double, n_train bigint, auc double")

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import functions as F
 
 from feedlens.frames import small_frame
 from feedlens.functions.text import words
@@ -119,6 +120,30 @@ def test_a_fit_survives_losing_its_cached_blocks_before_every_pass(spark, monkey
     assert np.array_equal(fit_svm(reviews, "sentence").weights, undisturbed.weights)
 
 
+@pytest.mark.parametrize(("n_rows", "n_words"), [(100_000, 20), (1_000, 2_000)])
+def test_a_task_holds_only_a_small_part_of_its_examples(spark, monkeypatch, n_rows, n_words):
+    rows = spark.range(n_rows, numPartitions=1).select(
+        F.lit(1).alias("label"), F.array_repeat(F.pmod(F.hash("id"), 8), n_words).alias("indices")
+    )
+    n_batches, n_large = (spark.sparkContext.accumulator(0) for _ in range(2))
+    map_in_arrow, settings = type(rows).mapInArrow, spark.conf.getAll
+
+    def note(batch):
+        n_batches.add(1)
+        n_large.add(int(batch.nbytes > 3 * 2**20))
+        return batch
+
+    def watched(frame, function, schema):
+        return map_in_arrow(frame, lambda batches: function(map(note, batches)), schema)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", watched)
+    with hinge.packed_examples(rows, 8) as examples:
+        [sums] = examples.measure([hinge.Probe(np.zeros(8))])
+    assert (sums.n_examples, sums.pull.sum()) == (n_rows, n_rows * n_words)
+    assert n_batches.value > 0 and n_large.value == 0
+    assert spark.conf.getAll == settings
+
+
 def test_cross_validation_matches_the_exact_models(spark):
     data_dir = sample_dir("sf0.01")
     reviews = {row[0]: row[1:] for row in rows_of(read_reviews(spark, data_dir))}
