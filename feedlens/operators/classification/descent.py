@@ -7,7 +7,7 @@ of y * x over the reviews with y * (w . x) < 1, divided by the number of all rev
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -18,13 +18,18 @@ from pyspark.sql import functions as F
 
 from feedlens.frames import cached, fits_in, store, tasks_for
 from feedlens.functions.text import words
-from feedlens.operators.classification.hinge import Probe, packed_examples
+from feedlens.operators.classification.hinge import Bounds, PackedExamples, packed_examples
 from feedlens.operators.classification.svm import REGULARIZATION
 from feedlens.operators.skew import MAX_BROADCAST_BYTES
 from feedlens.storage import scratch_folder
 
 Values = TypeVar("Values", np.ndarray, Column)
 
+# Starting a stage costs two passes over all reviews, which this many iterations earn back.
+_MIN_STAGE_LENGTH = 8
+# How far any weight may stray from its expected path, as a share of the longest such path.
+_LEEWAY = 0.03
+
 
 @dataclass(frozen=True)
 class Descent:
@@ -43,6 +48,33 @@ class Descent:
         return settled or iteration >= self.max_iterations
 
 
+def _expected_bounds(weights: np.ndarray, move: np.ndarray) -> Bounds:
+    """Bounds around the way from `weights` to `weights + move`."""
+    leeway = _LEEWAY * np.abs(move).max(initial=0)
+    return Bounds(weights + np.minimum(move, 0) - leeway, weights + np.maximum(move, 0) + leeway)
+
+
+def _descend_in_stages(packed: PackedExamples, rules: Descent) -> tuple[np.ndarray, int]:
+    """Iterate in stages, during which only the reviews that can cross the margin are scanned.
+
+    A stage expects the weights to keep the pace of the one before; the step sizes add up like the
+    square root of the iteration. A wrong guess costs scans of all reviews, and changes no weight.
+    """
+    weights = pace = np.zeros(len(packed.frequencies))
+    iteration = 0
+    while True:
+        start, first, last = weights, iteration, iteration + max(_MIN_STAGE_LENGTH, iteration // 2)
+        bounds = _expected_bounds(weights, pace * (math.sqrt(last) - math.sqrt(first)))
+        with packed.pulls_within(bounds) if first else nullcontext(packed.pull) as pull:
+            while iteration < (last if bounds.hold(weights) else first + _MIN_STAGE_LENGTH):
+                iteration += 1
+                change = rules.change(iteration, weights, pull(weights) / max(packed.n_examples, 1))
+                weights = weights + change
+                if rules.is_done(iteration, np.linalg.norm(change), np.linalg.norm(weights)):
+                    return weights, iteration
+        pace = (weights - start) / (math.sqrt(iteration) - math.sqrt(first))
+
+
 def _descend_by_broadcast(
     examples: DataFrame, vocabulary: DataFrame, rules: Descent
 ) -> tuple[DataFrame, int]:
@@ -60,15 +92,9 @@ def _descend_by_broadcast(
             indices = pa.ListArray.from_arrays(batch["words"].offsets, flat)
             yield pa.record_batch([batch["label"], indices], ["label", "indices"])
 
-    weights, iteration, done = np.zeros(len(known_words)), 0, False
     indexed = examples.mapInArrow(to_indices, "label int, indices array<int>")
     with packed_examples(indexed, len(known_words)) as packed:
-        while not done:
-            iteration += 1
-            [sums] = packed.measure([Probe(weights)])
-            change = rules.change(iteration, weights, sums.pull / max(packed.n_examples, 1))
-            weights = weights + change
-            done = rules.is_done(iteration, np.linalg.norm(change), np.linalg.norm(weights))
+        weights, iteration = _descend_in_stages(packed, rules)
     shared_words.destroy()
     result = pa.table({"word": known_words, "weight": weights})
     return spark.createDataFrame(result, "word string, weight double"), iteration

@@ -217,6 +217,51 @@ def test_descent_follows_its_rule_exactly(
     assert_same_rows(result, [(word, weight, n_iterations) for word, weight in weights.items()])
 
 
+def noisy_reviews(n_reviews):
+    """Made-up reviews of numbered words, in which the even ones tend to go with label 1."""
+    random = np.random.default_rng(0)
+    texts = [random.zipf(1.3, random.integers(1, 9)) % 200 for _ in range(n_reviews)]
+    return [
+        (" ".join(f"w{n}" for n in text), int(np.mean(text % 2) < random.normal(0.5, 0.2)))
+        for text in texts
+    ]
+
+
+def test_descent_is_exact_without_scanning_every_review_in_every_iteration(spark, monkeypatch):
+    examples, scanned = FEW_REVIEWS + noisy_reviews(500), []
+    measure = hinge.PackedExamples.measure
+
+    def count_then_measure(packed, probes):
+        scanned.append(packed.n_examples)
+        return measure(packed, probes)
+
+    monkeypatch.setattr(hinge, "_MIN_WORDS_PER_TASK", 1)
+    monkeypatch.setattr(hinge.PackedExamples, "measure", count_then_measure)
+    weights, n_iterations = brute_force.descent(examples, 80)
+    result = descend(reviews_frame(spark, examples).coalesce(2), Descent(max_iterations=80))
+    assert_same_rows(result, [(word, weight, n_iterations) for word, weight in weights.items()])
+    assert sum(scanned) < n_iterations * len(examples) / 2
+
+
+@pytest.mark.parametrize("reach", [0.0, 0.25, 50.0])
+@pytest.mark.parametrize("grain", [0.0, 0.25], ids=["far from the margin", "right on it"])
+def test_pulls_are_exact_within_and_beyond_their_bounds(spark, monkeypatch, grain, reach):
+    monkeypatch.setattr(hinge, "_MIN_WORDS_PER_TASK", 1)
+    random = np.random.default_rng(1)
+    rows = [(n % 2, random.integers(90, size=n % 7).tolist()) for n in range(100)]
+    signed = np.array([(2 * y - 1) * np.bincount(np.int64(x), minlength=99) for y, x in rows])
+    middle = grain * random.integers(-4, 5, size=99)
+    corner, far = (middle + by * random.choice([-1, 1], size=99) for by in (reach, reach + 1))
+    frame = small_frame(spark, rows, "label int, indices array<int>").coalesce(2)
+    with (
+        hinge.packed_examples(frame, 99) as packed,
+        packed.pulls_within(hinge.Bounds(middle - reach, middle + reach)) as pull,
+    ):
+        for weights in (middle, corner, far):
+            assert np.array_equal(pull(weights), signed[signed @ weights < 1].sum(axis=0))
+            assert lose_cached_blocks(spark)
+
+
 def test_the_joined_descent_stops_by_the_same_rule(spark):
     reviews, early = reviews_frame(spark, [("a b", 1), ("c c", 0)]), Descent(tolerance=0.0045)
     broadcast = rows_of(descend(reviews, early))
